@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.analytics import fleet, geometry, punctuality
+from stopwise.analytics import fleet, forecasts, geometry, punctuality, trip_matching
 from stopwise.operators.history import vehicle_position_history
+from stopwise.plans.forecasts import write_forecast
 from stopwise.queries import period
+from stopwise.queries.stores import store_over
 from stopwise.sources.dataset import Dataset
 
 
@@ -74,3 +76,27 @@ def route_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different vehicles and trips, per authority and day and in total."""
     return fleet.approx_active_fleet(Dataset(spark, data_dir)["rt_entities"])
+
+
+def learned_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's delays three calls ahead, as a model of the earlier days predicts them."""
+    data = Dataset(spark, data_dir)
+    store, observed = store_over(data), observed_arrivals(spark, data_dir)
+    forecast = forecasts.forecast_delays(observed, data["stop_times"], period.TODAY)
+    write_forecast(store, "delay_forecast", forecast, forecasts.delay_forecast_scores)
+    return store["delay_forecast"]
+
+
+def learned_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For today's vehicle reports, how likely a model of the earlier days finds crowding."""
+    data = Dataset(spark, data_dir)
+    store = store_over(data)
+    forecast = forecasts.forecast_crowding(_history(data), data, period.start_of(period.TODAY))
+    write_forecast(store, "crowding_forecast", forecast, forecasts.crowding_forecast_scores)
+    return store["crowding_forecast"]
+
+
+def infer_vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest timetabled trip for each located report that names none or an unknown one."""
+    data = Dataset(spark, data_dir)
+    return trip_matching.infer_vehicle_trips(_history(data), data)
