@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy, nonzero
-from stopwise.functions.times import HOUR, epoch_seconds, from_epoch
+from stopwise.functions.times import epoch_seconds, from_epoch
 from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, rows_of_kind
 from stopwise.operators.eta import join_vehicles, resolve_etas
 from stopwise.operators.keyed import lookup, union_all
 from stopwise.operators.ordered import greatest_before, running, total_before
 from stopwise.operators.state import EntityState
 from stopwise.schemas import Tables
-from stopwise.scratch import materialize
 from stopwise.sources.snapshots import OK, decode_feed
 
 _ENDPOINT = ("authority", "endpoint")
@@ -32,22 +31,19 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
 
     A snapshot is stale if its header is no newer than that of an earlier one.
     """
-    fetches = materialize(
-        decode_feed(snapshots, with_entities=False).select(
-            *_ENDPOINT,
-            "fetched_at",
-            "fetch_id",
-            "entity_count",
-            (F.col("outcome") == OK).alias("decoded"),
-            nonzero("header.timestamp", "feed_timestamp"),
-        )
+    fetches = decode_feed(snapshots, with_entities=False).select(
+        *_ENDPOINT,
+        "fetched_at",
+        "fetch_id",
+        "entity_count",
+        (F.col("outcome") == OK).alias("decoded"),
+        nonzero("header.timestamp", "feed_timestamp"),
     )
     ordered = running(
         fetches,
         _ENDPOINT,
         ["fetched_at", "fetch_id"],
-        slices=F.floor(epoch_seconds("fetched_at") / HOUR),
-        successes=total_before("decoded"),
+        successes=total_before(F.col("decoded").cast("int")),
         newest=greatest_before("feed_timestamp"),
     )
     # Failures in succession have the same number of successes before them.

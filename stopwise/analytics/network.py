@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.analytics.service import allows
 from stopwise.functions import codes
 from stopwise.operators.components import connected_components
-from stopwise.operators.keyed import lookup
-from stopwise.operators.ordered import along_trips, least_before
+from stopwise.operators.keyed import broadcast_if_few, lookup, union_all
+from stopwise.operators.ordered import along_trips, least_before, trips_are_short
 from stopwise.schemas import Tables
 from stopwise.scratch import materialize
 
@@ -53,22 +51,20 @@ def fewest_rides(stop_times: DataFrame, origins: DataFrame) -> DataFrame:
         allows("pickup_type").alias("boards"),
         allows("drop_off_type").alias("alights"),
     )
-    at_start = origins.selectExpr("stop_id", "0 AS rides", "stop_id AS origin_stop_id")
-    unreached = calls.selectExpr("stop_id", "int(NULL) AS rides", "string(NULL) AS origin_stop_id")
-    stops = _best_per_stop(at_start.union(unreached.distinct()))
-
-    for rides in count():
-        if stops.where(F.col("rides") == rides).isEmpty():
-            return stops
-        useful = lookup(calls, stops.where(f"rides IS NULL OR rides = {rides}"), ["stop_id"], "inner")
-        carried = along_trips(
-            useful.where("if(rides IS NULL, alights, boards)"), on_board=least_before("origin_stop_id")
+    short = trips_are_short(stop_times)
+    frontier = origins.selectExpr("stop_id", "0 AS rides", "stop_id AS origin_stop_id")
+    reached: list[DataFrame] = []
+    total = 0
+    while size := (frontier := materialize(frontier)).count():
+        reached.append(frontier)
+        total += size
+        marked = lookup(calls, broadcast_if_few(union_all(reached), total), ["stop_id"])
+        useful = marked.where(f"if(rides IS NULL, alights, boards AND rides = {len(reached) - 1})")
+        frontier = (
+            along_trips(useful, short, on_board=least_before("origin_stop_id"))
+            .where("rides IS NULL AND on_board IS NOT NULL")
+            .groupBy("stop_id")
+            .agg(F.lit(len(reached)).alias("rides"), F.min("on_board").alias("origin_stop_id"))
         )
-        reached = carried.where("rides IS NULL AND on_board IS NOT NULL")
-        stops = _best_per_stop(stops.union(reached.selectExpr("stop_id", f"{rides + 1}", "on_board")))
-
-
-def _best_per_stop(labels: DataFrame) -> DataFrame:
-    """Merge the labels of each stop. Those that are not null all have the same number of rides."""
-    best = (F.min(name).alias(name) for name in ("rides", "origin_stop_id"))
-    return materialize(labels.groupBy("stop_id").agg(*best))
+    served = stop_times.select("stop_id").distinct()
+    return served.join(union_all([*reached, frontier]), "stop_id", "left")

@@ -22,8 +22,15 @@ from stopwise.functions.times import (
 )
 from stopwise.operators.entities import TRIP_UPDATE, rows_of_kind
 from stopwise.operators.history import stop_predictions
-from stopwise.operators.keyed import latest_per_key, lookup
-from stopwise.operators.ordered import along_trips, exact_quantiles, previous, rows_before, running
+from stopwise.operators.keyed import large, latest_per_key, lookup
+from stopwise.operators.ordered import (
+    along_trips,
+    exact_quantiles,
+    previous,
+    rows_before,
+    running,
+    trips_are_short,
+)
 from stopwise.schemas import Tables
 from stopwise.scratch import materialize
 
@@ -53,21 +60,26 @@ def observed_arrivals(entities: DataFrame, timetable: Tables) -> DataFrame:
         entities, *_PREDICTED, "stop_schedule_relationship", distinct=False
     )
     last_word = latest_per_key(predictions, RUN_CALL, "fetched_at", "fetch_id", "entity_pos", "pos")
+    still_ahead = usable_epoch("arrival_time") > epoch_seconds("fetched_at")
     served = last_word.where(
         F.col("service_date").isNotNull()
         & ~F.col("trip_schedule_relationship").isin(*codes.TRIP_NOT_RUNNING)
         & ~F.col("stop_schedule_relationship").isin(codes.STOP_SKIPPED, codes.STOP_NO_DATA)
+        & ~F.coalesce(still_ahead, F.lit(False))
     )
-    calls = timetable["stop_times"].selectExpr(
-        "trip_id", "bigint(stop_sequence) AS stop_sequence", "stop_id", "arrival_time AS planned"
+    calls = timetable["stop_times"].select(
+        "trip_id",
+        F.col("stop_sequence").cast("long"),
+        "stop_id",
+        F.col("arrival_time").alias("planned"),
     )
     trips = zoned_trips(timetable).select("trip_id", *ROUTE, "direction_id", "time_zone")
-    planned = lookup(calls, trips, ["trip_id"], "inner")
+    at_calls = lookup(large(served), calls, ["trip_id", "stop_sequence"], "inner")
 
     scheduled = service_day_start("service_date", "time_zone") + service_seconds("planned")
     observed = F.coalesce(usable_epoch("arrival_time"), F.col("scheduled") + F.col("arrival_delay"))
     return (
-        lookup(served, planned, ["trip_id", "stop_sequence"], "inner")
+        lookup(at_calls, trips, ["trip_id"], "inner")
         .withColumn("scheduled", computed_once(scheduled))
         .withColumn("observed", observed)
         .where(F.col("observed") <= epoch_seconds("fetched_at"))
@@ -185,7 +197,8 @@ def prediction_accuracy(entities: DataFrame, observed: DataFrame) -> DataFrame:
 def passages(observed: DataFrame, stop_times: DataFrame, calls_apart: int = 1) -> DataFrame:
     """Pairs of one run's arrivals that lie a number of calls apart, as structs `start` and `end`."""
     call = ["trip_id", "stop_sequence"]
-    numbers = along_trips(stop_times.select(*call), number=rows_before()).fillna({"number": 0})
+    counted = along_trips(stop_times.select(*call), trips_are_short(stop_times), number=rows_before())
+    numbers = counted.fillna({"number": 0})
     details = F.struct("stop_sequence", "stop_id", "scheduled_at", "observed_at", "delay_seconds")
     numbered = materialize(
         lookup(observed, numbers, call, "inner").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopwise.functions import codes
 from stopwise.functions.columns import computed_once, set_digest
 from stopwise.functions.times import from_epoch, known_zone, service_day_start, service_seconds
-from stopwise.operators.keyed import lookup
+from stopwise.operators.keyed import large, lookup
 from stopwise.schemas import WEEKDAYS, Tables
 from stopwise.scratch import materialize
 
@@ -85,7 +85,7 @@ def dated_calls(timetable: Tables, first: date, last: date) -> DataFrame:
         service_seconds("departure_time").alias("departs"),
     )
     instants = {name: F.col("day_start") + F.col(name) for name in ("arrives", "departs")}
-    return lookup(calls, runs, ["trip_id"], "inner").withColumns(instants).drop("day_start")
+    return lookup(large(calls), runs, ["trip_id"], "inner").withColumns(instants).drop("day_start")
 
 
 def dated_timetable(timetable: Tables, first: date, last: date) -> DataFrame:
@@ -194,7 +194,7 @@ def scheduled_headways(timetable: Tables, day: date) -> DataFrame:
     # One row per second of the day, so the window is small even at a stop with very many calls.
     before = F.lag("second").over(Window.partitionBy(group).orderBy("second"))
     seconds = (
-        lookup(departures, runs, ["trip_id"], "inner")
+        lookup(large(departures), runs, ["trip_id"], "inner")
         .groupBy(*group, "second")
         .count()
         .withColumns({"gap": F.col("second") - before, "tie": F.when(F.col("count") > 1, 0)})

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import computed_once
 from stopwise.functions.times import service_seconds
 from stopwise.operators.keyed import lookup, union_all
-from stopwise.operators.ordered import along_trips, following, previous, rows_after, rows_before
+from stopwise.operators.ordered import along_trips, following, previous, rows_before, trips_are_short
 from stopwise.schemas import Tables
-from stopwise.scratch import materialize
 
 CALL = ("trip_id", "stop_sequence")
 
@@ -21,36 +19,28 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
     `method` is `given`, `distance` or `count` for an estimate in proportion to the distance or the
     number of calls between the nearest known times, or `none` if one side has no known time.
     """
+    short = trips_are_short(stop_times)
     known = F.coalesce(service_seconds("arrival_time"), service_seconds("departure_time"))
-    calls = stop_times.select(
-        *CALL, F.col("shape_dist_traveled").alias("metres"), computed_once(known).alias("second")
-    )
-    anchor = F.expr("if(second IS NULL, NULL, struct(stop_sequence, second, metres))")
-    blanks = materialize(
-        along_trips(calls, before=previous(anchor), after=following(anchor))
-        .where("second IS NULL")
-        .withColumn("gap", F.col("before.stop_sequence"))
-    )
-    estimated = (
-        along_trips(blanks, ["trip_id", "gap"], earlier=rows_before(), later=rows_after())
-        .fillna(0, ["earlier", "later"])
+    calls = stop_times.select(*CALL, F.col("shape_dist_traveled").alias("metres"), known.alias("second"))
+    numbered = along_trips(calls, short, number=rows_before()).fillna({"number": 0})
+    anchor = F.expr("if(second IS NULL, NULL, struct(number, second, metres))")
+    return (
+        along_trips(numbered, short, before=previous(anchor), after=following(anchor))
         .selectExpr(
             *CALL,
-            """CASE WHEN before IS NULL OR after IS NULL THEN 'none'
+            """CASE WHEN second IS NOT NULL THEN 'given'
+                    WHEN before IS NULL OR after IS NULL THEN 'none'
                     WHEN before.metres < after.metres
                          AND metres BETWEEN before.metres AND after.metres THEN 'distance'
                     ELSE 'count' END AS method""",
-            """before.second + (after.second - before.second) * if(
+            """coalesce(second, before.second + (after.second - before.second) * if(
                    method = 'distance',
                    double(metres - before.metres) / double(after.metres - before.metres),
-                   (earlier + 1) / (earlier + later + 2)
-               ) AS arrival_seconds""",
+                   (number - before.number) / (after.number - before.number)
+               )) AS arrival_seconds""",
         )
+        .select(*CALL, "arrival_seconds", "method")
     )
-    given = calls.where("second IS NOT NULL").selectExpr(
-        *CALL, "double(second) AS arrival_seconds", "'given' AS method"
-    )
-    return given.unionByName(estimated)
 
 
 def timetable_quality(timetable: Tables) -> DataFrame:
@@ -67,7 +57,7 @@ def timetable_quality(timetable: Tables) -> DataFrame:
            OR (departure_time IS NOT NULL AND departs IS NULL) AS malformed_time""",
     )
     call_findings = (
-        along_trips(timed, left_before=previous("departs"))
+        along_trips(timed, trips_are_short(stop_times), left_before=previous("departs"))
         .selectExpr(
             *CALL,
             "malformed_time",

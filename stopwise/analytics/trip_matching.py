@@ -20,7 +20,14 @@ from stopwise.functions.times import DAY, MINUTE, epoch_seconds, service_day_sta
 from stopwise.operators.cubes import CUBE, in_near_cubes, in_own_cube
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY
 from stopwise.operators.keyed import first_per_key, lookup
-from stopwise.operators.ordered import along_trips, previous, running, sequence_slices, total_before
+from stopwise.operators.ordered import (
+    along_trips,
+    groups_are_small,
+    previous,
+    running,
+    total_before,
+    trips_are_short,
+)
 from stopwise.schemas import Tables
 from stopwise.scratch import materialize, materialize_all
 
@@ -125,8 +132,9 @@ def _timed_trips(timetable: Tables) -> DataFrame:
     placed = lookup(calls, extents, ["trip_id"], "inner").selectExpr(
         "trip_id", "stop_sequence", "second", f"{_STEPS} * {share} AS reached"
     )
+    short = trips_are_short(timetable["stop_times"])
     steps = (
-        along_trips(placed, left=previous("reached"), left_at=previous("second"))
+        along_trips(placed, short, left=previous("reached"), left_at=previous("second"))
         .withColumns({"left": F.expr("coalesce(left, 0)"), "left_at": F.coalesce("left_at", "second")})
         .where("ceil(left) <= floor(reached)")
         .withColumn("step", F.expr("explode(sequence(ceil(left), floor(reached)))"))
@@ -153,7 +161,8 @@ def _on_shapes(reports: DataFrame, segments: DataFrame) -> DataFrame:
     """Each report with every passing shape, its `offset_m` and the `step` that it has reached."""
     metres = segments.withColumn("metres", distance_m(*SEGMENT_ENDS)).where("metres > 0")
     lengths = metres.groupBy(*SHAPE).agg(F.sum("metres").alias("length"))
-    measured = running(metres, SHAPE, ["number"], sequence_slices("number"), done=total_before("metres"))
+    small = groups_are_small(segments, SHAPE)
+    measured = running(metres, SHAPE, ["number"], small, done=total_before("metres"))
     samples = (
         lookup(measured, lengths, SHAPE, "inner")
         .withColumn("pieces", F.ceil(F.col("metres") / _SAMPLE_SPACING_M))

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from stopwise.functions.times import service_date
+from stopwise.functions.times import service_date_sql
 from stopwise.schemas import DATE, INT, TEXT
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+_SCIENTIFIC = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+ *\z"
 
 
-def convert_cell(cell: Column, kind: str) -> Column:
-    """A cell's text as a value of the SQL type `kind`, or null if it is no such value.
+def convert_cell(cell: str, kind: str) -> str:
+    """SQL for the text column `cell` as a value of the type `kind`; null if it is no such value.
 
     Numbers and dates may have spaces around them. Spark's own casts are more lenient than a feed
     should be, so the text must first have the right form.
     """
+    cast = f"try_cast({cell} AS {kind})"
     if kind == TEXT:
         return cell
-    cell = F.trim(cell)
     if kind == DATE:
-        return service_date(cell)
+        return service_date_sql(f"trim({cell})")
     if kind == INT:
-        return F.when(cell.rlike(_INTEGER), cell.try_cast(kind))
-    return F.when(cell.rlike(_DECIMAL), _decimal(cell, kind))
-
-
-def _decimal(cell: Column, kind: str) -> Column:
+        return f"CASE WHEN {cell} RLIKE r'{_INTEGER}' THEN {cast} END"
     # An exact cast of 1e-999999999 would first work out a number with a billion digits.
-    vanishes = F.contains(F.lower(cell), F.lit("e")) & (F.abs(cell.try_cast("double")) < 1e-30)
-    return F.when(vanishes, "0").otherwise(cell).try_cast(kind)
+    return f"""CASE WHEN {cell} RLIKE r'{_DECIMAL}' THEN {cast}
+                    WHEN NOT {cell} RLIKE r'{_SCIENTIFIC}' THEN NULL
+                    WHEN abs(double({cell})) < 1e-30 THEN CAST(0 AS {kind})
+                    WHEN abs(double({cell})) < 1e30 THEN {cast} END"""

@@ -13,10 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """Select a costly expression so that later filters test its result instead of repeating it.
+    """Select a costly expression so that it is evaluated just once per row.
 
-    Catalyst copies an ordinary column's definition into each filter that it pushes down, but not
-    that of a generated column. One `select` can hold only one such column.
+    Spark copies an ordinary column's definition into each filter that it pushes down, and may put
+    off its evaluation until after a join or explode has multiplied the row. It does neither with a
+    generated column.
     """
     return F.explode(F.array(value))
 

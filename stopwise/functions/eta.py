@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import epoch_to_local, from_epoch, midnight
+from stopwise.functions.times import MINUTE, epoch_to_local, from_epoch, midnight
 
 RT_TIME, RT_DELAY, TRIP_DELAY, SCHEDULED = "rt_time", "rt_delay", "trip_delay", "scheduled"
 
+# How long an arrival stays listed after its predicted time.
+GRACE_SECONDS = 5 * MINUTE
+
 
 def scheduled_arrival(date: Column, seconds: Column) -> Column:
     """The wall-clock time of a call: midnight of the service date plus its service time."""
@@ -34,3 +37,8 @@ def resolve_eta(arrival_time: Column, delay: Column, scheduled: Column, zone: st
     """The feed's absolute time, shown in `zone`, or else the scheduled time plus any delay."""
     delayed = F.timestamp_add("SECOND", F.coalesce(delay, F.lit(0)), scheduled)
     return F.when(arrival_time.isNull(), delayed).otherwise(epoch_to_local(arrival_time, zone))
+
+
+def is_past(eta: Column, now: Column) -> Column:
+    """Whether an arrival lies more than the grace period before `now`. An unknown time does not."""
+    return F.coalesce(eta < F.timestamp_add("SECOND", F.lit(-GRACE_SECONDS), now), F.lit(False))

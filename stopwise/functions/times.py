@@ -23,6 +23,9 @@ LAST_EPOCH_SECOND = 32_536_771_199
 # IANA names of fixed offsets, which Spark accepts although Java does not list them as regions.
 _FIXED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
+_SERVICE_TIME = r"^[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3}\z"
+_SERVICE_DATE = r"^(?!0000)[0-9]{8}\z"
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
@@ -48,20 +51,24 @@ def epoch_of(value: datetime) -> int:
     return int(_as_utc(value).timestamp())
 
 
-def service_seconds(text: ColumnOrName) -> Column:
+def service_seconds(column: str) -> Column:
     """Seconds into the service day of an `h:m:s` text. Hours may pass 23; malformed is null."""
-    text = as_column(text)
-    hours = F.substring_index(text, ":", 1).cast("long")
-    minutes = F.substring_index(F.substring_index(text, ":", -2), ":", 1).cast("long")
-    seconds = F.substring_index(text, ":", -1).cast("long")
-    readable = text.rlike(r"^[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3}\z")
-    return F.when(readable, hours * HOUR + minutes * MINUTE + seconds)
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{_SERVICE_TIME}'
+                 THEN bigint(substring_index({column}, ':', 1)) * {HOUR}
+                      + bigint(substring_index(substring_index({column}, ':', -2), ':', 1)) * {MINUTE}
+                      + bigint(substring_index({column}, ':', -1)) END"""
+    )
 
 
-def service_date(text: ColumnOrName) -> Column:
+def service_date(column: str) -> Column:
     """The day that a `yyyyMMdd` text names, or null if it names none."""
-    text = as_column(text)
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    return F.expr(service_date_sql(column))
+
+
+def service_date_sql(text: str) -> str:
+    iso = f"concat(left({text}, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
+    return f"CASE WHEN {text} RLIKE r'{_SERVICE_DATE}' THEN try_cast({iso} AS date) END"
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:
@@ -102,8 +109,9 @@ def service_day_start(date: ColumnOrName, zone: ColumnOrName) -> Column:
 
     That is midnight, except on the days on which the clocks change.
     """
-    noon = from_epoch(midnight(date) + 12 * HOUR)
-    return epoch_seconds(F.convert_timezone(as_column(zone), F.lit("UTC"), noon)) - 12 * HOUR
+    zone, start_in_utc = as_column(zone), midnight(date)
+    noon = F.convert_timezone(zone, F.lit("UTC"), from_epoch(start_in_utc + 12 * HOUR))
+    return F.when(zone.isin("UTC", "Etc/UTC"), start_in_utc).otherwise(epoch_seconds(noon) - 12 * HOUR)
 
 
 def known_zone(name: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import nulls_last
-from stopwise.operators.eta import GRACE_SECONDS
+from stopwise.functions.eta import is_past
 from stopwise.operators.keyed import first_per_key
 from stopwise.operators.ordered import rows_before, running
 from stopwise.schemas import LIVE_ETA
@@ -38,7 +38,7 @@ def _numbered(etas: DataFrame, key: str) -> DataFrame:
 
 def arrival_board(etas: DataFrame, now: Column, count: int) -> DataFrame:
     """What the display at each stop shows at the time `now`: its next arrivals with a countdown."""
-    due = etas.where(F.col("eta") >= F.timestamp_add("SECOND", F.lit(-GRACE_SECONDS), now))
+    due = etas.where(F.col("eta").isNotNull() & ~is_past(F.col("eta"), now))
     return etas_by_stop(due, count).select(
         "stop_id",
         "place",

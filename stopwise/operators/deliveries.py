@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.keyed import union_all
-from stopwise.operators.records import accepted, align_columns, conform_types
+from stopwise.operators.records import accepted, bind_cells, conform_types
 from stopwise.schemas import TIMETABLE, Table, Tables
 from stopwise.sources.archives import TIMETABLE_FILES, open_archives, read_feed_files
 
@@ -49,11 +49,9 @@ def schedule_fetch_log(archives: DataFrame, row_counts: DataFrame) -> DataFrame:
 
 def primary_agency(archives: DataFrame) -> DataFrame:
     """The first agency of each readable archive, beside the agency configured for its feed."""
-    place = list(TIMETABLE["agency"].columns).index("agency_id")
     first_records = read_feed_files(archives, ["agency.txt"]).where("row_pos = 0")
-    named = align_columns(first_records, ["agency"]).select(
-        "feed_seq", F.col("aligned")[place].alias("primary_agency_id")
-    )
+    typed = conform_types(bind_cells(first_records, ["agency"]), TIMETABLE["agency"])
+    named = typed.selectExpr("feed_seq", "agency_id AS primary_agency_id")
     return (
         open_archives(archives.select("feed_seq", "agency_id", "content"))
         .where(F.col("files").isNotNull())
@@ -116,7 +114,7 @@ def feed_key_collisions(records: DataFrame, stored: Tables) -> DataFrame:
     """
     claims = []
     for name, id_column in GLOBAL_IDS.items():
-        valid = accepted(conform_types(align_columns(records, [name]), TIMETABLE[name]))
+        valid = accepted(conform_types(bind_cells(records, [name]), TIMETABLE[name]))
         for rows in (stored[name], valid):
             claims.append(
                 rows.selectExpr(f"'{name}' AS table_name", f"{id_column} AS shared_id", "agency_id")

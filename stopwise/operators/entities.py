@@ -61,15 +61,19 @@ def with_origin(entities: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def rows_of_kind(entities: DataFrame, kind: str) -> DataFrame:
-    """The entity rows of one kind, with the fields of that payload as columns."""
+def is_kind(kind: str) -> Column:
+    """Whether an entity row is of the given kind."""
     # The test of `timestamp` is implied, but lets Parquet read that field instead of the payload.
     no_earlier_payload = (
         f"{other} IS NULL AND coalesce({other}.timestamp, 0) = 0"
         for other in KINDS[: KINDS.index(kind)]
     )
-    of_kind = entities.where(" AND ".join([f"{kind} IS NOT NULL", *no_earlier_payload]))
-    return with_origin(of_kind, f"{kind}.*")
+    return F.expr(" AND ".join([f"{kind} IS NOT NULL", *no_earlier_payload]))
+
+
+def rows_of_kind(entities: DataFrame, kind: str, *kept: str) -> DataFrame:
+    """The entity rows of one kind, with the fields of that payload as columns, plus `kept`."""
+    return with_origin(entities.where(is_kind(kind)), f"{kind}.*", *kept)
 
 
 def _descriptors(policy: NullPolicy) -> list[Column]:

@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions import codes
-from stopwise.functions.eta import effective_delay, eta_source, resolve_eta, scheduled_arrival
+from stopwise.functions.eta import (
+    effective_delay,
+    eta_source,
+    is_past,
+    resolve_eta,
+    scheduled_arrival,
+)
 from stopwise.functions.fields import NullPolicy
-from stopwise.functions.times import MINUTE, service_date, service_seconds
+from stopwise.functions.times import service_date, service_seconds
 from stopwise.operators.keyed import first_per_key, lookup
 from stopwise.operators.state import EntityState
 from stopwise.schemas import ENTITY, LIVE_ETA, Tables
@@ -20,15 +26,19 @@ from stopwise.schemas import ENTITY, LIVE_ETA, Tables
 # The state tables that arrivals are computed from.
 ETA_INPUTS = ("stop_time_updates", "trip_updates", "vehicle_positions")
 
-# How long an arrival stays listed after its predicted time.
-GRACE_SECONDS = 5 * MINUTE
-
 # The columns of a listed arrival that a refresh does not change.
 PINNED_COLUMNS = ("trip_id", "start_date")
 
 # What tells apart the arrivals of one trip update: the sequence number, or else the stop.
 SLOT = "coalesce('#' || stop_sequence, '@' || stop_id) AS slot"
 
+# Where an update that names no stop came from, and what it lacks.
+FAULT = {
+    "receipt": "receipt",
+    "pos": "pos",
+    "reason": "if(stop_sequence IS NULL, 'no_stop_given', 'no_such_call')",
+}
+
 
 def filter_authority(rows: DataFrame, authorities: DataFrame) -> DataFrame:
     """The rows of the authorities that `authorities` lists."""
@@ -135,12 +145,17 @@ def join_stops(etas: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def resolve_etas(
-    trip_updates: DataFrame, stop_time_updates: DataFrame, stop_times: DataFrame, zone: str = "UTC"
+    trip_updates: DataFrame,
+    stop_time_updates: DataFrame,
+    stop_times: DataFrame,
+    zone: str = "UTC",
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """Predict the arrival at every served stop, keeping all columns of the trip update.
 
-    Of several updates for one stop the last counts, unless neither it nor the timetable says which
-    stop that is. `zone` is the time zone that the timetable is written in.
+    An update is unnamed if neither it nor the timetable says which stop it means. It gives no row,
+    or with `keep_unnamed` one with a null `stop_id` and the `FAULT` columns set. Of several other
+    updates for one stop, the last counts. `zone` is the time zone of the timetable.
     """
     dated = trip_updates.withColumn("service_date", service_date("start_date"))
     same_stop = Window.partitionBy(*ENTITY, "slot")
@@ -155,9 +170,9 @@ def resolve_etas(
             }
         )
     )
-    winners = join_stop_times(updates, stop_times).where(
-        "pos = if(planned_stop_id IS NULL, last_named_pos, last_pos)"
-    )
+    wins = F.expr("pos = if(planned_stop_id IS NULL, last_named_pos, last_pos)")
+    unnamed = F.expr("stop_id IS NULL AND planned_stop_id IS NULL")
+    winners = join_stop_times(updates, stop_times).where(wins | unnamed if keep_unnamed else wins)
 
     time, stop_delay, trip_delay = F.col("arrival_time"), F.col("arrival_delay"), F.col("delay")
     planned = scheduled_arrival(F.col("service_date"), service_seconds("planned_time"))
@@ -168,6 +183,7 @@ def resolve_etas(
                 "scheduled_arrival": planned,
                 "delay_seconds": effective_delay(stop_delay, trip_delay),
                 "eta_source": eta_source(time, stop_delay, trip_delay),
+                **{name: F.expr(f"if(stop_id IS NULL, {v}, NULL)") for name, v in FAULT.items()},
             }
         )
         .withColumn("eta", resolve_eta(time, F.col("delay_seconds"), F.col("scheduled_arrival"), zone))
@@ -175,29 +191,30 @@ def resolve_etas(
     )
 
 
-def live_eta(state: Tables, timetable: Tables, zone: str = "UTC") -> DataFrame:
-    """The predicted arrivals of all active trips, with their route, stop and vehicle details."""
+def live_eta(
+    state: Tables, timetable: Tables, zone: str = "UTC", keep_unnamed: bool = False
+) -> DataFrame:
+    """The predicted arrivals of all active trips, with their route, stop and vehicle details.
+
+    With `keep_unnamed`, the rows and columns of `unnamed_stop_updates` come along in the same pass.
+    """
     trips = join_trips(state["trip_updates"], timetable["trips"])
     trips = join_vehicles(trips, state["vehicle_positions"])
     trips = join_routes(trips, timetable["routes"])
-    etas = resolve_etas(trips, state["stop_time_updates"], timetable["stop_times"], zone)
-    return join_stops(etas, timetable["stops"]).selectExpr(*LIVE_ETA.columns)
+    stops = state["stop_time_updates"]
+    etas = resolve_etas(trips, stops, timetable["stop_times"], zone, keep_unnamed)
+    columns = [*LIVE_ETA.columns, *(FAULT if keep_unnamed else ())]
+    return join_stops(etas, timetable["stops"]).selectExpr(*columns)
 
 
 def unnamed_stop_updates(state: Tables, timetable: Tables) -> DataFrame:
     """The served stop updates that get no arrival because nothing says which stop they mean."""
     nameless = state["stop_time_updates"].where("stop_id IS NULL")
+    fault = (f"{value} AS {name}" for name, value in FAULT.items())
     return (
         join_stop_times(join_stop_updates(state["trip_updates"], nameless), timetable["stop_times"])
         .where("planned_stop_id IS NULL")
-        .selectExpr(
-            *ENTITY,
-            "receipt",
-            "pos",
-            "trip_id",
-            "stop_sequence",
-            "if(stop_sequence IS NULL, 'no_stop_given', 'no_such_call') AS reason",
-        )
+        .selectExpr(*ENTITY, "trip_id", "stop_sequence", *fault)
     )
 
 
@@ -216,18 +233,15 @@ def merge_live_eta(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def prune_live_eta(
-    etas: DataFrame, clocks: DataFrame, grace_seconds: int = GRACE_SECONDS
-) -> DataFrame:
-    """Remove the arrivals that are more than the grace period past by their authority's clock.
+def prune_live_eta(etas: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Remove the arrivals that are past by their authority's clock.
 
-    `clocks` has one `as_of` time per authority. Other authorities' rows and null ETAs stay.
+    `clocks` has one `as_of` time per authority. The rows of other authorities stay, and so do those
+    that `keep_unnamed` brings along.
     """
-    limits = clocks.select(
-        "authority", F.timestamp_add("SECOND", F.lit(-grace_seconds), "as_of").alias("keep_from")
-    )
-    past = F.coalesce(F.col("eta") < F.col("keep_from"), F.lit(False))
-    return lookup(etas, limits, ["authority"]).where(~past).selectExpr(*etas.columns)
+    past = is_past(F.col("eta"), F.col("as_of")) & F.col("stop_id").isNotNull()
+    clocked = lookup(etas, clocks.select("authority", "as_of"), ["authority"])
+    return clocked.where(~past).selectExpr(*etas.columns)
 
 
 def last_fetch_clocks(entities: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions import codes
+from stopwise.functions.columns import computed_once
 from stopwise.functions.fields import enum_default, text
 from stopwise.functions.geo import valid_position
 from stopwise.functions.times import from_epoch, service_date, usable_epoch
@@ -75,7 +76,7 @@ def stop_predictions(entities: DataFrame, *columns: str, distinct: bool = True)
         "receipt.*",
         "authority",
         text("trip.trip_id"),
-        service_date("trip.start_date").alias("service_date"),
+        computed_once(service_date("trip.start_date")).alias("service_date"),
         enum_default("trip.schedule_relationship", codes.SCHEDULED, "trip_schedule_relationship"),
         F.arrays_zip(*fields).alias("stops"),
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.columns import ColumnOrName
 
+BROADCAST_ROWS = 200_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -61,6 +63,19 @@ def lookup(
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), condition, how)
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark judges a table by its size on disk, and timetables compress a hundredfold.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known `count` is small; else leave it to Spark."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], block_rows: int = 500
 ) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from stopwise.functions.columns import ColumnOrName, as_column
 from stopwise.scratch import materialize
 
-_SEQUENCE_SLICE_BITS = 14
+# A group with more rows than this is spread over several tasks.
+GROUP_LIMIT_SETTING = "spark.stopwise.rowsPerGroup"
+DEFAULT_GROUP_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
 class Fold:
     """A summary of `term` over the rows strictly before, or after, each row. Nulls are skipped.
 
-    Without an `aggregate`, the summary is the nearest value.
+    Without an `aggregate`, the summary is the nearest value. It is null if there is no such row.
     """
 
     term: Column
@@ -33,9 +35,9 @@ class Fold:
         place = F.when(F.col(name).isNotNull(), F.col("_place"))
         return nearest_to_next_slice(name, place).alias(name)
 
-    def over(self, name: str, partition: Sequence[str], order: str) -> Column:
+    def over(self, name: str, partition: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
         direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
-        frame = Window.partitionBy(*partition).orderBy(direction(order))
+        frame = Window.partitionBy(*partition).orderBy(*map(direction, order))
         summary = self.aggregate(name) if self.aggregate else F.last(name, ignorenulls=True)
         return summary.over(frame.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -49,7 +51,7 @@ def following(term: ColumnOrName) -> Fold:
 
 
 def total_before(term: ColumnOrName) -> Fold:
-    return Fold(as_column(term).cast("long"), F.sum)
+    return Fold(as_column(term), F.sum)
 
 
 def least_before(term: ColumnOrName) -> Fold:
@@ -61,62 +63,75 @@ def greatest_before(term: ColumnOrName) -> Fold:
 
 
 def rows_before() -> Fold:
-    """The number of earlier rows. Like every fold, it is null if there are none."""
-    return total_before(F.lit(1))
+    return Fold(F.lit(1), F.sum)
 
 
-def rows_after() -> Fold:
-    return Fold(F.lit(1).cast("long"), F.sum, backward=True)
+def groups_are_small(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Count the groups now, and tell whether one task can take any of them whole."""
+    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return rows.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
 
 
-def sequence_slices(sequence: str) -> Column:
-    """Slices for a sequence number that is unique in its group: at most 16,384 rows each."""
-    return F.shiftright(sequence, _SEQUENCE_SLICE_BITS)
+def trips_are_short(stop_times: DataFrame) -> bool:
+    """Whether one task can take all calls of any trip."""
+    return groups_are_small(stop_times, ["trip_id"])
 
 
 def running(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnOrName],
-    slices: Column | None = None,
+    small: bool | None = None,
     **folds: Fold,
 ) -> DataFrame:
-    """Add one column per fold, as a window over `group` would, without giving a group to one task.
+    """Add one column per fold, as a window over `group` would, whatever the size of a group.
+
+    If all groups are `small`, this is a plain window. A caller that knows so from a cheaper source
+    than `rows` can say it; otherwise the rows are materialized and counted. `order` must tell the
+    rows of a group apart, and for a backward fold it must not be null.
+    """
+    if small is None:
+        rows = materialize(rows)
+        small = groups_are_small(rows, group)
+    terms = rows.withColumns({name: fold.term for name, fold in folds.items()})
+    if small:
+        return terms.withColumns({name: f.over(name, group, order) for name, f in folds.items()})
+    return _running_in_slices(terms, group, order, folds)
 
-    Each group is cut into slices along its order. The slices are summarised before the shuffle,
-    a window over these few summaries tells what each slice inherits, and that enters the slice as
-    an extra first row. The window over the rows themselves then spans just one slice.
 
-    `order` must not be null, and `slices` must never decrease along it. With `slices` the input
-    is read twice. Without, Spark samples the rows to cut slices of even size whatever their
-    distribution, and the sliced rows are materialized.
+def _running_in_slices(
+    terms: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Fold large groups in slices of even size, which Spark cuts from a sample of the rows.
+
+    Each slice is summarised in one row, a window over these few rows tells what each slice inherits
+    from the others, and that enters the slice as an extra first row. The window over the rows
+    themselves then spans just one slice.
     """
-    place = as_column(order[0]) if len(order) == 1 else F.struct(*order)
-    terms = rows.withColumns({"_place": place, **{name: f.term for name, f in folds.items()}})
-    if slices is None:
-        ranges = terms.repartitionByRange(*group, *order)
-        terms = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    else:
-        terms = terms.withColumn("_slice", slices)
+    ranges = terms.repartitionByRange(*group, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_place", F.struct(*order))
 
     in_slice = [*group, "_slice"]
     inherited = (
-        terms.groupBy(*in_slice)
+        sliced.groupBy(*in_slice)
         .agg(*(fold.of_slice(name) for name, fold in folds.items()))
-        .withColumns({name: fold.over(name, group, "_slice") for name, fold in folds.items()})
+        .withColumns({name: fold.over(name, group, ["_slice"]) for name, fold in folds.items()})
         .dropna(how="all", subset=list(folds))
     )
     return (
-        terms.unionByName(inherited, allowMissingColumns=True)
-        .withColumns({name: fold.over(name, in_slice, "_place") for name, fold in folds.items()})
+        sliced.unionByName(inherited, allowMissingColumns=True)
+        .withColumns({name: fold.over(name, in_slice, ["_place"]) for name, fold in folds.items()})
         .where(F.col("_place").isNotNull())
         .drop("_place", "_slice")
     )
 
 
-def along_trips(calls: DataFrame, trip: Sequence[str] = ("trip_id",), **folds: Fold) -> DataFrame:
-    """`running` over the calls of each trip, in the order of their `stop_sequence`."""
-    return running(calls, trip, ["stop_sequence"], sequence_slices("stop_sequence"), **folds)
+def along_trips(
+    calls: DataFrame, short: bool, trip: Sequence[str] = ("trip_id",), **folds: Fold
+) -> DataFrame:
+    """`running` over each trip's calls by `stop_sequence`. `short` is from `trips_are_short`."""
+    return running(calls, trip, ["stop_sequence"], short, **folds)
 
 
 def exact_quantiles(

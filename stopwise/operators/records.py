@@ -1,21 +1,25 @@
 """From delivered CSV records to typed timetable rows, each either accepted or rejected.
 
-The steps are `align_columns`, `conform_types` and `find_orphans`; `check_records` runs the last
-two for several tables. A checked record has its `feed_seq`, `row_pos`, the table's typed columns
-and `faults`, the list of reasons to reject it, which is null if there is none.
+The steps are `bind_cells`, `conform_types` and `find_orphans`; `check_records` runs them all. A
+typed or checked record has its `feed_seq`, `row_pos`, the table's typed columns and `faults`, the
+list of reasons to reject it, which is null if there is none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
+from contextlib import contextmanager, nullcontext
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.cells import convert_cell
-from stopwise.functions.columns import computed_once
 from stopwise.operators.keyed import latest_per_key, lookup, union_all
 from stopwise.schemas import TEXT, TIMETABLE, Table, Tables
+from stopwise.scratch import materialize, split
+from stopwise.session import in_background
 
 MISSING, BAD_VALUE, ORPHAN = "missing", "bad_value", "orphan"
 
@@ -25,71 +29,79 @@ TABLES_WITH_CONFIGURED_AGENCY = ("stops", "trips", "shapes")
 _BEFORE_ANY_DELIVERY = -(2**63)
 
 
-def align_columns(records: DataFrame, tables: Collection[str] = tuple(TIMETABLE)) -> DataFrame:
+def bind_cells(records: DataFrame, tables: Collection[str] = tuple(TIMETABLE)) -> DataFrame:
     """Bind the cells of each record of the named tables to that table's columns by header name.
 
-    `aligned` lists one text per column, in the table's order. A missing or empty cell is null,
-    extra cells are dropped and nothing is trimmed. Of two header entries with one name, the last
-    counts.
+    `cell_<n>` is the text for the table's column number n. A missing or empty cell is null, extra
+    cells are dropped and nothing is trimmed. Of two header entries with one name, the last counts.
     """
-    column_lists = " ".join(
-        f"WHEN '{name}' THEN array{tuple(TIMETABLE[name].columns)}" for name in tables
+    layouts = {name: tuple(TIMETABLE[name].columns) for name in tables}
+    places = range(max(map(len, layouts.values())))
+    names = " ".join(f"WHEN '{name}.txt' THEN array{columns}" for name, columns in layouts.items())
+    named = records.where(F.col("file_name").isin([f"{name}.txt" for name in tables])).selectExpr(
+        "*", "reverse(header) AS reversed", f"CASE file_name {names} END AS names"
     )
-    named = records.where(F.col("file_name").isin([f"{name}.txt" for name in tables])).withColumns(
-        {"table_name": F.substring_index("file_name", ".", 1), "header": F.reverse("header")}
+    # A name that the header lacks is found just past its end, where the slice leaves no cell.
+    found = (f"size(header) - int(array_position(reversed, get(names, {n})))" for n in places)
+    located = _step(
+        named,
+        "feed_seq",
+        "substring_index(file_name, '.', 1) AS table_name",
+        "row_pos",
+        "agency_id",
+        "if(size(cells) > size(header), slice(cells, 1, size(header)), cells) AS cells",
+        f"array({', '.join(found)}) AS found",
     )
+    texts = (f"nullif(get(cells, found[{n}]), '')" for n in places)
+    cells = (f"{inject_agency(n, text)} AS cell_{n}" for n, text in enumerate(texts))
+    return _step(located, "feed_seq", "table_name", "row_pos", *cells)
 
-    def cell(name: Column) -> Column:
-        from_end = F.array_position("header", name)
-        text = F.get("cells", F.size("header") - F.when(from_end > 0, from_end).cast("int"))
-        return inject_agency(name, F.when(text != "", text))
-
-    aligned = F.transform(F.expr(f"CASE table_name {column_lists} END"), cell)
-    return named.select(
-        "feed_seq", "table_name", "row_pos", computed_once(aligned).alias("aligned")
-    )
 
+def inject_agency(place: int, cell: str) -> str:
+    """SQL for the feed's configured agency if a table takes it at `place`, and else for `cell`."""
+    takers = [
+        f"table_name = '{name}'"
+        for name in TABLES_WITH_CONFIGURED_AGENCY
+        if list(TIMETABLE[name].columns).index("agency_id") == place
+    ]
+    return f"if({' OR '.join(takers)}, agency_id, {cell})" if takers else cell
 
-def inject_agency(column_name: Column, cell: Column) -> Column:
-    """The feed's configured agency where a table takes it, whatever the file says; else `cell`."""
-    configured = F.col("table_name").isin(*TABLES_WITH_CONFIGURED_AGENCY)
-    return F.when((column_name == "agency_id") & configured, F.col("agency_id")).otherwise(cell)
 
+def align_columns(records: DataFrame) -> DataFrame:
+    """Each distinct record of a timetable table with `aligned`, its bound cells as a list."""
+    bound = bind_cells(records).distinct()
+    widths = " ".join(f"WHEN '{name}' THEN {len(table.columns)}" for name, table in TIMETABLE.items())
+    origin, cells = bound.columns[:3], ", ".join(bound.columns[3:])
+    return bound.selectExpr(*origin, f"slice(array({cells}), 1, CASE table_name {widths} END) aligned")
 
-def conform_types(aligned: DataFrame, table: Table) -> DataFrame:
-    """Convert one table's aligned records to its types, and note the first column that fails."""
-    places = {name: place for place, name in enumerate(table.columns)}
-    values = [
-        convert_cell(F.expr(f"aligned[{places[name]}]"), kind).alias(name)
-        for name, kind in table.columns.items()
-    ]
-    typed = aligned.select("feed_seq", "row_pos", "aligned", F.inline(F.array(F.struct(*values))))
 
-    cases = []
-    for name, kind in table.columns.items():
-        cell = f"aligned[{places[name]}]"
+def conform_types(bound: DataFrame, table: Table) -> DataFrame:
+    """Convert one table's bound cells to its types, and note the first column that fails."""
+    cells, values, checks = [], [], []
+    for place, (name, kind) in enumerate(table.columns.items()):
+        cell = f"cell_{place}"
+        cells.append(cell)
+        values.append(f"{convert_cell(cell, kind)} AS `{name}`")
         if name in table.required:
-            cases.append(f"WHEN {cell} IS NULL THEN {places[name]}")
+            checks.append(f"WHEN {cell} IS NULL THEN {place}")
         if kind != TEXT:
-            cases.append(f"WHEN {cell} IS NOT NULL AND `{name}` IS NULL THEN {places[name]}")
+            checks.append(f"WHEN {cell} IS NOT NULL AND `{name}` IS NULL THEN {place}")
+    typed = _step(bound, "feed_seq", "row_pos", *cells, *values)
+
+    raw = f"elt(failed + 1, {', '.join(cells)})"
     fault = _fault(
         column=f"array{tuple(table.columns)}[failed]",
-        reason=f"if(aligned[failed] IS NULL, '{MISSING}', '{BAD_VALUE}')",
-        value="aligned[failed]",
+        reason=f"if({raw} IS NULL, '{MISSING}', '{BAD_VALUE}')",
+        value=raw,
     )
-    return typed.withColumn("failed", F.expr(f"CASE {' '.join(cases)} END")).select(
-        "feed_seq",
-        "row_pos",
-        *table.columns,
-        F.expr(f"CASE WHEN failed IS NOT NULL THEN array({fault}) END AS faults"),
+    return typed.selectExpr("*", f"CASE {' '.join(checks)} END AS failed").selectExpr(
+        "feed_seq", "row_pos", *table.columns, f"if(failed IS NULL, NULL, array({fault})) AS faults"
     )
 
 
-def known_keys(stored: DataFrame, checked: DataFrame | None, table: Table) -> DataFrame:
+def known_keys(stored: DataFrame, checked: DataFrame, table: Table) -> DataFrame:
     """Each key of a parent table with `known_since`, the first delivery that may refer to it."""
     keys = stored.select(*table.key, F.lit(_BEFORE_ANY_DELIVERY).alias("known_since"))
-    if checked is None:
-        return keys
     delivered = accepted(checked).select(*table.key, F.col("feed_seq").alias("known_since"))
     return keys.union(delivered).groupBy(*table.key).agg(F.min("known_since").alias("known_since"))
 
@@ -113,37 +125,58 @@ def find_orphans(typed: DataFrame, table: Table, parents: Mapping[str, DataFrame
         faults.append((broken, f"CASE WHEN {broken} THEN {fault} END"))
     any_broken = " OR ".join(broken for broken, _ in faults)
     listed = f"array_compact(array({', '.join(fault for _, fault in faults)}))"
-    return linked.select(
+    return linked.selectExpr(
         "feed_seq",
         "row_pos",
         *table.columns,
-        F.expr(f"coalesce(faults, CASE WHEN {any_broken} THEN {listed} END) AS faults"),
+        f"coalesce(faults, CASE WHEN {any_broken} THEN {listed} END) AS faults",
     )
 
 
-def check_records(aligned: Mapping[str, DataFrame], stored: Tables) -> dict[str, DataFrame]:
-    """Check the types, required columns and foreign keys of aligned records, parents first."""
-    checked: dict[str, DataFrame] = {}
-    parents: dict[str, DataFrame] = {}
-    for name, table in TIMETABLE.items():
-        if name not in aligned:
-            continue
-        for parent in {link.parent for link in table.links} - parents.keys():
-            parents[parent] = known_keys(stored[parent], checked.get(parent), TIMETABLE[parent])
-        checked[name] = find_orphans(conform_types(aligned[name], table), table, parents)
-    return checked
-
-
-def check_delivered(
-    records: DataFrame, stored: Tables, tables: Collection[str] = tuple(TIMETABLE)
-) -> dict[str, DataFrame]:
-    """Align and check the raw records of some tables, against stored and delivered parents."""
+def with_ancestors(tables: Collection[str]) -> list[str]:
+    """The named tables and all that they refer to, directly or not, parents first."""
     needed = set(tables)
     for name in reversed(TIMETABLE):
         if name in needed:
             needed.update(link.parent for link in TIMETABLE[name].links)
-    checked = check_records({name: align_columns(records, [name]) for name in needed}, stored)
-    return {name: checked[name] for name in tables}
+    return [name for name in TIMETABLE if name in needed]
+
+
+@contextmanager
+def typed_records(records: DataFrame, tables: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
+    """Lend out the typed records of each named table, reading `records` only once."""
+    bound = bind_cells(records, tables)
+    several = len(tables) > 1
+    with split(bound, F.col("table_name")) if several else nullcontext({tables[0]: bound}) as parts:
+        none = bound.limit(0)
+        yield {name: conform_types(parts.get(name, none), TIMETABLE[name]) for name in tables}
+
+
+def check_records(
+    records: DataFrame, stored: Tables, tables: Collection[str] = tuple(TIMETABLE)
+) -> dict[str, DataFrame]:
+    """Check the types, required columns and foreign keys of the raw records of some tables.
+
+    A parent may be stored or delivered. Each table is checked and materialized as soon as its
+    parents are.
+    """
+    spark = records.sparkSession
+    checks: dict[str, Future[DataFrame]] = {}
+
+    @cache
+    def keys_of(parent: str) -> DataFrame:
+        return known_keys(stored[parent], checks[parent].result(), TIMETABLE[parent])
+
+    with typed_records(records, with_ancestors(tables)) as typed:
+        try:
+            for name in sorted(typed, key=lambda name: len(with_ancestors([name]))):
+                table = TIMETABLE[name]
+                parents = {link.parent: keys_of(link.parent) for link in table.links}
+                linked = find_orphans(typed[name], table, parents)
+                checks[name] = in_background(spark, materialize, linked)
+        finally:
+            wait(checks.values())
+    return {name: checks[name].result() for name in tables}
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -163,6 +196,15 @@ def rejected_records(checked: Mapping[str, DataFrame]) -> DataFrame:
     ).distinct()
 
 
+def _step(rows: DataFrame, *expressions: str) -> DataFrame:
+    """Like `selectExpr`, but Spark cannot merge the expressions into the steps around them.
+
+    Merged, each would be evaluated again for every filter on it, and together they would make a
+    generated method so long that the JVM only interprets it.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(expressions)})))")
+
+
 def _fault(column: str, reason: str, value: str, parent: str = "CAST(NULL AS string)") -> str:
     return (
         f"struct({column} AS column_name, {reason} AS reason,"

@@ -45,10 +45,14 @@ RULES = {
 
 @dataclass(frozen=True)
 class EntityState:
-    """The state that a set of entity rows leaves, by table name: `state["trip_updates"]`."""
+    """The state that a set of entity rows leaves, by table name: `state["trip_updates"]`.
+
+    Rows count as later by their columns `first_by`, if any are named, and then by their receipt.
+    """
 
     entities: DataFrame
     policy: NullPolicy = NullPolicy.PARITY
+    first_by: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._flatten(name, self._deciding_rows(name))
@@ -73,10 +77,10 @@ class EntityState:
 
     def _deciding_rows(self, name: str) -> DataFrame:
         rule = RULES[name]
-        rows = rows_of_kind(self.entities, rule.kind)
+        rows = rows_of_kind(self.entities, rule.kind, *self.first_by)
         if rule.needs:
             rows = rows.where(f"size({rule.needs}) > 0")
-        return latest_per_key(rows, ENTITY, "receipt")
+        return latest_per_key(rows, ENTITY, *self.first_by, "receipt")
 
     def _flatten(self, name: str, rows: DataFrame) -> DataFrame:
         return RULES[name].flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")

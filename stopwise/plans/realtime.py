@@ -8,20 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
-from stopwise.operators import fetches
-from stopwise.operators.eta import ETA_INPUTS
-from stopwise.operators.keyed import lookup, union_all
+from stopwise.operators import backlog, eta, fetches
+from stopwise.operators.keyed import first_per_key, lookup, union_all
 from stopwise.operators.state import EntityState
-from stopwise.plans.arrivals import refresh_arrivals
-from stopwise.schemas import STATE
-from stopwise.scratch import materialize, split
+from stopwise.plans.arrivals import UNNAMED_TABLE
+from stopwise.plans.setup import quarantine
+from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE
+from stopwise.scratch import materialize, materialize_all, split
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
 from stopwise.store import Change, Store, Version, days_of
 
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
 
 # The refresh waits for its inputs, so their writes are started first.
-_STATE_TABLES = (*ETA_INPUTS, *(name for name in STATE if name not in ETA_INPUTS))
+_STATE_TABLES = (*eta.ETA_INPUTS, *(name for name in STATE if name not in eta.ETA_INPUTS))
 
 
 def run_polls(
@@ -37,21 +37,38 @@ def run_polls(
     carries on where it stopped. All authorities take their first poll together, then their second
     and so on, so the number of commits does not grow with the number of authorities.
     """
-    unseen = _unseen(store.current(), snapshots)
-    polls = unseen.select("authority", "poll_at").distinct()
-    turn = F.row_number().over(Window.partitionBy("authority").orderBy("poll_at"))
-    queued = lookup(unseen, polls.withColumn("turn", turn), ["authority", "poll_at"], "inner")
-
-    with split(decode_feed(queued), F.col("turn")) as turns:
+    with split(_decoded_by_turn(store, snapshots), F.col("turn")) as turns:
         for number in sorted(turns, key=int):
             decoded = turns[number]
-            as_of = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.max("poll_at"))
-            clocks = decoded.groupBy("authority").agg(as_of.alias("as_of"))
             with store.change() as change:
-                merge_entities(change, feed_entities(decoded), policy, keep_later=False)
-                register_authorities(change, decoded)
-                log_snapshots(change, decoded)
-                refresh_arrivals(change, clocks, zone, prune=True)
+                _take_in(change, decoded, EntityState(feed_entities(decoded), policy))
+                clocks = _polls(decoded, zone)
+                state = {name: change[name] for name in eta.ETA_INPUTS}
+                state["trip_updates"] = eta.filter_authority(state["trip_updates"], decoded)
+
+                stamps = clocks.selectExpr("authority", "as_of AS refreshed_at")
+                fresh = lookup(eta.live_eta(state, change, zone), stamps, ["authority"])
+                merged = eta.merge_live_eta(change[LIVE_ETA.name], fresh)
+                change.replace(LIVE_ETA.name, eta.prune_live_eta(merged, clocks))
+                quarantine(change, UNNAMED_TABLE, eta.unnamed_stop_updates(state, change))
+
+
+def catch_up(
+    store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
+) -> None:
+    """Leave the same tables as `run_polls`, but write them once, however many polls there are."""
+    with split(_decoded_by_turn(store, snapshots), F.lit("all")) as staged, store.change() as change:
+        for decoded in staged.values():
+            before, polls = change.before, materialize(_polls(decoded, zone))
+            entities = feed_entities(decoded, "turn")
+            _take_in(change, decoded, EntityState(entities, policy, first_by=("turn",)))
+            state = materialize_all(backlog.state_by_turn(before, entities, polls, policy))
+
+            fresh = eta.live_eta(state, before, zone)
+            change.replace(LIVE_ETA.name, backlog.merge_turns(before[LIVE_ETA.name], fresh, polls))
+            unnamed = backlog.by_name(eta.unnamed_stop_updates(state, before))
+            first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
+            quarantine(change, UNNAMED_TABLE, first_seen)
 
 
 def ingest_snapshots(
@@ -64,9 +81,7 @@ def ingest_snapshots(
     unseen = _unseen(store.current(), snapshots)
     with split(decode_feed(unseen), F.lit("all")) as staged, store.change() as change:
         for decoded in staged.values():
-            merge_entities(change, feed_entities(decoded), policy)
-            register_authorities(change, decoded)
-            log_snapshots(change, decoded)
+            _take_in(change, decoded, EntityState(feed_entities(decoded), policy), keep_later=True)
     return change
 
 
@@ -79,13 +94,11 @@ def record_fetches(store: Store, snapshots: DataFrame) -> None:
 
 def merge_entities(
     change: Change,
-    entities: DataFrame,
-    policy: NullPolicy = NullPolicy.PARITY,
+    state: EntityState,
     tables: Collection[str] = _STATE_TABLES,
     keep_later: bool = True,
 ) -> None:
-    """Upsert entity rows into the state tables, marking what they write with the new version."""
-    state = EntityState(entities, policy)
+    """Upsert entities into the state tables, marking the rows they write with the new version."""
     marked = F.expr(f"coalesce(store_version, {change.number})")
     for name in tables:
         merged = state.merged_into(change.before, name, keep_later)
@@ -104,6 +117,25 @@ def log_snapshots(change: Change, decoded: DataFrame) -> None:
     change.append("rejected_snapshots", fetches.failed_snapshots(decoded), _fetch_day())
 
 
+def _take_in(change: Change, decoded: DataFrame, state: EntityState, keep_later: bool = False) -> None:
+    merge_entities(change, state, keep_later=keep_later)
+    register_authorities(change, decoded)
+    log_snapshots(change, decoded)
+
+
+def _decoded_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
+    """The new snapshots, decoded, with `turn`: the place of their poll among their authority's."""
+    unseen = _unseen(store.current(), snapshots)
+    polls = unseen.select("authority", "poll_at").distinct()
+    turn = F.row_number().over(Window.partitionBy("authority").orderBy("poll_at"))
+    return lookup(decode_feed(unseen), polls.withColumn("turn", turn), ["authority", "poll_at"])
+
+
+def _polls(decoded: DataFrame, zone: str) -> DataFrame:
+    as_of = F.convert_timezone(F.lit("UTC"), F.lit(zone), "poll_at").alias("as_of")
+    return decoded.select("authority", "turn", as_of).distinct()
+
+
 def _fetch_day() -> Column:
     return F.col("fetched_at").cast("date")
 

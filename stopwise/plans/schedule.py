@@ -12,16 +12,14 @@ from stopwise.operators import deliveries
 from stopwise.operators.keyed import lookup, replace_by_key, union_all
 from stopwise.operators.records import (
     accepted,
-    align_columns,
-    check_delivered,
     check_records,
-    conform_types,
     rejected_records,
+    typed_records,
     winning_records,
 )
 from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
-from stopwise.scratch import materialize_all, split
+from stopwise.scratch import materialize_all
 from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
 from stopwise.store import Change, Store, Version
 
@@ -35,20 +33,19 @@ class Load:
     checked: Mapping[str, DataFrame]
 
     def summary(self) -> DataFrame:
-        """Per timetable table: records read and rejected, keys inserted and replaced, and rows."""
+        """Per loaded table: records read and rejected, keys inserted and replaced, and rows."""
         flagged = []
-        for name in TIMETABLE:
+        for name, records in self.checked.items():
             table = f"'{name}' AS table_name"
             written = f"store_version = {self.after.number} AS written"
-            no_records = self.before[name].limit(0).selectExpr("NULL AS faults")
             flagged += [
                 self.before[name].selectExpr(table, "true AS stored"),
                 self.after[name].selectExpr(table, "true AS rows_total", written),
-                self.checked.get(name, no_records).selectExpr(
+                records.selectExpr(
                     table, "true AS rows_read", "faults IS NOT NULL AS rows_rejected"
                 ),
             ]
-        return count_by_table(self.after.store.spark, TIMETABLE, flagged).selectExpr(
+        return count_by_table(self.after.store.spark, self.checked, flagged).selectExpr(
             "table_name",
             "rows_read",
             "rows_rejected",
@@ -69,14 +66,10 @@ def load_schedule(store: Store, archives: DataFrame, reload_shapes: bool = False
     """
     with store.change() as change:
         fresh = _unlogged(change, archives)
-        aligned = align_columns(read_feed_files(fresh, TIMETABLE_FILES))
-        with split(aligned, F.col("table_name")) as by_table:
-            checked = materialize_all(check_records(by_table, change.before))
+        checked = check_records(read_feed_files(fresh, TIMETABLE_FILES), change.before)
         _merge(change, checked, reload_shapes)
-
-        no_records = aligned.limit(0).selectExpr("feed_seq", "table_name AS file_name")
         records = (r.selectExpr("feed_seq", f"'{n}.txt' AS file_name") for n, r in checked.items())
-        _log(change, fresh, union_all([no_records, *records]))
+        _log(change, fresh, union_all(records))
     return Load(change.before, change, checked)
 
 
@@ -88,23 +81,28 @@ def load_records(
 ) -> Load:
     """Merge deliveries that came unpacked into some tables, by the rules of `load_schedule`."""
     with store.change() as change:
-        checked = materialize_all(check_delivered(records, change.before, tables))
+        checked = check_records(records, change.before, tables)
         _merge(change, checked, reload_shapes)
     return Load(change.before, change, checked)
 
 
-def stage_typed_records(store: Store, records: DataFrame) -> None:
-    """Write valid records with their types to `delivered_<table>` for a look before any merge.
+def screen_records(store: Store, records: DataFrame) -> dict[str, DataFrame]:
+    """Quarantine the records that do not fit their types, and pass the others on by table.
 
-    Invalid records go to the quarantine. Foreign keys are not checked.
+    Nothing is merged, and foreign keys are not checked.
     """
-    typed = materialize_all(
-        {name: conform_types(align_columns(records, [name]), table) for name, table in TIMETABLE.items()}
-    )
+    with typed_records(records, list(TIMETABLE)) as lent:
+        typed = materialize_all(lent)
     with store.change() as change:
-        for name, rows in typed.items():
-            change.replace(f"delivered_{name}", accepted(rows).distinct())
         quarantine(change, "rejected_records", rejected_records(typed))
+    return {name: accepted(rows) for name, rows in typed.items()}
+
+
+def quarantine_records(store: Store, records: DataFrame, tables: Collection[str]) -> None:
+    """Quarantine all that a load of these tables would reject, without merging anything."""
+    with store.change() as change:
+        checked = check_records(records, change.before, tables)
+        quarantine(change, "rejected_records", rejected_records(checked))
 
 
 def log_archives(store: Store, archives: DataFrame) -> None:
@@ -130,5 +128,4 @@ def _merge(change: Change, checked: Mapping[str, DataFrame], reload_shapes: bool
         scope = ("agency_id",) if reload_shapes and name == "shapes" else table.key
         replaced = accepted(records).select(*scope).distinct()
         change.replace(name, replace_by_key(change[name], winners, scope, replaced))
-    if checked:
-        quarantine(change, "rejected_records", rejected_records(checked))
+    quarantine(change, "rejected_records", rejected_records(checked))

@@ -17,9 +17,8 @@ from stopwise.operators.state import EntityState
 from stopwise.plans import arrivals, realtime
 from stopwise.plans.feeds import run_feeds
 from stopwise.queries import period
-from stopwise.queries.stores import declared_columns, store_over, store_with_state
+from stopwise.queries.stores import declared_columns, store_over
 from stopwise.schemas import ENTITY, LIVE_ETA
-from stopwise.scratch import materialize
 from stopwise.sinks.database import Database, read_synced_table
 from stopwise.sources.dataset import Dataset
 from stopwise.store import Store
@@ -29,45 +28,40 @@ from stopwise.streaming.feeds import follow_snapshots
 DATABASE_URL_SETTING = "spark.stopwise.database.url"
 
 
-def _refreshed_once(data: Dataset, policy: NullPolicy, prune: bool = False) -> DataFrame:
+def _rebuilt(data: Dataset, policy: NullPolicy, prune: bool = False) -> DataFrame:
     store, rows = store_over(data), data["rt_entities"]
+    clocks = eta.last_fetch_clocks(rows) if prune else None
     with store.change() as change:
-        realtime.merge_entities(change, rows, policy, eta.ETA_INPUTS)
-        arrivals.refresh_arrivals(change, materialize(eta.last_fetch_clocks(rows)), prune=prune)
+        arrivals.rebuild_arrivals(change, EntityState(rows, policy), period.NOW, clocks)
     return declared_columns(store, LIVE_ETA.name)
 
 
 def live_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted arrival of every active trip at each stop that its feed lists."""
-    return _refreshed_once(Dataset(spark, data_dir), NullPolicy.PARITY)
+    return _rebuilt(Dataset(spark, data_dir), NullPolicy.PARITY)
 
 
 def live_eta_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live arrivals with absent and zero fields kept apart, which suits delay-only feeds."""
-    return _refreshed_once(Dataset(spark, data_dir), NullPolicy.PRESENCE)
+    return _rebuilt(Dataset(spark, data_dir), NullPolicy.PRESENCE)
 
 
 def prune_live_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live arrivals without those over five minutes past their authority's latest fetch."""
-    return _refreshed_once(Dataset(spark, data_dir), NullPolicy.PARITY, prune=True)
+    return _rebuilt(Dataset(spark, data_dir), NullPolicy.PARITY, prune=True)
 
 
 def resolve_etas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served stop's predicted arrival and the evidence for it, without further details."""
-    store = store_with_state(Dataset(spark, data_dir), ["stop_time_updates", "trip_updates"])
-    with store.change() as change:
-        arrivals.quarantine_stop_updates(change, change)
-    etas = eta.resolve_etas(change["trip_updates"], change["stop_time_updates"], change["stop_times"])
-    return etas.select(
-        *ENTITY,
-        "trip_id",
-        "stop_sequence",
-        "stop_id",
-        "scheduled_arrival",
-        "eta",
-        "eta_source",
-        "delay_seconds",
-    )
+    data = Dataset(spark, data_dir)
+    state = EntityState(data["rt_entities"])
+    times = ["scheduled_arrival", "eta", "eta_source", "delay_seconds"]
+    etas = eta.resolve_etas(
+        state["trip_updates"], state["stop_time_updates"], data["stop_times"], keep_unnamed=True
+    ).select(*ENTITY, "trip_id", "stop_sequence", "stop_id", *times, *eta.FAULT)
+    with store_over(data).change() as change:
+        arrivals.write_with_quarantine(change, "resolved_etas", etas)
+    return change["resolved_etas"].drop(*eta.FAULT)
 
 
 def unnamed_stop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +73,11 @@ def unnamed_stop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshes(data: Dataset, prune: bool) -> Iterator[Store]:
-    """A store after each of two refreshes, with the entities fetched until then merged into it."""
-    store, waiting = store_over(data), data["rt_entities"]
-    for time in (period.EARLIER, period.NOW):
-        due = F.col("fetched_at") <= moment(time)
-        with store.change() as change:
-            realtime.merge_entities(change, waiting.where(due), tables=eta.ETA_INPUTS, keep_later=False)
-            clocks = change["trip_updates"].select("authority", moment(time).alias("as_of"))
-            arrivals.refresh_arrivals(change, clocks.distinct(), prune=prune)
-        waiting = waiting.where(~due)
+    """A store after each of two refreshes, from the entities that were fetched until then."""
+    store = store_over(data)
+    for now in (period.EARLIER, period.NOW):
+        fetched = data["rt_entities"].where(F.col("fetched_at") <= moment(now))
+        arrivals.refresh_arrivals(store, EntityState(fetched), now, prune)
         yield store
 
 
@@ -118,6 +108,14 @@ def realtime_poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[LIVE_ETA.name]
 
 
+def realtime_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live arrivals after working off all polls in one pass, as after an outage."""
+    data = Dataset(spark, data_dir)
+    store = store_over(data)
+    realtime.catch_up(store, data["rt_snapshots"])
+    return store[LIVE_ETA.name]
+
+
 def realtime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live arrivals after following the snapshots as a stream, with restarts."""
     data = Dataset(spark, data_dir)

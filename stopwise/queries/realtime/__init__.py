@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.analytics import feed_checks
-from stopwise.operators import deletion, entities, eta, fetches, history
+from stopwise.operators import deletion, entities, fetches, history
 from stopwise.operators.keyed import union_all
-from stopwise.operators.state import ENTITY_TABLES, state_summary
+from stopwise.operators.state import ENTITY_TABLES, EntityState, state_summary
 from stopwise.plans import realtime, retention
-from stopwise.plans.arrivals import refresh_arrivals
+from stopwise.plans.arrivals import rebuild_arrivals
 from stopwise.queries import period
 from stopwise.queries.stores import declared_columns, store_over, store_with_state, written
 from stopwise.schemas import ENTITY, STATE
@@ -126,8 +126,8 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, rows = store_over(data), data["rt_entities"]
     with store.change() as change:
-        realtime.merge_entities(change, rows)
-        refresh_arrivals(change, eta.last_fetch_clocks(rows))
+        realtime.merge_entities(change, EntityState(rows))
+        rebuild_arrivals(change, change, period.NOW)
     return retention.delete_entities(store, deletion.deleted_entities(rows))
 
 
@@ -136,7 +136,7 @@ def expire_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, rows = store_over(data), data["rt_entities"]
     with store.change() as change:
-        realtime.merge_entities(change, rows, tables=ENTITY_TABLES.values())
+        realtime.merge_entities(change, EntityState(rows), ENTITY_TABLES.values())
         change.append("feed_fetches", fetches.fetch_log_of_entities(rows))
     retention.expire_fetches(store, before=period.start_of(period.LAST_COMPLETE_DAY))
     return union_all(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopwise.analytics.service import trip_summary
 from stopwise.operators import deliveries, records
 from stopwise.plans import schedule, setup
-from stopwise.queries.stores import declared_columns, store_over, written
+from stopwise.queries.stores import declared_columns, store_over
 from stopwise.schemas import TIMETABLE
 from stopwise.scratch import new_folder
 from stopwise.sources import archives
@@ -71,14 +71,14 @@ def primary_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record's cells in the column order of its table."""
-    return records.align_columns(Dataset(spark, data_dir)["feed_records"]).distinct()
+    return records.align_columns(Dataset(spark, data_dir)["feed_records"])
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered records that lack a required value or hold one of the wrong type."""
     data = Dataset(spark, data_dir)
     store = store_over(data)
-    schedule.stage_typed_records(store, data["feed_records"])
+    schedule.screen_records(store, data["feed_records"])
     return store["rejected_records"].drop("parent_table")
 
 
@@ -86,9 +86,10 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the valid delivered records that refer to a missing agency, route, trip or stop."""
     data = Dataset(spark, data_dir)
     children = [name for name, table in TIMETABLE.items() if table.links]
-    checked = records.check_delivered(data["feed_records"], data, children)
+    store = store_over(data)
+    schedule.quarantine_records(store, data["feed_records"], children)
     return (
-        written(data, "rejected_records", records.rejected_records(checked))
+        store["rejected_records"]
         .where(F.col("reason") == records.ORPHAN)
         .selectExpr("feed_seq", "table_name", "row_pos", "parent_table", "raw_value AS missing_id")
     )
@@ -97,7 +98,7 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each unpacked delivery would add to or change in the timetable."""
     data = Dataset(spark, data_dir)
-    return deliveries.feed_change_report(records.check_delivered(data["feed_records"], data), data)
+    return deliveries.feed_change_report(records.check_records(data["feed_records"], data), data)
 
 
 def feed_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from stopwise.functions.fields import NullPolicy
+from stopwise.operators.state import EntityState
 from stopwise.plans.realtime import merge_entities
 from stopwise.schemas import DECLARED, TIMETABLE
 from stopwise.scratch import new_folder
@@ -23,13 +23,11 @@ def store_over(data: Dataset) -> Store:
     return store
 
 
-def store_with_state(
-    data: Dataset, tables: Collection[str], policy: NullPolicy = NullPolicy.PARITY
-) -> Store:
+def store_with_state(data: Dataset, tables: Collection[str]) -> Store:
     """A new store whose named state tables hold what the dataset's decoded entities leave."""
     store = store_over(data)
     with store.change() as change:
-        merge_entities(change, data["rt_entities"], policy, tables)
+        merge_entities(change, EntityState(data["rt_entities"]), tables)
     return store
 
 

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.functions.times import epoch_seconds
 from stopwise.queries.stores import declared_columns, store_over
 from stopwise.sources.dataset import Dataset
-from stopwise.streaming.batches import replay
-from stopwise.streaming.entities import follow_entities
+from stopwise.streaming.entities import replay_entities
 
 
 def _streamed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = store_over(data)
-    start = partial(follow_entities, store, table=table)
-    replay(data["rt_entities"], epoch_seconds("fetched_at"), start)
+    replay_entities(store, data["rt_entities"], table)
     return declared_columns(store, table)
 
 

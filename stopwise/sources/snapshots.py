@@ -50,8 +50,8 @@ def decode_feed(snapshots: DataFrame, with_entities: bool = True) -> DataFrame:
     return snapshots.dropDuplicates(list(SNAPSHOT_KEY)).mapInArrow(decode, schema)
 
 
-def feed_entities(decoded: DataFrame) -> DataFrame:
-    """One row per entity of the decoded snapshots, in the layout of the `rt_entities` table."""
+def feed_entities(decoded: DataFrame, *kept: str) -> DataFrame:
+    """One row per entity of the decoded snapshots, laid out like `rt_entities`, plus `kept`."""
     listed = decoded.select("*", F.posexplode("entity").alias("entity_pos", "one"))
     return listed.selectExpr(
         "fetch_id",
@@ -62,6 +62,7 @@ def feed_entities(decoded: DataFrame) -> DataFrame:
         "header.timestamp AS feed_timestamp",
         "one.id AS entity_id",
         *(f"one.{name}" for name in payload_types()),
+        *kept,
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -120,12 +120,31 @@ class Change(Version):
         kept = {folder: day for folder, day in current.folders.items() if folder not in replaced}
         self._start_write(name, rows, day, kept)
 
+    def replace_several(self, names: Sequence[str], rows: DataFrame, table: Column) -> None:
+        """Replace several tables in one pass over `rows`. Each row goes to the one named `table`.
+
+        The rows must have the columns of all declared tables among them, with the declared types.
+        """
+        folder = self._new_folder(names[0])
+        parts = write_parts(rows, table, self.store.location / folder)
+        for name in names:
+            columns = DECLARED[name].stored_columns if name in DECLARED else dict(rows.dtypes)
+            folders = {f"{folder}/{parts[name]}": None} if name in parts else {}
+            self._set(name, Contents(columns, folders))
+
     def reset(self, name: str, *paths: str) -> None:
         """Make a declared table empty, or let it read existing Parquet files without a copy."""
         folders = {str(Location(self.store.spark, path)): None for path in paths}
-        self.contents(name)
+        self._set(name, Contents(DECLARED[name].stored_columns, folders))
+
+    def _set(self, name: str, contents: Contents) -> None:
+        if name in self.writes:
+            self.writes[name].result()
         self.writes[name] = Future()
-        self.writes[name].set_result(Contents(DECLARED[name].stored_columns, folders))
+        self.writes[name].set_result(contents)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
     def _start_write(
         self, name: str, rows: DataFrame, day: Column | None, kept: Mapping[str, str | None]
@@ -135,7 +154,7 @@ class Change(Version):
             rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()))
         else:
             columns = dict(rows.dtypes)
-        folder = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
 
         def write() -> Contents:
             if day is None:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stopwise.files import write_parts
 from stopwise.scratch import temporary_folder
@@ -40,12 +41,17 @@ def follow(
 
 
 def replay(
-    rows: DataFrame, order: Column, start: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    rows: DataFrame,
+    order: Column,
+    start: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
+    schema: StructType | None = None,
 ) -> None:
     """Feed stored rows through a streaming job, to fill a new store or to rehearse a change.
 
     The rows are cut into about equal batches along the number `order`, and rows with equal numbers
     stay together. After each batch has landed, `start` runs the job anew from its saved progress.
+    The stream may have a wider `schema` than the rows; what they lack is null.
     """
     spark = rows.sparkSession
     shares = [number / batches for number in range(1, batches + 1)]
@@ -55,7 +61,7 @@ def replay(
     with temporary_folder(spark) as folder:
         waiting, landing = folder / "waiting", (folder / "landing").make_folder()
         parts = write_parts(rows, batch, waiting)
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(schema or rows.schema).option("recursiveFileLookup", True)
         for number in sorted(parts, key=int):
             (waiting / parts[number]).rename(landing / number)
             start(reader.parquet(str(landing))).awaitTermination()

@@ -9,6 +9,11 @@ Each `update_*` function applies one batch; `follow_entities` runs one of them o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,15 +22,23 @@ from stopwise.analytics.punctuality import LATE_ABOVE
 from stopwise.analytics.service import ROUTE
 from stopwise.functions import codes
 from stopwise.functions.fields import NullPolicy
-from stopwise.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch, moment, usable_epoch, utc_day
-from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, flatten_alerts, rows_of_kind
+from stopwise.functions.times import MINUTE, epoch_seconds, from_epoch, moment, usable_epoch, utc_day
+from stopwise.operators.entities import (
+    ALERT,
+    TRIP_UPDATE,
+    VEHICLE,
+    flatten_alerts,
+    is_kind,
+    rows_of_kind,
+)
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY, vehicle_reports
 from stopwise.operators.keyed import latest_per_key, lookup, union_all
-from stopwise.operators.ordered import following, previous, rows_before, running
+from stopwise.operators.ordered import following, groups_are_small, previous, rows_before, running
 from stopwise.schemas import ALERT_CONTENT, ENTITY, STREAMED
 from stopwise.scratch import materialize
+from stopwise.sources.snapshots import payload_types
 from stopwise.store import Change, Days, Store, days_of
-from stopwise.streaming.batches import follow
+from stopwise.streaming.batches import follow, replay
 
 WINDOW_SECONDS = 15 * MINUTE
 SLIDE_SECONDS = 5 * MINUTE
@@ -170,7 +183,6 @@ def update_alert_versions(store: Store, entities: DataFrame) -> None:
     columns = list(STREAMED["seen_alerts"].columns)
     alerts = flatten_alerts(rows_of_kind(entities, ALERT), NullPolicy.PARITY).select(*columns)
     time = "receipt.fetched_at"
-    hour = F.floor(epoch_seconds(time) / HOUR)
     content = F.struct(*ALERT_CONTENT)
 
     with store.change() as change:
@@ -184,20 +196,28 @@ def update_alert_versions(store: Store, entities: DataFrame) -> None:
         standing = before["alert_versions"].where(F.col(time) < moment(since)).select(*columns)
 
         rows = union_all([new, recent, standing])
-        compared = running(rows, ENTITY, ["receipt"], hour, last_said=previous(content))
-        openings = materialize(compared.where(~content.eqNullSafe(F.col("last_said"))).select(*columns))
+        small = groups_are_small(rows, ENTITY)
+        compared = running(rows, ENTITY, ["receipt"], small, last_said=previous(content))
+        openings = compared.where(~content.eqNullSafe(F.col("last_said"))).drop("last_said")
         versions = running(
-            openings, ENTITY, ["receipt"], hour, earlier=rows_before(), valid_to=following(time)
+            openings, ENTITY, ["receipt"], small, earlier=rows_before(), valid_to=following(time)
         ).withColumns({"version": F.expr("coalesce(earlier, 0) + 1"), "valid_from": F.col(time)})
         change.replace("alert_versions", versions)
 
 
+class Job(NamedTuple):
+    """What keeps a table current, and the kinds of entities that it reads."""
+
+    update: Callable[[Store, DataFrame], None]
+    kinds: tuple[str, ...]
+
+
 JOBS = {
-    "newest_positions": update_newest_positions,
-    "route_delay_windows": update_route_delay_windows,
-    "vehicle_sessions": update_vehicle_sessions,
-    "updates_with_positions": update_position_pairs,
-    "alert_versions": update_alert_versions,
+    "newest_positions": Job(update_newest_positions, (VEHICLE,)),
+    "route_delay_windows": Job(update_route_delay_windows, (TRIP_UPDATE,)),
+    "vehicle_sessions": Job(update_vehicle_sessions, (VEHICLE,)),
+    "updates_with_positions": Job(update_position_pairs, (VEHICLE, TRIP_UPDATE)),
+    "alert_versions": Job(update_alert_versions, (ALERT,)),
 }
 
 
@@ -205,7 +225,27 @@ def follow_entities(
     store: Store, entities: DataFrame, table: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one of the tables in `JOBS` current from a stream of `rt_entities` rows."""
-    return follow(store, entities, table, JOBS[table], every)
+    return follow(store, entities, table, JOBS[table].update, every)
+
+
+def replay_entities(store: Store, entities: DataFrame, table: str, batches: int = 3) -> None:
+    """Fill one of the tables in `JOBS` by streaming stored entities in the order of their fetches.
+
+    Only the job's kinds of entities are replayed, and no stop updates, which none of the jobs reads.
+    """
+    kinds = JOBS[table].kinds
+    fields = [name for name in entities.columns if name not in payload_types()]
+    payloads = {
+        VEHICLE: "struct(vehicle.trip, vehicle.position, vehicle.timestamp, vehicle.vehicle,"
+        " vehicle.occupancy_status)",
+        TRIP_UPDATE: "struct(trip_update.trip, trip_update.timestamp, trip_update.delay)",
+        ALERT: "alert",
+    }
+    needed = entities.where(reduce(or_, map(is_kind, kinds))).selectExpr(
+        *fields, *(f"if({kind} IS NULL, NULL, {payloads[kind]}) AS {kind}" for kind in kinds)
+    )
+    start = partial(follow_entities, store, table=table)
+    replay(needed, epoch_seconds("fetched_at"), start, batches, entities.schema)
 
 
 def _day(time: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.functions.fields import NullPolicy
-from stopwise.plans.realtime import run_polls
+from stopwise.plans.realtime import catch_up
 from stopwise.plans.schedule import load_schedule
 from stopwise.store import Store
 from stopwise.streaming.batches import follow
@@ -32,6 +32,6 @@ def follow_snapshots(
 ) -> StreamingQuery:
     """Keep the entity state and the live arrivals current from a stream of whole polls.
 
-    A batch that holds several polls, as after an outage, is still applied poll by poll.
+    A batch may hold several polls, as after an outage, and leaves what they would one by one.
     """
-    return follow(store, snapshots, "realtime", partial(run_polls, policy=policy, zone=zone), every)
+    return follow(store, snapshots, "realtime", partial(catch_up, policy=policy, zone=zone), every)
