@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stopwise.functions.fields import NullPolicy, nonzero
 from stopwise.functions.times import epoch_seconds, from_epoch
 from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, rows_of_kind
-from stopwise.operators.eta import join_vehicles, resolve_etas
+from stopwise.operators.eta import arrival_state, join_vehicles, resolve_etas
 from stopwise.operators.keyed import lookup, union_all
 from stopwise.operators.ordered import greatest_before, running, total_before
-from stopwise.operators.state import EntityState
 from stopwise.schemas import Tables
 from stopwise.sources.snapshots import OK, decode_feed
 
@@ -93,7 +92,7 @@ def eta_source_coverage(entities: DataFrame, timetable: Tables) -> DataFrame:
     """What each authority's arrivals rest on under either null policy, and how many are unusable."""
 
     def arrivals(policy: NullPolicy) -> DataFrame:
-        state = EntityState(entities, policy)
+        state = arrival_state(entities, policy)
         trips = join_vehicles(state["trip_updates"], state["vehicle_positions"])
         etas = resolve_etas(trips, state["stop_time_updates"], timetable["stop_times"])
         return etas.withColumn("policy", F.lit(policy.value))

@@ -47,7 +47,12 @@ LONGEST_HORIZON_MINUTES = 30
 # The rank error of an estimated percentile is at most the number of arrivals divided by this.
 PERCENTILE_ACCURACY = 1000
 
-_PREDICTED = ("stop_sequence", "arrival_time", "arrival_delay")
+
+def _predicted_arrivals(entities: DataFrame, *more: str, distinct: bool) -> DataFrame:
+    """The predictions with the timetable's type of sequence number. One too large matches nothing."""
+    fields = ("stop_sequence", "arrival_time", "arrival_delay", *more)
+    predictions = stop_predictions(entities, *fields, distinct=distinct)
+    return predictions.withColumn("stop_sequence", F.expr("try_cast(stop_sequence AS int)"))
 
 
 def observed_arrivals(entities: DataFrame, timetable: Tables) -> DataFrame:
@@ -56,9 +61,7 @@ def observed_arrivals(entities: DataFrame, timetable: Tables) -> DataFrame:
     Feeds keep listing a stop for a while after it is passed, so the last word on a call is its real
     time, unless that time still lay ahead when it was fetched.
     """
-    predictions = stop_predictions(
-        entities, *_PREDICTED, "stop_schedule_relationship", distinct=False
-    )
+    predictions = _predicted_arrivals(entities, "stop_schedule_relationship", distinct=False)
     last_word = latest_per_key(predictions, RUN_CALL, "fetched_at", "fetch_id", "entity_pos", "pos")
     still_ahead = usable_epoch("arrival_time") > epoch_seconds("fetched_at")
     served = last_word.where(
@@ -67,11 +70,8 @@ def observed_arrivals(entities: DataFrame, timetable: Tables) -> DataFrame:
         & ~F.col("stop_schedule_relationship").isin(codes.STOP_SKIPPED, codes.STOP_NO_DATA)
         & ~F.coalesce(still_ahead, F.lit(False))
     )
-    calls = timetable["stop_times"].select(
-        "trip_id",
-        F.col("stop_sequence").cast("long"),
-        "stop_id",
-        F.col("arrival_time").alias("planned"),
+    calls = timetable["stop_times"].selectExpr(
+        "trip_id", "stop_sequence", "stop_id", "arrival_time AS planned"
     )
     trips = zoned_trips(timetable).select("trip_id", *ROUTE, "direction_id", "time_zone")
     at_calls = lookup(large(served), calls, ["trip_id", "stop_sequence"], "inner")
@@ -84,8 +84,7 @@ def observed_arrivals(entities: DataFrame, timetable: Tables) -> DataFrame:
         .withColumn("observed", observed)
         .where(F.col("observed") <= epoch_seconds("fetched_at"))
         .select(
-            *RUN,
-            F.col("stop_sequence").cast("int"),
+            *RUN_CALL,
             *ROUTE,
             "direction_id",
             "stop_id",
@@ -171,8 +170,7 @@ def headway_bunching(observed: DataFrame) -> DataFrame:
 def prediction_accuracy(entities: DataFrame, observed: DataFrame) -> DataFrame:
     """How far each authority's predictions were off, by how long before the arrival they came."""
     actual = observed.select(
-        *RUN,
-        F.col("stop_sequence").cast("long"),
+        *RUN_CALL,
         epoch_seconds("scheduled_at").alias("scheduled"),
         epoch_seconds("observed_at").alias("observed"),
     )
@@ -181,7 +179,7 @@ def prediction_accuracy(entities: DataFrame, observed: DataFrame) -> DataFrame:
     steps = F.expr(f"ahead_micros DIV {HORIZON_STEP_MINUTES * MINUTE * 1_000_000}")
     horizon = F.least(steps * HORIZON_STEP_MINUTES, F.lit(LONGEST_HORIZON_MINUTES)).cast("int")
     return (
-        lookup(stop_predictions(entities, *_PREDICTED), actual, RUN_CALL, "inner")
+        lookup(_predicted_arrivals(entities, distinct=True), actual, RUN_CALL, "inner")
         .withColumns({"error": predicted - F.col("observed"), "ahead_micros": ahead_micros})
         .where("ahead_micros > 0 AND error IS NOT NULL")
         .groupBy("authority", horizon.alias("horizon_minutes"))

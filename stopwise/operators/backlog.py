@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.eta import is_past
 from stopwise.functions.fields import NullPolicy
-from stopwise.operators.eta import ETA_INPUTS, PINNED_COLUMNS, SLOT, prune_live_eta
+from stopwise.operators.eta import ETA_INPUTS, PINNED_COLUMNS, SLOT, arrival_state, prune_live_eta
 from stopwise.operators.keyed import lookup, union_all
-from stopwise.operators.state import EntityState
 from stopwise.schemas import ENTITY, Tables
 
 
@@ -29,7 +28,7 @@ def state_by_turn(
     turns gives the same times in each, so it is listed only for the first and the last of them.
     """
     per_turn = F.expr("struct(authority AS name, turn)")
-    brought = EntityState(entities.withColumn("authority", per_turn), policy)
+    brought = arrival_state(entities.withColumn("authority", per_turn), policy)
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
     later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn")).rangeBetween(Window.unboundedPreceding, -1)
 

@@ -9,19 +9,25 @@ from stopwise.operators.entities import with_origin
 from stopwise.operators.keyed import latest_per_key, lookup
 from stopwise.schemas import ENTITY, LIVE_ETA, STATE, Tables
 
-# The tables whose rows belong to one entity and go when it goes.
-ENTITY_OWNED = (*STATE, LIVE_ETA.name)
+# The tables whose rows belong to one entity and go when it goes, each with that entity's table.
+OWNERS = {
+    table.name: next((link.parent for link in table.links if link.parent in STATE), table.name)
+    for table in (*STATE.values(), LIVE_ETA)
+}
 
 
-def deleted_entities(entities: DataFrame) -> DataFrame:
+def marked_deleted(entities: DataFrame) -> DataFrame:
     """The entities whose last row, with any payload or none, marks them as deleted."""
     last = latest_per_key(with_origin(entities, "is_deleted"), ENTITY, "receipt")
     return last.where("is_deleted").select(*ENTITY)
 
 
-def cascade_delete(tables: Tables, deleted: DataFrame) -> dict[str, DataFrame]:
-    """The state and the live arrivals without the rows of the deleted entities."""
-    return {name: lookup(tables[name], deleted, ENTITY, "left_anti") for name in ENTITY_OWNED}
+def cascade_delete(tables: Tables, deleted: Tables) -> dict[str, DataFrame]:
+    """The state and the live arrivals without the entities `deleted` from each entity table."""
+    return {
+        name: lookup(tables[name], deleted[owner], ENTITY, "left_anti")
+        for name, owner in OWNERS.items()
+    }
 
 
 def forget_fetches(entity_table: DataFrame, deleted_fetches: DataFrame) -> DataFrame:

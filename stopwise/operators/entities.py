@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stopwise.functions import codes
 from stopwise.functions.fields import (
@@ -30,16 +31,23 @@ TRANSLATED_FIELDS = ("url", "header_text", "description_text")
 _ORIGIN = (*ENTITY, "receipt")
 
 
+def _lacks(field: str) -> str:
+    """SQL for whether a top-level field of an entity is absent."""
+    # The second test is implied, but lets Parquet read one small field instead of a whole payload.
+    small = {VEHICLE: "timestamp", TRIP_UPDATE: "timestamp", ALERT: "cause"}.get(field)
+    return f"({field} IS NULL AND coalesce({field}.{small}, 0) = 0)" if small else f"{field} IS NULL"
+
+
 def populated_fields() -> Column:
     """The names of the top-level fields of an entity that are set."""
     fields = {"id": "entity_id", **{name: name for name in payload_types()}}
-    names = (f"if({column} IS NULL, array(), array('{name}'))" for name, column in fields.items())
+    names = (f"if({_lacks(column)}, array(), array('{name}'))" for name, column in fields.items())
     return F.expr(f"concat({', '.join(names)})")
 
 
 def dispatch_entities(entities: DataFrame) -> DataFrame:
     """Each distinct entity row with its kind, which is null if no table stores its payload."""
-    kind = F.coalesce(*(F.when(F.col(kind).isNotNull(), kind) for kind in KINDS))
+    kind = F.coalesce(*(F.when(~F.expr(_lacks(kind)), kind) for kind in KINDS))
     return entities.select(
         "fetch_id",
         "entity_pos",
@@ -63,11 +71,7 @@ def with_origin(entities: DataFrame, *columns: str) -> DataFrame:
 
 def is_kind(kind: str) -> Column:
     """Whether an entity row is of the given kind."""
-    # The test of `timestamp` is implied, but lets Parquet read that field instead of the payload.
-    no_earlier_payload = (
-        f"{other} IS NULL AND coalesce({other}.timestamp, 0) = 0"
-        for other in KINDS[: KINDS.index(kind)]
-    )
+    no_earlier_payload = map(_lacks, KINDS[: KINDS.index(kind)])
     return F.expr(" AND ".join([f"{kind} IS NOT NULL", *no_earlier_payload]))
 
 
@@ -76,6 +80,22 @@ def rows_of_kind(entities: DataFrame, kind: str, *kept: str) -> DataFrame:
     return with_origin(entities.where(is_kind(kind)), f"{kind}.*", *kept)
 
 
+def without_departures(rows: DataFrame) -> DataFrame:
+    """Trip update rows whose stops have no departure or properties, so that these are not read.
+
+    Spark cannot prune the fields of a list that is exploded, but can those that are not zipped.
+    """
+    element = rows.schema["stop_time_update"].dataType.elementType
+    lists = (
+        F.array().cast(ArrayType(field.dataType))
+        if field.name in ("departure", "stop_time_properties")
+        else F.col(f"stop_time_update.{field.name}")
+        for field in element
+    )
+    named = (values.alias(name) for values, name in zip(lists, element.names))
+    return rows.withColumn("stop_time_update", F.arrays_zip(*named))
+
+
 def _descriptors(policy: NullPolicy) -> list[Column]:
     """The trip and the vehicle that a vehicle position or trip update is about."""
     return [

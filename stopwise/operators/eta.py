@@ -40,6 +40,11 @@ FAULT = {
 }
 
 
+def arrival_state(entities: DataFrame, policy: NullPolicy = NullPolicy.PARITY) -> EntityState:
+    """As much of the state that entities leave as it takes to predict arrivals."""
+    return EntityState(entities, policy, departures=False)
+
+
 def filter_authority(rows: DataFrame, authorities: DataFrame) -> DataFrame:
     """The rows of the authorities that `authorities` lists."""
     return lookup(rows, authorities.select("authority"), ["authority"], "left_semi")
@@ -253,5 +258,5 @@ def current_arrivals(
     entities: DataFrame, timetable: Tables, policy: NullPolicy = NullPolicy.PARITY
 ) -> DataFrame:
     """The arrivals that are not yet past, straight from decoded entities and without a store."""
-    etas = live_eta(EntityState(entities, policy), timetable)
+    etas = live_eta(arrival_state(entities, policy), timetable)
     return prune_live_eta(etas, last_fetch_clocks(entities))

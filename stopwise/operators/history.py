@@ -9,7 +9,7 @@ from stopwise.functions import codes
 from stopwise.functions.columns import computed_once
 from stopwise.functions.fields import enum_default, text
 from stopwise.functions.geo import valid_position
-from stopwise.functions.times import from_epoch, service_date, usable_epoch
+from stopwise.functions.times import epoch_to_local, service_date, usable_epoch
 from stopwise.operators.entities import TRIP_UPDATE, VEHICLE, rows_of_kind
 from stopwise.operators.keyed import latest_per_key
 
@@ -41,7 +41,7 @@ def vehicle_reports(entities: DataFrame) -> DataFrame:
     return rows.where((F.col("vehicle.id") != "") & usable_epoch("timestamp").isNotNull()).select(
         "authority",
         text("vehicle.id", "vehicle_id"),
-        from_epoch("timestamp").alias("reported_at"),
+        epoch_to_local("timestamp").alias("reported_at"),
         "receipt",
         "receipt.fetch_id",
         text("trip.trip_id"),
@@ -76,7 +76,7 @@ def stop_predictions(entities: DataFrame, *columns: str, distinct: bool = True)
         "receipt.*",
         "authority",
         text("trip.trip_id"),
-        computed_once(service_date("trip.start_date")).alias("service_date"),
+        "trip.start_date",
         enum_default("trip.schedule_relationship", codes.SCHEDULED, "trip_schedule_relationship"),
         F.arrays_zip(*fields).alias("stops"),
     )
@@ -87,7 +87,8 @@ def stop_predictions(entities: DataFrame, *columns: str, distinct: bool = True)
         **{name: text(f"stop.{name}") for name in ("stop_id", "assigned_stop_id", "stop_headsign")},
         "stop_schedule_relationship": enum_default("stop.stop_schedule_relationship", codes.SCHEDULED),
     }
-    return updates.selectExpr("*", "posexplode(stops) AS (pos, stop)").select(
+    dated = updates.withColumn("service_date", computed_once(service_date("start_date")))
+    return dated.selectExpr("*", "posexplode(stops) AS (pos, stop)").select(
         "fetch_id",
         "entity_pos",
         "pos",

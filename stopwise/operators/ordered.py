@@ -82,6 +82,7 @@ def running(
     group: Sequence[str],
     order: Sequence[ColumnOrName],
     small: bool | None = None,
+    /,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, as a window over `group` would, whatever the size of a group.

@@ -33,9 +33,9 @@ ENTITY_TABLES = {VEHICLE: "vehicle_positions", TRIP_UPDATE: "trip_updates", ALER
 
 RULES = {
     "vehicle_positions": Rule(VEHICLE, flat.flatten_vehicle_positions),
-    "vehicle_carriage_details": Rule(VEHICLE, flat.explode_carriages, "multi_carriage_details"),
+    "vehicle_carriage_details": Rule(VEHICLE, flat.explode_carriages, "multi_carriage_details.id"),
     "trip_updates": Rule(TRIP_UPDATE, flat.flatten_trip_updates),
-    "stop_time_updates": Rule(TRIP_UPDATE, flat.explode_stop_time_updates, "stop_time_update"),
+    "stop_time_updates": Rule(TRIP_UPDATE, flat.explode_stop_time_updates, "stop_time_update.stop_id"),
     "alerts": Rule(ALERT, flat.flatten_alerts),
     "alert_active_periods": Rule(ALERT, lambda rows, _: flat.explode_active_periods(rows)),
     "alert_informed_entities": Rule(ALERT, flat.explode_informed_entities),
@@ -48,11 +48,13 @@ class EntityState:
     """The state that a set of entity rows leaves, by table name: `state["trip_updates"]`.
 
     Rows count as later by their columns `first_by`, if any are named, and then by their receipt.
+    Without `departures`, stop updates have only their arrivals, which halves what is read.
     """
 
     entities: DataFrame
     policy: NullPolicy = NullPolicy.PARITY
     first_by: tuple[str, ...] = ()
+    departures: bool = True
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._flatten(name, self._deciding_rows(name))
@@ -64,25 +66,31 @@ class EntityState:
         in which order or how often entities are merged.
         """
         deciding = self._deciding_rows(name)
-        if keep_later:
-            rule = RULES[name]
-            # A list that was cleared left no rows behind; its entity's row tells when that was.
-            dated = stored[name if rule.needs else ENTITY_TABLES[rule.kind]]
-            received_later = F.expr(
-                "old.authority = new.authority AND old.entity_id = new.entity_id"
-                " AND old.receipt > new.receipt"
-            )
-            deciding = deciding.alias("new").join(dated.alias("old"), received_later, "left_anti")
+        if not keep_later:
+            replaced = self._counting_rows(name).select(*ENTITY).distinct()
+            return replace_by_key(stored[name], self._flatten(name, deciding), ENTITY, replaced)
+
+        rule = RULES[name]
+        # A list that was cleared left no rows behind; its entity's row tells when that was.
+        dated = stored[name if rule.needs else ENTITY_TABLES[rule.kind]]
+        received_later = F.expr(
+            "old.authority = new.authority AND old.entity_id = new.entity_id"
+            " AND old.receipt > new.receipt"
+        )
+        deciding = deciding.alias("new").join(dated.alias("old"), received_later, "left_anti")
         return replace_by_key(stored[name], self._flatten(name, deciding), ENTITY, deciding)
 
-    def _deciding_rows(self, name: str) -> DataFrame:
+    def _counting_rows(self, name: str) -> DataFrame:
         rule = RULES[name]
         rows = rows_of_kind(self.entities, rule.kind, *self.first_by)
-        if rule.needs:
-            rows = rows.where(f"size({rule.needs}) > 0")
-        return latest_per_key(rows, ENTITY, *self.first_by, "receipt")
+        return rows.where(f"size({rule.needs}) > 0") if rule.needs else rows
+
+    def _deciding_rows(self, name: str) -> DataFrame:
+        return latest_per_key(self._counting_rows(name), ENTITY, *self.first_by, "receipt")
 
     def _flatten(self, name: str, rows: DataFrame) -> DataFrame:
+        if name == "stop_time_updates" and not self.departures:
+            rows = flat.without_departures(rows)
         return RULES[name].flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +16,12 @@ from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE
 from stopwise.scratch import materialize, materialize_all, split
+from stopwise.session import in_background, side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
 from stopwise.store import Change, Store, Version, days_of
 
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
 
-# The refresh waits for its inputs, so their writes are started first.
-_STATE_TABLES = (*eta.ETA_INPUTS, *(name for name in STATE if name not in eta.ETA_INPUTS))
-
 
 def run_polls(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
@@ -40,17 +39,10 @@ def run_polls(
     with split(_decoded_by_turn(store, snapshots), F.col("turn")) as turns:
         for number in sorted(turns, key=int):
             decoded = turns[number]
+            clocks = in_background(store.spark, materialize, _polls(decoded, zone))
             with store.change() as change:
                 _take_in(change, decoded, EntityState(feed_entities(decoded), policy))
-                clocks = _polls(decoded, zone)
-                state = {name: change[name] for name in eta.ETA_INPUTS}
-                state["trip_updates"] = eta.filter_authority(state["trip_updates"], decoded)
-
-                stamps = clocks.selectExpr("authority", "as_of AS refreshed_at")
-                fresh = lookup(eta.live_eta(state, change, zone), stamps, ["authority"])
-                merged = eta.merge_live_eta(change[LIVE_ETA.name], fresh)
-                change.replace(LIVE_ETA.name, eta.prune_live_eta(merged, clocks))
-                quarantine(change, UNNAMED_TABLE, eta.unnamed_stop_updates(state, change))
+                _refresh(change, clocks.result(), zone)
 
 
 def catch_up(
@@ -95,14 +87,19 @@ def record_fetches(store: Store, snapshots: DataFrame) -> None:
 def merge_entities(
     change: Change,
     state: EntityState,
-    tables: Collection[str] = _STATE_TABLES,
+    tables: Collection[str] = tuple(STATE),
     keep_later: bool = True,
 ) -> None:
     """Upsert entities into the state tables, marking the rows they write with the new version."""
-    marked = F.expr(f"coalesce(store_version, {change.number})")
-    for name in tables:
-        merged = state.merged_into(change.before, name, keep_later)
-        change.replace(name, merged.withColumn("store_version", marked))
+
+    def merge(name: str) -> None:
+        if change.before.has_files(name):
+            merged = state.merged_into(change.before, name, keep_later)
+            change.replace(name, merged.fillna({"store_version": change.number}))
+        else:
+            change.replace(name, state[name].withColumn("store_version", F.lit(change.number)))
+
+    side_by_side(change.store.spark, (partial(merge, name) for name in tables))
 
 
 def register_authorities(change: Change, snapshots: DataFrame) -> None:
@@ -123,6 +120,17 @@ def _take_in(change: Change, decoded: DataFrame, state: EntityState, keep_later:
     log_snapshots(change, decoded)
 
 
+def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
+    """Merge and prune the arrivals of the authorities that have a clock, and of no others."""
+    state = {name: change[name] for name in eta.ETA_INPUTS}
+    state["trip_updates"] = eta.filter_authority(state["trip_updates"], clocks)
+    stamps = clocks.selectExpr("authority", "as_of AS refreshed_at")
+    fresh = lookup(eta.live_eta(state, change, zone), stamps, ["authority"])
+    merged = eta.merge_live_eta(change[LIVE_ETA.name], fresh)
+    change.replace(LIVE_ETA.name, eta.prune_live_eta(merged, clocks))
+    quarantine(change, UNNAMED_TABLE, eta.unnamed_stop_updates(state, change))
+
+
 def _decoded_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
     """The new snapshots, decoded, with `turn`: the place of their poll among their authority's."""
     unseen = _unseen(store.current(), snapshots)

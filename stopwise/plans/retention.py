@@ -8,32 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import moment, utc_day
-from stopwise.operators.deletion import ENTITY_OWNED, cascade_delete, forget_fetches
+from stopwise.operators.deletion import OWNERS, cascade_delete, forget_fetches
 from stopwise.operators.keyed import union_all
 from stopwise.operators.state import ENTITY_TABLES
+from stopwise.schemas import Tables
 from stopwise.scratch import materialize
 from stopwise.store import Store
 
 
 def delete_entities(store: Store, deleted: DataFrame) -> DataFrame:
-    """Delete entities, named by authority and entity_id, with their children and arrivals.
+    """Delete entities of any kind, named by authority and entity_id, with all that they own.
 
     Returns the rows that each authority had, lost and keeps in each table.
     """
-    deleted = materialize(deleted)
-    with store.change() as change:
-        for name, remaining in cascade_delete(change.before, deleted).items():
-            change.replace(name, remaining)
+    return _delete(store, dict.fromkeys(ENTITY_TABLES.values(), materialize(deleted)))
 
-    rows = union_all(
-        version[name].selectExpr("authority", f"'{name}' AS table_name", f"{is_old} AS is_old")
-        for name in ENTITY_OWNED
-        for version, is_old in ((change.before, True), (change, False))
-    )
-    before, after = F.count_if("is_old"), F.count_if(~F.col("is_old"))
-    return rows.groupBy("authority", "table_name").agg(
-        before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")
-    )
+
+def expire_entities(store: Store, before: datetime) -> DataFrame:
+    """Delete the entities that no feed has listed since a time, as `delete_entities` would.
+
+    Most feeds just stop listing a finished trip and never mark it as deleted. Without this job, each
+    poll would rewrite and refresh every trip that has ever run.
+    """
+    silent = F.col("updated_at") < moment(before)
+    return _delete(store, {name: store[name].where(silent) for name in ENTITY_TABLES.values()})
 
 
 def expire_fetches(store: Store, before: datetime) -> None:
@@ -46,3 +44,19 @@ def expire_fetches(store: Store, before: datetime) -> None:
         change.replace("feed_fetches", old.where(~expired), F.col("fetched_at").cast("date"), days)
         for name in ENTITY_TABLES.values():
             change.replace(name, forget_fetches(change[name], old.where(expired)))
+
+
+def _delete(store: Store, deleted: Tables) -> DataFrame:
+    with store.change() as change:
+        for name, remaining in cascade_delete(change.before, deleted).items():
+            change.replace(name, remaining)
+
+    rows = union_all(
+        version[name].selectExpr("authority", f"'{name}' AS table_name", f"{is_old} AS is_old")
+        for name in OWNERS
+        for version, is_old in ((change.before, True), (change, False))
+    )
+    before, after = F.count_if("is_old"), F.count_if(~F.col("is_old"))
+    return rows.groupBy("authority", "table_name").agg(
+        before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")
+    )

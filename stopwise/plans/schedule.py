@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from stopwise.operators.records import (
 from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
 from stopwise.scratch import materialize_all
+from stopwise.session import side_by_side
 from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
 from stopwise.store import Change, Store, Version
 
@@ -122,10 +124,14 @@ def _log(change: Change, archives: DataFrame, records: DataFrame) -> None:
 
 
 def _merge(change: Change, checked: Mapping[str, DataFrame], reload_shapes: bool) -> None:
-    for name, records in reversed(list(checked.items())):
-        table = TIMETABLE[name]
+    def merge(name: str) -> None:
+        table, records = TIMETABLE[name], checked[name]
         winners = winning_records(records, table).withColumn("store_version", F.lit(change.number))
         scope = ("agency_id",) if reload_shapes and name == "shapes" else table.key
         replaced = accepted(records).select(*scope).distinct()
         change.replace(name, replace_by_key(change[name], winners, scope, replaced))
-    quarantine(change, "rejected_records", rejected_records(checked))
+
+    def reject() -> None:
+        quarantine(change, "rejected_records", rejected_records(checked))
+
+    side_by_side(change.store.spark, [reject, *(partial(merge, name) for name in checked)])

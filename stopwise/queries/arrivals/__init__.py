@@ -32,7 +32,7 @@ def _rebuilt(data: Dataset, policy: NullPolicy, prune: bool = False) -> DataFram
     store, rows = store_over(data), data["rt_entities"]
     clocks = eta.last_fetch_clocks(rows) if prune else None
     with store.change() as change:
-        arrivals.rebuild_arrivals(change, EntityState(rows, policy), period.NOW, clocks)
+        arrivals.rebuild_arrivals(change, eta.arrival_state(rows, policy), period.NOW, clocks)
     return declared_columns(store, LIVE_ETA.name)
 
 
@@ -54,7 +54,7 @@ def prune_live_eta(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_etas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served stop's predicted arrival and the evidence for it, without further details."""
     data = Dataset(spark, data_dir)
-    state = EntityState(data["rt_entities"])
+    state = eta.arrival_state(data["rt_entities"])
     times = ["scheduled_arrival", "eta", "eta_source", "delay_seconds"]
     etas = eta.resolve_etas(
         state["trip_updates"], state["stop_time_updates"], data["stop_times"], keep_unnamed=True
@@ -67,7 +67,7 @@ def resolve_etas(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnamed_stop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop updates that get no arrival because nothing says which stop they mean."""
     data = Dataset(spark, data_dir)
-    return eta.unnamed_stop_updates(EntityState(data["rt_entities"]), data).selectExpr(
+    return eta.unnamed_stop_updates(eta.arrival_state(data["rt_entities"]), data).selectExpr(
         *ENTITY, "pos", "receipt.fetch_id", "trip_id", "stop_sequence", "reason"
     )
 
@@ -77,7 +77,7 @@ def _refreshes(data: Dataset, prune: bool) -> Iterator[Store]:
     store = store_over(data)
     for now in (period.EARLIER, period.NOW):
         fetched = data["rt_entities"].where(F.col("fetched_at") <= moment(now))
-        arrivals.refresh_arrivals(store, EntityState(fetched), now, prune)
+        arrivals.refresh_arrivals(store, eta.arrival_state(fetched), now, prune)
         yield store
 
 
@@ -192,7 +192,7 @@ def etas_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_eta_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live arrivals in each operator's own time zone and in UTC."""
     data = Dataset(spark, data_dir)
-    state = EntityState(data["rt_entities"], NullPolicy.PRESENCE)
+    state = eta.arrival_state(data["rt_entities"], NullPolicy.PRESENCE)
     etas = eta.resolve_etas(state["trip_updates"], state["stop_time_updates"], data["stop_times"])
     return predictions.local_times(etas, data)
 

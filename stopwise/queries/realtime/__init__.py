@@ -16,6 +16,7 @@ from stopwise.queries.stores import declared_columns, store_over, store_with_sta
 from stopwise.schemas import ENTITY, STATE
 from stopwise.sources import snapshots
 from stopwise.sources.dataset import Dataset
+from stopwise.store import Store
 
 
 def decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +122,25 @@ def replace_alert_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state_table(spark, data_dir, "alert_translations")
 
 
+def _store_with_arrivals(data: Dataset) -> Store:
+    store = store_over(data)
+    with store.change() as change:
+        realtime.merge_entities(change, EntityState(data["rt_entities"]))
+        rebuild_arrivals(change, change, period.NOW)
+    return store
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the entities that feeds marked as deleted, and count what each table loses."""
     data = Dataset(spark, data_dir)
-    store, rows = store_over(data), data["rt_entities"]
-    with store.change() as change:
-        realtime.merge_entities(change, EntityState(rows))
-        rebuild_arrivals(change, change, period.NOW)
-    return retention.delete_entities(store, deletion.deleted_entities(rows))
+    marked = deletion.marked_deleted(data["rt_entities"])
+    return retention.delete_entities(_store_with_arrivals(data), marked)
+
+
+def expire_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the entities last listed before yesterday, and count what each table loses."""
+    store = _store_with_arrivals(Dataset(spark, data_dir))
+    return retention.expire_entities(store, before=period.start_of(period.LAST_COMPLETE_DAY))
 
 
 def expire_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stopwise.files import Location, write_parts
-from stopwise.session import in_background
+from stopwise.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,10 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize independent DataFrames at the same time."""
-    started = {
-        name: in_background(rows.sparkSession, materialize, rows) for name, rows in frames.items()
-    }
-    return {name: action.result() for name, action in started.items()}
+    spark = next(iter(frames.values())).sparkSession
+    actions = (partial(materialize, rows) for rows in frames.values())
+    return dict(zip(frames, side_by_side(spark, actions)))
 
 
 @contextmanager

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +22,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_ACTIONS = ThreadPoolExecutor(max_workers=16, thread_name_prefix="stopwise")
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,4 +33,15 @@ def build_session(
 
 def in_background(spark: SparkSession, action: Callable, *arguments) -> Future:
     """Start a Spark action without waiting for it, in the caller's job group and pool."""
-    return _ACTIONS.submit(inheritable_thread_target(spark)(action), *arguments)
+    thread = ThreadPoolExecutor(max_workers=1, thread_name_prefix="stopwise")
+    try:
+        return thread.submit(inheritable_thread_target(spark)(action), *arguments)
+    finally:
+        thread.shutdown(wait=False)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions at once. Returns or raises only when all of them have ended."""
+    started = [in_background(spark, action) for action in actions]
+    wait(started)
+    return [action.result() for action in started]

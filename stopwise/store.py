@@ -90,6 +90,11 @@ class Version:
         nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in contents.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def create_views(self) -> None:
+        """Make every table of this version a temporary view, for use in Spark SQL."""
+        for name in {*DECLARED, *self.tables}:
+            self[name].createOrReplaceTempView(name)
+
 
 class Change(Version):
     """The next version of a store, while it is being written.

@@ -22,7 +22,14 @@ from stopwise.analytics.punctuality import LATE_ABOVE
 from stopwise.analytics.service import ROUTE
 from stopwise.functions import codes
 from stopwise.functions.fields import NullPolicy
-from stopwise.functions.times import MINUTE, epoch_seconds, from_epoch, moment, usable_epoch, utc_day
+from stopwise.functions.times import (
+    MINUTE,
+    epoch_seconds,
+    epoch_to_local,
+    moment,
+    usable_epoch,
+    utc_day,
+)
 from stopwise.operators.entities import (
     ALERT,
     TRIP_UPDATE,
@@ -62,7 +69,7 @@ def update_route_delay_windows(store: Store, entities: DataFrame) -> None:
         rows_of_kind(entities, TRIP_UPDATE)
         .where(usable_epoch("timestamp").isNotNull() & ~relationship.isin(*codes.TRIP_NOT_RUNNING))
         .where("delay IS NOT NULL AND trip.trip_id IS NOT NULL")
-        .select("authority", "trip.trip_id", from_epoch("timestamp").alias("read_at"), "delay")
+        .select("authority", "trip.trip_id", epoch_to_local("timestamp").alias("read_at"), "delay")
     )
     days = _days_near(readings, "read_at", SLIDE_SECONDS - WINDOW_SECONDS, 0)
     window = F.window("read_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
