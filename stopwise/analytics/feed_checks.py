@@ -89,7 +89,7 @@ def unknown_ids(entities: DataFrame, timetable: Tables) -> DataFrame:
 
 
 def eta_source_coverage(entities: DataFrame, timetable: Tables) -> DataFrame:
-    """What each authority's arrivals rest on under either null policy, and how many are unusable."""
+    """What each authority's arrivals rest on under either policy, and how many are unusable."""
 
     def arrivals(policy: NullPolicy) -> DataFrame:
         state = arrival_state(entities, policy)

@@ -61,7 +61,9 @@ def vehicle_daily_distance(history: DataFrame) -> DataFrame:
 def occupancy_reports(history: DataFrame, trips: DataFrame) -> DataFrame:
     """The reports of timetabled trips that tell how full the vehicle is, with a `crowded` flag."""
     status = F.col("occupancy_status")
-    informative = history.where(status.between(codes.OCCUPANCY_EMPTY, codes.NOT_ACCEPTING_PASSENGERS))
+    informative = history.where(
+        status.between(codes.OCCUPANCY_EMPTY, codes.NOT_ACCEPTING_PASSENGERS)
+    )
     lines = trips.select("trip_id", *ROUTE, "direction_id")
     return lookup(informative.drop("route_id"), lines, ["trip_id"], "inner").withColumn(
         "crowded", status >= codes.STANDING_ROOM_ONLY

@@ -1,4 +1,4 @@
-"""The stop network as a graph, without regard to times: what is connected, and by how many rides."""
+"""The stop network as a graph, without times: what is connected, and by how many rides."""
 
 from __future__ import annotations
 
@@ -22,7 +22,9 @@ def stop_network_components(timetable: Tables) -> DataFrame:
     """
     stops = timetable["stops"]
     known = stops.select("stop_id")
-    calls = lookup(timetable["stop_times"].select("trip_id", "stop_id"), known, ["stop_id"], "left_semi")
+    calls = lookup(
+        timetable["stop_times"].select("trip_id", "stop_id"), known, ["stop_id"], "left_semi"
+    )
     lowest = calls.groupBy("trip_id").agg(F.min("stop_id").alias("b"))
     by_trip = lookup(calls, lowest, ["trip_id"], "inner").selectExpr("stop_id AS a", "b")
     children = stops.selectExpr("stop_id AS a", "parent_station AS b")
@@ -35,7 +37,8 @@ def rail_stops(timetable: Tables) -> DataFrame:
     """The stops at which a train calls."""
     rail_routes = timetable["routes"].where(F.col("route_type") == codes.RAIL)
     trains = lookup(timetable["trips"], rail_routes, ["route_id", "agency_id"], "left_semi")
-    return lookup(timetable["stop_times"], trains, ["trip_id"], "left_semi").select("stop_id").distinct()
+    calls = lookup(timetable["stop_times"], trains, ["trip_id"], "left_semi")
+    return calls.select("stop_id").distinct()
 
 
 def fewest_rides(stop_times: DataFrame, origins: DataFrame) -> DataFrame:

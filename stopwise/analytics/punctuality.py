@@ -49,7 +49,7 @@ PERCENTILE_ACCURACY = 1000
 
 
 def _predicted_arrivals(entities: DataFrame, *more: str, distinct: bool) -> DataFrame:
-    """The predictions with the timetable's type of sequence number. One too large matches nothing."""
+    """The predictions, with sequence numbers of the timetable's type or else null."""
     fields = ("stop_sequence", "arrival_time", "arrival_delay", *more)
     predictions = stop_predictions(entities, *fields, distinct=distinct)
     return predictions.withColumn("stop_sequence", F.expr("try_cast(stop_sequence AS int)"))
@@ -107,7 +107,9 @@ def on_time_performance(observed: DataFrame) -> DataFrame:
     delay, arrivals = F.col("delay_seconds"), F.sum("count")
     early, on_time, late = (
         F.sum(F.when(condition, F.col("count")).otherwise(0))
-        for condition in (delay < EARLY_BELOW, delay.between(EARLY_BELOW, LATE_ABOVE), delay > LATE_ABOVE)
+        for condition in (
+            delay < EARLY_BELOW, delay.between(EARLY_BELOW, LATE_ABOVE), delay > LATE_ABOVE
+        )
     )
     return exact_quantiles(
         histogram,
@@ -174,7 +176,9 @@ def prediction_accuracy(entities: DataFrame, observed: DataFrame) -> DataFrame:
         epoch_seconds("scheduled_at").alias("scheduled"),
         epoch_seconds("observed_at").alias("observed"),
     )
-    predicted = F.coalesce(usable_epoch("arrival_time"), F.col("scheduled") + F.col("arrival_delay"))
+    predicted = F.coalesce(
+        usable_epoch("arrival_time"), F.col("scheduled") + F.col("arrival_delay")
+    )
     ahead_micros = F.col("observed") * 1_000_000 - epoch_micros("fetched_at")
     steps = F.expr(f"ahead_micros DIV {HORIZON_STEP_MINUTES * MINUTE * 1_000_000}")
     horizon = F.least(steps * HORIZON_STEP_MINUTES, F.lit(LONGEST_HORIZON_MINUTES)).cast("int")
@@ -193,9 +197,11 @@ def prediction_accuracy(entities: DataFrame, observed: DataFrame) -> DataFrame:
 
 
 def passages(observed: DataFrame, stop_times: DataFrame, calls_apart: int = 1) -> DataFrame:
-    """Pairs of one run's arrivals that lie a number of calls apart, as structs `start` and `end`."""
+    """Pairs of one run's arrivals that lie some calls apart, as structs `start` and `end`."""
     call = ["trip_id", "stop_sequence"]
-    counted = along_trips(stop_times.select(*call), trips_are_short(stop_times), number=rows_before())
+    counted = along_trips(
+        stop_times.select(*call), trips_are_short(stop_times), number=rows_before()
+    )
     numbers = counted.fillna({"number": 0})
     details = F.struct("stop_sequence", "stop_id", "scheduled_at", "observed_at", "delay_seconds")
     numbered = materialize(
@@ -220,7 +226,9 @@ def segment_travel_times(observed: DataFrame, stop_times: DataFrame) -> DataFram
         )
         .where("seconds >= 0")
         .groupBy(*segment, "seconds")
-        .agg(F.count("*").alias("count"), F.sum("lost").alias("lost"), F.count("lost").alias("timed"))
+        .agg(
+            F.count("*").alias("count"), F.sum("lost").alias("lost"), F.count("lost").alias("timed")
+        )
     )
     return exact_quantiles(
         histogram,

@@ -23,7 +23,9 @@ def allows(boarding_type: str) -> Column:
     return ~F.col(boarding_type).eqNullSafe(codes.NOT_AVAILABLE)
 
 
-def service_days(timetable: Tables, first: date | None = None, last: date | None = None) -> DataFrame:
+def service_days(
+    timetable: Tables, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """The dates on which each service runs, optionally only from `first` to `last`.
 
     `added` marks the dates that run only because of an exception.
@@ -56,7 +58,9 @@ def service_days(timetable: Tables, first: date | None = None, last: date | None
 
 def zoned_trips(timetable: Tables) -> DataFrame:
     """The trips with the `time_zone` of their agency; UTC if that is missing or no real zone."""
-    zones = timetable["agency"].select("agency_id", known_zone("agency_timezone").alias("time_zone"))
+    zones = timetable["agency"].select(
+        "agency_id", known_zone("agency_timezone").alias("time_zone")
+    )
     return lookup(timetable["trips"], zones, ["agency_id"]).fillna({"time_zone": "UTC"})
 
 
@@ -166,7 +170,9 @@ def route_service_levels(timetable: Tables) -> DataFrame:
         lookup(events, model_services, [*ROUTE, "service_id"], "inner")
         .groupBy(*model_day, "second")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-        .withColumn("under_way", F.sum("change").over(Window.partitionBy(model_day).orderBy("second")))
+        .withColumn(
+            "under_way", F.sum("change").over(Window.partitionBy(model_day).orderBy("second"))
+        )
     )
     levels = seconds.groupBy(*model_day).agg(
         F.sum("started").alias("trips"),
@@ -188,7 +194,9 @@ def scheduled_headways(timetable: Tables, day: date) -> DataFrame:
     departures = (
         timetable["stop_times"]
         .where(allows("pickup_type"))
-        .select("trip_id", "stop_id", computed_once(service_seconds("departure_time")).alias("second"))
+        .select(
+            "trip_id", "stop_id", computed_once(service_seconds("departure_time")).alias("second")
+        )
         .where("second IS NOT NULL")
     )
     # One row per second of the day, so the window is small even at a stop with very many calls.

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import service_seconds
 from stopwise.operators.keyed import lookup, union_all
-from stopwise.operators.ordered import along_trips, following, previous, rows_before, trips_are_short
+from stopwise.operators.ordered import (
+    along_trips,
+    following,
+    previous,
+    rows_before,
+    trips_are_short,
+)
 from stopwise.schemas import Tables
 
 CALL = ("trip_id", "stop_sequence")
@@ -21,7 +27,9 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
     """
     short = trips_are_short(stop_times)
     known = F.coalesce(service_seconds("arrival_time"), service_seconds("departure_time"))
-    calls = stop_times.select(*CALL, F.col("shape_dist_traveled").alias("metres"), known.alias("second"))
+    calls = stop_times.select(
+        *CALL, F.col("shape_dist_traveled").alias("metres"), known.alias("second")
+    )
     numbered = along_trips(calls, short, number=rows_before()).fillna({"number": 0})
     anchor = F.expr("if(second IS NULL, NULL, struct(number, second, metres))")
     return (

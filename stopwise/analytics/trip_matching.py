@@ -107,9 +107,8 @@ def _reports(history: DataFrame, trips: DataFrame) -> DataFrame:
 
     # Reports without any trip id may span several trips, so each of them is a track of its own.
     starts_track = F.expr("if(reported_trip_id = named_before, NULL, second)")
-    return reports.withColumns({"named_before": neighbour(1), "named_after": neighbour(-1)}).withColumn(
-        "track", F.max(starts_track).over(day)
-    )
+    linked = reports.withColumns({"named_before": neighbour(1), "named_after": neighbour(-1)})
+    return linked.withColumn("track", F.max(starts_track).over(day))
 
 
 def _timed_trips(timetable: Tables) -> DataFrame:
@@ -135,7 +134,9 @@ def _timed_trips(timetable: Tables) -> DataFrame:
     short = trips_are_short(timetable["stop_times"])
     steps = (
         along_trips(placed, short, left=previous("reached"), left_at=previous("second"))
-        .withColumns({"left": F.expr("coalesce(left, 0)"), "left_at": F.coalesce("left_at", "second")})
+        .withColumns(
+            {"left": F.expr("coalesce(left, 0)"), "left_at": F.coalesce("left_at", "second")}
+        )
         .where("ceil(left) <= floor(reached)")
         .withColumn("step", F.expr("explode(sequence(ceil(left), floor(reached)))"))
         .withColumn("part", F.expr("coalesce(try_divide(step - left, reached - left), 0)"))
@@ -204,7 +205,8 @@ def _fits(placed: DataFrame, runs: DataFrame) -> DataFrame:
         "times[i] + (step - i) * (times[i + 1] - times[i]) AS due",
         "bigint(second - day_start - due) AS delay_seconds",
         f"""{PERFECT_FIT} - offset_m / {USUAL_OFFSET_M}
-            - greatest(delay_seconds / {USUAL_LATE_SECONDS}D, -delay_seconds / {USUAL_EARLY_SECONDS}D)
+            - greatest(delay_seconds / {USUAL_LATE_SECONDS}D,
+                       -delay_seconds / {USUAL_EARLY_SECONDS}D)
             + if(route_id = reported_route_id, {SAME_ROUTE}, 0)
             + if(trip_id = named_before, {NAMED_NEXT_TO_IT}, 0)
             + if(trip_id = named_after, {NAMED_NEXT_TO_IT}, 0) AS evidence""",
@@ -227,6 +229,8 @@ def _best_runs(fits: DataFrame, assigned: DataFrame) -> DataFrame:
     )
     rivals = Window.partitionBy(*_TRACK)
     odds = F.exp(F.col("evidence") - F.max("evidence").over(rivals))
-    shared = scored.withColumn("odds", odds).withColumn("confidence", 1 / F.sum("odds").over(rivals))
+    shared = scored.withColumn("odds", odds).withColumn(
+        "confidence", 1 / F.sum("odds").over(rivals)
+    )
     winners = first_per_key(shared, _TRACK, [F.desc("evidence"), *_RUN], count=1)
     return winners.select(*_TRACK, *_RUN, "confidence")

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import moment
-from stopwise.plans import arrivals, feeds, realtime, retention, schedule, setup
+from stopwise.plans import arrivals, feeds, history, realtime, retention, schedule, setup
 from stopwise.queries.catalog import named_queries
 from stopwise.schemas import ddl
+from stopwise.scratch import materialize
 from stopwise.session import build_session
 from stopwise.sinks.database import Database
 from stopwise.sources.dataset import INPUT_COLUMNS, Dataset
 from stopwise.sources.landing import landed_archives, landed_snapshots
+from stopwise.sources.snapshots import decode_feed, feed_entities
 from stopwise.store import Store
 from stopwise.streaming import entities as entity_streams
 from stopwise.streaming import feeds as feed_streams
@@ -50,6 +52,20 @@ def poll(spark: SparkSession, args: Arguments) -> None:
         realtime.catch_up(store, snapshots, args.policy, args.zone)
 
 
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Merge the landed snapshots that are new into the entity state, without a refresh."""
+    snapshots = landed_snapshots(spark, *args.snapshots)
+    realtime.ingest_snapshots(Store(spark, args.store), snapshots, args.policy)
+
+
+def record_history(spark: SparkSession, args: Arguments) -> None:
+    """Add the landed snapshots to the histories of vehicle reports and stop predictions."""
+    store, snapshots = Store(spark, args.store), landed_snapshots(spark, *args.snapshots)
+    entities = materialize(feed_entities(decode_feed(snapshots)))
+    history.record_vehicle_reports(store, entities)
+    history.record_stop_predictions(store, entities)
+
+
 def run_feeds(spark: SparkSession, args: Arguments) -> None:
     """Run the schedule job, the realtime job or both, and write the arrival board."""
     archives = landed_archives(spark, *args.archives) if args.archives else None
@@ -82,7 +98,8 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     """Bring a database table up to date with the stored live arrivals."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(args.url, properties)
-    print(f"{arrivals.publish_arrivals(Store(spark, args.store), database, args.table)} rows changed")
+    changed = arrivals.publish_arrivals(Store(spark, args.store), database, args.table)
+    print(f"{changed} rows changed")
 
 
 def expire(spark: SparkSession, args: Arguments) -> None:
@@ -93,6 +110,11 @@ def expire(spark: SparkSession, args: Arguments) -> None:
     retention.expire_fetches(store, args.before)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small folders that logs and quarantines gather."""
+    retention.compact(Store(spark, args.store))
+
+
 def unused_folders(spark: SparkSession, args: Arguments) -> None:
     """List the folders of a store that only old versions need."""
     for folder in Store(spark, args.store).unused_folders(args.keep_versions):
@@ -134,11 +156,14 @@ def _parser() -> argparse.ArgumentParser:
     def landing(added: argparse.ArgumentParser, option: str, required: bool = True) -> None:
         added.add_argument(option, nargs=2, metavar=("FOLDER", "MANIFEST"), required=required)
 
-    def polling(added: argparse.ArgumentParser) -> None:
+    def ingesting(added: argparse.ArgumentParser) -> None:
         landing(added, "--snapshots")
         added.add_argument(
             "--policy", type=NullPolicy, choices=list(NullPolicy), default=NullPolicy.PARITY
         )
+
+    def polling(added: argparse.ArgumentParser) -> None:
+        ingesting(added)
         added.add_argument("--zone", default="UTC", help="time zone of the timetable")
 
     def streaming(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -159,6 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     polling(added)
     added.add_argument("--at", type=datetime.fromisoformat, help="start of the poll, in UTC")
 
+    ingesting(command(ingest))
+    landing(command(record_history), "--snapshots")
+
     added = command(run_feeds)
     landing(added, "--archives", required=False)
     landing(added, "--snapshots", required=False)
@@ -179,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--before", type=datetime.fromisoformat, required=True, help="a UTC time")
     added.add_argument("--entities", action="store_true")
 
+    command(compact)
     command(unused_folders).add_argument("--keep-versions", type=int, default=12)
     printing(command(sql)).add_argument("statement")
 

@@ -56,7 +56,8 @@ class Location:
     def rename(self, target: Location) -> None:
         """Give this file or folder a name that is not yet taken."""
         if target.exists() or not self.file_system.rename(self.path, target.path):
-            raise FileExistsError(f"cannot rename {self} to {target}")
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"cannot rename {self} to {target}")
 
 
 def write_parts(rows: DataFrame, part: Column, folder: Location) -> dict[str, str]:

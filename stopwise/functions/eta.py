@@ -33,7 +33,9 @@ def eta_source(arrival_time: Column, stop_delay: Column, trip_delay: Column) ->
     )
 
 
-def resolve_eta(arrival_time: Column, delay: Column, scheduled: Column, zone: str = "UTC") -> Column:
+def resolve_eta(
+    arrival_time: Column, delay: Column, scheduled: Column, zone: str = "UTC"
+) -> Column:
     """The feed's absolute time, shown in `zone`, or else the scheduled time plus any delay."""
     delayed = F.timestamp_add("SECOND", F.coalesce(delay, F.lit(0)), scheduled)
     return F.when(arrival_time.isNull(), delayed).otherwise(epoch_to_local(arrival_time, zone))

@@ -53,12 +53,11 @@ def epoch_of(value: datetime) -> int:
 
 def service_seconds(column: str) -> Column:
     """Seconds into the service day of an `h:m:s` text. Hours may pass 23; malformed is null."""
-    return F.expr(
-        f"""CASE WHEN {column} RLIKE r'{_SERVICE_TIME}'
-                 THEN bigint(substring_index({column}, ':', 1)) * {HOUR}
-                      + bigint(substring_index(substring_index({column}, ':', -2), ':', 1)) * {MINUTE}
-                      + bigint(substring_index({column}, ':', -1)) END"""
-    )
+    hours = f"bigint(substring_index({column}, ':', 1))"
+    minutes = f"bigint(substring_index(substring_index({column}, ':', -2), ':', 1))"
+    seconds = f"bigint(substring_index({column}, ':', -1))"
+    total = f"{hours} * {HOUR} + {minutes} * {MINUTE} + {seconds}"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_SERVICE_TIME}' THEN {total} END")
 
 
 def service_date(column: str) -> Column:
@@ -111,7 +110,8 @@ def service_day_start(date: ColumnOrName, zone: ColumnOrName) -> Column:
     """
     zone, start_in_utc = as_column(zone), midnight(date)
     noon = F.convert_timezone(zone, F.lit("UTC"), from_epoch(start_in_utc + 12 * HOUR))
-    return F.when(zone.isin("UTC", "Etc/UTC"), start_in_utc).otherwise(epoch_seconds(noon) - 12 * HOUR)
+    start = epoch_seconds(noon) - 12 * HOUR
+    return F.when(zone.isin("UTC", "Etc/UTC"), start_in_utc).otherwise(start)
 
 
 def known_zone(name: ColumnOrName) -> Column:

@@ -41,7 +41,12 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, factors: Sequence[Factor], pull: Column, weight: Column, prior: float
+        cls,
+        examples: DataFrame,
+        factors: Sequence[Factor],
+        pull: Column,
+        weight: Column,
+        prior: float,
     ) -> AdditiveModel:
         """Boost one factor after the other, from the most general to the most specific.
 

@@ -30,7 +30,9 @@ def state_by_turn(
     per_turn = F.expr("struct(authority AS name, turn)")
     brought = arrival_state(entities.withColumn("authority", per_turn), policy)
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
-    later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn")).rangeBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
 
     def valid_in_turns(name: str) -> DataFrame:
         versions = union_all([by_name(brought[name]), stored[name].withColumn("turn", F.lit(0))])
@@ -38,7 +40,8 @@ def state_by_turn(
         spans = lookup(replaced, last_turns, ["authority"], "inner").selectExpr(
             "*", "greatest(turn, 1) AS since", "coalesce(replaced_in - 1, last_turn) AS until"
         )
-        turns = "array_distinct(array(since, until))" if name == "trip_updates" else "sequence(since, until)"
+        ends, every_turn = "array_distinct(array(since, until))", "sequence(since, until)"
+        turns = ends if name == "trip_updates" else every_turn
         valid = spans.where("since <= until").withColumn("turn", F.expr(f"explode({turns})"))
         return valid.withColumn("authority", per_turn).selectExpr(*stored[name].columns)
 
@@ -65,7 +68,9 @@ def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFr
     )
 
     turns = Window.partitionBy(*ENTITY, "slot").orderBy("turn")
-    inserted = F.lag("turn").over(turns).isNull() | is_past(F.lag("eta").over(turns), F.col("pruned_at"))
+    inserted = F.lag("turn").over(turns).isNull() | is_past(
+        F.lag("eta").over(turns), F.col("pruned_at")
+    )
     merged = (
         versions.selectExpr("*", SLOT)
         .withColumns(

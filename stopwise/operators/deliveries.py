@@ -85,7 +85,9 @@ def _effects(checked: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """One row per delivery and key: its accepted and rejected records, and the winner's effect."""
     row = f"struct({', '.join(f'`{name}`' for name in table.columns)})"
     delivered = (
-        checked.selectExpr("feed_seq", "row_pos", *table.key, f"if(faults IS NULL, {row}, NULL) new")
+        checked.selectExpr(
+            "feed_seq", "row_pos", *table.key, f"if(faults IS NULL, {row}, NULL) new"
+        )
         .distinct()
         .groupBy("feed_seq", *table.key)
         .agg(

@@ -35,7 +35,8 @@ def _lacks(field: str) -> str:
     """SQL for whether a top-level field of an entity is absent."""
     # The second test is implied, but lets Parquet read one small field instead of a whole payload.
     small = {VEHICLE: "timestamp", TRIP_UPDATE: "timestamp", ALERT: "cause"}.get(field)
-    return f"({field} IS NULL AND coalesce({field}.{small}, 0) = 0)" if small else f"{field} IS NULL"
+    implied = f" AND coalesce({field}.{small}, 0) = 0" if small else ""
+    return f"({field} IS NULL{implied})"
 
 
 def populated_fields() -> Column:
@@ -169,7 +170,11 @@ def explode_stop_time_updates(rows: DataFrame, policy: NullPolicy) -> DataFrame:
         policy.number("stop_sequence"),
         text("stop_id"),
         enum_default("schedule_relationship", codes.SCHEDULED),
-        *(policy.event_field(e, field) for e in events for field in ("delay", "time", "uncertainty")),
+        *(
+            policy.event_field(e, field)
+            for e in events
+            for field in ("delay", "time", "uncertainty")
+        ),
         *(policy.extension(f"{e}.scheduled_time", f"{e}_scheduled_time") for e in events),
         *(
             policy.extension(f"nullif(stop_time_properties.{name}, '')", name)

@@ -69,7 +69,9 @@ def join_trips(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
         "route_id AS planned_route_id",
         "direction_id AS planned_direction_id",
     )
-    return resolve_identifiers(lookup(trip_updates, planned, ["trip_id"]), "route_id", "direction_id")
+    return resolve_identifiers(
+        lookup(trip_updates, planned, ["trip_id"]), "route_id", "direction_id"
+    )
 
 
 def resolve_identifiers(rows: DataFrame, *names: str) -> DataFrame:
@@ -191,7 +193,9 @@ def resolve_etas(
                 **{name: F.expr(f"if(stop_id IS NULL, {v}, NULL)") for name, v in FAULT.items()},
             }
         )
-        .withColumn("eta", resolve_eta(time, F.col("delay_seconds"), F.col("scheduled_arrival"), zone))
+        .withColumn(
+            "eta", resolve_eta(time, F.col("delay_seconds"), F.col("scheduled_arrival"), zone)
+        )
         .drop("slot", "last_pos", "last_named_pos", "planned_time")
     )
 

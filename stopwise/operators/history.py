@@ -85,7 +85,9 @@ def stop_predictions(entities: DataFrame, *columns: str, distinct: bool = True)
 
     cleaned = {
         **{name: text(f"stop.{name}") for name in ("stop_id", "assigned_stop_id", "stop_headsign")},
-        "stop_schedule_relationship": enum_default("stop.stop_schedule_relationship", codes.SCHEDULED),
+        "stop_schedule_relationship": enum_default(
+            "stop.stop_schedule_relationship", codes.SCHEDULED
+        ),
     }
     dated = updates.withColumn("service_date", computed_once(service_date("start_date")))
     return dated.selectExpr("*", "posexplode(stops) AS (pos, stop)").select(

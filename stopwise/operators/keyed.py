@@ -38,15 +38,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFram
 
 
 def replace_by_key(
-    stored: DataFrame, fresh: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+    stored: DataFrame, fresh: DataFrame, key: Sequence[str], *order: str
 ) -> DataFrame:
-    """Remove the stored rows that share a key with a fresh row, and add all fresh rows.
+    """Merge fresh rows into stored ones: for each key, the whole row that is last by `order` stays.
 
-    `replaced` names the keys to remove if these differ from those of `fresh`. The stored rows are
-    not shuffled as long as the keys are few enough for Spark to broadcast.
+    A row that lacks the `order` columns, or has nulls there, comes before all others.
     """
-    keys = (fresh if replaced is None else replaced).select(*key)
-    return lookup(stored, keys, key, "left_anti").unionByName(fresh, allowMissingColumns=True)
+    return latest_per_key(union_all([stored, fresh]), key, *order).selectExpr(*stored.columns)
 
 
 def lookup(

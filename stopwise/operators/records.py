@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.cells import convert_cell
-from stopwise.operators.keyed import latest_per_key, lookup, union_all
+from stopwise.operators.keyed import lookup, union_all
 from stopwise.schemas import TEXT, TIMETABLE, Table, Tables
 from stopwise.scratch import materialize, split
 from stopwise.session import in_background
@@ -70,9 +70,13 @@ def inject_agency(place: int, cell: str) -> str:
 def align_columns(records: DataFrame) -> DataFrame:
     """Each distinct record of a timetable table with `aligned`, its bound cells as a list."""
     bound = bind_cells(records).distinct()
-    widths = " ".join(f"WHEN '{name}' THEN {len(table.columns)}" for name, table in TIMETABLE.items())
+    widths = " ".join(
+        f"WHEN '{name}' THEN {len(table.columns)}" for name, table in TIMETABLE.items()
+    )
     origin, cells = bound.columns[:3], ", ".join(bound.columns[3:])
-    return bound.selectExpr(*origin, f"slice(array({cells}), 1, CASE table_name {widths} END) aligned")
+    return bound.selectExpr(
+        *origin, f"slice(array({cells}), 1, CASE table_name {widths} END) aligned"
+    )
 
 
 def conform_types(bound: DataFrame, table: Table) -> DataFrame:
@@ -183,11 +187,6 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("faults").isNull()).drop("faults")
 
 
-def winning_records(checked: DataFrame, table: Table) -> DataFrame:
-    """For each key, the accepted record that comes last: by delivery, then by place in the file."""
-    return latest_per_key(accepted(checked), table.key, "feed_seq", "row_pos").drop("row_pos")
-
-
 def rejected_records(checked: Mapping[str, DataFrame]) -> DataFrame:
     """One row per record and fault, for the quarantine."""
     return union_all(

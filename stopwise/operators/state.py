@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import entities as flat
 from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, rows_of_kind
-from stopwise.operators.keyed import latest_per_key, replace_by_key, union_all
+from stopwise.operators.keyed import latest_per_key, union_all
 from stopwise.schemas import ENTITY, STATE, Tables
 
 
@@ -28,14 +28,21 @@ class Rule:
     flatten: Callable[[DataFrame, NullPolicy], DataFrame]
     needs: str | None = None
 
+    def counting_rows(self, entities: DataFrame, *kept: str) -> DataFrame:
+        rows = rows_of_kind(entities, self.kind, *kept)
+        return rows.where(f"size({self.needs}) > 0") if self.needs else rows
+
 
 ENTITY_TABLES = {VEHICLE: "vehicle_positions", TRIP_UPDATE: "trip_updates", ALERT: "alerts"}
 
+# A list is named by one of its fields, so that measuring it does not read the others.
 RULES = {
     "vehicle_positions": Rule(VEHICLE, flat.flatten_vehicle_positions),
     "vehicle_carriage_details": Rule(VEHICLE, flat.explode_carriages, "multi_carriage_details.id"),
     "trip_updates": Rule(TRIP_UPDATE, flat.flatten_trip_updates),
-    "stop_time_updates": Rule(TRIP_UPDATE, flat.explode_stop_time_updates, "stop_time_update.stop_id"),
+    "stop_time_updates": Rule(
+        TRIP_UPDATE, flat.explode_stop_time_updates, "stop_time_update.stop_id"
+    ),
     "alerts": Rule(ALERT, flat.flatten_alerts),
     "alert_active_periods": Rule(ALERT, lambda rows, _: flat.explode_active_periods(rows)),
     "alert_informed_entities": Rule(ALERT, flat.explode_informed_entities),
@@ -45,59 +52,59 @@ RULES = {
 
 @dataclass(frozen=True)
 class EntityState:
-    """The state that a set of entity rows leaves, by table name: `state["trip_updates"]`.
+    """The state that a history of entity rows leaves, by table name: `state["trip_updates"]`.
 
-    Rows count as later by their columns `first_by`, if any are named, and then by their receipt.
     Without `departures`, stop updates have only their arrivals, which halves what is read.
     """
 
     entities: DataFrame
     policy: NullPolicy = NullPolicy.PARITY
-    first_by: tuple[str, ...] = ()
     departures: bool = True
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._flatten(name, self._deciding_rows(name))
-
-    def merged_into(self, stored: Tables, name: str, keep_later: bool = True) -> DataFrame:
-        """A stored table with the rows of these entities put in the place of their old ones.
-
-        With `keep_later`, stored rows that were received later stay, so that it does not matter
-        in which order or how often entities are merged.
-        """
-        deciding = self._deciding_rows(name)
-        if not keep_later:
-            replaced = self._counting_rows(name).select(*ENTITY).distinct()
-            return replace_by_key(stored[name], self._flatten(name, deciding), ENTITY, replaced)
-
         rule = RULES[name]
-        # A list that was cleared left no rows behind; its entity's row tells when that was.
-        dated = stored[name if rule.needs else ENTITY_TABLES[rule.kind]]
-        received_later = F.expr(
-            "old.authority = new.authority AND old.entity_id = new.entity_id"
-            " AND old.receipt > new.receipt"
-        )
-        deciding = deciding.alias("new").join(dated.alias("old"), received_later, "left_anti")
-        return replace_by_key(stored[name], self._flatten(name, deciding), ENTITY, deciding)
-
-    def _counting_rows(self, name: str) -> DataFrame:
-        rule = RULES[name]
-        rows = rows_of_kind(self.entities, rule.kind, *self.first_by)
-        return rows.where(f"size({rule.needs}) > 0") if rule.needs else rows
-
-    def _deciding_rows(self, name: str) -> DataFrame:
-        return latest_per_key(self._counting_rows(name), ENTITY, *self.first_by, "receipt")
-
-    def _flatten(self, name: str, rows: DataFrame) -> DataFrame:
+        rows = latest_per_key(rule.counting_rows(self.entities), ENTITY, "receipt")
         if name == "stop_time_updates" and not self.departures:
             rows = flat.without_departures(rows)
-        return RULES[name].flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")
+        return rule.flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")
+
+
+def upsert_entities(
+    stored: Tables, name: str, entities: DataFrame, policy: NullPolicy, turn: str | None = None
+) -> DataFrame:
+    """A stored state table after merging entity rows into it, in one shuffle.
+
+    For each entity, the rows with the latest receipt stay, and a tie goes to the new ones. It then
+    does not matter in which order or how often entities are merged. If the column `turn` numbers
+    the polls of the new rows from 1, a later poll wins instead, whatever the receipts.
+    """
+    rule, table = RULES[name], STATE[name]
+    # The turn rides inside the receipt, which is all that the flatteners pass on.
+    rows = rule.counting_rows(entities, f"{turn or 0} AS turn").withColumn(
+        "receipt", F.expr("struct(turn, receipt.*)")
+    )
+    old, new = stored[name], rule.flatten(rows, policy)
+    parent = ENTITY_TABLES[rule.kind]
+    if name != parent and not rule.needs:
+        # An empty list has no rows, so its entity's row competes in their place.
+        old = union_all([old, stored[parent].select(*ENTITY, "receipt")])
+        new = union_all([new, rows.select(*ENTITY, "receipt")])
+
+    new = new.withColumns(
+        {"turn": F.col("receipt.turn"), "receipt": F.col("receipt").dropFields("turn")}
+    )
+    newest_first = map(F.desc, (F.expr("coalesce(turn, 0)"), "receipt", "turn"))
+    rank = F.rank().over(Window.partitionBy(*ENTITY).orderBy(*newest_first))
+    newest = union_all([old, new]).withColumn("rank", rank).where("rank = 1")
+    without_copies = latest_per_key(newest.dropna(subset=list(table.key)), table.key, "receipt")
+    return without_copies.selectExpr(*old.columns)
 
 
 def state_summary(stored: Tables, version: int) -> DataFrame:
-    """Per authority and state table: its rows, its entities, and the rows that `version` wrote."""
+    """Per authority and state table: its rows, its entities and the rows that `version` wrote."""
     rows = union_all(
-        stored[name].selectExpr(*ENTITY, f"'{name}' AS table_name", "store_version") for name in STATE
+        stored[name].selectExpr(*ENTITY, f"'{name}' AS table_name", "store_version")
+        for name in STATE
     )
     return rows.groupBy("authority", "table_name").agg(
         F.count("*").alias("row_count"),

@@ -1,22 +1,26 @@
-"""The realtime job: decode snapshots, merge the entity state and refresh the live arrivals."""
+"""The realtime job: decode snapshots, merge the entity state and refresh the live arrivals.
+
+Every entry point passes over the snapshots that the store has already logged, and commits its logs
+together with its tables. A run that was interrupted therefore carries on where it stopped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import backlog, eta, fetches
 from stopwise.operators.keyed import first_per_key, lookup, union_all
-from stopwise.operators.state import EntityState
+from stopwise.operators.state import EntityState, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE
 from stopwise.scratch import materialize, materialize_all, split
-from stopwise.session import in_background, side_by_side
+from stopwise.session import side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
 from stopwise.store import Change, Store, Version, days_of
 
@@ -26,41 +30,41 @@ _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
 def run_polls(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
 ) -> None:
-    """Apply the polls that the snapshots belong to, in time order, with one commit for each.
+    """Apply the poll or polls that the snapshots belong to, in time order, with a commit for each.
 
     A poll merges its snapshots into the entity state, where they replace whatever earlier polls
     left. It then refreshes and prunes the live arrivals of each authority in it, with `poll_at` as
     the clock, even if all of that authority's fetches failed. `zone` is the timetable's time zone.
 
-    Snapshots that the store has already seen are passed over, so a run that was interrupted
-    carries on where it stopped. All authorities take their first poll together, then their second
-    and so on, so the number of commits does not grow with the number of authorities.
+    All authorities take their first poll together, then their second and so on, so the number of
+    commits does not grow with the number of authorities.
     """
     with split(_decoded_by_turn(store, snapshots), F.col("turn")) as turns:
-        for number in sorted(turns, key=int):
-            decoded = turns[number]
-            clocks = in_background(store.spark, materialize, _polls(decoded, zone))
+        for turn in range(1, len(turns) + 1):
+            decoded = turns[str(turn)]
             with store.change() as change:
-                _take_in(change, decoded, EntityState(feed_entities(decoded), policy))
-                _refresh(change, clocks.result(), zone)
+                if turn == 1:
+                    register_authorities(change, decoded)
+                merge_entities(change, feed_entities(decoded, "turn"), policy, turn="turn")
+                log_snapshots(change, decoded)
+                _refresh(change, _polls(decoded, zone), zone)
 
 
 def catch_up(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
 ) -> None:
     """Leave the same tables as `run_polls`, but write them once, however many polls there are."""
-    with split(_decoded_by_turn(store, snapshots), F.lit("all")) as staged, store.change() as change:
+    with split(_decoded_by_turn(store, snapshots), F.lit("all")) as staged:
         for decoded in staged.values():
-            before, polls = change.before, materialize(_polls(decoded, zone))
-            entities = feed_entities(decoded, "turn")
-            _take_in(change, decoded, EntityState(entities, policy, first_by=("turn",)))
-            state = materialize_all(backlog.state_by_turn(before, entities, polls, policy))
-
-            fresh = eta.live_eta(state, before, zone)
-            change.replace(LIVE_ETA.name, backlog.merge_turns(before[LIVE_ETA.name], fresh, polls))
-            unnamed = backlog.by_name(eta.unnamed_stop_updates(state, before))
-            first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
-            quarantine(change, UNNAMED_TABLE, first_seen)
+            with store.change() as change:
+                entities = feed_entities(decoded, "turn")
+                steps = (
+                    partial(_refresh_turns, change, entities, _polls(decoded, zone), policy, zone),
+                    partial(merge_entities, change, entities, policy, turn="turn"),
+                    partial(register_authorities, change, decoded),
+                    partial(log_snapshots, change, decoded),
+                )
+                side_by_side(store.spark, steps)
 
 
 def ingest_snapshots(
@@ -73,7 +77,9 @@ def ingest_snapshots(
     unseen = _unseen(store.current(), snapshots)
     with split(decode_feed(unseen), F.lit("all")) as staged, store.change() as change:
         for decoded in staged.values():
-            _take_in(change, decoded, EntityState(feed_entities(decoded), policy), keep_later=True)
+            merge_entities(change, feed_entities(decoded), policy)
+            register_authorities(change, decoded)
+            log_snapshots(change, decoded)
     return change
 
 
@@ -86,44 +92,44 @@ def record_fetches(store: Store, snapshots: DataFrame) -> None:
 
 def merge_entities(
     change: Change,
-    state: EntityState,
+    entities: DataFrame,
+    policy: NullPolicy = NullPolicy.PARITY,
     tables: Collection[str] = tuple(STATE),
-    keep_later: bool = True,
+    turn: str | None = None,
 ) -> None:
     """Upsert entities into the state tables, marking the rows they write with the new version."""
+    from_scratch = not turn and not any(map(change.before.has_files, STATE))
+    version = F.expr(f"coalesce(store_version, {change.number})")
 
     def merge(name: str) -> None:
-        if change.before.has_files(name):
-            merged = state.merged_into(change.before, name, keep_later)
-            change.replace(name, merged.fillna({"store_version": change.number}))
+        if from_scratch:
+            merged = EntityState(entities, policy)[name].withColumn("store_version", F.lit(None))
         else:
-            change.replace(name, state[name].withColumn("store_version", F.lit(change.number)))
+            merged = upsert_entities(change.before, name, entities, policy, turn)
+        change.replace(name, merged.withColumn("store_version", version))
 
     side_by_side(change.store.spark, (partial(merge, name) for name in tables))
 
 
 def register_authorities(change: Change, snapshots: DataFrame) -> None:
     """Add the snapshots' authorities to the registry, unless they are in it."""
-    new = fetches.register_authorities(snapshots, change["rt_authorities"])
-    change.replace("rt_authorities", change["rt_authorities"].unionByName(new))
+    registered = change["rt_authorities"]
+    new = fetches.register_authorities(snapshots, registered)
+    change.replace("rt_authorities", registered.unionByName(new))
 
 
 def log_snapshots(change: Change, decoded: DataFrame) -> None:
     """Log the snapshots that decoded and quarantine the others."""
-    change.append("feed_fetches", fetches.fetch_log(decoded), _fetch_day())
-    change.append("rejected_snapshots", fetches.failed_snapshots(decoded), _fetch_day())
-
-
-def _take_in(change: Change, decoded: DataFrame, state: EntityState, keep_later: bool = False) -> None:
-    merge_entities(change, state, keep_later=keep_later)
-    register_authorities(change, decoded)
-    log_snapshots(change, decoded)
+    change.append("feed_fetches", fetches.fetch_log(decoded))
+    change.append("rejected_snapshots", fetches.failed_snapshots(decoded))
 
 
 def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
     """Merge and prune the arrivals of the authorities that have a clock, and of no others."""
+    clocks = materialize(clocks)
     state = {name: change[name] for name in eta.ETA_INPUTS}
     state["trip_updates"] = eta.filter_authority(state["trip_updates"], clocks)
+
     stamps = clocks.selectExpr("authority", "as_of AS refreshed_at")
     fresh = lookup(eta.live_eta(state, change, zone), stamps, ["authority"])
     merged = eta.merge_live_eta(change[LIVE_ETA.name], fresh)
@@ -131,6 +137,20 @@ def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
     quarantine(change, UNNAMED_TABLE, eta.unnamed_stop_updates(state, change))
 
 
+def _refresh_turns(
+    change: Change, entities: DataFrame, polls: DataFrame, policy: NullPolicy, zone: str
+) -> None:
+    """The outcome of `_refresh` after each of several polls, from the state before the first."""
+    before, polls = change.before, materialize(polls)
+    state = materialize_all(backlog.state_by_turn(before, entities, polls, policy))
+
+    fresh = eta.live_eta(state, before, zone)
+    change.replace(LIVE_ETA.name, backlog.merge_turns(before[LIVE_ETA.name], fresh, polls))
+    unnamed = backlog.by_name(eta.unnamed_stop_updates(state, before))
+    first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
+    quarantine(change, UNNAMED_TABLE, first_seen)
+
+
 def _decoded_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
     """The new snapshots, decoded, with `turn`: the place of their poll among their authority's."""
     unseen = _unseen(store.current(), snapshots)
@@ -144,14 +164,10 @@ def _polls(decoded: DataFrame, zone: str) -> DataFrame:
     return decoded.select("authority", "turn", as_of).distinct()
 
 
-def _fetch_day() -> Column:
-    return F.col("fetched_at").cast("date")
-
-
 def _unseen(version: Version, snapshots: DataFrame) -> DataFrame:
     """The snapshots that are in neither log. Only the logs of their own days are read."""
     if not any(map(version.has_files, _SNAPSHOT_LOGS)):
         return snapshots
-    days = days_of(snapshots, _fetch_day())
+    days = days_of(snapshots, F.col("fetched_at").cast("date"))
     seen = union_all(version.read(name, days).select(*SNAPSHOT_KEY) for name in _SNAPSHOT_LOGS)
     return lookup(snapshots, seen, SNAPSHOT_KEY, "left_anti")

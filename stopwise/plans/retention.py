@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,23 +28,43 @@ def delete_entities(store: Store, deleted: DataFrame) -> DataFrame:
 def expire_entities(store: Store, before: datetime) -> DataFrame:
     """Delete the entities that no feed has listed since a time, as `delete_entities` would.
 
-    Most feeds just stop listing a finished trip and never mark it as deleted. Without this job, each
-    poll would rewrite and refresh every trip that has ever run.
+    Most feeds just stop listing a finished trip and never mark it as deleted. Without this job,
+    each poll would rewrite and refresh every trip that has ever run.
     """
     silent = F.col("updated_at") < moment(before)
     return _delete(store, {name: store[name].where(silent) for name in ENTITY_TABLES.values()})
 
 
 def expire_fetches(store: Store, before: datetime) -> None:
-    """Delete the fetches made before a time from the log. Their entities stay, without the link."""
+    """Delete the fetches made before a time from the logs. Their entities stay, without the link.
+
+    The logs tell jobs what they have seen, so take older snapshots out of the landing folder first.
+    """
     expired = F.col("fetched_at") < moment(before)
     with store.change() as change:
-        last_day = utc_day(before)
-        days = {day for day in change.days("feed_fetches") if day <= last_day}
-        old = change.read("feed_fetches", days)
-        change.replace("feed_fetches", old.where(~expired), F.col("fetched_at").cast("date"), days)
+
+        def expire(log: str) -> DataFrame:
+            days = {day for day in change.days(log) if day <= utc_day(before)}
+            old = change.read(log, days)
+            if days:
+                change.replace(log, old.where(~expired), days)
+            return old.where(expired)
+
+        expire("rejected_snapshots")
+        deleted = expire("feed_fetches")
         for name in ENTITY_TABLES.values():
-            change.replace(name, forget_fetches(change[name], old.where(expired)))
+            change.replace(name, forget_fetches(change[name], deleted))
+
+
+def compact(store: Store) -> None:
+    """Rewrite the many small folders that appends leave as one per table, or per table and day."""
+    with store.change() as change:
+        for name, contents in change.before.tables.items():
+            crowded = {
+                day for day, count in Counter(contents.folders.values()).items() if count > 1
+            }
+            if crowded:
+                change.replace(name, change.read(name, crowded).hint("rebalance"), crowded)
 
 
 def _delete(store: Store, deleted: Tables) -> DataFrame:
@@ -58,5 +79,7 @@ def _delete(store: Store, deleted: Tables) -> DataFrame:
     )
     before, after = F.count_if("is_old"), F.count_if(~F.col("is_old"))
     return rows.groupBy("authority", "table_name").agg(
-        before.alias("rows_before"), (before - after).alias("rows_deleted"), after.alias("rows_after")
+        before.alias("rows_before"),
+        (before - after).alias("rows_deleted"),
+        after.alias("rows_after"),
     )

@@ -16,7 +16,6 @@ from stopwise.operators.records import (
     check_records,
     rejected_records,
     typed_records,
-    winning_records,
 )
 from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
@@ -125,11 +124,15 @@ def _log(change: Change, archives: DataFrame, records: DataFrame) -> None:
 
 def _merge(change: Change, checked: Mapping[str, DataFrame], reload_shapes: bool) -> None:
     def merge(name: str) -> None:
-        table, records = TIMETABLE[name], checked[name]
-        winners = winning_records(records, table).withColumn("store_version", F.lit(change.number))
-        scope = ("agency_id",) if reload_shapes and name == "shapes" else table.key
-        replaced = accepted(records).select(*scope).distinct()
-        change.replace(name, replace_by_key(change[name], winners, scope, replaced))
+        stored, records = change[name], accepted(checked[name])
+        if records.isEmpty():
+            return
+        if reload_shapes and name == "shapes":
+            reloaded = records.select("agency_id").distinct()
+            stored = lookup(stored, reloaded, ["agency_id"], "left_anti")
+        fresh = records.withColumn("store_version", F.lit(change.number))
+        key = TIMETABLE[name].key
+        change.replace(name, replace_by_key(stored, fresh, key, "feed_seq", "row_pos"))
 
     def reject() -> None:
         quarantine(change, "rejected_records", rejected_records(checked))

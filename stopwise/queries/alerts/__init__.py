@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.analytics import alerts
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import lookups
 from stopwise.operators.eta import current_arrivals
+from stopwise.operators.keyed import union_all
 from stopwise.operators.state import EntityState
 from stopwise.queries import period
 from stopwise.sources.dataset import Dataset
@@ -38,6 +40,21 @@ def lookup_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_schedule(Dataset(spark, data_dir), keys)
 
 
+def lookup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of the routes that alerts name, and of the services with an exception today."""
+    data = Dataset(spark, data_dir)
+    exceptions = data["calendar_dates"].where(F.col("date") == F.lit(period.TODAY))
+    keys = [lookups.alert_targets(_state(spark, data_dir)), lookups.targets(exceptions, "service")]
+    return lookups.lookup_trips(data["trips"], union_all(keys))
+
+
+def lookup_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape points of the agencies that alerts name."""
+    selectors = _state(spark, data_dir)["alert_informed_entities"]
+    keys = lookups.targets(selectors.withColumnRenamed("agency_selector", "agency_id"), "agency")
+    return lookups.lookup_shapes(Dataset(spark, data_dir)["shapes"], keys)
+
+
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts in force now, in French where they have it."""
     return alerts.active_alerts(_state(spark, data_dir), period.NOW, READER_LANGUAGE)

@@ -16,5 +16,6 @@ WITH periods AS (
 SELECT p.authority, p.route_id, make_timestamp(o.starts * 1000000) AS spell_start,
        make_timestamp(max(p.ends) * 1000000) AS spell_end, count(DISTINCT p.entity_id) AS alerts
 FROM periods p
-ASOF JOIN openings o ON o.authority = p.authority AND o.route_id = p.route_id AND p.starts >= o.starts
+ASOF JOIN openings o
+    ON o.authority = p.authority AND o.route_id = p.route_id AND p.starts >= o.starts
 GROUP BY ALL

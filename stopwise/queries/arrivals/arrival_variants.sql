@@ -16,7 +16,8 @@ WITH visible AS (
            nullif(t.trip.route_id, '') AS route_id, nullif(t.trip.start_date, '') AS start_date,
            if(presence, t.trip.direction_id, coalesce(t.trip.direction_id, 0)) AS direction_id,
            coalesce(t.trip.schedule_relationship, 0) AS relationship,
-           nullif(t.vehicle.id, '') AS vehicle_id, nullif(t.vehicle.label, '') AS vehicle_label,
+           nullif(t.vehicle.id, '') AS vehicle_id, nullif(t.vehicle.label, '')
+           AS vehicle_label,
            if(presence, t.delay, nullif(t.delay, 0)) AS delay
     FROM last_rows WHERE kind = 'trip_update'
 ), lists AS (
@@ -68,13 +69,16 @@ SELECT e.variant, e.authority, e.entity_id, e.trip_id, coalesce(e.route_id, t.ro
                 if(e.delay IS NULL, 'scheduled', 'trip_delay')) AS eta_source,
        coalesce(e.stop_delay, e.delay) AS delay_seconds,
        e.stop_relationship AS stop_schedule_relationship, v.status AS vehicle_current_status,
-       try_cast(try_cast(round(v.lat * 1e7) AS BIGINT) * 0.0000001 AS DECIMAL(10, 7)) AS vehicle_lat,
-       try_cast(try_cast(round(v.lon * 1e7) AS BIGINT) * 0.0000001 AS DECIMAL(10, 7)) AS vehicle_lon,
+       try_cast(try_cast(round(v.lat * 1e7) AS BIGINT) * 0.0000001 AS DECIMAL(10, 7))
+           AS vehicle_lat,
+       try_cast(try_cast(round(v.lon * 1e7) AS BIGINT) * 0.0000001 AS DECIMAL(10, 7))
+           AS vehicle_lon,
        v.bearing AS vehicle_bearing, v.speed AS vehicle_speed, v.occupancy_status
 FROM resolved e
 LEFT JOIN trips t ON t.trip_id = e.trip_id
 LEFT JOIN stops s ON s.stop_id = e.at_stop
-LEFT JOIN vehicles v ON (v.variant, v.authority) = (e.variant, e.authority) AND v.trip_id = e.trip_id
+LEFT JOIN vehicles v
+    ON v.variant = e.variant AND v.authority = e.authority AND v.trip_id = e.trip_id
 LEFT JOIN routes r ON r.route_id = coalesce(e.route_id, t.route_id)
 QUALIFY row_number() OVER (
     PARTITION BY e.variant, e.authority, e.entity_id, e.stop_sequence, e.at_stop

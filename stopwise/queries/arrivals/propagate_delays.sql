@@ -1,7 +1,9 @@
 -- uses: last_entity_rows, listed_stops, timed_calls, trip_zones
 WITH updates AS (
     SELECT authority, entity_id, u.stop_sequence, u
-    FROM (FROM listed_stops QUALIFY received = max(received) OVER (PARTITION BY authority, entity_id))
+    FROM (
+        FROM listed_stops QUALIFY received = max(received) OVER (PARTITION BY authority, entity_id)
+    )
     QUALIFY pos = max(pos) OVER (PARTITION BY authority, entity_id, u.stop_sequence)
 ), calls AS (
     SELECT authority, entity_id, c.stop_sequence, c.trip_id, c.stop_id,

@@ -6,4 +6,5 @@ JOIN upsert_trip_updates t USING (authority, entity_id)
 WHERE t.schedule_relationship NOT IN (3, 7) AND u.schedule_relationship IS DISTINCT FROM 1
   AND coalesce(u.stop_id, '') = ''
   AND NOT EXISTS (
-      FROM stop_times c WHERE c.trip_id = t.trip_id AND c.stop_sequence = nullif(u.stop_sequence, 0))
+      FROM stop_times c
+      WHERE c.trip_id = t.trip_id AND c.stop_sequence = nullif(u.stop_sequence, 0))

@@ -41,7 +41,7 @@ def sql_files() -> dict[str, Path]:
 
 
 def expected_sql(name: str) -> str:
-    """A whole DuckDB statement for `name`, with the files that it lists under `-- uses:` as CTEs."""
+    """The DuckDB statement for `name`, with the files that it lists under `-- uses:` as CTEs."""
     files = sql_files()
     parts: dict[str, str] = {}
 

@@ -16,6 +16,7 @@ SELECT authority, vehicle_id, report_date, count(*) AS reports,
        count(*) FILTER (took > 900) AS gaps,
        count(*) FILTER (took <= 900 AND metres > 50 * took) AS jumps,
        coalesce(sum(metres) FILTER (took <= 900 AND metres <= 50 * took), 0) AS distance_m,
-       coalesce(sum(took) FILTER (took <= 900 AND metres <= 50 * took), 0)::BIGINT AS tracked_seconds
+       coalesce(sum(took) FILTER (took <= 900 AND metres <= 50 * took), 0)::BIGINT
+           AS tracked_seconds
 FROM hops
 GROUP BY ALL

@@ -3,8 +3,10 @@
 WITH planar AS (
     SELECT authority, vehicle_id, reported_at, trip_id, shape_id,
            radians(latitude::DOUBLE) AS own_lat, radians(longitude::DOUBLE) AS own_lon,
-           6371000 * (last_lon - own_lon) * cos(own_lat) AS x1, 6371000 * (last_lat - own_lat) AS y1,
-           6371000 * (lon - own_lon) * cos(own_lat) AS x2, 6371000 * (lat - own_lat) AS y2
+           6371000 * (last_lon - own_lon) * cos(own_lat) AS x1,
+           6371000 * (last_lat - own_lat) AS y1,
+           6371000 * (lon - own_lon) * cos(own_lat) AS x2,
+           6371000 * (lat - own_lat) AS y2
     FROM vehicle_position_history
     JOIN trips USING (trip_id)
     JOIN path_segments USING (agency_id, shape_id)

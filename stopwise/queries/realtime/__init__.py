@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.analytics import feed_checks
-from stopwise.operators import deletion, entities, fetches, history
+from stopwise.operators import deletion, entities, fetches
 from stopwise.operators.keyed import union_all
-from stopwise.operators.state import ENTITY_TABLES, EntityState, state_summary
-from stopwise.plans import realtime, retention
+from stopwise.operators.state import ENTITY_TABLES, state_summary
+from stopwise.plans import history, realtime, retention
 from stopwise.plans.arrivals import rebuild_arrivals
 from stopwise.queries import period
-from stopwise.queries.stores import declared_columns, store_over, store_with_state, written
+from stopwise.queries.stores import declared_columns, store_over, store_with_state
 from stopwise.schemas import ENTITY, STATE
 from stopwise.sources import snapshots
 from stopwise.sources.dataset import Dataset
@@ -56,15 +56,17 @@ def dispatch_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of all distinct vehicle reports."""
     data = Dataset(spark, data_dir)
-    reports = history.vehicle_position_history(data["rt_entities"])
-    return written(data, "vehicle_position_history", reports)
+    store = store_over(data)
+    history.record_vehicle_reports(store, data["rt_entities"])
+    return declared_columns(store, history.VEHICLE_HISTORY)
 
 
 def stop_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of all stop predictions."""
     data = Dataset(spark, data_dir)
-    predictions = history.stop_prediction_history(data["rt_entities"])
-    return written(data, "stop_prediction_history", predictions)
+    store = store_over(data)
+    history.record_stop_predictions(store, data["rt_entities"])
+    return store[history.PREDICTION_HISTORY]
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def replace_alert_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_with_arrivals(data: Dataset) -> Store:
     store = store_over(data)
     with store.change() as change:
-        realtime.merge_entities(change, EntityState(data["rt_entities"]))
+        realtime.merge_entities(change, data["rt_entities"])
         rebuild_arrivals(change, change, period.NOW)
     return store
 
@@ -148,7 +150,7 @@ def expire_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, rows = store_over(data), data["rt_entities"]
     with store.change() as change:
-        realtime.merge_entities(change, EntityState(rows), ENTITY_TABLES.values())
+        realtime.merge_entities(change, rows, tables=ENTITY_TABLES.values())
         change.append("feed_fetches", fetches.fetch_log_of_entities(rows))
     retention.expire_fetches(store, before=period.start_of(period.LAST_COMPLETE_DAY))
     return union_all(

@@ -83,7 +83,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the valid delivered records that refer to a missing agency, route, trip or stop."""
+    """Quarantine the delivered records that refer to a missing agency, route, trip or stop."""
     data = Dataset(spark, data_dir)
     children = [name for name, table in TIMETABLE.items() if table.links]
     store = store_over(data)

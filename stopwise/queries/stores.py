@@ -6,7 +6,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from stopwise.operators.state import EntityState
 from stopwise.plans.realtime import merge_entities
 from stopwise.schemas import DECLARED, TIMETABLE
 from stopwise.scratch import new_folder
@@ -27,18 +26,10 @@ def store_with_state(data: Dataset, tables: Collection[str]) -> Store:
     """A new store whose named state tables hold what the dataset's decoded entities leave."""
     store = store_over(data)
     with store.change() as change:
-        merge_entities(change, EntityState(data["rt_entities"]), tables)
+        merge_entities(change, data["rt_entities"], tables=tables)
     return store
 
 
 def declared_columns(store: Store, name: str, *provenance: str) -> DataFrame:
     """A stored table with its declared columns and only the named provenance columns."""
     return store[name].selectExpr(*DECLARED[name].columns, *provenance)
-
-
-def written(data: Dataset, name: str, rows: DataFrame) -> DataFrame:
-    """Write rows as a table of a new store, and read them back."""
-    store = Store(data.spark, new_folder(data.spark))
-    with store.change() as change:
-        change.replace(name, rows)
-    return store[name]

@@ -1,6 +1,7 @@
 -- uses: timed_calls
 WITH calls AS (
-    SELECT trip_id, stop_sequence, coalesce(arrives, departs) AS known, shape_dist_traveled AS metres,
+    SELECT trip_id, stop_sequence, coalesce(arrives, departs) AS known,
+           shape_dist_traveled AS metres,
            row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS n
     FROM timed_calls
 ), anchors AS (
@@ -15,7 +16,8 @@ WITH calls AS (
            CASE method
                WHEN 'given' THEN c.known
                WHEN 'distance'
-                   THEN a.known + (b.known - a.known) * (c.metres - a.metres) / (b.metres - a.metres)
+                   THEN a.known + (b.known - a.known)
+                                  * (c.metres - a.metres) / (b.metres - a.metres)
                WHEN 'count' THEN a.known + (b.known - a.known) * (c.n - a.n) / (b.n - a.n)
            END AS arrival_seconds
     FROM calls c

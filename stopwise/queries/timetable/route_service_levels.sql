@@ -3,7 +3,8 @@
 WITH spans AS (
     SELECT agency_id, route_id, service_date, trip_id, starts, ends
     FROM (
-        SELECT trip_id, min(least(arrives, departs)) AS starts, max(greatest(arrives, departs)) AS ends
+        SELECT trip_id, min(least(arrives, departs)) AS starts,
+               max(greatest(arrives, departs)) AS ends
         FROM timed_calls GROUP BY ALL
     )
     JOIN trips USING (trip_id)

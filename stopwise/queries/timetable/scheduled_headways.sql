@@ -4,7 +4,8 @@ WITH gaps AS (
            departs - lag(departs) OVER (
                PARTITION BY agency_id, route_id, direction_id, stop_id ORDER BY departs) AS gap
     FROM timed_calls JOIN trips USING (trip_id) JOIN service_days USING (service_id)
-    WHERE service_date = DATE '2025-03-31' AND departs IS NOT NULL AND pickup_type IS DISTINCT FROM 1
+    WHERE service_date = DATE '2025-03-31' AND departs IS NOT NULL
+      AND pickup_type IS DISTINCT FROM 1
 )
 SELECT agency_id, route_id, direction_id, stop_id, count(*) AS departures, min(gap) AS min_gap,
        max(gap) AS max_gap, avg(gap) AS mean_gap,

@@ -35,7 +35,11 @@ class Link:
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. `provenance` columns are stored after the others and trace each row."""
+    """A declared table.
+
+    `provenance` columns are stored after the others and trace each row. A table that grows with
+    time is `filed_by` the day of one of its timestamps, so that jobs can skip the other days.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -43,6 +47,7 @@ class Table:
     required: tuple[str, ...]
     links: tuple[Link, ...] = ()
     provenance: Mapping[str, str] = field(default_factory=dict)
+    filed_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -208,6 +213,16 @@ _TRIP_COLUMNS = {
     "start_date": TEXT,
     "schedule_relationship": INT,
 }
+_EVENT_COLUMNS = {
+    "arrival_delay": INT,
+    "arrival_time": LONG,
+    "arrival_uncertainty": INT,
+    "arrival_scheduled_time": LONG,
+    "departure_delay": INT,
+    "departure_time": LONG,
+    "departure_uncertainty": INT,
+    "departure_scheduled_time": LONG,
+}
 
 
 def _entity_table(name: str, columns: Mapping[str, str]) -> Table:
@@ -284,14 +299,7 @@ STATE = _by_name(
         columns={
             "stop_sequence": LONG,
             "stop_id": TEXT,
-            "arrival_delay": INT,
-            "arrival_time": LONG,
-            "arrival_uncertainty": INT,
-            "arrival_scheduled_time": LONG,
-            "departure_delay": INT,
-            "departure_time": LONG,
-            "departure_uncertainty": INT,
-            "departure_scheduled_time": LONG,
+            **_EVENT_COLUMNS,
             "schedule_relationship": INT,
             "stop_headsign": TEXT,
             "assigned_stop_id": TEXT,
@@ -409,6 +417,7 @@ LOGS = _by_name(
         key=("fetch_id",),
         required=("fetch_id", "authority", "endpoint", "fetched_at", "status"),
         links=(_TO_AUTHORITY,),
+        filed_by="fetched_at",
     ),
 )
 
@@ -433,6 +442,7 @@ QUARANTINE = _by_name(
         {"fetch_id": LONG, "authority": TEXT, "endpoint": TEXT, "fetched_at": TIME, "reason": TEXT},
         key=("fetch_id",),
         required=("fetch_id", "authority", "endpoint", "fetched_at", "reason"),
+        filed_by="fetched_at",
     ),
     Table(
         "rejected_stop_updates",
@@ -450,6 +460,7 @@ QUARANTINE = _by_name(
 )
 
 _VEHICLE_COLUMNS = {"authority": TEXT, "vehicle_id": TEXT}
+_REPORT_COLUMNS = {**_VEHICLE_COLUMNS, "reported_at": TIME}
 
 # What an alert says. A change in any of these columns makes a new version of it.
 ALERT_CONTENT = {
@@ -486,18 +497,21 @@ STREAMED = _by_name(
         key={"agency_id": TEXT, "route_id": TEXT, "window_start": TIME},
         columns={"readings": LONG, "late_readings": LONG, "mean_delay": DOUBLE, "max_delay": INT},
         provenance={"total_delay": LONG},
+        filed_by="window_start",
     ),
     _keyed(
         "seen_delays",
         key={"authority": TEXT, "trip_id": TEXT, "read_at": TIME, "delay": INT},
         columns={},
+        filed_by="read_at",
     ),
     _keyed(
         "vehicle_sessions",
         key={**_VEHICLE_COLUMNS, "started_at": TIME},
         columns={"ended_at": TIME, "reports": LONG},
+        filed_by="ended_at",
     ),
-    _keyed("seen_reports", key={**_VEHICLE_COLUMNS, "reported_at": TIME}, columns={}),
+    _keyed("seen_reports", key=_REPORT_COLUMNS, columns={}, filed_by="reported_at"),
     _keyed(
         "updates_with_positions",
         key={
@@ -515,6 +529,7 @@ STREAMED = _by_name(
             "longitude": FLOAT,
             "occupancy_status": INT,
         },
+        filed_by="fetched_at",
     ),
     _keyed(
         "seen_trip_rows",
@@ -529,6 +544,7 @@ STREAMED = _by_name(
             "longitude": FLOAT,
             "occupancy_status": INT,
         },
+        filed_by="fetched_at",
     ),
     _keyed(
         "alert_versions",
@@ -536,8 +552,54 @@ STREAMED = _by_name(
         columns={"valid_from": TIME, "valid_to": TIME, **ALERT_CONTENT},
         provenance={"receipt": RECEIPT},
     ),
-    _keyed("seen_alerts", key={**_ENTITY_COLUMNS, "receipt": RECEIPT}, columns=ALERT_CONTENT),
+    _keyed(
+        "seen_alerts",
+        key={**_ENTITY_COLUMNS, "receipt": RECEIPT},
+        columns=ALERT_CONTENT,
+        filed_by="receipt.fetched_at",
+    ),
+)
+
+# Everything that vehicles have reported and that feeds have predicted.
+HISTORIES = _by_name(
+    _keyed(
+        "vehicle_position_history",
+        key=_REPORT_COLUMNS,
+        columns={
+            "fetch_id": LONG,
+            "trip_id": TEXT,
+            "route_id": TEXT,
+            "service_date": DATE,
+            "latitude": FLOAT,
+            "longitude": FLOAT,
+            "speed": FLOAT,
+            "current_stop_sequence": LONG,
+            "stop_id": TEXT,
+            "occupancy_status": INT,
+            "occupancy_percentage": INT,
+        },
+        provenance={"receipt": RECEIPT},
+        filed_by="reported_at",
+    ),
+    _keyed(
+        "stop_prediction_history",
+        key={"fetch_id": LONG, "entity_pos": INT, "pos": INT},
+        columns={
+            "authority": TEXT,
+            "fetched_at": TIME,
+            "trip_id": TEXT,
+            "service_date": DATE,
+            "trip_schedule_relationship": INT,
+            "stop_sequence": LONG,
+            "stop_id": TEXT,
+            "stop_schedule_relationship": INT,
+            **_EVENT_COLUMNS,
+            "assigned_stop_id": TEXT,
+            "stop_headsign": TEXT,
+        },
+        filed_by="fetched_at",
+    ),
 )
 
 STORE_TABLES = {**TIMETABLE, **LOGS, **STATE, LIVE_ETA.name: LIVE_ETA}
-DECLARED = {**STORE_TABLES, **QUARANTINE, **STREAMED}
+DECLARED = {**STORE_TABLES, **QUARANTINE, **STREAMED, **HISTORIES}

@@ -78,7 +78,9 @@ def _decode_batches(
             contents = piece["content"].to_pylist()
             messages = [parse(content) if content else None for content in contents]
             entities = [None if message is None else message.entity for message in messages]
-            headers = [m.header if m is not None and m.HasField("header") else None for m in messages]
+            headers = [
+                m.header if m is not None and m.HasField("header") else None for m in messages
+            ]
             outcomes = [
                 OK if message is not None else CORRUPT if content else EMPTY
                 for message, content in zip(messages, contents)

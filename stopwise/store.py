@@ -14,11 +14,12 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.files import Location, write_parts
 from stopwise.schemas import DECLARED, ddl
@@ -30,7 +31,8 @@ Days = Collection[str]
 
 def days_of(rows: DataFrame, day: Column) -> set[str]:
     """The different dates in a column: as many as the rows span days, however many rows."""
-    return {row[0] for row in rows.select(day.alias("day")).distinct().selectExpr("string(day)").collect()}
+    days = rows.select(day.alias("day")).distinct().selectExpr("string(day)")
+    return {row[0] for row in days.collect()}
 
 
 class ConflictError(RuntimeError):
@@ -78,6 +80,11 @@ class Version:
         contents = self.contents(name)
         return set(contents.folders.values()) - {None} if contents else set()
 
+    def days_shared_with(self, name: str, rows: DataFrame) -> set[str]:
+        """The days of a table on which some of `rows` would be filed."""
+        days = self.days(name)
+        return days and days & days_of(rows, F.col(DECLARED[name].filed_by).cast("date"))
+
     def read(self, name: str, days: Days | None = None) -> DataFrame:
         """Read a table, or only the folders of some days. A declared table starts out empty."""
         contents = self.contents(name)
@@ -111,19 +118,17 @@ class Change(Version):
     def contents(self, name: str) -> Contents | None:
         return self.writes[name].result() if name in self.writes else super().contents(name)
 
-    def append(self, name: str, rows: DataFrame, day: Column | None = None) -> None:
-        """Add rows to a table. With `day`, they are filed by that date so readers can skip days."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
         current = self.contents(name)
-        self._start_write(name, rows, day, current.folders if current else {})
+        self._start_write(name, rows, current.folders if current else {})
 
-    def replace(
-        self, name: str, rows: DataFrame, day: Column | None = None, days: Days | None = None
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, days: Days | None = None) -> None:
         """Put `rows` in the place of what `read(name, days)` gives: by default the whole table."""
         current = self.contents(name) or Contents({})
         replaced = set(current.on(days))
         kept = {folder: day for folder, day in current.folders.items() if folder not in replaced}
-        self._start_write(name, rows, day, kept)
+        self._start_write(name, rows, kept)
 
     def replace_several(self, names: Sequence[str], rows: DataFrame, table: Column) -> None:
         """Replace several tables in one pass over `rows`. Each row goes to the one named `table`.
@@ -151,20 +156,21 @@ class Change(Version):
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _start_write(
-        self, name: str, rows: DataFrame, day: Column | None, kept: Mapping[str, str | None]
-    ) -> None:
-        if name in DECLARED:
-            columns = DECLARED[name].stored_columns
-            rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()))
-        else:
-            columns = dict(rows.dtypes)
+    def _start_write(self, name: str, rows: DataFrame, kept: Mapping[str, str | None]) -> None:
+        table = DECLARED.get(name)
+        columns = table.stored_columns if table else dict(rows.dtypes)
+        if table:
+            typed = (
+                f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()
+            )
+            rows = rows.selectExpr(*typed)
         folder = self._new_folder(name)
 
         def write() -> Contents:
-            if day is None:
+            if not (table and table.filed_by):
                 rows.write.parquet(self.store.path_of(folder))
                 return Contents(columns, {**kept, folder: None})
+            day = F.col(table.filed_by).cast("date")
             parts = write_parts(rows, day, self.store.location / folder)
             filed = {f"{folder}/{part}": value for value, part in parts.items()}
             return Contents(columns, {**kept, **filed})
@@ -235,16 +241,18 @@ class Store:
 
     def _commit(self, change: Change) -> None:
         written = {name: write.result() for name, write in change.writes.items()}
-        if not written:
-            return
-        latest = self.current()
-        for name in written:
-            if latest.tables.get(name) != change.before.tables.get(name):
-                raise ConflictError(f"{name} changed while this job was writing it")
-        tables = {name: asdict(contents) for name, contents in {**latest.tables, **written}.items()}
-        draft = self._versions / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(tables, indent=1))
-        draft.rename(self._version_file(latest.number + 1))
+        while written:
+            latest = self.current()
+            for name in written:
+                if latest.tables.get(name) != change.before.tables.get(name):
+                    raise ConflictError(f"{name} changed while this job was writing it")
+            tables = {name: asdict(table) for name, table in {**latest.tables, **written}.items()}
+            draft = self._versions / f"{uuid.uuid4().hex}.draft"
+            draft.write_text(json.dumps(tables, indent=1))
+            # If another job has just taken this number, build on its version instead.
+            with suppress(FileExistsError):
+                draft.rename(self._version_file(latest.number + 1))
+                return
 
     def _load(self, number: int) -> Version:
         listed = json.loads(self._version_file(number).read_text()) if number else {}

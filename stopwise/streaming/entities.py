@@ -75,7 +75,7 @@ def update_route_delay_windows(store: Store, entities: DataFrame) -> None:
     window = F.window("read_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
 
     with store.change() as change:
-        new = _log_unseen(change, "seen_delays", readings, "read_at", days)
+        new = _log_unseen(change, "seen_delays", readings, days)
         added = lookup(new, change["trips"], ["trip_id"], "inner").select(
             *ROUTE,
             window["start"].alias("window_start"),
@@ -93,22 +93,22 @@ def update_route_delay_windows(store: Store, entities: DataFrame) -> None:
                 F.max("max_delay").alias("max_delay"),
             )
         )
-        change.replace("route_delay_windows", windows, _day("window_start"), days)
+        change.replace("route_delay_windows", windows, days)
 
 
 def update_vehicle_sessions(store: Store, entities: DataFrame) -> None:
     """Extend, join or open each vehicle's spells of service with its new reports."""
     reports = vehicle_reports(entities).select(*REPORT_KEY)
     with store.change() as change:
-        days = _days_near(reports, "reported_at", 0)
-        new = _log_unseen(change, "seen_reports", reports, "reported_at", days)
+        days = change.days_shared_with("seen_reports", reports)
+        new = _log_unseen(change, "seen_reports", reports, days)
         reach = _days_near(new, "reported_at", -SESSION_GAP_SECONDS)
         if not reach:
             return
         # Sessions are filed by the day of their end; one that ended earlier cannot change.
         open_days = {day for day in change.days("vehicle_sessions") if day >= min(reach)}
 
-        # Reports within one gap's length are one session for sure, and are merged before the shuffle.
+        # Reports within one gap's length are surely one session, and merge before the shuffle.
         stretch = F.floor(epoch_seconds("reported_at") / SESSION_GAP_SECONDS).alias("stretch")
         pieces = new.groupBy(*VEHICLE_KEY, stretch).agg(
             F.min("reported_at").alias("started_at"),
@@ -116,7 +116,9 @@ def update_vehicle_sessions(store: Store, entities: DataFrame) -> None:
             F.count("*").alias("reports"),
         )
         # The half second keeps reports that are exactly one gap apart in one session.
-        lasts = F.make_interval(secs=F.expr(f"bigint(ended_at - started_at) + {SESSION_GAP_SECONDS}.5"))
+        lasts = F.make_interval(
+            secs=F.expr(f"bigint(ended_at - started_at) + {SESSION_GAP_SECONDS}.5")
+        )
         sessions = (
             union_all([pieces, change.read("vehicle_sessions", open_days)])
             .groupBy(*VEHICLE_KEY, F.session_window("started_at", lasts))
@@ -126,7 +128,7 @@ def update_vehicle_sessions(store: Store, entities: DataFrame) -> None:
                 F.sum("reports").alias("reports"),
             )
         )
-        change.replace("vehicle_sessions", sessions, _day("ended_at"), open_days)
+        change.replace("vehicle_sessions", sessions, open_days)
 
 
 def update_position_pairs(store: Store, entities: DataFrame) -> None:
@@ -148,9 +150,9 @@ def update_position_pairs(store: Store, entities: DataFrame) -> None:
     days = _days_near(entities, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
     with store.change() as change:
         old = change.read("seen_trip_rows", days)
-        new = _log_unseen(change, "seen_trip_rows", rows, "fetched_at", days)
+        new = _log_unseen(change, "seen_trip_rows", rows, days)
         pairs = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
-        change.append("updates_with_positions", pairs, _day("fetched_at"))
+        change.append("updates_with_positions", pairs)
 
 
 def _pairs(update_rows: DataFrame, vehicle_rows: DataFrame) -> DataFrame:
@@ -193,7 +195,8 @@ def update_alert_versions(store: Store, entities: DataFrame) -> None:
     content = F.struct(*ALERT_CONTENT)
 
     with store.change() as change:
-        new = _log_unseen(change, "seen_alerts", alerts, time, _days_near(alerts, time, 0))
+        days = change.days_shared_with("seen_alerts", alerts)
+        new = _log_unseen(change, "seen_alerts", alerts, days)
         since = new.agg(F.min(time)).first()[0]
         if since is None:
             return
@@ -238,7 +241,7 @@ def follow_entities(
 def replay_entities(store: Store, entities: DataFrame, table: str, batches: int = 3) -> None:
     """Fill one of the tables in `JOBS` by streaming stored entities in the order of their fetches.
 
-    Only the job's kinds of entities are replayed, and no stop updates, which none of the jobs reads.
+    Only the job's kinds of entities are replayed, and only the fields that some job reads.
     """
     kinds = JOBS[table].kinds
     fields = [name for name in entities.columns if name not in payload_types()]
@@ -255,18 +258,16 @@ def replay_entities(store: Store, entities: DataFrame, table: str, batches: int
     replay(needed, epoch_seconds("fetched_at"), start, batches, entities.schema)
 
 
-def _day(time: str) -> Column:
-    return F.col(time).cast("date")
-
-
 def _days_near(rows: DataFrame, time: str, *shifts: int) -> set[str]:
     """The days on which the rows' times fall when moved by any of `shifts` seconds."""
     shifted = (F.timestamp_add("SECOND", F.lit(shift), time).cast("date") for shift in shifts)
     return days_of(rows, F.explode(F.array(*shifted)))
 
 
-def _log_unseen(change: Change, log: str, rows: DataFrame, time: str, days: Days) -> DataFrame:
+def _log_unseen(change: Change, log: str, rows: DataFrame, days: Days) -> DataFrame:
     """Append the distinct rows that the log does not hold yet, and return them."""
-    new = materialize(rows.distinct().join(change.read(log, days), list(STREAMED[log].key), "left_anti"))
-    change.append(log, new, _day(time))
+    new = materialize(
+        rows.distinct().join(change.read(log, days), list(STREAMED[log].key), "left_anti")
+    )
+    change.append(log, new)
     return new

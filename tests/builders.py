@@ -106,7 +106,7 @@ def snapshot(fetch_id: int, content: bytes | list[dict] | None, **fields: object
 
 
 def encode(message: Mapping, kind: str = "FeedMessage") -> bytes:
-    """The protobuf bytes of a message given as nested dicts, written without the protobuf library."""
+    """The protobuf bytes of a message given as nested dicts, written without any library."""
     encoded = b""
     for number, (name, field_kind) in MESSAGES[kind].items():
         given = message.get(name)

@@ -58,7 +58,10 @@ def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
+        (
+            field.name,
+            pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type,
+        )
         for field in table.schema
     ]
 

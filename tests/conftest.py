@@ -55,7 +55,7 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Makes tiny inputs take the paths of huge ones: many partitions, no broadcasts, split groups."""
+    """Makes tiny inputs run like huge ones: many partitions, no broadcasts, split groups."""
     with settings(
         spark,
         {

@@ -156,7 +156,9 @@ class Maker(random.Random):
                     "trip_id": trip,
                     "stop_sequence": sequence,
                     "stop_id": self.choice(STOPS),
-                    **self.mostly({"arrival_time": clock(second), "departure_time": clock(second + 30)}, {}),
+                    **self.mostly(
+                        {"arrival_time": clock(second), "departure_time": clock(second + 30)}, {}
+                    ),
                     "pickup_type": self.mostly(None, 0, 1, 2),
                     "drop_off_type": self.mostly(None, 0, 1),
                     "shape_dist_traveled": self.mostly(Decimal(metres)),
@@ -192,15 +194,22 @@ class Maker(random.Random):
             for n, stop in enumerate(stops):
                 time = self.mostly(f"7:{run * 4 + n * 2}:00")
                 times = {"arrival_time": time, "departure_time": time}
-                rows["stop_times"].append({"trip_id": trip, "stop_sequence": n * 5, "stop_id": stop, **times})
+                rows["stop_times"].append(
+                    {"trip_id": trip, "stop_sequence": n * 5, "stop_id": stop, **times}
+                )
             for day in (30, 31):
                 updates = [
                     {"stop_sequence": n * 5, "arrival": {"delay": self.pick(0, 0, 120, 240, 500)}}
                     for n in range(len(stops))
                 ]
-                update = {"trip": {"trip_id": trip, "start_date": f"202503{day}"}, "stop_time_update": updates}
+                update = {
+                    "trip": {"trip_id": trip, "start_date": f"202503{day}"},
+                    "stop_time_update": updates,
+                }
                 fetched_at = datetime(2025, 3, day, 7, 35)
-                rows["rt_entities"].append(entity(day * 100 + run, trip, fetched_at=fetched_at, trip_update=update))
+                rows["rt_entities"].append(
+                    entity(day * 100 + run, trip, fetched_at=fetched_at, trip_update=update)
+                )
         return rows
 
     def cell(self, name: str, kind: str) -> str:
@@ -213,14 +222,18 @@ class Maker(random.Random):
             "shape_id": SHAPES[1:],
         }
         if self.random() < 0.03:
-            return self.pick("", " ", "x", "1.0", "٣", "1e99", "2147483648", "20250230", "NaN", "1\n")
+            return self.pick(
+                "", " ", "x", "1.0", "٣", "1e99", "2147483648", "20250230", "NaN", "1\n"
+            )
         if kind == TEXT:
             return self.choice(ids.get(name, ["0", " ", 'a "b", c', "two\nlines", "8:00:00"]))
         if kind == INT:
             return self.pick("0", "1", " 2 ", "+3", "-4", "0001")
         if kind == DATE:
             return self.pick("20250331", " 20250328 ", "00010101", "99991231")
-        return self.pick("50.12345675", "-8.00000005", " 1.25e2", "5.", ".5", "0", "1E-9", "999.9994")
+        return self.pick(
+            "50.12345675", "-8.00000005", " 1.25e2", "5.", ".5", "0", "1E-9", "999.9994"
+        )
 
     def delivery(self) -> dict[str, list[list[str]]]:
         files = {"notes.txt": [["a"], ["b"]]}
@@ -263,7 +276,9 @@ class Maker(random.Random):
             zipped({folder + name: text(rows) for name, rows in self.delivery().items()})
             for folder in ("", "feed/", "", "a/b/", "")
         ]
-        contents = [good[0], None, good[1], b"", good[2], good[2][:-30], good[3], zipped({}), good[4]]
+        contents = [
+            good[0], None, good[1], b"", good[2], good[2][:-30], good[3], zipped({}), good[4]
+        ]
         return [archive(n, content, self.pick("A", "new")) for n, content in enumerate(contents)]
 
     def second(self, around: datetime) -> int | None:
@@ -299,7 +314,9 @@ class Maker(random.Random):
                 "arrival": event(),
                 "departure": event(),
                 "schedule_relationship": self.mostly(None, 0, 1, 2),
-                "stop_time_properties": self.pick(None, {"stop_headsign": "h", "assigned_stop_id": ""}),
+                "stop_time_properties": self.pick(
+                    None, {"stop_headsign": "h", "assigned_stop_id": ""}
+                ),
             }
 
         return {
@@ -327,13 +344,17 @@ class Maker(random.Random):
         motion = {name: self.pick(None, 0.0, 12.5) for name in ("bearing", "speed", "odometer")}
         return {
             "trip": self.trip(),
-            "position": self.mostly({**position, **motion}, None, {"latitude": 0.0, "longitude": 0.0}),
+            "position": self.mostly(
+                {**position, **motion}, None, {"latitude": 0.0, "longitude": 0.0}
+            ),
             "current_stop_sequence": self.pick(None, 0, 2),
             "current_status": self.pick(None, 0, 1),
             "timestamp": self.second(now),
             "congestion_level": self.pick(None, 2),
             "stop_id": self.pick(None, "", "s1", "unlisted"),
-            "vehicle": self.mostly({"id": self.pick("v1", "v2", "V1"), "label": "x"}, None, {"id": ""}),
+            "vehicle": self.mostly(
+                {"id": self.pick("v1", "v2", "V1"), "label": "x"}, None, {"id": ""}
+            ),
             "occupancy_status": self.pick(None, 0, 2, 3, 6, 7),
             "occupancy_percentage": self.pick(None, -1, 0, 140),
             "multi_carriage_details": self.some(carriage, 2),
@@ -348,7 +369,9 @@ class Maker(random.Random):
             return self.mostly({"translation": self.some(one, 3)})
 
         def period() -> dict:
-            bounds = [None, 0, 2**62, *(epoch(POLLS[0]) + hours * 3600 for hours in (-200, -2, 0, 1, 3))]
+            bounds = [
+                None, 0, 2**62, *(epoch(POLLS[0]) + hours * 3600 for hours in (-200, -2, 0, 1, 3))
+            ]
             return {"start": self.choice(bounds), "end": self.choice(bounds)}
 
         def selector() -> dict:

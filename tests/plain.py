@@ -100,6 +100,7 @@ def polled_arrivals(data_dir: str, snapshots: list[dict], sql: str = "live_eta")
         table = {
             key: row
             for key, row in table.items()
-            if key[0] not in polled or (row["eta"] or datetime.max) >= poll_at - timedelta(minutes=5)
+            if key[0] not in polled
+            or (row["eta"] or datetime.max) >= poll_at - timedelta(minutes=5)
         }
     return list(table.values())

@@ -25,9 +25,10 @@ def cells_by_file(spark, content) -> dict[str, list[list[str]]]:
 
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
 def test_line_endings_quotes_and_ragged_records(spark, end):
-    text = end.join(["﻿a,b", '"x, ""y""", z ', "", f'"two{end}lines",', "short", "1,2,3"])
+    text = end.join(["\ufeffa,b", '"x, ""y""", z ', "", f'"two{end}lines",', "short", "1,2,3"])
     wanted = [["a", "b"], ['x, "y"', " z "], ["two\nlines", ""], ["short"], ["1", "2", "3"]]
-    assert cells_by_file(spark, {"f.txt": text, "g.txt": text + end}) == {"f.txt": wanted, "g.txt": wanted}
+    files = {"f.txt": text, "g.txt": text + end}
+    assert cells_by_file(spark, files) == {"f.txt": wanted, "g.txt": wanted}
 
 
 def test_the_later_of_two_members_with_one_name_counts(spark):
@@ -60,10 +61,15 @@ def test_files_records_and_log_match_plain_unpacking(spark, request, data):
         for name, (path, text) in (files or {}).items():
             details = {"member": path, "size_bytes": len(text), "known": name in TIMETABLE_FILES}
             listed.append({"feed_seq": feed_seq, "file_name": name, **details})
-        known = {name: counts[feed_seq, name] for name in sorted(files or {}) if name in TIMETABLE_FILES}
+        known = {
+            name: counts[feed_seq, name] for name in sorted(files or {}) if name in TIMETABLE_FILES
+        }
         logged.append(
             {
-                **{name: row[name] for name in ("feed_seq", "authority", "archive_name", "fetched_at")},
+                **{
+                    name: row[name]
+                    for name in ("feed_seq", "authority", "archive_name", "fetched_at")
+                },
                 "row_counts": None if files is None else json.dumps(known, separators=(",", ":")),
                 "status": int(files is not None),
             }
@@ -84,7 +90,9 @@ def test_only_the_first_agency_record_is_primary(spark, tmp_path):
         {},
         b"no zip",
     ]
-    data_dir = write_dataset(tmp_path, schedule_archives=[archive(n, c) for n, c in enumerate(contents)])
+    data_dir = write_dataset(
+        tmp_path, schedule_archives=[archive(n, c) for n, c in enumerate(contents)]
+    )
     assert sorted(map(tuple, queries.primary_agency(spark, data_dir).collect())) == [
         (0, "A", "A", True),
         (1, "A", "B", False),

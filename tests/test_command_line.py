@@ -84,6 +84,15 @@ def test_both_jobs_in_one_command(store, tmp_path, archives, snapshots):
     assert (row.stop_name, row.place, row.seconds_away) == ("Harbour", 1, 21 * 60)
 
 
+def test_state_and_history_without_a_timetable(store, tmp_path, snapshots):
+    land_poll(tmp_path, minute=0, delay=60)
+    land_poll(tmp_path, minute=5, delay=180)
+    for command in ("ingest", "record-history"):
+        main([command, str(store.location), *snapshots])
+    for table, delays in (("stop_time_updates", [180]), ("stop_prediction_history", [60, 180])):
+        assert sorted(row.arrival_delay for row in store[table].collect()) == delays
+
+
 def test_a_file_that_the_manifest_lacks_is_not_lost_silently(spark, tmp_path, archives):
     put(tmp_path / "zips/authority=007/feed_seq=2/ferry.zip", zipped(TIMETABLE))
     with pytest.raises(Exception, match="manifest does not describe .*ferry.zip"):
@@ -92,4 +101,6 @@ def test_a_file_that_the_manifest_lacks_is_not_lost_silently(spark, tmp_path, ar
 
 def test_a_named_query_is_written_to_a_folder(spark, small_data, tmp_path):
     main(["query", "service_days", small_data, "--output", str(tmp_path / "days")])
-    assert spark.read.parquet(str(tmp_path / "days")).columns == ["service_id", "service_date", "added"]
+    assert spark.read.parquet(str(tmp_path / "days")).columns == [
+        "service_id", "service_date", "added"
+    ]

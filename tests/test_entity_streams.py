@@ -1,8 +1,9 @@
-"""The entity streams give the same tables when batches come late, out of order or twice."""
+"""Streams and histories give the same tables when batches come late, out of order or twice."""
 
 import pytest
 
 from stopwise import Dataset
+from stopwise.plans import history
 from stopwise.queries.stores import declared_columns, store_over
 from stopwise.streaming.batches import follow
 from stopwise.streaming.entities import JOBS, update_position_pairs
@@ -15,23 +16,33 @@ SQL = {
     "vehicle_sessions": "stream_vehicle_sessions",
     "updates_with_positions": "stream_updates_with_positions",
     "alert_versions": "stream_alert_changes",
+    history.VEHICLE_HISTORY: "vehicle_position_history",
+    history.PREDICTION_HISTORY: "stop_prediction_history",
+}
+UPDATES = {
+    **{table: job.update for table, job in JOBS.items()},
+    history.VEHICLE_HISTORY: history.record_vehicle_reports,
+    history.PREDICTION_HISTORY: history.record_stop_predictions,
 }
 
 
-@pytest.mark.parametrize("table", JOBS)
+@pytest.mark.parametrize("table", UPDATES)
 def test_shuffled_overlapping_and_empty_batches(spark, odd_data, table):
     rows = read_rows(odd_data, "rt_entities")
     store = store_over(Dataset(spark, odd_data))
     for batch in (rows[0::3], [], rows[1::3] + rows[:100], rows[2::3], rows[2::3]):
-        JOBS[table].update(store, frame(spark, "rt_entities", batch))
+        UPDATES[table](store, frame(spark, "rt_entities", batch))
     assert_same_table(declared_columns(store, table), expected(SQL[table], odd_data))
 
 
-def test_a_stream_that_fails_after_its_commit_repeats_the_batch_harmlessly(spark, odd_data, tmp_path):
+def test_a_stream_that_fails_after_its_commit_repeats_the_batch_harmlessly(
+    spark, odd_data, tmp_path
+):
     data = Dataset(spark, odd_data)
     store, landing = store_over(data), str(tmp_path / "landing")
     data["rt_entities"].repartition(2).write.parquet(landing)
-    stream = spark.readStream.schema(data["rt_entities"].schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    reader = spark.readStream.schema(data["rt_entities"].schema)
+    stream = reader.option("maxFilesPerTrigger", 1).parquet(landing)
 
     def commit_and_fail(target, batch):
         update_position_pairs(target, batch)
@@ -41,4 +52,6 @@ def test_a_stream_that_fails_after_its_commit_repeats_the_batch_harmlessly(spark
         follow(store, stream, "pairs", commit_and_fail).awaitTermination()
     assert store["seen_trip_rows"].count() > 0
     follow(store, stream, "pairs", update_position_pairs).awaitTermination()
-    assert_same_table(store["updates_with_positions"], expected(SQL["updates_with_positions"], odd_data))
+    assert_same_table(
+        store["updates_with_positions"], expected(SQL["updates_with_positions"], odd_data)
+    )

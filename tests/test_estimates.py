@@ -65,7 +65,7 @@ def test_a_fleet_too_large_to_count_exactly(spark):
         "id AS fetch_id",
         "0 AS entity_pos",
         "timestampadd(DAY, id % 3, TIMESTAMP_NTZ '2025-01-01') AS fetched_at",
-        "struct(struct(string(id % 100000) AS id) AS vehicle, struct('' AS trip_id) AS trip) vehicle",
+        "struct(struct(string(id % 100000) AS id) vehicle, struct('' AS trip_id) trip) vehicle",
     )
     for row in fleet.approx_active_fleet(entities).collect():
         assert (row.vehicles, row.trips) == (pytest.approx(100_000, rel=0.05), 0)
@@ -107,18 +107,25 @@ def test_every_later_report_gets_a_crowding_forecast(spark, request, data):
     data_dir = request.getfixturevalue(data)
     trips = {row["trip_id"] for row in read_rows(data_dir, "trips")}
     wanted = [
-        {name: row[name] for name in (*REPORT_KEY, "trip_id")} | {"crowded": row["occupancy_status"] >= 3}
+        {
+            **{name: row[name] for name in (*REPORT_KEY, "trip_id")},
+            "crowded": row["occupancy_status"] >= 3,
+        }
         for row in records(expected("vehicle_position_history", data_dir))
-        if row["trip_id"] in trips and row["occupancy_status"] in range(7) and row["reported_at"] >= MIDNIGHT
+        if row["trip_id"] in trips and row["occupancy_status"] in range(7)
+        if row["reported_at"] >= MIDNIGHT
     ]
     forecast = operations.learned_crowding(spark, data_dir)
     assert_same_rows(forecast.drop("probability"), wanted)
 
     rows = records(forecast)
     assert all(0 <= row["probability"] <= 1 for row in rows)
-    crowded, roomy = ([r["probability"] for r in rows if r["crowded"] == flag] for flag in (True, False))
+    crowded, roomy = (
+        [r["probability"] for r in rows if r["crowded"] == flag] for flag in (True, False)
+    )
     area = mean((a > b) + (a == b) / 2 for a in crowded for b in roomy)
-    assert forecasts.crowding_forecast_scores(forecast)["area_under_curve"] == pytest.approx(area, abs=0.01)
+    scores = forecasts.crowding_forecast_scores(forecast)
+    assert scores["area_under_curve"] == pytest.approx(area, abs=0.01)
     if data == "medium_data":
         assert area > 0.9
 
@@ -129,15 +136,23 @@ def test_forecasts_never_see_what_they_predict(spark, small_data):
     status = F.col("occupancy_status")
     later = (F.col("reported_at") >= moment(MIDNIGHT)) & status.between(0, 6)
     inverted = history.withColumn("occupancy_status", F.when(later, 6 - status).otherwise(status))
-    assert_same_rows(*(forecasts.forecast_crowding(h, data, MIDNIGHT).drop("crowded") for h in (history, inverted)))
+    assert_same_rows(
+        *(
+            forecasts.forecast_crowding(h, data, MIDNIGHT).drop("crowded")
+            for h in (history, inverted)
+        )
+    )
 
     observed = materialize(punctuality.observed_arrivals(data["rt_entities"], data))
-    extra = F.when(F.col("service_date") >= F.lit(period.TODAY), F.col("stop_sequence") * 100).otherwise(0)
+    is_today = F.col("service_date") >= F.lit(period.TODAY)
+    extra = F.when(is_today, F.col("stop_sequence") * 100).otherwise(0)
     gains = (
         forecasts.forecast_delays(arrivals, data["stop_times"], period.TODAY).selectExpr(
             "authority", "trip_id", "from_sequence", "predicted_delay - known_delay AS gain"
         )
-        for arrivals in (observed, observed.withColumn("delay_seconds", F.col("delay_seconds") + extra))
+        for arrivals in (
+            observed, observed.withColumn("delay_seconds", F.col("delay_seconds") + extra)
+        )
     )
     assert_same_rows(*gains)
 
@@ -149,7 +164,9 @@ def test_hidden_trips_are_found_again(spark, medium_data, disguise, accuracy):
     known = materialize(history.join(data["trips"], "trip_id", "left_semi"))
     hidden = known.withColumns({"trip_id": F.expr(disguise), "route_id": F.expr("string(NULL)")})
     inferred = trip_matching.infer_vehicle_trips(hidden, data)
-    rows = records(inferred.join(known.selectExpr(*REPORT_KEY, "trip_id AS truth"), list(REPORT_KEY)))
+    rows = records(
+        inferred.join(known.selectExpr(*REPORT_KEY, "trip_id AS truth"), list(REPORT_KEY))
+    )
     assert len(rows) == known.count()
     assert mean(row["trip_id"] == row["truth"] for row in rows) > accuracy
 

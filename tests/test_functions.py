@@ -67,10 +67,18 @@ def test_distance(spark):
 @pytest.mark.parametrize(
     ("kind", "good", "bad"),
     [
-        (INT, {" +3 ": 3, "-0007": -7, "2147483647": 2**31 - 1}, ["2147483648", "1.0", "\t1", "1 2"]),
+        (
+            INT,
+            {" +3 ": 3, "-0007": -7, "2147483647": 2**31 - 1},
+            ["2147483648", "1.0", "\t1", "1 2"],
+        ),
         (
             DEGREES,
-            {"-1.00000005": Decimal("-1.0000001"), "1.25e2": Decimal(125), "1e-999999999": Decimal(0)},
+            {
+                "-1.00000005": Decimal("-1.0000001"),
+                "1.25e2": Decimal(125),
+                "1e-999999999": Decimal(0),
+            },
             ["999.99999995", "1e999999999", "NaN", "1d", "1,5", "."],
         ),
         (DATE, {" 20240115 ": date(2024, 1, 15)}, ["2024-01-15", "20240230"]),
@@ -103,4 +111,5 @@ def test_the_best_evidence_decides(spark, evidence, outcome):
     delay = eta.effective_delay(stop, trip)
     scheduled = eta.scheduled_arrival(times.service_date("day"), times.service_seconds("at"))
     predicted = eta.resolve_eta(time, delay, scheduled).cast("string")
-    assert tuple(rows.select(predicted, eta.eta_source(time, stop, trip), delay).collect()[0]) == outcome
+    (row,) = rows.select(predicted, eta.eta_source(time, stop, trip), delay).collect()
+    assert tuple(row) == outcome

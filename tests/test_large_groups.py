@@ -16,7 +16,10 @@ from tests.comparison import assert_same_rows
 @pytest.mark.parametrize("small", [True, False, None])
 def test_folds_match_a_loop_over_each_group(spark, as_on_a_cluster, small):
     choose = random.Random(4).choice
-    given = [(choose(["hot", "hot", "cold", None]), n, choose([None, None, n % 7, -n])) for n in range(300)]
+    given = [
+        (choose(["hot", "hot", "cold", None]), n, choose([None, None, n % 7, -n]))
+        for n in range(300)
+    ]
     given += [("only nulls", n, None) for n in range(90)] + [("single", 0, 5)]
 
     wanted = []
@@ -60,7 +63,9 @@ def test_a_large_group_is_folded_by_several_tasks(spark, as_on_a_cluster):
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, as_on_a_cluster):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS text"
+    )
     table = spark.range(50).groupBy(F.col("id").alias("key")).count()
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -50,7 +50,9 @@ def platforms_of(data_dir: str) -> dict[str, str]:
 def test_components(spark, data_dir):
     stops = read_rows(data_dir, "stops")
     group = {stop["stop_id"]: {stop["stop_id"]} for stop in stops}
-    links = [(a["stop_id"], b["stop_id"]) for a, b in rides_along(read_rows(data_dir, "stop_times"))]
+    links = [
+        (a["stop_id"], b["stop_id"]) for a, b in rides_along(read_rows(data_dir, "stop_times"))
+    ]
     for a, b in links + [(stop["stop_id"], stop["parent_station"]) for stop in stops]:
         if a in group and b in group and group[a] is not group[b]:
             merged = group[a] | group[b]
@@ -63,7 +65,9 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark, as_on_a_cluster):
     chain = [f"c{n}" for n in range(3000)]
     random.Random(5).shuffle(chain)
     spokes = [f"s{n}" for n in range(2000)]
-    edges = spark.createDataFrame([*pairwise(chain), *(("hub", s) for s in spokes)], "a string, b string")
+    edges = spark.createDataFrame(
+        [*pairwise(chain), *(("hub", s) for s in spokes)], "a string, b string"
+    )
     nodes = spark.createDataFrame([(n,) for n in (*chain, *spokes, "hub", "alone")], "node string")
     found = connected_components(nodes, edges).drop("node")
     assert tuples(found) == {("c0", 3000): 3000, ("hub", 2001): 2001, ("alone", 1): 1}
@@ -72,8 +76,16 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark, as_on_a_cluster):
 @BOTH
 def test_fewest_rides(spark, data_dir):
     calls = read_rows(data_dir, "stop_times")
-    rail = {(r["route_id"], r["agency_id"]) for r in read_rows(data_dir, "routes") if r["route_type"] == 2}
-    trains = {t["trip_id"] for t in read_rows(data_dir, "trips") if (t["route_id"], t["agency_id"]) in rail}
+    rail = {
+        (r["route_id"], r["agency_id"])
+        for r in read_rows(data_dir, "routes")
+        if r["route_type"] == 2
+    }
+    trains = {
+        t["trip_id"]
+        for t in read_rows(data_dir, "trips")
+        if (t["route_id"], t["agency_id"]) in rail
+    }
     best = {call["stop_id"]: (0, call["stop_id"]) for call in calls if call["trip_id"] in trains}
     assert best
     for rides in count(1):
@@ -96,7 +108,11 @@ def test_fewest_rides(spark, data_dir):
 def test_earliest_arrival(spark, data_dir):
     rules = {(c["trip_id"], c["stop_sequence"]): c for c in read_rows(data_dir, "stop_times")}
     dated = records(expected("dated_timetable", data_dir))
-    calls = [c | rules[c["trip_id"], c["stop_sequence"]] for c in dated if c["service_date"] == period.TODAY]
+    calls = [
+        c | rules[c["trip_id"], c["stop_sequence"]]
+        for c in dated
+        if c["service_date"] == period.TODAY
+    ]
     end = period.EARLIER + network.TRAVEL_TIME
     possible = [
         (a["stop_id"], a["departs_at"], b["stop_id"], b["arrives_at"])
@@ -144,7 +160,11 @@ def test_journeys_are_exactly_those_that_none_beats_and_can_be_made(spark, odd_d
         standing = {(stop, epoch(start), 0) for stop in platforms if platforms[stop] == station}
         seen = set()
         for rides in count():
-            walked = {(to, at + 60 * m, walk + m) for s, at, walk in standing for to, m in on_foot(s).items()}
+            walked = {
+                (to, at + 60 * m, walk + m)
+                for s, at, walk in standing
+                for to, m in on_foot(s).items()
+            }
             if not (walked := {label for label in walked - seen if label[1] <= epoch(end)}):
                 break
             seen |= walked
@@ -166,12 +186,21 @@ def test_journeys_are_exactly_those_that_none_beats_and_can_be_made(spark, odd_d
 
     found = records(journeys.journey_options(calls, data["stops"], start, end))
     summary = Counter(
-        (j["from_station_id"], j["to_station_id"], epoch(j["arrives_at"]), j["rides"], j["walk_minutes"])
+        (
+            j["from_station_id"],
+            j["to_station_id"],
+            epoch(j["arrives_at"]),
+            j["rides"],
+            j["walk_minutes"],
+        )
         for j in found
     )
     assert summary == wanted and len(wanted) > len(options)
     for journey in found:
-        legs = [[epoch(v) if isinstance(v, datetime) else v for v in leg.values()] for leg in journey["legs"]]
+        legs = [
+            [epoch(v) if isinstance(v, datetime) else v for v in leg.values()]
+            for leg in journey["legs"]
+        ]
         assert len(legs) == journey["rides"] and set(map(tuple, legs)) <= possible
         for (*_, stop, arrives), (_, next_stop, departs, *_) in pairwise(legs):
             assert arrives + 60 * on_foot(stop)[next_stop] <= departs

@@ -61,7 +61,9 @@ def test_bad_records_are_set_aside_and_a_second_run_changes_nothing(spark, store
         "stop_times.txt": "trip_id,stop_id,stop_sequence\nt,bad,1",
     }
     later = {"routes.txt": "route_id,agency_id,route_type\nr,A,3"}
-    archives = frame(spark, "schedule_archives", [archive(1, first), archive(2, later), archive(3, None)])
+    archives = frame(
+        spark, "schedule_archives", [archive(1, first), archive(2, later), archive(3, None)]
+    )
 
     for _ in range(2):
         load_schedule(store, archives)

@@ -1,6 +1,6 @@
 """Changes to a store become visible together or not at all."""
 
-from datetime import date
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise import Dataset, Store
+from stopwise.plans.retention import compact
 from stopwise.plans.setup import create_store
 from stopwise.schemas import DECLARED
 from stopwise.scratch import materialize, shared_folder, temporary_folder
@@ -61,14 +62,25 @@ def test_jobs_may_overlap_unless_they_write_the_same_table(spark, store):
     assert ids(store["a"]) == [0, 7]
 
 
-def test_days_are_read_and_replaced_on_their_own(spark, store):
-    day = F.date_add(F.lit(date(2025, 1, 1)), F.expr("int(id / 10)"))
+def test_days_are_read_replaced_and_compacted_on_their_own(spark, store):
+    def reports(*names: str):
+        rows = [("north", name, datetime(2025, 1, int(name[0]))) for name in names]
+        return spark.createDataFrame(rows, store["seen_reports"].schema)
+
+    def stored(days=None) -> list[str]:
+        return sorted(
+            row.vehicle_id for row in store.current().read("seen_reports", days).collect()
+        )
+
     with store.change() as change:
-        change.append("numbers", spark.range(0, 30, 5), day)
-    assert ids(store.current().read("numbers", {"2025-01-02"})) == [10, 15]
+        change.append("seen_reports", reports("1a", "2a", "3a"))
+        change.append("seen_reports", reports("2b", "3b"))
+    assert stored({"2025-01-02"}) == ["2a", "2b"]
     with store.change() as change:
-        change.replace("numbers", spark.range(11, 12), day, {"2025-01-01", "2025-01-02"})
-    assert ids(store["numbers"]) == [11, 20, 25]
+        change.replace("seen_reports", reports("2c"), {"2025-01-01", "2025-01-02"})
+    compact(store)
+    assert stored() == ["2c", "3a", "3b"]
+    assert len(store.current().contents("seen_reports").folders) == 2
 
 
 def test_old_folders_are_listed_but_never_removed(spark, store):
@@ -82,8 +94,8 @@ def test_old_folders_are_listed_but_never_removed(spark, store):
 
 def test_intermediate_results_are_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
-    checkpoint = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
-    assert shared in checkpoint.get()
+    kept = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
+    assert shared in kept.getCheckpointFile().get()
     with temporary_folder(spark) as folder:
         assert shared in str(folder) and folder.exists()
     assert not folder.exists() and Path(shared).exists()
