@@ -19,7 +19,7 @@ from stopwise.functions.geo import distance_m
 from stopwise.functions.times import DAY, MINUTE, epoch_seconds, service_day_start, service_seconds
 from stopwise.operators.cubes import CUBE, in_near_cubes, in_own_cube
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY
-from stopwise.operators.keyed import first_per_key, lookup
+from stopwise.operators.keyed import first_per_key, lookup, union_all
 from stopwise.operators.ordered import (
     along_trips,
     groups_are_small,
@@ -47,6 +47,8 @@ USUAL_LATE_SECONDS = 300.0
 SAME_ROUTE = 2.0
 NAMED_NEXT_TO_IT = 3.0
 RUN_BY_OTHERS = -4.0
+# The evidence of each position for the rival explanation that the trip is in no timetable.
+EXTRA_TRIP = 6.0
 
 TRACK_GAP_SECONDS = 15 * MINUTE
 
@@ -62,21 +64,22 @@ _STEPS = 32
 def infer_vehicle_trips(history: DataFrame, timetable: Tables) -> DataFrame:
     """The likeliest run of each report that lacks one.
 
-    Gives one row per report that has a position but no timetabled trip. `confidence` is the run's
-    share among all candidates of the track. Trip and date are null if no run fits the track, and
-    offset and delay if this one position does not fit the run.
+    Gives one row per report that has a position but no timetabled trip. `confidence` weighs the
+    run against all others and against an extra trip. Trip and date are null if no run fits the
+    track, and offset and delay if this one position does not fit the run.
     """
+    trips, shapes = _with_paths(timetable)
     known = materialize_all(
         {
             "reports": _reports(history, timetable["trips"]),
-            "segments": path_segments(timetable["shapes"]).select(*SHAPE, "number", *SEGMENT_ENDS),
-            "trips": _timed_trips(timetable),
+            "segments": path_segments(shapes).select(*SHAPE, "number", *SEGMENT_ENDS),
+            "trips": _timed_trips(trips, timetable["stop_times"]),
         }
     )
     unassigned = known["reports"].where("NOT is_known")
     runs = _runs_around(unassigned, known["trips"], timetable)
     fits = materialize(_fits(_on_shapes(unassigned, known["segments"]), runs))
-    best = _best_runs(fits, known["reports"].where("is_known"))
+    best = _best_runs(fits, known["reports"])
     return (
         unassigned.select(*REPORT_KEY, "track", "reported_trip_id")
         .join(best, list(_TRACK), "left")
@@ -111,12 +114,27 @@ def _reports(history: DataFrame, trips: DataFrame) -> DataFrame:
     return linked.withColumn("track", F.max(starts_track).over(day))
 
 
-def _timed_trips(timetable: Tables) -> DataFrame:
-    """Each trip that has a shape, with `times`, its service times at equal steps along that shape.
+def _with_paths(timetable: Tables) -> tuple[DataFrame, DataFrame]:
+    """The trips and shapes, where a trip that lacks a shape has got one through its stops."""
+    drawn = timetable["shapes"].selectExpr(*SHAPE, "true AS is_drawn").distinct()
+    trips = materialize(
+        lookup(zoned_trips(timetable), drawn, SHAPE).withColumn(
+            "shape_id", F.expr("if(is_drawn, shape_id, 'stops of ' || trip_id)")
+        )
+    )
+    calls = lookup(timetable["stop_times"], trips.where("is_drawn IS NULL"), ["trip_id"], "inner")
+    points = lookup(calls, timetable["stops"].drop("agency_id"), ["stop_id"], "inner").selectExpr(
+        *SHAPE, "stop_lat shape_pt_lat", "stop_lon shape_pt_lon", "stop_sequence shape_pt_sequence"
+    )
+    return trips, materialize(union_all([timetable["shapes"], points]))
+
+
+def _timed_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Each trip with `times`, its service times at equal steps along its shape.
 
     Calls are placed by the distances that the timetable gives, or else by their times.
     """
-    calls = timetable["stop_times"].select(
+    calls = stop_times.select(
         "trip_id",
         "stop_sequence",
         F.col("shape_dist_traveled").cast("double").alias("metres"),
@@ -131,7 +149,7 @@ def _timed_trips(timetable: Tables) -> DataFrame:
     placed = lookup(calls, extents, ["trip_id"], "inner").selectExpr(
         "trip_id", "stop_sequence", "second", f"{_STEPS} * {share} AS reached"
     )
-    short = trips_are_short(timetable["stop_times"])
+    short = trips_are_short(stop_times)
     steps = (
         along_trips(placed, short, left=previous("reached"), left_at=previous("second"))
         .withColumns(
@@ -145,8 +163,8 @@ def _timed_trips(timetable: Tables) -> DataFrame:
         .groupBy("trip_id")
         .agg(F.expr("sort_array(collect_list(struct(step, second))).second AS times"))
     )
-    trips = zoned_trips(timetable).where("shape_id IS NOT NULL").join(steps, "trip_id")
-    return trips.select("trip_id", *SHAPE, "route_id", "service_id", "time_zone", "times")
+    described = trips.select("trip_id", *SHAPE, "route_id", "service_id", "time_zone")
+    return described.join(steps, "trip_id")
 
 
 def _runs_around(reports: DataFrame, trips: DataFrame, timetable: Tables) -> DataFrame:
@@ -215,22 +233,28 @@ def _fits(placed: DataFrame, runs: DataFrame) -> DataFrame:
     return first_per_key(fits.drop("i", "due"), [*REPORT_KEY, *_RUN], best_first, count=1)
 
 
-def _best_runs(fits: DataFrame, assigned: DataFrame) -> DataFrame:
+def _best_runs(fits: DataFrame, reports: DataFrame) -> DataFrame:
     """For each track, the run with the most evidence, and its share of the odds."""
     vehicle = F.struct(*VEHICLE_KEY)
-    claims = assigned.groupBy(*(F.col(f"reported_{name}").alias(name) for name in _RUN)).agg(
-        F.array(F.min(vehicle), F.max(vehicle)).alias("run_by")
+    claims = (
+        reports.where("is_known")
+        .groupBy(*(F.col(f"reported_{name}").alias(name) for name in _RUN))
+        .agg(F.array(F.min(vehicle), F.max(vehicle)).alias("run_by"))
     )
     taken = F.when(~F.array_contains("run_by", vehicle), RUN_BY_OTHERS).otherwise(0.0)
-    scored = (
-        lookup(fits, claims, _RUN)
-        .groupBy(*_TRACK, *_RUN)
-        .agg(F.sum(F.greatest(F.col("evidence") + taken, F.lit(0.0))).alias("evidence"))
+    for_runs = lookup(fits, claims, _RUN).select(
+        *_TRACK, *_RUN, F.greatest(F.col("evidence") + taken, F.lit(0.0)).alias("evidence")
     )
+    for_extra = reports.where("NOT is_known").select(*_TRACK, F.lit(EXTRA_TRIP).alias("evidence"))
+
     rivals = Window.partitionBy(*_TRACK)
-    odds = F.exp(F.col("evidence") - F.max("evidence").over(rivals))
-    shared = scored.withColumn("odds", odds).withColumn(
-        "confidence", 1 / F.sum("odds").over(rivals)
+    weighed = (
+        union_all([for_runs, for_extra])
+        .groupBy(*_TRACK, *_RUN)
+        .agg(F.sum("evidence").alias("evidence"))
+        .withColumn("odds", F.exp(F.col("evidence") - F.max("evidence").over(rivals)))
+        .withColumn("confidence", F.col("odds") / F.sum("odds").over(rivals))
+        .where("trip_id IS NOT NULL")
     )
-    winners = first_per_key(shared, _TRACK, [F.desc("evidence"), *_RUN], count=1)
+    winners = first_per_key(weighed, _TRACK, [F.desc("evidence"), *_RUN], count=1)
     return winners.select(*_TRACK, *_RUN, "confidence")

@@ -19,16 +19,25 @@ from stopwise.operators.keyed import lookup, union_all
 from stopwise.schemas import ENTITY, Tables
 
 
+def per_turn(rows: DataFrame) -> DataFrame:
+    """Make each turn of an authority an authority of its own, a struct of name and turn."""
+    return rows.withColumn("authority", F.expr("struct(authority AS name, turn)"))
+
+
+def by_name(rows: DataFrame) -> DataFrame:
+    """Undo `per_turn`."""
+    return rows.withColumns({"turn": F.col("authority.turn"), "authority": F.col("authority.name")})
+
+
 def state_by_turn(
     stored: Tables, entities: DataFrame, polls: DataFrame, policy: NullPolicy
 ) -> dict[str, DataFrame]:
-    """The inputs of the arrivals after each turn; `authority` is a struct of name and turn.
+    """The inputs of the arrivals after each turn, with authorities `per_turn`.
 
     `entities` have the `turn` that brought them. A trip update that stays unchanged for several
     turns gives the same times in each, so it is listed only for the first and the last of them.
     """
-    per_turn = F.expr("struct(authority AS name, turn)")
-    brought = arrival_state(entities.withColumn("authority", per_turn), policy)
+    brought = arrival_state(per_turn(entities), policy)
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
     later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn")).rangeBetween(
         Window.unboundedPreceding, -1
@@ -43,16 +52,11 @@ def state_by_turn(
         ends, every_turn = "array_distinct(array(since, until))", "sequence(since, until)"
         turns = ends if name == "trip_updates" else every_turn
         valid = spans.where("since <= until").withColumn("turn", F.expr(f"explode({turns})"))
-        return valid.withColumn("authority", per_turn).selectExpr(*stored[name].columns)
+        return per_turn(valid).selectExpr(*stored[name].columns)
 
     return {name: valid_in_turns(name) for name in ETA_INPUTS}
 
 
-def by_name(rows: DataFrame) -> DataFrame:
-    """Split the struct `authority` into the authority's name and the column `turn` again."""
-    return rows.withColumns({"turn": F.col("authority.turn"), "authority": F.col("authority.name")})
-
-
 def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFrame:
     """The live arrivals after merging each turn's `fresh` rows and pruning, turn after turn.
 

@@ -7,9 +7,8 @@ list of reasons to reject it, which is null if there is none.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future, wait
-from contextlib import contextmanager, nullcontext
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.cells import convert_cell
 from stopwise.operators.keyed import lookup, union_all
 from stopwise.schemas import TEXT, TIMETABLE, Table, Tables
-from stopwise.scratch import materialize, split
+from stopwise.scratch import Staging, materialize
 from stopwise.session import in_background
 
 MISSING, BAD_VALUE, ORPHAN = "missing", "bad_value", "orphan"
@@ -146,14 +145,14 @@ def with_ancestors(tables: Collection[str]) -> list[str]:
     return [name for name in TIMETABLE if name in needed]
 
 
-@contextmanager
-def typed_records(records: DataFrame, tables: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
-    """Lend out the typed records of each named table, reading `records` only once."""
+def typed_records(
+    records: DataFrame, tables: Collection[str], staging: Staging
+) -> dict[str, DataFrame]:
+    """The typed records of each named table. `records` are read just once for all of them."""
     bound = bind_cells(records, tables)
     several = len(tables) > 1
-    with split(bound, F.col("table_name")) if several else nullcontext({tables[0]: bound}) as parts:
-        none = bound.limit(0)
-        yield {name: conform_types(parts.get(name, none), TIMETABLE[name]) for name in tables}
+    parts = staging.split(bound, F.col("table_name")) if several else dict.fromkeys(tables, bound)
+    return {name: conform_types(parts[name], TIMETABLE[name]) for name in tables}
 
 
 def check_records(
@@ -171,7 +170,8 @@ def check_records(
     def keys_of(parent: str) -> DataFrame:
         return known_keys(stored[parent], checks[parent].result(), TIMETABLE[parent])
 
-    with typed_records(records, with_ancestors(tables)) as typed:
+    with Staging(spark) as staging:
+        typed = typed_records(records, with_ancestors(tables), staging)
         try:
             for name in sorted(typed, key=lambda name: len(with_ancestors([name]))):
                 table = TIMETABLE[name]

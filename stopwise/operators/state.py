@@ -69,6 +69,24 @@ class EntityState:
         return rule.flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")
 
 
+def dating_table(name: str) -> str:
+    """The table that tells when an entity's rows in the table `name` were last set.
+
+    That is the table itself, except for an alert's lists: an empty one counts but leaves no rows.
+    """
+    rule = RULES[name]
+    return name if rule.needs else ENTITY_TABLES[rule.kind]
+
+
+def replace_entities(stored: Tables, fresh: Tables, name: str) -> DataFrame:
+    """A stored state table in which the entities of a `fresh` state take the place of their rows.
+
+    The stored rows are not shuffled as long as the fresh keys are few enough to broadcast.
+    """
+    replaced = fresh[dating_table(name)].select(*ENTITY)
+    return stored[name].join(replaced, list(ENTITY), "left_anti").unionByName(fresh[name])
+
+
 def upsert_entities(
     stored: Tables, name: str, entities: DataFrame, policy: NullPolicy, turn: str | None = None
 ) -> DataFrame:
@@ -84,10 +102,8 @@ def upsert_entities(
         "receipt", F.expr("struct(turn, receipt.*)")
     )
     old, new = stored[name], rule.flatten(rows, policy)
-    parent = ENTITY_TABLES[rule.kind]
-    if name != parent and not rule.needs:
-        # An empty list has no rows, so its entity's row competes in their place.
-        old = union_all([old, stored[parent].select(*ENTITY, "receipt")])
+    if dating_table(name) != name:
+        old = union_all([old, stored[dating_table(name)].select(*ENTITY, "receipt")])
         new = union_all([new, rows.select(*ENTITY, "receipt")])
 
     new = new.withColumns(

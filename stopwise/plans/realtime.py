@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import backlog, eta, fetches
 from stopwise.operators.keyed import first_per_key, lookup, union_all
-from stopwise.operators.state import EntityState, upsert_entities
+from stopwise.operators.state import EntityState, replace_entities, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE
-from stopwise.scratch import materialize, materialize_all, split
+from stopwise.scratch import Parts, Staging, materialize, materialize_all
 from stopwise.session import side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
 from stopwise.store import Change, Store, Version, days_of
@@ -39,32 +39,49 @@ def run_polls(
     All authorities take their first poll together, then their second and so on, so the number of
     commits does not grow with the number of authorities.
     """
-    with split(_decoded_by_turn(store, snapshots), F.col("turn")) as turns:
-        for turn in range(1, len(turns) + 1):
-            decoded = turns[str(turn)]
+    spark, turn = store.spark, F.col("turn")
+    with Staging(spark) as staging:
+        polls = staging.split(_decoded_by_turn(store, snapshots), turn)
+        if not polls.values:
+            return
+        # What a poll brings does not depend on the store, so all polls are flattened at once.
+        state = EntityState(backlog.per_turn(feed_entities(polls.whole(), "turn")), policy)
+        version = turn.cast("long") + store.current().number
+
+        def flatten(name: str) -> Parts:
+            rows = backlog.by_name(state[name]).withColumn("store_version", version)
+            return staging.split(rows, turn)
+
+        clocks = partial(staging.split, _polls(polls.whole(), zone), turn)
+        clocks, *tables = side_by_side(spark, [clocks, *(partial(flatten, name) for name in STATE)])
+
+        for number in sorted(polls.values, key=int):
+            fresh = {name: parts[number].drop("turn") for name, parts in zip(STATE, tables)}
             with store.change() as change:
-                if turn == 1:
-                    register_authorities(change, decoded)
-                merge_entities(change, feed_entities(decoded, "turn"), policy, turn="turn")
-                log_snapshots(change, decoded)
-                _refresh(change, _polls(decoded, zone), zone)
+                for name in sorted(STATE, key=lambda name: name not in eta.ETA_INPUTS):
+                    change.replace(name, replace_entities(change.before, fresh, name))
+                if number == "1":
+                    register_authorities(change, polls[number])
+                log_snapshots(change, polls[number])
+                _refresh(change, clocks[number], zone)
 
 
 def catch_up(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
 ) -> None:
     """Leave the same tables as `run_polls`, but write them once, however many polls there are."""
-    with split(_decoded_by_turn(store, snapshots), F.lit("all")) as staged:
-        for decoded in staged.values():
-            with store.change() as change:
-                entities = feed_entities(decoded, "turn")
-                steps = (
-                    partial(_refresh_turns, change, entities, _polls(decoded, zone), policy, zone),
-                    partial(merge_entities, change, entities, policy, turn="turn"),
-                    partial(register_authorities, change, decoded),
-                    partial(log_snapshots, change, decoded),
-                )
-                side_by_side(store.spark, steps)
+    with Staging(store.spark) as staging, store.change() as change:
+        decoded = staging.keep(_decoded_by_turn(store, snapshots))
+        if decoded.isEmpty():
+            return
+        entities = feed_entities(decoded, "turn")
+        steps = (
+            partial(_refresh_turns, change, entities, _polls(decoded, zone), policy, zone),
+            partial(merge_entities, change, entities, policy, turn="turn"),
+            partial(register_authorities, change, decoded),
+            partial(log_snapshots, change, decoded),
+        )
+        side_by_side(store.spark, steps)
 
 
 def ingest_snapshots(
@@ -74,9 +91,9 @@ def ingest_snapshots(
 
     Old and new snapshots may be mixed and come in any order. Returns the version that was written.
     """
-    unseen = _unseen(store.current(), snapshots)
-    with split(decode_feed(unseen), F.lit("all")) as staged, store.change() as change:
-        for decoded in staged.values():
+    with Staging(store.spark) as staging, store.change() as change:
+        decoded = staging.keep(decode_feed(_unseen(change, snapshots)))
+        if not decoded.isEmpty():
             merge_entities(change, feed_entities(decoded), policy)
             register_authorities(change, decoded)
             log_snapshots(change, decoded)
@@ -126,7 +143,6 @@ def log_snapshots(change: Change, decoded: DataFrame) -> None:
 
 def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
     """Merge and prune the arrivals of the authorities that have a clock, and of no others."""
-    clocks = materialize(clocks)
     state = {name: change[name] for name in eta.ETA_INPUTS}
     state["trip_updates"] = eta.filter_authority(state["trip_updates"], clocks)
 

@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 
 from stopwise.operators import deliveries
 from stopwise.operators.keyed import lookup, replace_by_key, union_all
-from stopwise.operators.records import (
-    accepted,
-    check_records,
-    rejected_records,
-    typed_records,
-)
+from stopwise.operators.records import accepted, check_records, rejected_records, typed_records
 from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
-from stopwise.scratch import materialize_all
+from stopwise.scratch import Staging, materialize_all
 from stopwise.session import side_by_side
 from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
 from stopwise.store import Change, Store, Version
@@ -92,8 +87,8 @@ def screen_records(store: Store, records: DataFrame) -> dict[str, DataFrame]:
 
     Nothing is merged, and foreign keys are not checked.
     """
-    with typed_records(records, list(TIMETABLE)) as lent:
-        typed = materialize_all(lent)
+    with Staging(store.spark) as staging:
+        typed = materialize_all(typed_records(records, TIMETABLE, staging))
     with store.change() as change:
         quarantine(change, "rejected_records", rejected_records(typed))
     return {name: accepted(rows) for name, rows in typed.items()}

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,17 +36,6 @@ def new_folder(spark: SparkSession) -> Location:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[Location]:
-    """Make an empty folder inside the shared one, and remove it when the block ends."""
-    made = new_folder(spark)
-    try:
-        yield made
-    finally:
-        made.file_system.delete(made.path, True)
-        made.file_system.cancelDeleteOnExit(made.path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -60,16 +49,53 @@ def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(frames, side_by_side(spark, actions)))
 
 
-@contextmanager
-def split(rows: DataFrame, part: Column) -> Iterator[dict[str, DataFrame]]:
-    """Compute `rows` once and lend out one DataFrame for each value of `part`.
+@dataclass(frozen=True)
+class Parts:
+    """Staged rows that were split by a value. `parts[value]` reads those of one value."""
+
+    like: DataFrame
+    folders: Mapping[str, str]
+
+    @property
+    def values(self) -> list[str]:
+        return list(self.folders)
+
+    def __getitem__(self, value: str) -> DataFrame:
+        return self._read([self.folders[value]] if value in self.folders else [])
+
+    def whole(self) -> DataFrame:
+        return self._read(list(self.folders.values()))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.like.sparkSession.read.schema(self.like.schema)
+        return reader.parquet(*folders) if folders else self.like.limit(0)
 
-    The DataFrames read temporary Parquet files, which are removed when the block ends.
+
+class Staging:
+    """Parquet files for rows that a job reads many times, each time only in part.
+
+    The files are in a folder that is made when the `with` block starts and removed when it ends.
     """
-    spark = rows.sparkSession
-    with temporary_folder(spark) as folder:
-        target = folder / "rows"
-        yield {
-            value: spark.read.schema(rows.schema).parquet(f"{target}/{name}")
-            for value, name in write_parts(rows, part, target).items()
-        }
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> Staging:
+        self.folder = new_folder(self._spark)
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.folder.file_system.delete(self.folder.path, True)
+        self.folder.file_system.cancelDeleteOnExit(self.folder.path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now and read them back."""
+        target = str(self.folder / uuid.uuid4().hex)
+        rows.write.parquet(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+    def split(self, rows: DataFrame, part: Column) -> Parts:
+        """Compute `rows` now, so that those of each value of `part` can be read alone."""
+        target = self.folder / uuid.uuid4().hex
+        names = write_parts(rows, part, target)
+        return Parts(rows, {value: f"{target}/{name}" for value, name in names.items()})

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stopwise.files import write_parts
-from stopwise.scratch import temporary_folder
+from stopwise.files import Location
+from stopwise.scratch import Staging
 from stopwise.store import Store
 
 
@@ -58,10 +58,10 @@ def replay(
     cuts = (rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [])[:-1]
     batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
-    with temporary_folder(spark) as folder:
-        waiting, landing = folder / "waiting", (folder / "landing").make_folder()
-        parts = write_parts(rows, batch, waiting)
+    with Staging(spark) as staging:
+        waiting = staging.split(rows, batch).folders
+        landing = (staging.folder / "landing").make_folder()
         reader = spark.readStream.schema(schema or rows.schema).option("recursiveFileLookup", True)
-        for number in sorted(parts, key=int):
-            (waiting / parts[number]).rename(landing / number)
+        for number in sorted(waiting, key=int):
+            Location(spark, waiting[number]).rename(landing / number)
             start(reader.parquet(str(landing))).awaitTermination()

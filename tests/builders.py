@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopwise.operators.ordered import GROUP_LIMIT_SETTING
 from stopwise.schemas import ddl
 from stopwise.sources.dataset import INPUT_COLUMNS
 from stopwise.sources.protocol import MESSAGES
 
 NOON = datetime(2024, 1, 15, 12)
 
+# Makes tiny inputs run like huge ones: many partitions, no broadcasts by size, split groups.
+AS_ON_A_CLUSTER = {
+    GROUP_LIMIT_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def epoch(time: datetime) -> int:
     return int(time.replace(tzinfo=UTC).timestamp())

@@ -49,9 +49,9 @@ def assert_same_rows(actual, wanted) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Both have the same columns in the same order, with the same types and rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(table) == _columns(wanted)
     assert_same_rows(table, wanted)
 

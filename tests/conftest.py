@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stopwise import Store, build_session
-from stopwise.operators.ordered import GROUP_LIMIT_SETTING
-from tests.builders import settings, write_dataset
+from tests.builders import AS_ON_A_CLUSTER, settings, write_dataset
 from tests.odd_feeds import odd_tables
 
 
@@ -25,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny stages, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
@@ -55,13 +56,5 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Makes tiny inputs run like huge ones: many partitions, no broadcasts, split groups."""
-    with settings(
-        spark,
-        {
-            GROUP_LIMIT_SETTING: "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

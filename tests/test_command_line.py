@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from stopwise.cli import main
-from stopwise.sources.landing import landed_archives
+from stopwise.sources.landing import landed_archives, landed_snapshots
+from stopwise.streaming.feeds import follow_snapshots
 from tests.builders import NOON, encode, epoch, zipped
 
 TIMETABLE = {
@@ -77,6 +78,22 @@ def test_load_poll_follow_publish_and_expire(store, tmp_path, archives, snapshot
     assert (store["feed_fetches"].count(), store["live_eta"].count()) == (0, 0)
 
 
+def test_a_running_stream_takes_up_a_poll_that_lands_later(spark, store, tmp_path, snapshots):
+    (tmp_path / "polls").mkdir()
+    stream = landed_snapshots(spark, *snapshots[1:], stream=True)
+    query = follow_snapshots(store, stream, every="1 second")
+    try:
+        query.processAllAvailable()
+        land_poll(tmp_path / "incoming", minute=0, delay=60)
+        (poll,) = (tmp_path / "incoming/polls").iterdir()
+        poll.rename(tmp_path / "polls" / poll.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (update,) = store["trip_updates"].collect()
+    assert (update.authority, update.trip_id) == ("007", "t")
+
+
 def test_both_jobs_in_one_command(store, tmp_path, archives, snapshots):
     land_poll(tmp_path, minute=0, delay=60)
     main(["run-feeds", str(store.location), *archives, *snapshots])

@@ -1,20 +1,46 @@
 """Every query that has a SQL file gives the rows that DuckDB gives for it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stopwise.queries.catalog import named_queries, sql_files
+from tests.builders import AS_ON_A_CLUSTER, settings
 from tests.comparison import assert_same_table, expected
 
 STATED = sorted(named_queries().keys() & sql_files().keys())
 
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries that the selected tests ask this fixture for, a few at a time."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in tests]
+
+    def run(name: str):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_data):
+    return run_selected(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return run_selected(request, spark, odd_data)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_feeds(spark, small_data, name):
-    assert_same_table(named_queries()[name](spark, small_data), expected(name, small_data))
+def test_on_sample_feeds(sample_results, small_data, name):
+    assert_same_table(sample_results[name].result(), expected(name, small_data))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_feeds_as_on_a_cluster(spark, odd_data, as_on_a_cluster, name):
+def test_on_odd_feeds_as_on_a_cluster(odd_results, odd_data, name):
     wanted = expected(name, odd_data)
     assert wanted.num_rows > 0
-    assert_same_table(named_queries()[name](spark, odd_data), wanted)
+    assert_same_table(odd_results[name].result(), wanted)

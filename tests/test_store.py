@@ -11,7 +11,7 @@ from stopwise import Dataset, Store
 from stopwise.plans.retention import compact
 from stopwise.plans.setup import create_store
 from stopwise.schemas import DECLARED
-from stopwise.scratch import materialize, shared_folder, temporary_folder
+from stopwise.scratch import Staging, materialize, shared_folder
 from stopwise.store import ConflictError
 from tests.comparison import assert_same_rows
 
@@ -96,9 +96,9 @@ def test_intermediate_results_are_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     kept = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert shared in kept.getCheckpointFile().get()
-    with temporary_folder(spark) as folder:
-        assert shared in str(folder) and folder.exists()
-    assert not folder.exists() and Path(shared).exists()
+    with Staging(spark) as staging:
+        assert shared in str(staging.folder) and staging.folder.exists()
+    assert not staging.folder.exists() and Path(shared).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
