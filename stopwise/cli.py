@@ -10,10 +10,8 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
-from stopwise.functions.times import moment
 from stopwise.plans import arrivals, feeds, history, realtime, retention, schedule, setup
 from stopwise.queries.catalog import named_queries
 from stopwise.schemas import ddl
@@ -46,8 +44,7 @@ def poll(spark: SparkSession, args: Arguments) -> None:
     """Apply one landed poll, or all that are new, and refresh the live arrivals."""
     store, snapshots = Store(spark, args.store), landed_snapshots(spark, *args.snapshots)
     if args.at:
-        one_poll = snapshots.where(F.col("poll_at") == moment(args.at))
-        realtime.run_polls(store, one_poll, args.policy, args.zone)
+        realtime.run_poll(store, snapshots, args.at, args.policy, args.zone)
     else:
         realtime.catch_up(store, snapshots, args.policy, args.zone)
 

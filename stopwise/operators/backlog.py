@@ -39,9 +39,8 @@ def state_by_turn(
     """
     brought = arrival_state(per_turn(entities), policy)
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
-    later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("turn"))
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
 
     def valid_in_turns(name: str) -> DataFrame:
         versions = union_all([by_name(brought[name]), stored[name].withColumn("turn", F.lit(0))])
@@ -72,9 +71,8 @@ def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFr
     )
 
     turns = Window.partitionBy(*ENTITY, "slot").orderBy("turn")
-    inserted = F.lag("turn").over(turns).isNull() | is_past(
-        F.lag("eta").over(turns), F.col("pruned_at")
-    )
+    was_pruned = is_past(F.lag("eta").over(turns), F.col("pruned_at"))
+    inserted = F.lag("turn").over(turns).isNull() | was_pruned
     merged = (
         versions.selectExpr("*", SLOT)
         .withColumns(

@@ -6,19 +6,22 @@ together with its tables. A run that was interrupted therefore carries on where
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
+from stopwise.functions.times import moment
 from stopwise.operators import backlog, eta, fetches
 from stopwise.operators.keyed import first_per_key, lookup, union_all
 from stopwise.operators.state import EntityState, replace_entities, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import quarantine
-from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE
+from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE, Tables
 from stopwise.scratch import Parts, Staging, materialize, materialize_all
 from stopwise.session import side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
@@ -27,10 +30,30 @@ from stopwise.store import Change, Store, Version, days_of
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
 
 
+@dataclass(frozen=True)
+class _Poll:
+    """What one poll brings: its decoded snapshots, their flat rows and each authority's clock."""
+
+    decoded: DataFrame
+    tables: Tables
+    clocks: DataFrame
+
+
+def run_poll(
+    store: Store,
+    snapshots: DataFrame,
+    poll_at: datetime,
+    policy: NullPolicy = NullPolicy.PARITY,
+    zone: str = "UTC",
+) -> None:
+    """Apply just the poll that began at `poll_at`, continuing from what the store holds."""
+    run_polls(store, snapshots.where(F.col("poll_at") == moment(poll_at)), policy, zone)
+
+
 def run_polls(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
 ) -> None:
-    """Apply the poll or polls that the snapshots belong to, in time order, with a commit for each.
+    """Apply the polls that the snapshots belong to, in time order, with a commit for each.
 
     A poll merges its snapshots into the entity state, where they replace whatever earlier polls
     left. It then refreshes and prunes the live arrivals of each authority in it, with `poll_at` as
@@ -39,31 +62,15 @@ def run_polls(
     All authorities take their first poll together, then their second and so on, so the number of
     commits does not grow with the number of authorities.
     """
-    spark, turn = store.spark, F.col("turn")
-    with Staging(spark) as staging:
-        polls = staging.split(_decoded_by_turn(store, snapshots), turn)
-        if not polls.values:
-            return
-        # What a poll brings does not depend on the store, so all polls are flattened at once.
-        state = EntityState(backlog.per_turn(feed_entities(polls.whole(), "turn")), policy)
-        version = turn.cast("long") + store.current().number
-
-        def flatten(name: str) -> Parts:
-            rows = backlog.by_name(state[name]).withColumn("store_version", version)
-            return staging.split(rows, turn)
-
-        clocks = partial(staging.split, _polls(polls.whole(), zone), turn)
-        clocks, *tables = side_by_side(spark, [clocks, *(partial(flatten, name) for name in STATE)])
-
-        for number in sorted(polls.values, key=int):
-            fresh = {name: parts[number].drop("turn") for name, parts in zip(STATE, tables)}
+    with Staging(store.spark) as staging:
+        for number, poll in enumerate(_staged_polls(store, snapshots, staging, policy, zone)):
             with store.change() as change:
-                for name in sorted(STATE, key=lambda name: name not in eta.ETA_INPUTS):
-                    change.replace(name, replace_entities(change.before, fresh, name))
-                if number == "1":
-                    register_authorities(change, polls[number])
-                log_snapshots(change, polls[number])
-                _refresh(change, clocks[number], zone)
+                if number == 0:
+                    register_authorities(change, poll.decoded)
+                for name in STATE:
+                    change.replace(name, replace_entities(change.before, poll.tables, name))
+                log_snapshots(change, poll.decoded)
+                _refresh(change, poll.clocks, zone)
 
 
 def catch_up(
@@ -76,7 +83,7 @@ def catch_up(
             return
         entities = feed_entities(decoded, "turn")
         steps = (
-            partial(_refresh_turns, change, entities, _polls(decoded, zone), policy, zone),
+            partial(_refresh_turns, change, entities, _clocks(decoded, zone), policy, zone),
             partial(merge_entities, change, entities, policy, turn="turn"),
             partial(register_authorities, change, decoded),
             partial(log_snapshots, change, decoded),
@@ -141,6 +148,30 @@ def log_snapshots(change: Change, decoded: DataFrame) -> None:
     change.append("rejected_snapshots", fetches.failed_snapshots(decoded))
 
 
+def _staged_polls(
+    store: Store, snapshots: DataFrame, staging: Staging, policy: NullPolicy, zone: str
+) -> Iterator[_Poll]:
+    """The new polls in order. They are decoded and flattened together, as that needs no state."""
+    turn = F.col("turn")
+    decoded = staging.split(_decoded_by_turn(store, snapshots), turn)
+    if not decoded.values:
+        return
+    state = EntityState(backlog.per_turn(feed_entities(decoded.whole(), "turn")), policy)
+    version = turn.cast("long") + store.current().number
+
+    def flatten(name: str) -> Parts:
+        rows = backlog.by_name(state[name]).withColumn("store_version", version)
+        return staging.split(rows, turn)
+
+    steps = [partial(flatten, name) for name in STATE]
+    steps.append(partial(staging.split, _clocks(decoded.whole(), zone), turn))
+    *flattened, clocks = side_by_side(store.spark, steps)
+
+    for number in sorted(decoded.values, key=int):
+        tables = {name: parts[number].drop("turn") for name, parts in zip(STATE, flattened)}
+        yield _Poll(decoded[number], tables, clocks[number])
+
+
 def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
     """Merge and prune the arrivals of the authorities that have a clock, and of no others."""
     state = {name: change[name] for name in eta.ETA_INPUTS}
@@ -175,7 +206,7 @@ def _decoded_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
     return lookup(decode_feed(unseen), polls.withColumn("turn", turn), ["authority", "poll_at"])
 
 
-def _polls(decoded: DataFrame, zone: str) -> DataFrame:
+def _clocks(decoded: DataFrame, zone: str) -> DataFrame:
     as_of = F.convert_timezone(F.lit("UTC"), F.lit(zone), "poll_at").alias("as_of")
     return decoded.select("authority", "turn", as_of).distinct()
 

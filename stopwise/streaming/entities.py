@@ -4,7 +4,8 @@ A row counts however late it comes, so no watermark could ever expire streaming
 keep what they have seen in Parquet logs instead, filed by day. A micro-batch reads and rewrites
 only the days that it touches, and commits log and result together, so replaying it adds nothing.
 
-Each `update_*` function applies one batch; `follow_entities` runs one of them on a stream.
+A job has two halves. One picks its rows from the entities and runs on the stream itself, so that
+only their fields are read. The other, `update_*`, applies a batch of those rows to the store.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from stopwise.operators.entities import (
     rows_of_kind,
 )
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY, vehicle_reports
-from stopwise.operators.keyed import latest_per_key, lookup, union_all
+from stopwise.operators.keyed import lookup, replace_by_key, union_all
 from stopwise.operators.ordered import following, groups_are_small, previous, rows_before, running
 from stopwise.schemas import ALERT_CONTENT, ENTITY, STREAMED
 from stopwise.scratch import materialize
@@ -53,24 +54,33 @@ SESSION_GAP_SECONDS = 15 * MINUTE
 PAIRING_SECONDS = MINUTE
 
 
-def update_newest_positions(store: Store, entities: DataFrame) -> None:
-    """Keep each vehicle's newest valid position by its own clock, which a late row cannot undo."""
+def located_reports(entities: DataFrame) -> DataFrame:
+    """The vehicle reports that have a valid position."""
+    reports = vehicle_reports(entities).where("latitude IS NOT NULL")
+    return reports.select(*STREAMED["newest_positions"].stored_columns)
+
+
+def update_newest_positions(store: Store, reports: DataFrame) -> None:
+    """Keep each vehicle's newest position by its own clock, which a late row cannot undo."""
     with store.change() as change:
         stored = change["newest_positions"]
-        reports = vehicle_reports(entities).where("latitude IS NOT NULL").select(*stored.columns)
-        newest = latest_per_key(reports.union(stored), VEHICLE_KEY, "reported_at", "receipt")
+        newest = replace_by_key(stored, reports, VEHICLE_KEY, "reported_at", "receipt")
         change.replace("newest_positions", newest)
 
 
-def update_route_delay_windows(store: Store, entities: DataFrame) -> None:
-    """Add new trip delays to the sliding windows of their routes, by the store's `trips`."""
+def delay_readings(entities: DataFrame) -> DataFrame:
+    """The delays that trip updates give for whole running trips, with their times."""
     relationship = F.coalesce("trip.schedule_relationship", F.lit(codes.SCHEDULED))
-    readings = (
+    return (
         rows_of_kind(entities, TRIP_UPDATE)
         .where(usable_epoch("timestamp").isNotNull() & ~relationship.isin(*codes.TRIP_NOT_RUNNING))
         .where("delay IS NOT NULL AND trip.trip_id IS NOT NULL")
         .select("authority", "trip.trip_id", epoch_to_local("timestamp").alias("read_at"), "delay")
     )
+
+
+def update_route_delay_windows(store: Store, readings: DataFrame) -> None:
+    """Add new delay readings to the sliding windows of their routes, by the store's `trips`."""
     days = _days_near(readings, "read_at", SLIDE_SECONDS - WINDOW_SECONDS, 0)
     window = F.window("read_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
 
@@ -96,9 +106,13 @@ def update_route_delay_windows(store: Store, entities: DataFrame) -> None:
         change.replace("route_delay_windows", windows, days)
 
 
-def update_vehicle_sessions(store: Store, entities: DataFrame) -> None:
+def report_times(entities: DataFrame) -> DataFrame:
+    """When each vehicle reported, with or without a position."""
+    return vehicle_reports(entities).select(*REPORT_KEY)
+
+
+def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
     """Extend, join or open each vehicle's spells of service with its new reports."""
-    reports = vehicle_reports(entities).select(*REPORT_KEY)
     with store.change() as change:
         days = change.days_shared_with("seen_reports", reports)
         new = _log_unseen(change, "seen_reports", reports, days)
@@ -131,23 +145,23 @@ def update_vehicle_sessions(store: Store, entities: DataFrame) -> None:
         change.replace("vehicle_sessions", sessions, open_days)
 
 
-def update_position_pairs(store: Store, entities: DataFrame) -> None:
-    """Pair trip updates with the positions fetched for their trip at about the same time.
-
-    A pair is appended by the batch that brings the later of its two rows, and so exactly once.
-    """
+def trip_rows(entities: DataFrame) -> DataFrame:
+    """The trip updates and vehicle positions that name a trip."""
 
-    def trip_rows(kind: str, *values: str) -> DataFrame:
+    def of_kind(kind: str, *values: str) -> DataFrame:
         rows = rows_of_kind(entities, kind).where("trip.trip_id <> ''")
         return rows.selectExpr("receipt.*", f"'{kind}' kind", "authority", "trip.trip_id", *values)
 
-    rows = union_all(
-        [
-            trip_rows(TRIP_UPDATE, "delay"),
-            trip_rows(VEHICLE, "position.latitude", "position.longitude", "occupancy_status"),
-        ]
-    )
-    days = _days_near(entities, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
+    vehicles = of_kind(VEHICLE, "position.latitude", "position.longitude", "occupancy_status")
+    return union_all([of_kind(TRIP_UPDATE, "delay"), vehicles])
+
+
+def update_position_pairs(store: Store, rows: DataFrame) -> None:
+    """Pair trip updates with the positions fetched for their trip at about the same time.
+
+    A pair is appended by the batch that brings the later of its two rows, and so exactly once.
+    """
+    days = _days_near(rows, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
     with store.change() as change:
         old = change.read("seen_trip_rows", days)
         new = _log_unseen(change, "seen_trip_rows", rows, days)
@@ -183,14 +197,18 @@ def _pairs(update_rows: DataFrame, vehicle_rows: DataFrame) -> DataFrame:
     )
 
 
-def update_alert_versions(store: Store, entities: DataFrame) -> None:
+def alert_contents(entities: DataFrame) -> DataFrame:
+    """What each alert row says."""
+    alerts = flatten_alerts(rows_of_kind(entities, ALERT), NullPolicy.PARITY)
+    return alerts.select(*STREAMED["seen_alerts"].columns)
+
+
+def update_alert_versions(store: Store, alerts: DataFrame) -> None:
     """Keep one version of each alert for every real change in what it says.
 
     Versions that opened before the batch's earliest new row stand. The later ones are worked out
     again from the log, so a late row takes its proper place among them.
     """
-    columns = list(STREAMED["seen_alerts"].columns)
-    alerts = flatten_alerts(rows_of_kind(entities, ALERT), NullPolicy.PARITY).select(*columns)
     time = "receipt.fetched_at"
     content = F.struct(*ALERT_CONTENT)
 
@@ -203,9 +221,9 @@ def update_alert_versions(store: Store, entities: DataFrame) -> None:
         before = change.before
         recent_days = {day for day in before.days("seen_alerts") if day >= utc_day(since)}
         recent = before.read("seen_alerts", recent_days).where(F.col(time) >= moment(since))
-        standing = before["alert_versions"].where(F.col(time) < moment(since)).select(*columns)
+        standing = before["alert_versions"].where(F.col(time) < moment(since))
 
-        rows = union_all([new, recent, standing])
+        rows = union_all([new, recent, standing.select(*new.columns)])
         small = groups_are_small(rows, ENTITY)
         compared = running(rows, ENTITY, ["receipt"], small, last_said=previous(content))
         openings = compared.where(~content.eqNullSafe(F.col("last_said"))).drop("last_said")
@@ -216,18 +234,23 @@ def update_alert_versions(store: Store, entities: DataFrame) -> None:
 
 
 class Job(NamedTuple):
-    """What keeps a table current, and the kinds of entities that it reads."""
+    """The two halves of what keeps a table current, and the kinds of entities that it reads."""
 
+    pick: Callable[[DataFrame], DataFrame]
     update: Callable[[Store, DataFrame], None]
     kinds: tuple[str, ...]
 
+    def apply(self, store: Store, entities: DataFrame) -> None:
+        """Apply one batch of entities outside of any stream."""
+        self.update(store, self.pick(entities))
+
 
 JOBS = {
-    "newest_positions": Job(update_newest_positions, (VEHICLE,)),
-    "route_delay_windows": Job(update_route_delay_windows, (TRIP_UPDATE,)),
-    "vehicle_sessions": Job(update_vehicle_sessions, (VEHICLE,)),
-    "updates_with_positions": Job(update_position_pairs, (VEHICLE, TRIP_UPDATE)),
-    "alert_versions": Job(update_alert_versions, (ALERT,)),
+    "newest_positions": Job(located_reports, update_newest_positions, (VEHICLE,)),
+    "route_delay_windows": Job(delay_readings, update_route_delay_windows, (TRIP_UPDATE,)),
+    "vehicle_sessions": Job(report_times, update_vehicle_sessions, (VEHICLE,)),
+    "updates_with_positions": Job(trip_rows, update_position_pairs, (VEHICLE, TRIP_UPDATE)),
+    "alert_versions": Job(alert_contents, update_alert_versions, (ALERT,)),
 }
 
 
@@ -235,7 +258,8 @@ def follow_entities(
     store: Store, entities: DataFrame, table: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one of the tables in `JOBS` current from a stream of `rt_entities` rows."""
-    return follow(store, entities, table, JOBS[table].update, every)
+    job = JOBS[table]
+    return follow(store, job.pick(entities), table, job.update, every)
 
 
 def replay_entities(store: Store, entities: DataFrame, table: str, batches: int = 3) -> None:

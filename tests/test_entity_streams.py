@@ -6,7 +6,7 @@ from stopwise import Dataset
 from stopwise.plans import history
 from stopwise.queries.stores import declared_columns, store_over
 from stopwise.streaming.batches import follow
-from stopwise.streaming.entities import JOBS, update_position_pairs
+from stopwise.streaming.entities import JOBS, trip_rows, update_position_pairs
 from tests.builders import frame, read_rows
 from tests.comparison import assert_same_table, expected
 
@@ -20,7 +20,7 @@ SQL = {
     history.PREDICTION_HISTORY: "stop_prediction_history",
 }
 UPDATES = {
-    **{table: job.update for table, job in JOBS.items()},
+    **{table: job.apply for table, job in JOBS.items()},
     history.VEHICLE_HISTORY: history.record_vehicle_reports,
     history.PREDICTION_HISTORY: history.record_stop_predictions,
 }
@@ -42,7 +42,7 @@ def test_a_stream_that_fails_after_its_commit_repeats_the_batch_harmlessly(
     store, landing = store_over(data), str(tmp_path / "landing")
     data["rt_entities"].repartition(2).write.parquet(landing)
     reader = spark.readStream.schema(data["rt_entities"].schema)
-    stream = reader.option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = trip_rows(reader.option("maxFilesPerTrigger", 1).parquet(landing))
 
     def commit_and_fail(target, batch):
         update_position_pairs(target, batch)
