@@ -16,7 +16,7 @@ from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
 from stopwise.scratch import Staging, materialize_all
 from stopwise.session import side_by_side
-from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
+from stopwise.sources.archives import TIMETABLE_FILES, count_feed_records, read_feed_files
 from stopwise.store import Change, Store, Version
 
 
@@ -65,7 +65,7 @@ def load_schedule(store: Store, archives: DataFrame, reload_shapes: bool = False
         checked = check_records(read_feed_files(fresh, TIMETABLE_FILES), change.before)
         _merge(change, checked, reload_shapes)
         records = (r.selectExpr("feed_seq", f"'{n}.txt' AS file_name") for n, r in checked.items())
-        _log(change, fresh, union_all(records))
+        _log(change, fresh, deliveries.load_row_counts(union_all(records)))
     return Load(change.before, change, checked)
 
 
@@ -105,15 +105,14 @@ def log_archives(store: Store, archives: DataFrame) -> None:
     """Add archives to the audit log without loading them. A later load will pass them over."""
     with store.change() as change:
         fresh = _unlogged(change, archives)
-        _log(change, fresh, read_feed_files(fresh, TIMETABLE_FILES))
+        _log(change, fresh, count_feed_records(fresh, TIMETABLE_FILES))
 
 
 def _unlogged(version: Version, archives: DataFrame) -> DataFrame:
     return lookup(archives, version["gtfs_fetches"], ["feed_seq"], "left_anti")
 
 
-def _log(change: Change, archives: DataFrame, records: DataFrame) -> None:
-    counts = deliveries.load_row_counts(records)
+def _log(change: Change, archives: DataFrame, counts: DataFrame) -> None:
     change.append("gtfs_fetches", deliveries.schedule_fetch_log(archives, counts))
 
 

@@ -1,7 +1,8 @@
 """Unpacking zipped GTFS schedules, one archive per row, on the executors.
 
-A zip cannot be split, so one task reads each archive, as a stream of bounded batches. Everything
-after that works on records and is free to use the whole cluster.
+A zip cannot be split, so one task has to inflate each archive. That task only cuts the text into
+blocks of whole records. The blocks are spread over the cluster and turned into cells there, so one
+very large delivery does not hold up a load for long.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stopwise.schemas import TIMETABLE
 
@@ -28,8 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMETABLE_FILES = tuple(f"{table}.txt" for table in TIMETABLE)
 
-_RECORDS_PER_BATCH = 20_000
-_CHARACTERS_AT_ONCE = 1 << 20
+_BLOCK_CHARACTERS = 1 << 17
+_BLOCKS_PER_BATCH = 64
+_FILE_COLUMNS = "feed_seq bigint, agency_id string, file_name string"
 
 # What zipfile and its decompressors raise for damaged, encrypted or unsupported content.
 _UNREADABLE = (
@@ -76,27 +80,37 @@ def read_feed_files(archives: DataFrame, file_names: Collection[str] | None = No
     file's `header` and its own `cells`. A file that cannot be unpacked or is not UTF-8 gives no
     records at all, and disturbs no other file.
     """
+    blocks = text_blocks(archives, file_names).repartition("feed_seq", "file_name", "row_pos")
+    return blocks.mapInArrow(
+        _split_cells, f"{_FILE_COLUMNS}, row_pos bigint, header array<string>, cells array<string>"
+    )
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        pending, size = [], 0
-        for batch in batches:
-            for feed_seq, agency_id, content in zip(*batch.columns):
-                for piece in _archive_records(feed_seq, agency_id, content.as_py(), file_names):
-                    pending.append(piece)
-                    size += len(piece)
-                    if size >= _RECORDS_PER_BATCH:
-                        yield pa.concat_batches(pending)
-                        pending, size = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
 
-    distinct = archives.select("feed_seq", "agency_id", "content").dropDuplicates(["feed_seq"])
-    return distinct.mapInArrow(
-        unpack,
-        "feed_seq bigint, agency_id string, file_name string, row_pos bigint,"
-        " header array<string>, cells array<string>",
+def count_feed_records(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    """The `row_count` of each file that has any records, without turning them into cells."""
+    blocks = text_blocks(archives, file_names)
+    return blocks.groupBy("feed_seq", "file_name").agg(F.sum("records").alias("row_count"))
+
+
+def text_blocks(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    """The readable files in blocks of `text`, each with some whole `records` from `row_pos` on."""
+    schema = StructType.fromDDL(
+        f"{_FILE_COLUMNS}, header array<string>, row_pos bigint, records bigint, text string"
     )
+    block_type = pa.struct(to_arrow_schema(schema))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (
+            (feed_seq.as_py(), agency_id.as_py(), *block)
+            for batch in batches
+            for feed_seq, agency_id, content in zip(*batch.columns)
+            for block in _archive_blocks(content.as_py(), file_names)
+        )
+        while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, block_type))
+
+    distinct = archives.select("feed_seq", "agency_id", "content").dropDuplicates(["feed_seq"])
+    return distinct.mapInArrow(cut, schema)
 
 
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
@@ -120,40 +134,63 @@ def _is_readable(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
     """Read a file to its end, so that damage is found before any of its records is passed on."""
     try:
         with _text(archive, member) as text:
-            while text.read(_CHARACTERS_AT_ONCE):
+            while text.read(_BLOCK_CHARACTERS):
                 pass
     except _UNREADABLE:
         return False
     return True
 
 
-def _archive_records(
-    feed_seq: pa.Scalar,
-    agency_id: pa.Scalar,
-    content: bytes | None,
-    file_names: Collection[str] | None,
-) -> Iterator[pa.RecordBatch]:
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The cells of each record, however long they are. An empty line is no record."""
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(lines))
+
+
+def _archive_blocks(content: bytes | None, file_names: Collection[str] | None) -> Iterator[tuple]:
     archive = _open(content)
-    if archive is None:
-        return
-    texts = pa.list_(pa.string())
-    for name, member in _text_files(archive).items():
-        if (file_names is not None and name not in file_names) or not _is_readable(archive, member):
-            continue
-        with _text(archive, member) as text:
-            records = filter(None, csv.reader(text))
-            header = pa.scalar(next(records, []), texts)
-            start = 0
-            while cells := list(islice(records, _RECORDS_PER_BATCH)):
-                count = len(cells)
-                yield pa.record_batch(
-                    {
-                        "feed_seq": pa.repeat(feed_seq, count),
-                        "agency_id": pa.repeat(agency_id, count),
-                        "file_name": pa.repeat(name, count),
-                        "row_pos": np.arange(start, start + count),
-                        "header": pa.repeat(header, count),
-                        "cells": pa.array(cells, texts),
-                    }
-                )
-                start += count
+    for name, member in (_text_files(archive) if archive else {}).items():
+        if (file_names is None or name in file_names) and _is_readable(archive, member):
+            with _text(archive, member) as text:
+                yield from ((name, *block) for block in _file_blocks(text))
+
+
+def _file_blocks(text: Iterable[str]) -> Iterator[tuple[list[str], int, int, str]]:
+    """Each block's header, first place, number of records and text.
+
+    A line break may lie inside quotes, so the CSV reader decides where a record ends.
+    """
+    block = io.StringIO()
+
+    def copied_lines() -> Iterator[str]:
+        for line in text:
+            block.write(line)
+            yield line
+
+    records = _records(copied_lines())
+    header = next(records, [])
+    block, start, end = io.StringIO(), 0, 0
+    for end, _ in enumerate(records, start=1):
+        if block.tell() >= _BLOCK_CHARACTERS:
+            yield header, start, end - start, block.getvalue()
+            block, start = io.StringIO(), end
+    if end > start:
+        yield header, start, end - start, block.getvalue()
+
+
+def _split_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _BLOCKS_PER_BATCH):
+            blocks = batch.slice(first, _BLOCKS_PER_BATCH)
+            starts, counts = blocks["row_pos"].to_numpy(), blocks["records"].to_numpy()
+            of_record = blocks.drop_columns("text").take(np.repeat(np.arange(len(blocks)), counts))
+            texts = blocks["text"].to_pylist()
+            cells = [record for text in texts for record in _records(io.StringIO(text))]
+            yield pa.record_batch(
+                {
+                    **{name: of_record[name] for name in ("feed_seq", "agency_id", "file_name")},
+                    "row_pos": np.concatenate([*map(np.arange, starts, starts + counts)]),
+                    "header": of_record["header"],
+                    "cells": pa.array(cells, pa.list_(pa.string())),
+                }
+            )

@@ -5,6 +5,7 @@ import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.queries import schedule as queries
 from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
@@ -48,6 +49,16 @@ def test_long_files_and_long_cells_come_whole(spark):
     assert cells_by_file(spark, {"f.txt": "\n".join(line[0] for line in lines)}) == {"f.txt": lines}
 
 
+def test_one_large_file_is_split_between_records_and_shared_by_tasks(spark, as_on_a_cluster):
+    text = "n,note\n" + "".join(f'{n},"a\n\nb\nc"\n{n},5" tall\n' for n in range(40_000))
+    rows = read_feed_files(frame(spark, "schedule_archives", [archive(1, {"f.txt": text})]))
+    found = records(rows.withColumn("task", F.spark_partition_id()))
+    assert {row["row_pos"]: row["cells"] for row in found} == {
+        place: [str(place // 2), '5" tall' if place % 2 else "a\n\nb\nc"] for place in range(80_000)
+    }
+    assert len(found) == 80_000 and len({row["task"] for row in found}) > 1
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_files_records_and_log_match_plain_unpacking(spark, request, data):
     data_dir = request.getfixturevalue(data)
