@@ -90,19 +90,21 @@ def replace_entities(stored: Tables, fresh: Tables, name: str) -> DataFrame:
 def upsert_entities(
     stored: Tables, name: str, entities: DataFrame, policy: NullPolicy, turn: str | None = None
 ) -> DataFrame:
-    """A stored state table after merging entity rows into it, in one shuffle.
+    """A stored state table after merging entity rows into it.
 
     For each entity, the rows with the latest receipt stay, and a tie goes to the new ones. It then
     does not matter in which order or how often entities are merged. If the column `turn` numbers
     the polls of the new rows from 1, a later poll wins instead, whatever the receipts.
     """
-    rule, table = RULES[name], STATE[name]
+    rule = RULES[name]
     # The turn rides inside the receipt, which is all that the flatteners pass on.
-    rows = rule.counting_rows(entities, f"{turn or 0} AS turn").withColumn(
+    dated = rule.counting_rows(entities, f"{turn or 0} AS turn").withColumn(
         "receipt", F.expr("struct(turn, receipt.*)")
     )
+    rows = latest_per_key(dated, ENTITY, "receipt")
     old, new = stored[name], rule.flatten(rows, policy)
     if dating_table(name) != name:
+        # These rows compete in the place of empty lists, and are dropped for their null keys.
         old = union_all([old, stored[dating_table(name)].select(*ENTITY, "receipt")])
         new = union_all([new, rows.select(*ENTITY, "receipt")])
 
@@ -112,8 +114,7 @@ def upsert_entities(
     newest_first = map(F.desc, (F.expr("coalesce(turn, 0)"), "receipt", "turn"))
     rank = F.rank().over(Window.partitionBy(*ENTITY).orderBy(*newest_first))
     newest = union_all([old, new]).withColumn("rank", rank).where("rank = 1")
-    without_copies = latest_per_key(newest.dropna(subset=list(table.key)), table.key, "receipt")
-    return without_copies.selectExpr(*old.columns)
+    return newest.dropna(subset=list(STATE[name].key)).selectExpr(*old.columns)
 
 
 def state_summary(stored: Tables, version: int) -> DataFrame:

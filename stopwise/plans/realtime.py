@@ -24,7 +24,7 @@ from stopwise.plans.setup import quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE, Tables
 from stopwise.scratch import Parts, Staging, materialize, materialize_all
 from stopwise.session import side_by_side
-from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, feed_entities
+from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, one_per_snapshot, with_entity_rows
 from stopwise.store import Change, Store, Version, days_of
 
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
@@ -78,10 +78,10 @@ def catch_up(
 ) -> None:
     """Leave the same tables as `run_polls`, but write them once, however many polls there are."""
     with Staging(store.spark) as staging, store.change() as change:
-        decoded = staging.keep(_decoded_by_turn(store, snapshots))
+        entities = staging.keep(_entities_by_turn(store, snapshots))
+        decoded = one_per_snapshot(entities)
         if decoded.isEmpty():
             return
-        entities = feed_entities(decoded, "turn")
         steps = (
             partial(_refresh_turns, change, entities, _clocks(decoded, zone), policy, zone),
             partial(merge_entities, change, entities, policy, turn="turn"),
@@ -99,9 +99,10 @@ def ingest_snapshots(
     Old and new snapshots may be mixed and come in any order. Returns the version that was written.
     """
     with Staging(store.spark) as staging, store.change() as change:
-        decoded = staging.keep(decode_feed(_unseen(change, snapshots)))
+        entities = staging.keep(with_entity_rows(decode_feed(_unseen(change, snapshots))))
+        decoded = one_per_snapshot(entities)
         if not decoded.isEmpty():
-            merge_entities(change, feed_entities(decoded), policy)
+            merge_entities(change, entities, policy)
             register_authorities(change, decoded)
             log_snapshots(change, decoded)
     return change
@@ -153,10 +154,10 @@ def _staged_polls(
 ) -> Iterator[_Poll]:
     """The new polls in order. They are decoded and flattened together, as that needs no state."""
     turn = F.col("turn")
-    decoded = staging.split(_decoded_by_turn(store, snapshots), turn)
-    if not decoded.values:
+    entities = staging.split(_entities_by_turn(store, snapshots), turn)
+    if not entities.values:
         return
-    state = EntityState(backlog.per_turn(feed_entities(decoded.whole(), "turn")), policy)
+    state = EntityState(backlog.per_turn(entities.whole()), policy)
     version = turn.cast("long") + store.current().number
 
     def flatten(name: str) -> Parts:
@@ -164,12 +165,12 @@ def _staged_polls(
         return staging.split(rows, turn)
 
     steps = [partial(flatten, name) for name in STATE]
-    steps.append(partial(staging.split, _clocks(decoded.whole(), zone), turn))
+    steps.append(partial(staging.split, _clocks(one_per_snapshot(entities.whole()), zone), turn))
     *flattened, clocks = side_by_side(store.spark, steps)
 
-    for number in sorted(decoded.values, key=int):
+    for number in sorted(entities.values, key=int):
         tables = {name: parts[number].drop("turn") for name, parts in zip(STATE, flattened)}
-        yield _Poll(decoded[number], tables, clocks[number])
+        yield _Poll(one_per_snapshot(entities[number]), tables, clocks[number])
 
 
 def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
@@ -198,12 +199,13 @@ def _refresh_turns(
     quarantine(change, UNNAMED_TABLE, first_seen)
 
 
-def _decoded_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
-    """The new snapshots, decoded, with `turn`: the place of their poll among their authority's."""
+def _entities_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
+    """The new snapshots' rows with `turn`, the place of their poll among their authority's."""
     unseen = _unseen(store.current(), snapshots)
     polls = unseen.select("authority", "poll_at").distinct()
     turn = F.row_number().over(Window.partitionBy("authority").orderBy("poll_at"))
-    return lookup(decode_feed(unseen), polls.withColumn("turn", turn), ["authority", "poll_at"])
+    decoded = lookup(decode_feed(unseen), polls.withColumn("turn", turn), ["authority", "poll_at"])
+    return with_entity_rows(decoded)
 
 
 def _clocks(decoded: DataFrame, zone: str) -> DataFrame:

@@ -50,22 +50,34 @@ def decode_feed(snapshots: DataFrame, with_entities: bool = True) -> DataFrame:
     return snapshots.dropDuplicates(list(SNAPSHOT_KEY)).mapInArrow(decode, schema)
 
 
-def feed_entities(decoded: DataFrame, *kept: str) -> DataFrame:
-    """One row per entity of the decoded snapshots, laid out like `rt_entities`, plus `kept`."""
-    listed = decoded.select("*", F.posexplode("entity").alias("entity_pos", "one"))
+def with_entity_rows(decoded: DataFrame) -> DataFrame:
+    """Each decoded snapshot once per entity, with the columns of `rt_entities` beside its own.
+
+    A snapshot without entities gives one row, in which these columns are null. Written in this
+    form, snapshots can be read payload by payload, which a list of entities does not allow.
+    """
+    listed = decoded.select("*", F.posexplode_outer("entity").alias("entity_pos", "one"))
     return listed.selectExpr(
-        "fetch_id",
+        *decoded.drop("entity").columns,
         "entity_pos",
-        "authority",
-        "endpoint",
-        "fetched_at",
         "header.timestamp AS feed_timestamp",
         "one.id AS entity_id",
         *(f"one.{name}" for name in payload_types()),
-        *kept,
     )
 
 
+def one_per_snapshot(rows: DataFrame) -> DataFrame:
+    """The first row of each snapshot in the output of `with_entity_rows`."""
+    return rows.where("entity_pos IS NULL OR entity_pos = 0")
+
+
+def feed_entities(decoded: DataFrame) -> DataFrame:
+    """The entities of decoded snapshots as `rt_entities` rows."""
+    origin = ("fetch_id", "entity_pos", "authority", "endpoint", "fetched_at", "feed_timestamp")
+    rows = with_entity_rows(decoded).where("entity_pos IS NOT NULL")
+    return rows.select(*origin, "entity_id", *payload_types())
+
+
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], with_entities: bool
 ) -> Iterator[pa.RecordBatch]:
