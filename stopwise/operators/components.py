@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,52 +24,73 @@ from stopwise.scratch import materialize
 # The merge step travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_PER_PIECE = 100
+_EDGES_PER_PIECE = 500_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each `node` its `component`, the lowest node connected to it, and `component_size`.
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, piece_edges: int = _EDGES_PER_PIECE
+) -> DataFrame:
+    """Give each `node` its `component`, the lowest node connected to it, and `component_size`."""
+    labels = nodes.join(lowest_connected(edges, piece_edges), "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component"
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return lookup(labels, sizes, ["component"], "inner").select("node", *sizes.columns)
+
+
+def lowest_connected(edges: DataFrame, piece_edges: int = _EDGES_PER_PIECE) -> DataFrame:
+    """Each `node` that is linked to another, with the lowest one it can reach as its `component`.
 
-    `edges` links the nodes `a` and `b`, which are strings, in both directions.
+    `edges` links the nodes `a` and `b`, strings or whole numbers, in both directions. A task merges
+    about `piece_edges` edges at a time, and the passes end when no more than these are left.
     """
+    kind = edges.schema["a"].dataType.simpleString()
+    rooted = f"node {kind}, root {kind}"
     passes = []
-    edges = materialize(edges.where("a <> b").distinct())
-    while not edges.isEmpty():
+    edges = materialize(edges.where("a <> b").select("a", "b"))
+    while (count := edges.count()) > piece_edges:
         # Ranges over both ends keep most of a node's edges together, yet split those of a hub.
-        pieces = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange("a", "b")
-        merge = partial(_merge_pieces, seed=len(passes))
-        roots = materialize(pieces.mapInPandas(merge, "node string, root string"))
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        pieces = both_ways.repartitionByRange(-(-2 * count // piece_edges), "a", "b")
+        merge = partial(_merge_piece, seed=len(passes))
+        roots = materialize(pieces.mapInPandas(merge, rooted))
         merged = roots.groupBy("node").agg(F.min("root").alias("merged"))
         passes.append(merged)
-        between = roots.join(merged, "node").where("root <> merged")
+        between = lookup(roots, merged, ["node"], "inner").where("root <> merged")
         edges = materialize(between.selectExpr("root AS a", "merged AS b").distinct())
 
+    final = materialize(edges.coalesce(1).mapInPandas(_merge_piece, rooted)).toDF("node", "merged")
+    if not passes:
+        return final.withColumnRenamed("merged", "component")
     # The passes are undone from the smallest graph to the largest, so each is joined only once.
-    labels = nodes.selectExpr("node", "node AS merged")
-    final = None
-    for merged in reversed([labels, *passes]):
-        if final is not None:
-            further = final.selectExpr("node AS merged", "merged AS further")
-            merged = lookup(merged, further, ["merged"]).selectExpr(
-                "node", "coalesce(further, merged) AS merged"
-            )
-        final = merged
-    groups = final.groupBy("merged").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
+    for merged in reversed(passes):
+        further = final.selectExpr("node AS merged", "merged AS further")
+        final = lookup(merged, further, ["merged"]).selectExpr(
+            "node", "coalesce(further, merged) AS merged"
+        )
+    groups = final.groupBy("merged").agg(F.min("node").alias("component"))
     return lookup(final, groups, ["merged"], "inner").drop("merged")
 
 
-def _merge_pieces(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """For each bounded piece of a partition, the root of every node by that piece's edges."""
-    while piece := list(islice(batches, _BATCHES_PER_PIECE)):
-        ends, names = pd.factorize(pd.concat(piece).to_numpy().ravel())
-        by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}", categorize=False))
-        ends, names = np.argsort(by_hash)[ends].reshape(-1, 2), names[by_hash]
+def _merge_piece(
+    batches: Iterator[pd.DataFrame], seed: int | None = None
+) -> Iterator[pd.DataFrame]:
+    """The root of every node by one piece's edges: the first by a seeded hash, else the lowest."""
+    if piece := list(batches):
+        ends, names = pd.factorize(pd.concat(piece).to_numpy().ravel(), sort=True)
+        order = np.arange(len(names))
+        if seed is not None:
+            hashes = pd.util.hash_array(names, categorize=False)
+            order = np.argsort(pd.util.hash_array(hashes + np.uint64(seed)))
+        ends, names = np.argsort(order)[ends].reshape(-1, 2), names[order]
+        yield pd.DataFrame({"node": names, "root": names[lowest_roots(ends, len(names))]})
+
 
-        root = np.arange(len(names))
-        while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pd.DataFrame({"node": names, "root": names[root]})
+def lowest_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each can reach by the pairs in `ends`."""
+    root = np.arange(nodes)
+    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root

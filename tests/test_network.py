@@ -69,7 +69,7 @@ def test_a_long_chain_and_a_hub_are_each_one_component(spark, as_on_a_cluster):
         [*pairwise(chain), *(("hub", s) for s in spokes)], "a string, b string"
     )
     nodes = spark.createDataFrame([(n,) for n in (*chain, *spokes, "hub", "alone")], "node string")
-    found = connected_components(nodes, edges).drop("node")
+    found = connected_components(nodes, edges, piece_edges=1000).drop("node")
     assert tuples(found) == {("c0", 3000): 3000, ("hub", 2001): 2001, ("alone", 1): 1}
 
 
