@@ -2,8 +2,9 @@
 
 Every piece starts as a partition of its own: one window that holds it, and the others empty. The
 two most uneven partitions are merged again and again, the fullest windows of one with the emptiest
-of the other, so that their imbalances cancel. If a window then exceeds the capacity, the number of
-windows rises and the differencing is run anew.
+of the other, so that their imbalances cancel. A window that still exceeds the capacity is
+differenced anew with one of the emptiest. Whenever that does not halve its excess, the number of
+windows rises, and it is differenced into two.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 import heapq
 import os
 from bisect import insort
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,12 @@ from stopwise.llm.pools import Piece, deal_into_groups, pools
 from stopwise.llm.vocabularies import Encoder
 from stopwise.llm.words import byte_strings
 
+# A load, and the numbers of the pieces that make it up.
+Window = tuple[int, list[int]]
+
+# Differencing starts with one window to spare for every so many.
+_SPARE_SHARE = 200
+_PARTNERS = 64
 _SEQUENCE = (
     "sequence_id long, n_tokens long, n_padding long, ids binary, pieces array<struct<"
     "doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -36,16 +43,20 @@ def pack_sequences(
     length: int = 2048,
     end_id: int = 1,
     pad_id: int = 0,
+    max_padding: int | None = None,
     group_docs: int = 2000,
 ) -> DataFrame:
     """Pack all documents into sequences of at most `length` tokens: one row for each sequence.
 
-    A document is its ids followed by `end_id`. It is cut only every `length` ids, so one that fits
-    a sequence stays whole. `ids` holds a sequence as little-endian unsigned 32-bit numbers, filled
-    up to `length` with `n_padding` times `pad_id`, unless its `n_tokens` are a power of two. Each
-    of its `pieces` tells which ids of a document (`start`, `length`, of `doc_tokens`) stand at
-    which `offset`. About `group_docs` documents are packed together, after one shuffle. The result
-    does not depend on the input's order or partitions; sequence ids are unique but have gaps.
+    A document is its ids followed by `end_id`, and is cut every `length` ids. Otherwise it stays
+    whole, unless whole pieces would leave a sequence with more than `max_padding`, by default a
+    32nd of `length`. The emptiest sequences are then cut up to fill such gaps.
+
+    `ids` holds a sequence as little-endian unsigned 32-bit numbers, filled up to `length` with
+    `n_padding` times `pad_id`, unless its `n_tokens` are a power of two. Each of its `pieces` tells
+    which ids of a document (`start`, `length`, of `doc_tokens`) stand at which `offset`. About
+    `group_docs` documents are packed together, after one shuffle. The result does not depend on the
+    input's order or partitions; sequence ids are unique but have gaps.
 
     A null or empty text is `end_id` alone. Pieces of equal length are taken in order of id. Rows
     that share an id are one document, that with the greatest text; rows without an id are packed
@@ -53,31 +64,33 @@ def pack_sequences(
     """
     if length < 1:
         raise ValueError("a sequence has at least one token")
-    arguments = {"length": length, "end_id": end_id, "pad_id": pad_id}
+    least = length - (length // 32 if max_padding is None else max_padding)
+    arguments = {"length": length, "least": least, "end_id": end_id, "pad_id": pad_id}
     groups = deal_into_groups(docs, group_docs)
     return map_columns(groups, _pack, _SEQUENCE, encoder=Encoder.load(tokenizer), **arguments)
 
 
 def balanced_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Divide pieces among as few windows as differencing can fit them into; by their numbers."""
-    windows = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
-    too_few, step = windows - 1, 1 + windows // 256
-    while (best := difference(lengths, windows, capacity)) is None:
-        too_few, windows, step = windows, windows + step, 2 * step
-    while windows - too_few > 1:
-        middle = (too_few + windows) // 2
-        if (found := difference(lengths, middle, capacity)) is None:
-            too_few = middle
+    """Divide pieces among windows of at most `capacity`, as few as possible; by their numbers."""
+    fewest = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    windows = difference(lengths, range(len(lengths)), fewest + fewest // _SPARE_SHARE)
+    while windows and windows[-1][0] > capacity:
+        load, overfull = windows.pop()
+        for place, (_, roomy) in enumerate(windows[:_PARTNERS]):
+            pair = difference(lengths, overfull + roomy, 2)
+            if 2 * (pair[-1][0] - capacity) <= load - capacity:
+                del windows[place]
+                break
         else:
-            best, windows = found, middle
-    return best
+            pair = difference(lengths, overfull, 2)
+        for window in pair:
+            insort(windows, window)
+    return [numbers for _, numbers in windows]
 
 
-def difference(lengths: Sequence[int], windows: int, capacity: int) -> list[list[int]] | None:
-    """The largest differencing method for so many windows; None if one exceeds the capacity."""
-    members = [[number] for number in range(len(lengths))]
-    # A partition lists its windows that are not empty by rising load, each with one of its pieces.
-    partitions = [(-length, number, [(length, number)]) for number, length in enumerate(lengths)]
+def difference(lengths: Sequence[int], numbers: Iterable[int], windows: int) -> list[Window]:
+    """The largest differencing method for these pieces: its non-empty windows by rising load."""
+    partitions = [(-lengths[n], n, [(lengths[n], [n])]) for n in numbers]
     heapq.heapify(partitions)
     while len(partitions) > 1:
         _, tie, larger = heapq.heappop(partitions)
@@ -86,35 +99,52 @@ def difference(lengths: Sequence[int], windows: int, capacity: int) -> list[list
             larger, smaller = smaller, larger
         # The fullest windows of each meet the empty ones of the other, and the rest meet in pairs.
         if (pairs := len(larger) + len(smaller) - windows) > 0:
-            for place, (load, number) in enumerate(reversed(larger[:pairs])):
-                other_load, other = smaller[place]
-                if load + other_load > capacity:
-                    return None
-                members[number] += members[other]
-                smaller[place] = (load + other_load, number)
+            opposed = zip(reversed(larger[:pairs]), smaller)
+            smaller[:pairs] = [(a[0] + b[0], a[1] + b[1]) for a, b in opposed]
             del larger[:pairs]
         for window in smaller:
             insort(larger, window)
         least = larger[0][0] if len(larger) == windows else 0
         heapq.heapreplace(partitions, (least - larger[-1][0], tie, larger))
-    return [members[number] for _, _, partition in partitions for _, number in partition]
+    return partitions[0][2] if partitions else []
 
 
 def _pack(
-    batches: Batches, encoder: Encoder, length: int, end_id: int, pad_id: int
+    batches: Batches, encoder: Encoder, length: int, least: int, end_id: int, pad_id: int
 ) -> Iterator[Columns]:
     made: Counter[int] = Counter()
     for pool in pools(batches, encoder, length, end_id):
         short = [piece for piece in pool if len(piece.ids) < length]
         shared = balanced_windows([len(piece.ids) for piece in short], length)
         windows = [[piece] for piece in pool if len(piece.ids) == length]
-        windows += ([short[number] for number in window] for window in shared)
+        windows += _topped_up([[short[n] for n in window] for window in shared], length, least)
         group = pool[0].group
         numbers = (group << 32) + made[group] + np.arange(len(windows))
         made[group] += len(windows)
         yield {"sequence_id": numbers, **_sequences(windows, length, pad_id)}
 
 
+def _topped_up(windows: list[list[Piece]], capacity: int, least: int) -> list[list[Piece]]:
+    """Pour the emptiest of these rising windows into the next, until one at most is below `least`."""
+
+    def load(window: list[Piece]) -> int:
+        return sum(len(piece.ids) for piece in window)
+
+    done, low = [w for w in windows if load(w) >= least], deque(w for w in windows if load(w) < least)
+    while len(low) > 1:
+        source, target = low[0], low[1]
+        piece, room = source.pop(), capacity - load(target)
+        target.append(piece._replace(ids=piece.ids[:room]))
+        if len(piece.ids) > room:
+            source.append(piece._replace(start=piece.start + room, ids=piece.ids[room:]))
+        if load(target) >= least:
+            done.append(target)
+            del low[1]
+        if not source:
+            low.popleft()
+    return [*done, *low]
+
+
 def _sequences(windows: list[list[Piece]], length: int, pad_id: int) -> Columns:
     pieces = [piece for window in windows for piece in window]
     counts = [len(window) for window in windows]
