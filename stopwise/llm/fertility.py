@@ -41,7 +41,8 @@ class Band:
 # By script, or by script and language. The less of a script the vocabularies know, the shorter its
 # tokens are and the more of them are bytes.
 BANDS = {
-    "latin": Band(1.9, 6.5, 0.10, 0.70),
+    "latin": Band(1.7, 6.5, 0.10, 0.80),
+    "latin/en": Band(1.8, 6.5, 0.10, 0.80),
     "latin/vi": Band(1.3, 6.5, 0.30, 0.60),
     "cyrillic": Band(1.4, 6.0, 0.15, 0.65),
     "greek": Band(1.0, 5.0, 0.30, 0.50),
@@ -53,7 +54,7 @@ BANDS = {
     "han": Band(0.6, 3.0, 0.70, 0.60),
     "kana": Band(0.6, 4.0, 0.50, 0.60),
     "other": Band(0.25, 6.5, 1.0, 0.30),
-    "none": Band(1.9, 6.5, 0.10, 0.70),
+    "none": Band(1.7, 6.5, 0.10, 0.80),
 }
 
 # The letters of each script. A word without any letter has none.
@@ -69,8 +70,8 @@ _SCRIPTS = ("none", *_LETTERS)
 _FIRST_LETTER = regex.compile("|".join(f"({letters})" for letters in _LETTERS.values()))
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
-# Beyond this many tokens, the entropy of prose hardly grows with its length.
-_SATURATION_TOKENS = 512
+# The entropy of prose levels off as if it drew evenly from this many tokens.
+_SATURATION_TOKENS = 256
 _LONGEST_STRETCH = 10_000
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -95,7 +96,7 @@ def apply_quality_rules(
 
     Each word is also tokenised by two vocabularies. `chars_per_token` is that of the one which
     suits the text better. `byte_share` and `token_entropy`, in bits, are those of the SentencePiece
-    tokens, and `entropy_ratio` relates the latter to the most that the text's length allows. A text
+    tokens, and `entropy_ratio` relates the latter to what prose of that length reaches. A text
     is kept if it passes the base and lies in the band, bounds included, of its `script` and its
     `lang`, if there is such a column; else of its script; else of "other".
 
@@ -105,14 +106,14 @@ def apply_quality_rules(
     """
     gauge = _Gauge.load(piece_model, bpe_ranks)
     tokens = F.greatest(F.least("n_pieces", "n_bpe_tokens"), F.lit(1))
-    room = F.log2(F.greatest(F.least("n_pieces", F.lit(_SATURATION_TOKENS)), F.lit(2)))
+    usual = -F.log2(1 / F.greatest("n_pieces", F.lit(2)) + 1 / _SATURATION_TOKENS)
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = annotate(spread(docs), _measure, _MEASURES, gauge=gauge).withColumns(
         {
             "chars_per_token": F.col("word_chars") / tokens,
             "byte_share": F.col("n_byte_pieces") / F.greatest("n_pieces", F.lit(1)),
-            "entropy_ratio": F.col("token_entropy") / room,
+            "entropy_ratio": F.col("token_entropy") / usual,
             "base_failed": too_short | repetitive,
         }
     )
