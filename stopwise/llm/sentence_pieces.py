@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.arrays import even_slices, key_groups, list_lengths, lists_of
 from stopwise.llm.frames import Batches, Columns, ids_and_texts, map_columns, one_row_per_id, spread
-from stopwise.llm.piece_model import PieceModel
+from stopwise.llm.piece_model import PieceModel, load_piece_model
 from stopwise.llm.words import text_chunks
 
 _ENCODED = "doc_id long, n_chunks int, n_tokens long, ids array<int>, round_trip boolean"
@@ -45,7 +45,7 @@ def encode(
     share an id are one document, that with the greatest text; a row without an id is encoded in one
     chunk. No documents give no rows. Other columns are ignored.
     """
-    pieces = PieceModel.load(model)
+    pieces = load_piece_model(model)
     if chunk_chars < 2 * pieces.longest_piece:
         raise ValueError(f"a chunk needs at least {2 * pieces.longest_piece} characters")
     texts = spread(one_row_per_id(ids_and_texts(docs)))
@@ -78,7 +78,7 @@ def decode(encoded: DataFrame, model: str | os.PathLike = "piece_bpe_32k.model")
     unknown piece. Every row is decoded by itself, repeated or not. Other columns are ignored.
     """
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<long>"))
-    return map_columns(rows, _decode, "doc_id long, text string", model=PieceModel.load(model))
+    return map_columns(rows, _decode, "doc_id long, text string", model=load_piece_model(model))
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
