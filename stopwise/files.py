@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
 
+    def modified_ms(self) -> int:
+        return self.file_system.getFileStatus(self.path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:
@@ -60,12 +64,15 @@ class Location:
             raise error(f"cannot rename {self} to {target}")
 
 
-def write_parts(rows: DataFrame, part: Column, folder: Location) -> dict[str, str]:
-    """Write a new Parquet folder with one subfolder for each value of `part`.
+def write_parts(
+    rows: DataFrame, part: Column, folder: Location, order: Sequence[str] = ()
+) -> dict[str, str]:
+    """Write a new Parquet folder with one subfolder for each value of `part`, files in `order`.
 
     Returns the subfolder names by value. Every subfolder holds all columns and can be read alone.
     The values must be few and plain enough for a path, such as dates, numbers or table names.
     """
-    rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(str(folder))
+    filed = rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order)
+    filed.write.partitionBy(_PART).parquet(str(folder))
     prefix = f"{_PART}="
     return {name.removeprefix(prefix): name for name in folder.names() if name.startswith(prefix)}

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.eta import is_past
 from stopwise.functions.fields import NullPolicy
-from stopwise.operators.eta import ETA_INPUTS, PINNED_COLUMNS, SLOT, arrival_state, prune_live_eta
+from stopwise.operators.eta import PINNED_COLUMNS, SLOT, prune_live_eta
 from stopwise.operators.keyed import lookup, union_all
+from stopwise.operators.state import PolledState
 from stopwise.schemas import ENTITY, Tables
+from stopwise.scratch import materialize
 
 
 def per_turn(rows: DataFrame) -> DataFrame:
@@ -34,26 +36,47 @@ def state_by_turn(
 ) -> dict[str, DataFrame]:
     """The inputs of the arrivals after each turn, with authorities `per_turn`.
 
-    `entities` have the `turn` that brought them. A trip update that stays unchanged for several
-    turns gives the same times in each, so it is listed only for the first and the last of them.
+    `entities` have the `turn` and the `poll_at` that brought them. A trip update that stays
+    unchanged for several turns gives the same times in each, so it is listed only for the first and
+    the last of them. Stop updates and vehicles are kept as ranges of turns, and are given only for
+    the turns that their trip updates list. The result thus does not grow with idle turns.
     """
-    brought = arrival_state(per_turn(entities), policy)
+    brought = PolledState(per_turn(entities), policy)
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
-    newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("turn"))
-    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
-
-    def valid_in_turns(name: str) -> DataFrame:
-        versions = union_all([by_name(brought[name]), stored[name].withColumn("turn", F.lit(0))])
-        replaced = versions.withColumn("replaced_in", F.min("turn").over(later))
-        spans = lookup(replaced, last_turns, ["authority"], "inner").selectExpr(
-            "*", "greatest(turn, 1) AS since", "coalesce(replaced_in - 1, last_turn) AS until"
+    entity = Window.partitionBy(*ENTITY)
+    later = entity.orderBy(F.desc("turn")).rangeBetween(Window.unboundedPreceding, -1)
+    age = F.struct("poll_at", "receipt")
+
+    def spans(name: str) -> DataFrame:
+        """Each version of a row, from the turn `since` to `until`. Outdated ones never apply."""
+        versions = (
+            union_all([by_name(brought[name]), stored[name].withColumn("turn", F.lit(0))])
+            .withColumn("outdated", age < F.max(F.when(F.col("turn") == 0, age)).over(entity))
+            .where("outdated IS NOT TRUE")
+            .withColumn("replaced_in", F.min("turn").over(later))
         )
-        ends, every_turn = "array_distinct(array(since, until))", "sequence(since, until)"
-        turns = ends if name == "trip_updates" else every_turn
-        valid = spans.where("since <= until").withColumn("turn", F.expr(f"explode({turns})"))
-        return per_turn(valid).selectExpr(*stored[name].columns)
-
-    return {name: valid_in_turns(name) for name in ETA_INPUTS}
+        ranges = lookup(versions, last_turns, ["authority"], "inner").selectExpr(
+            *stored[name].columns,
+            "greatest(turn, 1) AS since",
+            "coalesce(replaced_in - 1, last_turn) AS until",
+        )
+        return ranges.where("since <= until")
+
+    ends = F.expr("explode(array_distinct(array(since, until)))")
+    updates = materialize(spans("trip_updates").withColumn("turn", ends))
+
+    def in_listed_turns(name: str, *key: str) -> DataFrame:
+        # Versions of a single turn are found by it, and only the lasting ones by their range.
+        wanted = updates.select(*key, "turn").distinct().selectExpr("*", "explode(array(turn, 0)) sole")
+        versions = spans(name).withColumn("sole", F.expr("if(since = until, since, 0)"))
+        return lookup(versions, wanted, [*key, "sole"], "inner").where("turn BETWEEN since AND until")
+
+    state = {
+        "trip_updates": updates,
+        "stop_time_updates": in_listed_turns("stop_time_updates", *ENTITY),
+        "vehicle_positions": in_listed_turns("vehicle_positions", "authority", "trip_id"),
+    }
+    return {name: per_turn(rows).selectExpr(*stored[name].columns) for name, rows in state.items()}
 
 
 def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFrame:

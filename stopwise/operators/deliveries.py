@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from stopwise.operators.keyed import union_all
 from stopwise.operators.records import accepted, bind_cells, conform_types
 from stopwise.schemas import TIMETABLE, Table, Tables
-from stopwise.sources.archives import TIMETABLE_FILES, open_archives, read_feed_files
+from stopwise.scratch import materialize
+from stopwise.sources.archives import (
+    TIMETABLE_FILES,
+    count_records,
+    directories,
+    split_records,
+    unpack,
+)
 
 # Ids that loads and arrival lookups treat as unique across agencies, by table.
 GLOBAL_IDS = {"stops": "stop_id", "routes": "route_id", "trips": "trip_id"}
@@ -21,20 +28,21 @@ def load_row_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("feed_seq", "file_name").agg(F.count("*").alias("row_count"))
 
 
-def schedule_fetch_log(archives: DataFrame, row_counts: DataFrame) -> DataFrame:
+def schedule_fetch_log(unpacked: DataFrame) -> DataFrame:
     """One `gtfs_fetches` row per archive: whether it opened, and the records of each known file.
 
-    A file that is present but has no entry in `row_counts`, being empty or unreadable, counts 0.
+    A file that is present but empty or unreadable counts 0.
     """
     counts = (
-        row_counts.where(F.col("file_name").isin(*TIMETABLE_FILES))
+        count_records(unpacked)
+        .where(F.col("file_name").isin(*TIMETABLE_FILES))
         .groupBy("feed_seq")
         .agg(F.map_from_entries(F.collect_list(F.struct("file_name", "row_count"))).alias("counts"))
     )
     present = F.array_intersect(F.lit(sorted(TIMETABLE_FILES)), F.col("files.file_name"))
     records = F.transform(present, lambda name: F.coalesce(F.col("counts")[name], F.lit(0)))
     return (
-        open_archives(archives)
+        directories(unpacked)
         .join(counts, "feed_seq", "left")
         .select(
             "feed_seq",
@@ -49,11 +57,13 @@ def schedule_fetch_log(archives: DataFrame, row_counts: DataFrame) -> DataFrame:
 
 def primary_agency(archives: DataFrame) -> DataFrame:
     """The first agency of each readable archive, beside the agency configured for its feed."""
-    first_records = read_feed_files(archives, ["agency.txt"]).where("row_pos = 0")
+    opened = unpack(archives.select("feed_seq", "agency_id", "content"), ["agency.txt"])
+    unpacked = materialize(opened.where("coalesce(row_pos, 0) = 0"))
+    first_records = split_records(unpacked).where("row_pos = 0")
     typed = conform_types(bind_cells(first_records, ["agency"]), TIMETABLE["agency"])
     named = typed.selectExpr("feed_seq", "agency_id AS primary_agency_id")
     return (
-        open_archives(archives.select("feed_seq", "agency_id", "content"))
+        directories(unpacked)
         .where(F.col("files").isNotNull())
         .join(named, "feed_seq", "left")
         .select(

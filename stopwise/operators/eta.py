@@ -135,6 +135,11 @@ def join_stop_updates(trip_updates: DataFrame, stop_time_updates: DataFrame) ->
     )
 
 
+def calls_of(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The calls of the active trips, which are a small part of a timetable that spans months."""
+    return stop_times.join(filter_active_trips(trip_updates), "trip_id", "left_semi")
+
+
 def join_stop_times(stop_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Add the stop and time of the timetable's call with the same trip and sequence number."""
     calls = stop_times.select(
@@ -207,15 +212,26 @@ def live_eta(
 
     With `keep_unnamed`, the rows and columns of `unnamed_stop_updates` come along in the same pass.
     """
-    trips = join_trips(state["trip_updates"], timetable["trips"])
+    updates = state["trip_updates"]
+    trips = join_trips(updates, timetable["trips"])
     trips = join_vehicles(trips, state["vehicle_positions"])
     trips = join_routes(trips, timetable["routes"])
-    stops = state["stop_time_updates"]
-    etas = resolve_etas(trips, stops, timetable["stop_times"], zone, keep_unnamed)
+    calls = calls_of(updates, timetable["stop_times"])
+    etas = resolve_etas(trips, state["stop_time_updates"], calls, zone, keep_unnamed)
     columns = [*LIVE_ETA.columns, *(FAULT if keep_unnamed else ())]
     return join_stops(etas, timetable["stops"]).selectExpr(*columns)
 
 
+def named(etas: DataFrame) -> DataFrame:
+    """The true arrivals among rows made with `keep_unnamed`."""
+    return etas.where("stop_id IS NOT NULL").drop(*FAULT)
+
+
+def unnamed(etas: DataFrame) -> DataFrame:
+    """The updates without a stop among rows made with `keep_unnamed`."""
+    return etas.where("stop_id IS NULL")
+
+
 def unnamed_stop_updates(state: Tables, timetable: Tables) -> DataFrame:
     """The served stop updates that get no arrival because nothing says which stop they mean."""
     nameless = state["stop_time_updates"].where("stop_id IS NULL")

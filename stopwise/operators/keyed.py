@@ -12,6 +12,7 @@ from stopwise.functions.columns import ColumnOrName
 
 BROADCAST_ROWS = 200_000
 
+_LISTED_REPEATS = 10_000
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -47,6 +48,42 @@ def replace_by_key(
     return latest_per_key(union_all([stored, fresh]), key, *order).selectExpr(*stored.columns)
 
 
+def merge_by_key(
+    stored: DataFrame, fresh: DataFrame, count: int, key: Sequence[str], *order: str
+) -> DataFrame:
+    """`replace_by_key` for `count` fresh rows. If they are few, no other stored row is shuffled."""
+    if not are_few(fresh, count):
+        return replace_by_key(stored, fresh, key, *order)
+    keys = F.broadcast(fresh.select(*key))
+    contested, untouched = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+    return replace_by_key(contested, fresh, key, *order).unionByName(untouched)
+
+
+def without_repeats(rows: DataFrame, number: str) -> DataFrame:
+    """One of each set of heavy rows that are copies, as their equal whole `number` shows.
+
+    The repeats are found now, on the numbers alone. If they are few, only their rows are shuffled.
+    Rows without a number all stay.
+    """
+    counts = rows.groupBy(number).count().where(f"count > 1 AND {number} IS NOT NULL")
+    repeated = [str(row[number]) for row in counts.limit(_LISTED_REPEATS).collect()]
+    if not repeated:
+        return rows
+    test = f"IN ({', '.join(repeated)})" if len(repeated) < _LISTED_REPEATS else "IS NOT NULL"
+    suspect = F.expr(f"coalesce({number} {test}, false)")
+    return rows.where(~suspect).union(rows.where(suspect).dropDuplicates([number]))
+
+
+def only_listed(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join heavy rows to a narrow, materialized list of those to keep, which is counted now.
+
+    The list's least value of the first `key` column becomes a filter, so older files are not read.
+    """
+    count, least = listed.agg(F.count("*"), F.min(key[0]).cast("string")).first()
+    recent = rows.where(F.col(key[0]) >= F.lit(least).cast(listed.schema[key[0]].dataType))
+    return recent.join(broadcast_if_few(listed, count), list(key))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left"
 ) -> DataFrame:
@@ -69,9 +106,22 @@ def large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def are_few(rows: DataFrame, count: int) -> bool:
+    """Whether `count` narrow rows may be broadcast. A session can forbid all broadcasts."""
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known `count` is small; else leave it to Spark."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(rows, count) else rows
+
+
+def hot_join(left: DataFrame, right: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """A `spread_join`, unless the `count` rows on the right are few enough to go everywhere."""
+    if are_few(right, count):
+        return left.join(F.broadcast(right), list(key))
+    return spread_join(left, right, key)
 
 
 def spread_join(

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import entities as flat
-from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, rows_of_kind
+from stopwise.operators.entities import ALERT, TRIP_UPDATE, VEHICLE, is_kind, rows_of_kind
 from stopwise.operators.keyed import latest_per_key, union_all
 from stopwise.schemas import ENTITY, STATE, Tables
 
@@ -28,6 +28,10 @@ class Rule:
     flatten: Callable[[DataFrame, NullPolicy], DataFrame]
     needs: str | None = None
 
+    def counts(self) -> Column:
+        """Whether an entity row changes the table."""
+        return is_kind(self.kind) & F.expr(f"size({self.kind}.{self.needs}) > 0" if self.needs else "true")
+
     def counting_rows(self, entities: DataFrame, *kept: str) -> DataFrame:
         rows = rows_of_kind(entities, self.kind, *kept)
         return rows.where(f"size({self.needs}) > 0") if self.needs else rows
@@ -69,6 +73,34 @@ class EntityState:
         return rule.flatten(rows, self.policy).selectExpr(*STATE[name].columns, "receipt")
 
 
+@dataclass(frozen=True)
+class PolledState:
+    """An `EntityState` of rows with a `poll_at`, which it keeps.
+
+    With `by_poll`, a later poll wins whatever the receipts.
+    """
+
+    entities: DataFrame
+    policy: NullPolicy = NullPolicy.PARITY
+    by_poll: bool = True
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rule = RULES[name]
+        rows = rule.counting_rows(self.entities, "poll_at")
+        latest = latest_per_key(rows, ENTITY, *_age(self.by_poll))
+        # The poll rides inside the receipt, which is all that the flatteners pass on.
+        riding = latest.withColumn("receipt", F.struct("receipt.*", "poll_at"))
+        return rule.flatten(riding, self.policy).selectExpr(
+            *STATE[name].columns,
+            "struct(receipt.fetched_at, receipt.fetch_id, receipt.entity_pos) AS receipt",
+            "receipt.poll_at",
+        )
+
+
+def _age(by_poll: bool) -> tuple[str, ...]:
+    return ("poll_at", "receipt") if by_poll else ("receipt",)
+
+
 def dating_table(name: str) -> str:
     """The table that tells when an entity's rows in the table `name` were last set.
 
@@ -78,43 +110,24 @@ def dating_table(name: str) -> str:
     return name if rule.needs else ENTITY_TABLES[rule.kind]
 
 
-def replace_entities(stored: Tables, fresh: Tables, name: str) -> DataFrame:
-    """A stored state table in which the entities of a `fresh` state take the place of their rows.
-
-    The stored rows are not shuffled as long as the fresh keys are few enough to broadcast.
-    """
-    replaced = fresh[dating_table(name)].select(*ENTITY)
-    return stored[name].join(replaced, list(ENTITY), "left_anti").unionByName(fresh[name])
-
-
-def upsert_entities(
-    stored: Tables, name: str, entities: DataFrame, policy: NullPolicy, turn: str | None = None
-) -> DataFrame:
-    """A stored state table after merging entity rows into it.
+def upsert_entities(stored: Tables, fresh: Tables, name: str, by_poll: bool) -> DataFrame:
+    """A stored state table after merging a `fresh` state into it.
 
-    For each entity, the rows with the latest receipt stay, and a tie goes to the new ones. It then
-    does not matter in which order or how often entities are merged. If the column `turn` numbers
-    the polls of the new rows from 1, a later poll wins instead, whatever the receipts.
+    For each entity, the rows with the latest receipt stay, or with `by_poll` those of the latest
+    poll, and a tie goes to the fresh ones. It then does not matter in which order or how often
+    entities are merged.
     """
-    rule = RULES[name]
-    # The turn rides inside the receipt, which is all that the flatteners pass on.
-    dated = rule.counting_rows(entities, f"{turn or 0} AS turn").withColumn(
-        "receipt", F.expr("struct(turn, receipt.*)")
-    )
-    rows = latest_per_key(dated, ENTITY, "receipt")
-    old, new = stored[name], rule.flatten(rows, policy)
-    if dating_table(name) != name:
-        # These rows compete in the place of empty lists, and are dropped for their null keys.
-        old = union_all([old, stored[dating_table(name)].select(*ENTITY, "receipt")])
-        new = union_all([new, rows.select(*ENTITY, "receipt")])
-
-    new = new.withColumns(
-        {"turn": F.col("receipt.turn"), "receipt": F.col("receipt").dropFields("turn")}
+    # An alert's own row competes in the place of an empty list, and is dropped for its null keys.
+    dating = [] if dating_table(name) == name else [dating_table(name)]
+    rows = union_all(
+        table.withColumn("is_fresh", F.lit(state is fresh))
+        for state in (stored, fresh)
+        for table in (state[name], *(state[n].select(*ENTITY, *_age(True)) for n in dating))
     )
-    newest_first = map(F.desc, (F.expr("coalesce(turn, 0)"), "receipt", "turn"))
+    newest_first = map(F.desc, (*_age(by_poll), "is_fresh"))
     rank = F.rank().over(Window.partitionBy(*ENTITY).orderBy(*newest_first))
-    newest = union_all([old, new]).withColumn("rank", rank).where("rank = 1")
-    return newest.dropna(subset=list(STATE[name].key)).selectExpr(*old.columns)
+    newest = rows.withColumn("rank", rank).where("rank = 1")
+    return newest.dropna(subset=list(STATE[name].key)).selectExpr(*STATE[name].stored_columns)
 
 
 def state_summary(stored: Tables, version: int) -> DataFrame:

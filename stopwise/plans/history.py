@@ -20,7 +20,7 @@ def record_vehicle_reports(store: Store, entities: DataFrame) -> None:
     """Keep one row per vehicle and report time: the copy that was received last."""
     reports = history.vehicle_reports(entities)
     with store.change() as change:
-        days = change.days_shared_with(VEHICLE_HISTORY, reports)
+        days = change.parts_shared_with(VEHICLE_HISTORY, reports)
         stored = change.read(VEHICLE_HISTORY, days)
         merged = replace_by_key(stored, reports, history.REPORT_KEY, "receipt")
         change.replace(VEHICLE_HISTORY, merged, days)
@@ -30,7 +30,7 @@ def record_stop_predictions(store: Store, entities: DataFrame) -> None:
     """Append the stop predictions of the entity rows that the history does not hold yet."""
     row = ["fetch_id", "entity_pos"]
     with store.change() as change:
-        days = change.days_shared_with(PREDICTION_HISTORY, entities)
+        days = change.parts_shared_with(PREDICTION_HISTORY, entities)
         held = change.read(PREDICTION_HISTORY, days).where("pos = 0").select(*row)
         new = lookup(entities, held, row, "left_anti")
         change.append(PREDICTION_HISTORY, history.stop_prediction_history(new))

@@ -1,42 +1,51 @@
 """The realtime job: decode snapshots, merge the entity state and refresh the live arrivals.
 
-Every entry point passes over the snapshots that the store has already logged, and commits its logs
-together with its tables. A run that was interrupted therefore carries on where it stopped.
+Every entry point commits what it has applied together with its tables, and passes over that input
+from then on. A run that was interrupted therefore carries on where it stopped. This progress is
+kept apart from the audit logs, which may be written ahead or expired at any time.
+
+The state and the arrivals are filed in buckets of authorities. A run reads and rewrites only the
+buckets of the authorities that it polled, and only the tables for which they sent entities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import wait
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import moment
 from stopwise.operators import backlog, eta, fetches
-from stopwise.operators.keyed import first_per_key, lookup, union_all
-from stopwise.operators.state import EntityState, replace_entities, upsert_entities
+from stopwise.operators.keyed import first_per_key, lookup, only_listed, union_all
+from stopwise.operators.state import RULES, PolledState, dating_table, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
-from stopwise.plans.setup import quarantine
+from stopwise.plans.setup import not_quarantined, quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE, Tables
-from stopwise.scratch import Parts, Staging, materialize, materialize_all
-from stopwise.session import side_by_side
+from stopwise.scratch import Staging, materialize, releasing_checkpoints
+from stopwise.session import in_background, side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, one_per_snapshot, with_entity_rows
-from stopwise.store import Change, Store, Version, days_of
+from stopwise.store import Change, Parts, Store, Version
 
+_PROGRESS = "applied_snapshots"
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
+_POLLS_IN_FLIGHT = 4
 
 
 @dataclass(frozen=True)
 class _Poll:
-    """What one poll brings: its decoded snapshots, their flat rows and each authority's clock."""
+    """What one poll brings: decoded snapshots, flat rows, clocks, and the buckets to rewrite."""
 
     decoded: DataFrame
     tables: Tables
     clocks: DataFrame
+    touched: Mapping[str, Parts]
 
 
 def run_poll(
@@ -45,48 +54,76 @@ def run_poll(
     poll_at: datetime,
     policy: NullPolicy = NullPolicy.PARITY,
     zone: str = "UTC",
+    authorities: DataFrame | None = None,
 ) -> None:
-    """Apply just the poll that began at `poll_at`, continuing from what the store holds."""
-    run_polls(store, snapshots.where(F.col("poll_at") == moment(poll_at)), policy, zone)
+    """Apply just the poll that began at `poll_at`, continuing from what the store holds.
+
+    Each `authority` listed in `authorities` was polled as well, and has its arrivals refreshed and
+    pruned even if it left no snapshot. So past arrivals leave the boards during an outage too.
+    """
+    at = moment(poll_at)
+    silent = None if authorities is None else authorities.select("authority", at.alias("poll_at"))
+    run_polls(store, snapshots.where(F.col("poll_at") == at), policy, zone, silent)
 
 
 def run_polls(
-    store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
+    store: Store,
+    snapshots: DataFrame,
+    policy: NullPolicy = NullPolicy.PARITY,
+    zone: str = "UTC",
+    silent: DataFrame | None = None,
 ) -> None:
     """Apply the polls that the snapshots belong to, in time order, with a commit for each.
 
     A poll merges its snapshots into the entity state, where they replace whatever earlier polls
     left. It then refreshes and prunes the live arrivals of each authority in it, with `poll_at` as
-    the clock, even if all of that authority's fetches failed. `zone` is the timetable's time zone.
+    the clock, even if all of that authority's fetches failed. `zone` is the timetable's time zone,
+    and `silent` may list further pairs of `authority` and `poll_at` that brought nothing. A poll
+    that comes after a later one adds only what that has not overtaken, and turns no clock back.
 
     All authorities take their first poll together, then their second and so on, so the number of
-    commits does not grow with the number of authorities.
+    commits does not grow with the number of authorities. A poll starts on each table as soon as
+    the one before has written it, but is committed only after that one.
     """
-    with Staging(store.spark) as staging:
-        for number, poll in enumerate(_staged_polls(store, snapshots, staging, policy, zone)):
-            with store.change() as change:
-                if number == 0:
+    pending: deque[Change] = deque()
+
+    def commit_first() -> None:
+        pending[0].commit()
+        pending.popleft()
+        if pending:
+            pending[0].before = store.current()
+
+    with Staging(store.spark) as staging, releasing_checkpoints():
+        start = store.current()
+        try:
+            for poll in _staged_polls(start, snapshots, silent, staging, policy, zone):
+                pending.append(change := Change(pending[-1] if pending else start))
+                if change.before is start:
                     register_authorities(change, poll.decoded)
-                for name in STATE:
-                    change.replace(name, replace_entities(change.before, poll.tables, name))
-                log_snapshots(change, poll.decoded)
-                _refresh(change, poll.clocks, zone)
+                _start_poll(change, poll, zone)
+                if len(pending) == _POLLS_IN_FLIGHT:
+                    commit_first()
+            while pending:
+                commit_first()
+        finally:
+            wait([write for change in pending for write in change.writes.values()])
 
 
 def catch_up(
     store: Store, snapshots: DataFrame, policy: NullPolicy = NullPolicy.PARITY, zone: str = "UTC"
 ) -> None:
     """Leave the same tables as `run_polls`, but write them once, however many polls there are."""
-    with Staging(store.spark) as staging, store.change() as change:
-        entities = staging.keep(_entities_by_turn(store, snapshots))
-        decoded = one_per_snapshot(entities)
-        if decoded.isEmpty():
+    with Staging(store.spark) as staging, releasing_checkpoints(), store.change() as change:
+        new = _new_snapshots(change, snapshots, refreshing=True)
+        entities = staging.keep(with_entity_rows(decode_feed(new)))
+        if not (touched := _touched(change, entities, F.lit(1))[1]):
             return
+        decoded, state = one_per_snapshot(entities), PolledState(entities, policy)
         steps = (
-            partial(_refresh_turns, change, entities, _clocks(decoded, zone), policy, zone),
-            partial(merge_entities, change, entities, policy, turn="turn"),
+            partial(_refresh_turns, change, state, _clocks(decoded, zone), touched, zone),
+            partial(_merge_state, change, state, touched, by_poll=True),
             partial(register_authorities, change, decoded),
-            partial(log_snapshots, change, decoded),
+            partial(_record, change, decoded, refreshed=True),
         )
         side_by_side(store.spark, steps)
 
@@ -96,23 +133,24 @@ def ingest_snapshots(
 ) -> Version:
     """Merge snapshots into the entity state by order of receipt, leaving the arrivals alone.
 
-    Old and new snapshots may be mixed and come in any order. Returns the version that was written.
+    Old and new snapshots may be mixed and come in any order, and can still be polled afterwards.
+    Returns the version that was written.
     """
     with Staging(store.spark) as staging, store.change() as change:
-        entities = staging.keep(with_entity_rows(decode_feed(_unseen(change, snapshots))))
-        decoded = one_per_snapshot(entities)
-        if not decoded.isEmpty():
-            merge_entities(change, entities, policy)
-            register_authorities(change, decoded)
-            log_snapshots(change, decoded)
+        new = _new_snapshots(change, snapshots, refreshing=False)
+        entities = staging.keep(with_entity_rows(decode_feed(new)))
+        if touched := _touched(change, entities, F.lit(1))[1]:
+            _merge_state(change, PolledState(entities, policy, False), touched, by_poll=False)
+            register_authorities(change, decoded := one_per_snapshot(entities))
+            _record(change, decoded, refreshed=False)
     return change
 
 
 def record_fetches(store: Store, snapshots: DataFrame) -> None:
-    """Log snapshots without merging their entities. Later runs will pass them over."""
-    unseen = _unseen(store.current(), snapshots)
+    """Log snapshots without merging their entities. They can still be ingested or polled."""
     with store.change() as change:
-        log_snapshots(change, materialize(decode_feed(unseen, with_entities=False)))
+        unlogged = _with_logged(change, snapshots).where("NOT is_logged")
+        _log(change, materialize(decode_feed(unlogged, with_entities=False)))
 
 
 def merge_entities(
@@ -120,103 +158,171 @@ def merge_entities(
     entities: DataFrame,
     policy: NullPolicy = NullPolicy.PARITY,
     tables: Collection[str] = tuple(STATE),
-    turn: str | None = None,
 ) -> None:
-    """Upsert entities into the state tables, marking the rows they write with the new version."""
-    from_scratch = not turn and not any(map(change.before.has_files, STATE))
-    version = F.expr(f"coalesce(store_version, {change.number})")
-
-    def merge(name: str) -> None:
-        if from_scratch:
-            merged = EntityState(entities, policy)[name].withColumn("store_version", F.lit(None))
-        else:
-            merged = upsert_entities(change.before, name, entities, policy, turn)
-        change.replace(name, merged.withColumn("store_version", version))
-
-    side_by_side(change.store.spark, (partial(merge, name) for name in tables))
+    """Upsert decoded entities of no particular poll into state tables, by order of receipt."""
+    state = PolledState(entities.withColumn("poll_at", moment(None)), policy, by_poll=False)
+    if any(map(change.before.has_files, STATE)):
+        touched = _touched(change.before, entities, F.lit(1))[1]
+        _merge_state(change, state, {n: touched[n] for n in tables if n in touched}, by_poll=False)
+    else:
+        for name in tables:
+            change.replace(name, partial(_stamped, change, state, name))
 
 
 def register_authorities(change: Change, snapshots: DataFrame) -> None:
     """Add the snapshots' authorities to the registry, unless they are in it."""
     registered = change["rt_authorities"]
-    new = fetches.register_authorities(snapshots, registered)
+    new = fetches.register_authorities(snapshots.where("fetch_id IS NOT NULL"), registered)
     change.replace("rt_authorities", registered.unionByName(new))
 
 
-def log_snapshots(change: Change, decoded: DataFrame) -> None:
+def _log(change: Change, decoded: DataFrame) -> None:
     """Log the snapshots that decoded and quarantine the others."""
-    change.append("feed_fetches", fetches.fetch_log(decoded))
-    change.append("rejected_snapshots", fetches.failed_snapshots(decoded))
+    change.append("feed_fetches", partial(fetches.fetch_log, decoded))
+    change.append("rejected_snapshots", partial(fetches.failed_snapshots, decoded))
+
+
+def _record(change: Change, decoded: DataFrame, refreshed: bool) -> None:
+    _log(change, decoded.where("NOT is_logged"))
+    change.append(_PROGRESS, decoded.withColumn("refreshed", F.lit(refreshed)))
+
+
+def _stamped(change: Change, fresh: Tables, name: str) -> DataFrame:
+    return fresh[name].withColumn("store_version", F.lit(change.number))
+
+
+def _merge_state(change: Change, fresh: Tables, touched: Mapping[str, Parts], by_poll: bool) -> None:
+    def merged(name: str) -> DataFrame:
+        needed = {name, dating_table(name)}
+        stored = {table: change.before.read(table, touched[name]) for table in needed}
+        return upsert_entities(stored, {t: _stamped(change, fresh, t) for t in needed}, name, by_poll)
+
+    for name in touched.keys() & STATE:
+        change.replace(name, partial(merged, name), touched[name])
 
 
 def _staged_polls(
-    store: Store, snapshots: DataFrame, staging: Staging, policy: NullPolicy, zone: str
+    version: Version,
+    snapshots: DataFrame,
+    silent: DataFrame | None,
+    staging: Staging,
+    policy: NullPolicy,
+    zone: str,
 ) -> Iterator[_Poll]:
     """The new polls in order. They are decoded and flattened together, as that needs no state."""
     turn = F.col("turn")
-    entities = staging.split(_entities_by_turn(store, snapshots), turn)
+    rows = with_entity_rows(decode_feed(_new_snapshots(version, snapshots, True, silent)))
+    entities = staging.split(rows, turn)
     if not entities.values:
         return
-    state = EntityState(backlog.per_turn(entities.whole()), policy)
-    version = turn.cast("long") + store.current().number
-
-    def flatten(name: str) -> Parts:
-        rows = backlog.by_name(state[name]).withColumn("store_version", version)
-        return staging.split(rows, turn)
-
-    steps = [partial(flatten, name) for name in STATE]
-    steps.append(partial(staging.split, _clocks(one_per_snapshot(entities.whole()), zone), turn))
-    *flattened, clocks = side_by_side(store.spark, steps)
+    whole = entities.whole()
+    state = PolledState(backlog.per_turn(whole), policy)
+    steps = [
+        partial(_touched, version, whole, turn),
+        partial(staging.split, _clocks(one_per_snapshot(whole), zone), turn),
+        *(lambda name=name: staging.split(backlog.by_name(state[name]), turn) for name in STATE),
+    ]
+    touched, clocks, *flattened = side_by_side(version.store.spark, steps)
 
     for number in sorted(entities.values, key=int):
         tables = {name: parts[number].drop("turn") for name, parts in zip(STATE, flattened)}
-        yield _Poll(one_per_snapshot(entities[number]), tables, clocks[number])
+        yield _Poll(one_per_snapshot(entities[number]), tables, clocks[number], touched[int(number)])
 
 
-def _refresh(change: Change, clocks: DataFrame, zone: str) -> None:
-    """Merge and prune the arrivals of the authorities that have a clock, and of no others."""
-    state = {name: change[name] for name in eta.ETA_INPUTS}
-    state["trip_updates"] = eta.filter_authority(state["trip_updates"], clocks)
+def _start_poll(change: Change, poll: _Poll, zone: str) -> None:
+    """Start the writes of one poll. The arrivals of the authorities without a clock stay."""
+    parts = poll.touched[LIVE_ETA.name]
 
-    stamps = clocks.selectExpr("authority", "as_of AS refreshed_at")
-    fresh = lookup(eta.live_eta(state, change, zone), stamps, ["authority"])
-    merged = eta.merge_live_eta(change[LIVE_ETA.name], fresh)
-    change.replace(LIVE_ETA.name, eta.prune_live_eta(merged, clocks))
-    quarantine(change, UNNAMED_TABLE, eta.unnamed_stop_updates(state, change))
+    def predict() -> DataFrame:
+        state = {name: change.read(name, parts) for name in eta.ETA_INPUTS}
+        state["trip_updates"] = eta.filter_authority(state["trip_updates"], poll.clocks)
+        return materialize(eta.live_eta(state, change, zone, keep_unnamed=True))
+
+    def arrivals() -> DataFrame:
+        stamps = poll.clocks.selectExpr("authority", "as_of AS refreshed_at")
+        fresh = lookup(eta.named(predicted.result()), stamps, ["authority"])
+        merged = eta.merge_live_eta(change.before.read(LIVE_ETA.name, parts), fresh)
+        return eta.prune_live_eta(merged, poll.clocks)
+
+    def rejected() -> DataFrame:
+        return not_quarantined(change.before, UNNAMED_TABLE, eta.unnamed(predicted.result()))
+
+    _merge_state(change, poll.tables, poll.touched, by_poll=True)
+    _record(change, poll.decoded, refreshed=True)
+    predicted = in_background(change.store.spark, predict)
+    change.replace(LIVE_ETA.name, arrivals, parts)
+    change.append(UNNAMED_TABLE, rejected)
 
 
 def _refresh_turns(
-    change: Change, entities: DataFrame, polls: DataFrame, policy: NullPolicy, zone: str
+    change: Change, fresh: PolledState, polls: DataFrame, touched: Mapping[str, Parts], zone: str
 ) -> None:
-    """The outcome of `_refresh` after each of several polls, from the state before the first."""
-    before, polls = change.before, materialize(polls)
-    state = materialize_all(backlog.state_by_turn(before, entities, polls, policy))
-
-    fresh = eta.live_eta(state, before, zone)
-    change.replace(LIVE_ETA.name, backlog.merge_turns(before[LIVE_ETA.name], fresh, polls))
-    unnamed = backlog.by_name(eta.unnamed_stop_updates(state, before))
+    """The outcome of a refresh after each of several polls, from the state before the first."""
+    before, polls, parts = change.before, materialize(polls), touched[LIVE_ETA.name]
+    stored = {name: before.read(name, parts) for name in (*eta.ETA_INPUTS, LIVE_ETA.name)}
+    state = backlog.state_by_turn(stored, fresh.entities, polls, fresh.policy)
+    predicted = materialize(eta.live_eta(state, before, zone, keep_unnamed=True))
+
+    merged = backlog.merge_turns(stored[LIVE_ETA.name], eta.named(predicted), polls)
+    change.replace(LIVE_ETA.name, merged, parts)
+    unnamed = backlog.by_name(eta.unnamed(predicted))
     first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
     quarantine(change, UNNAMED_TABLE, first_seen)
 
 
-def _entities_by_turn(store: Store, snapshots: DataFrame) -> DataFrame:
-    """The new snapshots' rows with `turn`, the place of their poll among their authority's."""
-    unseen = _unseen(store.current(), snapshots)
-    polls = unseen.select("authority", "poll_at").distinct()
-    turn = F.row_number().over(Window.partitionBy("authority").orderBy("poll_at"))
-    decoded = lookup(decode_feed(unseen), polls.withColumn("turn", turn), ["authority", "poll_at"])
-    return with_entity_rows(decoded)
+def _touched(version: Version, entities: DataFrame, turn: Column) -> dict[int, dict[str, Parts]]:
+    """For each turn, the tables that it changes, with the buckets in which it does."""
+    changes = (F.bool_or(rule.counts()).alias(name) for name, rule in RULES.items())
+    buckets = entities.groupBy(turn.alias("turn"), version.part(LIVE_ETA.name).alias("bucket"))
+    touched: dict[int, dict] = defaultdict(dict)
+    for row in buckets.agg(*changes).collect():
+        for name in (LIVE_ETA.name, *(name for name in RULES if row[name])):
+            touched[row.turn].setdefault(name, set()).add(row.bucket)
+    return touched
 
 
-def _clocks(decoded: DataFrame, zone: str) -> DataFrame:
-    as_of = F.convert_timezone(F.lit("UTC"), F.lit(zone), "poll_at").alias("as_of")
-    return decoded.select("authority", "turn", as_of).distinct()
+def _new_snapshots(
+    version: Version, snapshots: DataFrame, refreshing: bool, silent: DataFrame | None = None
+) -> DataFrame:
+    """The snapshots still to apply, with `is_logged`, their poll's `clock`, and its `turn`.
 
-
-def _unseen(version: Version, snapshots: DataFrame) -> DataFrame:
-    """The snapshots that are in neither log. Only the logs of their own days are read."""
+    An authority's turns number its clocks from 1. A poll's clock is its own time, or that of a
+    later poll which was applied before it. A `silent` poll is a snapshot without a fetch, which
+    leaves nothing to log.
+    """
+    polled = snapshots.select(*SNAPSHOT_KEY, "poll_at", "fetched_at")
+    polled = polled if silent is None else union_all([polled, silent])
+    new = polled.distinct().withColumn("clock", F.col("poll_at"))
+    if version.has_files(_PROGRESS):
+        (since,) = polled.agg(F.min(version.part(_PROGRESS))).first()
+        days = {day for day in version.parts(_PROGRESS) if since and day >= since}
+        applied = version.read(_PROGRESS, days).where("refreshed" if refreshing else "true")
+        key = F.struct(*SNAPSHOT_KEY, "poll_at")
+        new = lookup(new, applied.select(key.alias("done")), key == F.col("done"), "left_anti")
+        latest = applied.groupBy("authority").agg(F.max("poll_at").alias("latest"))
+        new = lookup(new, latest, ["authority"]).withColumn("clock", F.greatest("clock", "latest"))
+
+    turn = F.row_number().over(Window.partitionBy("authority").orderBy("clock"))
+    turns = new.select("authority", "clock").distinct().withColumn("turn", turn)
+    new = materialize(_with_logged(version, lookup(new, turns, ["authority", "clock"]), polled))
+    fetched = only_listed(snapshots, new.drop("fetched_at"), ["poll_at", *SNAPSHOT_KEY])
+    if silent is None:
+        return fetched
+    return union_all([fetched, new.where("fetch_id IS NULL").withColumn("is_logged", F.lit(True))])
+
+
+def _with_logged(version: Version, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add whether each snapshot `is_logged`. Only the logs of the days in `among` are read."""
     if not any(map(version.has_files, _SNAPSHOT_LOGS)):
-        return snapshots
-    days = days_of(snapshots, F.col("fetched_at").cast("date"))
-    seen = union_all(version.read(name, days).select(*SNAPSHOT_KEY) for name in _SNAPSHOT_LOGS)
-    return lookup(snapshots, seen, SNAPSHOT_KEY, "left_anti")
+        return rows.withColumn("is_logged", F.lit(False))
+    logged = union_all(
+        version.read(name, version.parts_shared_with(name, rows if among is None else among))
+        .selectExpr(*SNAPSHOT_KEY, "true AS is_logged")
+        for name in _SNAPSHOT_LOGS
+    )
+    return lookup(rows, logged, SNAPSHOT_KEY).fillna({"is_logged": False})
+
+
+def _clocks(decoded: DataFrame, zone: str) -> DataFrame:
+    as_of = F.convert_timezone(F.lit("UTC"), F.lit(zone), "clock").alias("as_of")
+    return decoded.select("authority", "turn", as_of).distinct()

@@ -38,13 +38,13 @@ def expire_entities(store: Store, before: datetime) -> DataFrame:
 def expire_fetches(store: Store, before: datetime) -> None:
     """Delete the fetches made before a time from the logs. Their entities stay, without the link.
 
-    The logs tell jobs what they have seen, so take older snapshots out of the landing folder first.
+    The jobs still know that they have applied these fetches, and will not take them in again.
     """
     expired = F.col("fetched_at") < moment(before)
     with store.change() as change:
 
         def expire(log: str) -> DataFrame:
-            days = {day for day in change.days(log) if day <= utc_day(before)}
+            days = {day for day in change.parts(log) if day <= utc_day(before)}
             old = change.read(log, days)
             if days:
                 change.replace(log, old.where(~expired), days)
@@ -57,12 +57,11 @@ def expire_fetches(store: Store, before: datetime) -> None:
 
 
 def compact(store: Store) -> None:
-    """Rewrite the many small folders that appends leave as one per table, or per table and day."""
+    """Rewrite the many small folders that appends leave as one per table, or per table and part."""
     with store.change() as change:
         for name, contents in change.before.tables.items():
-            crowded = {
-                day for day, count in Counter(contents.folders.values()).items() if count > 1
-            }
+            folders = Counter(contents.folders.values())
+            crowded = {part for part, count in folders.items() if count > 1}
             if crowded:
                 change.replace(name, change.read(name, crowded).hint("rebalance"), crowded)
 

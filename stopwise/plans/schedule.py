@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators import deliveries
-from stopwise.operators.keyed import lookup, replace_by_key, union_all
+from stopwise.operators.keyed import lookup, merge_by_key, only_listed
 from stopwise.operators.records import accepted, check_records, rejected_records, typed_records
 from stopwise.plans.setup import count_by_table, quarantine
 from stopwise.schemas import TIMETABLE
-from stopwise.scratch import Staging, materialize_all
+from stopwise.scratch import Staging, materialize, materialize_all
 from stopwise.session import side_by_side
-from stopwise.sources.archives import TIMETABLE_FILES, count_feed_records, read_feed_files
+from stopwise.sources.archives import TIMETABLE_FILES, directories, split_records, unpack
 from stopwise.store import Change, Store, Version
 
 
@@ -54,18 +54,18 @@ class Load:
 def load_schedule(store: Store, archives: DataFrame, reload_shapes: bool = False) -> Load:
     """Unpack zipped deliveries, merge their good records by key and quarantine the others.
 
-    The eight tables, the quarantine and the audit log are committed together, and archives that
-    are already in the log are passed over. So the job can be run again after any failure.
+    The eight tables, the quarantine and the audit log are committed together with a note of
+    the archives, which later runs pass over. So the job can be run again after any failure.
 
     Rows that a delivery does not name stay. With `reload_shapes`, though, an agency that delivers
     shapes loses all its stored ones.
     """
-    with store.change() as change:
-        fresh = _unlogged(change, archives)
-        checked = check_records(read_feed_files(fresh, TIMETABLE_FILES), change.before)
+    with Staging(store.spark) as staging, store.change() as change:
+        unpacked = staging.keep(unpack(_not_in(change, "loaded_archives", archives), TIMETABLE_FILES))
+        change.append("loaded_archives", directories(unpacked))
+        _log(change, unpacked)
+        checked = check_records(split_records(unpacked), change.before)
         _merge(change, checked, reload_shapes)
-        records = (r.selectExpr("feed_seq", f"'{n}.txt' AS file_name") for n, r in checked.items())
-        _log(change, fresh, deliveries.load_row_counts(union_all(records)))
     return Load(change.before, change, checked)
 
 
@@ -102,31 +102,35 @@ def quarantine_records(store: Store, records: DataFrame, tables: Collection[str]
 
 
 def log_archives(store: Store, archives: DataFrame) -> None:
-    """Add archives to the audit log without loading them. A later load will pass them over."""
+    """Add archives to the audit log without loading them. They can still be loaded afterwards."""
     with store.change() as change:
-        fresh = _unlogged(change, archives)
-        _log(change, fresh, count_feed_records(fresh, TIMETABLE_FILES))
+        unpacked = unpack(_not_in(change, "gtfs_fetches", archives), TIMETABLE_FILES)
+        _log(change, materialize(unpacked.drop("header", "text")))
 
 
-def _unlogged(version: Version, archives: DataFrame) -> DataFrame:
-    return lookup(archives, version["gtfs_fetches"], ["feed_seq"], "left_anti")
+def _not_in(version: Version, table: str, archives: DataFrame) -> DataFrame:
+    if not version.has_files(table):
+        return archives
+    new = archives.select("feed_seq").subtract(version[table].select("feed_seq"))
+    return only_listed(archives, materialize(new), ["feed_seq"])
 
 
-def _log(change: Change, archives: DataFrame, counts: DataFrame) -> None:
-    change.append("gtfs_fetches", deliveries.schedule_fetch_log(archives, counts))
+def _log(change: Change, unpacked: DataFrame) -> None:
+    entries = deliveries.schedule_fetch_log(unpacked)
+    change.append("gtfs_fetches", entries.join(change["gtfs_fetches"], "feed_seq", "left_anti"))
 
 
 def _merge(change: Change, checked: Mapping[str, DataFrame], reload_shapes: bool) -> None:
     def merge(name: str) -> None:
         stored, records = change[name], accepted(checked[name])
-        if records.isEmpty():
+        if not (count := records.count()):
             return
         if reload_shapes and name == "shapes":
             reloaded = records.select("agency_id").distinct()
             stored = lookup(stored, reloaded, ["agency_id"], "left_anti")
         fresh = records.withColumn("store_version", F.lit(change.number))
         key = TIMETABLE[name].key
-        change.replace(name, replace_by_key(stored, fresh, key, "feed_seq", "row_pos"))
+        change.replace(name, merge_by_key(stored, fresh, count, key, "feed_seq", "row_pos"))
 
     def reject() -> None:
         quarantine(change, "rejected_records", rejected_records(checked))

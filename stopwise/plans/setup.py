@@ -8,18 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators.keyed import lookup, union_all
-from stopwise.schemas import DECLARED, STORE_TABLES, TIMETABLE, Tables
-from stopwise.store import Change, Store
-
-
-def create_store(store: Store, timetable: Tables | None = None) -> DataFrame:
+from stopwise.schemas import (
+    AUTHORITY_BUCKETS,
+    DECLARED,
+    STORE_TABLES,
+    TIMETABLE,
+    Tables,
+    by_authority,
+)
+from stopwise.store import Change, Store, Version
+
+
+def create_store(
+    store: Store, timetable: Tables | None = None, buckets: int = AUTHORITY_BUCKETS
+) -> DataFrame:
     """Create all declared tables empty, discarding what they held, and copy in a timetable.
 
-    Returns the number of rows that each table then holds.
+    The realtime tables are filed in so many `buckets` of authorities, which are the units that a
+    poll rewrites. Returns the number of rows that each table then holds.
     """
     with store.change() as change:
-        for name in DECLARED:
-            change.reset(name)
+        for name, table in DECLARED.items():
+            realtime = table.filed_by == by_authority()
+            change.reset(name, filed_by=by_authority(buckets) if realtime else None)
         if timetable is not None:
             provenance = {"feed_seq": F.lit(None), "store_version": F.lit(change.number)}
             for name in TIMETABLE:
@@ -35,7 +46,11 @@ def create_store(store: Store, timetable: Tables | None = None) -> DataFrame:
 
 def quarantine(change: Change, name: str, rejected: DataFrame) -> None:
     """Add rows to a quarantine table, unless it holds their keys already."""
-    change.append(name, lookup(rejected, change[name], DECLARED[name].key, "left_anti"))
+    change.append(name, not_quarantined(change, name, rejected))
+
+
+def not_quarantined(version: Version, name: str, rejected: DataFrame) -> DataFrame:
+    return lookup(rejected, version[name], DECLARED[name].key, "left_anti")
 
 
 def count_by_table(

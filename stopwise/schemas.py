@@ -37,8 +37,9 @@ class Link:
 class Table:
     """A declared table.
 
-    `provenance` columns are stored after the others and trace each row. A table that grows with
-    time is `filed_by` the day of one of its timestamps, so that jobs can skip the other days.
+    `provenance` columns are stored after the others and trace each row. A large table is partitioned
+    by the SQL expression `filed_by`, so that jobs can skip the parts that they do not touch. Its
+    files are `sorted_by` the columns that readers filter on.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Table:
     links: tuple[Link, ...] = ()
     provenance: Mapping[str, str] = field(default_factory=dict)
     filed_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -59,6 +61,19 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+AUTHORITY_BUCKETS = 4
+LONG_SESSIONS = "-1"
+
+
+def by_authority(buckets: int = AUTHORITY_BUCKETS) -> str:
+    return f"pmod(hash(authority), {buckets})"
+
+
+def _by_feed_day(time: str) -> str:
+    """A feed's clock may name any day at all, so its days share a fixed round of folders."""
+    return f"pmod(unix_date(date({time})), 64)"
+
+
 def _by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}
 
@@ -179,6 +194,7 @@ TIMETABLE = _by_name(
         required=("trip_id", "stop_id", "stop_sequence"),
         links=(Link("trips", ("trip_id",)), Link("stops", ("stop_id",))),
         provenance=_DELIVERED,
+        sorted_by=("trip_id", "stop_sequence"),
     ),
     Table(
         "shapes",
@@ -202,7 +218,7 @@ _ENTITY_COLUMNS = dict.fromkeys(ENTITY, TEXT)
 
 # When and where an entity row was received. Receipts sort in the order in which rows came in.
 RECEIPT = f"struct<fetched_at:{TIME},fetch_id:{LONG},entity_pos:{INT}>"
-_RECEIVED = {"receipt": RECEIPT, "store_version": LONG}
+_RECEIVED = {"receipt": RECEIPT, "poll_at": TIME, "store_version": LONG}
 _TO_AUTHORITY = Link("rt_authorities", ("authority",))
 _TO_FETCH = Link("feed_fetches", ("last_fetch_id",))
 _TRIP_COLUMNS = {
@@ -233,6 +249,7 @@ def _entity_table(name: str, columns: Mapping[str, str]) -> Table:
         required=(*ENTITY, "updated_at"),
         links=(_TO_AUTHORITY, _TO_FETCH),
         provenance=_RECEIVED,
+        filed_by=by_authority(),
     )
 
 
@@ -246,6 +263,7 @@ def _child_table(
         required=(*ENTITY, *place),
         links=(Link(parent, ENTITY),),
         provenance=_RECEIVED,
+        filed_by=by_authority(),
     )
 
 
@@ -379,6 +397,8 @@ LIVE_ETA = Table(
     required=(*ENTITY, "stop_id", "eta_source"),
     links=(_TO_AUTHORITY, Link("trip_updates", ENTITY)),
     provenance={"refreshed_at": TIME},
+    filed_by=by_authority(),
+    sorted_by=("stop_id", "eta"),
 )
 
 LOGS = _by_name(
@@ -417,7 +437,19 @@ LOGS = _by_name(
         key=("fetch_id",),
         required=("fetch_id", "authority", "endpoint", "fetched_at", "status"),
         links=(_TO_AUTHORITY,),
-        filed_by="fetched_at",
+        filed_by="date(fetched_at)",
+    ),
+)
+
+# What the jobs have applied. Unlike the logs, these tables decide what a job passes over.
+PROGRESS = _by_name(
+    Table("loaded_archives", {"feed_seq": LONG}, key=("feed_seq",), required=("feed_seq",)),
+    Table(
+        "applied_snapshots",
+        {"authority": TEXT, "poll_at": TIME, "fetch_id": LONG, "refreshed": "boolean"},
+        key=("authority", "poll_at", "fetch_id", "refreshed"),
+        required=("authority", "poll_at", "refreshed"),
+        filed_by="date(poll_at)",
     ),
 )
 
@@ -442,7 +474,7 @@ QUARANTINE = _by_name(
         {"fetch_id": LONG, "authority": TEXT, "endpoint": TEXT, "fetched_at": TIME, "reason": TEXT},
         key=("fetch_id",),
         required=("fetch_id", "authority", "endpoint", "fetched_at", "reason"),
-        filed_by="fetched_at",
+        filed_by="date(fetched_at)",
     ),
     Table(
         "rejected_stop_updates",
@@ -497,21 +529,22 @@ STREAMED = _by_name(
         key={"agency_id": TEXT, "route_id": TEXT, "window_start": TIME},
         columns={"readings": LONG, "late_readings": LONG, "mean_delay": DOUBLE, "max_delay": INT},
         provenance={"total_delay": LONG},
-        filed_by="window_start",
+        filed_by=_by_feed_day("window_start"),
     ),
     _keyed(
         "seen_delays",
         key={"authority": TEXT, "trip_id": TEXT, "read_at": TIME, "delay": INT},
         columns={},
-        filed_by="read_at",
+        filed_by=_by_feed_day("read_at"),
     ),
     _keyed(
         "vehicle_sessions",
         key={**_VEHICLE_COLUMNS, "started_at": TIME},
         columns={"ended_at": TIME, "reports": LONG},
-        filed_by="ended_at",
+        filed_by=f"if(ended_at - started_at > INTERVAL 1 DAY, {LONG_SESSIONS},"
+        f" {_by_feed_day('ended_at')})",
     ),
-    _keyed("seen_reports", key=_REPORT_COLUMNS, columns={}, filed_by="reported_at"),
+    _keyed("seen_reports", key=_REPORT_COLUMNS, columns={}, filed_by=_by_feed_day("reported_at")),
     _keyed(
         "updates_with_positions",
         key={
@@ -529,7 +562,7 @@ STREAMED = _by_name(
             "longitude": FLOAT,
             "occupancy_status": INT,
         },
-        filed_by="fetched_at",
+        filed_by="date(fetched_at)",
     ),
     _keyed(
         "seen_trip_rows",
@@ -544,19 +577,20 @@ STREAMED = _by_name(
             "longitude": FLOAT,
             "occupancy_status": INT,
         },
-        filed_by="fetched_at",
+        filed_by="date(fetched_at)",
     ),
     _keyed(
         "alert_versions",
         key={**_ENTITY_COLUMNS, "version": INT},
         columns={"valid_from": TIME, "valid_to": TIME, **ALERT_CONTENT},
         provenance={"receipt": RECEIPT},
+        filed_by="coalesce(string(date(valid_to)), 'open')",
     ),
     _keyed(
         "seen_alerts",
         key={**_ENTITY_COLUMNS, "receipt": RECEIPT},
         columns=ALERT_CONTENT,
-        filed_by="receipt.fetched_at",
+        filed_by="date(receipt.fetched_at)",
     ),
 )
 
@@ -579,7 +613,7 @@ HISTORIES = _by_name(
             "occupancy_percentage": INT,
         },
         provenance={"receipt": RECEIPT},
-        filed_by="reported_at",
+        filed_by=_by_feed_day("reported_at"),
     ),
     _keyed(
         "stop_prediction_history",
@@ -597,9 +631,9 @@ HISTORIES = _by_name(
             "assigned_stop_id": TEXT,
             "stop_headsign": TEXT,
         },
-        filed_by="fetched_at",
+        filed_by="date(fetched_at)",
     ),
 )
 
 STORE_TABLES = {**TIMETABLE, **LOGS, **STATE, LIVE_ETA.name: LIVE_ETA}
-DECLARED = {**STORE_TABLES, **QUARANTINE, **STREAMED, **HISTORIES}
+DECLARED = {**STORE_TABLES, **PROGRESS, **QUARANTINE, **STREAMED, **HISTORIES}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,15 +19,20 @@ from stopwise.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+_to_release: ContextVar[list[DataFrame] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stopwise-")
+        own = Location(spark, f"file:{tempfile.mkdtemp(prefix='stopwise-')}")
+        own.file_system.deleteOnExit(own.path)
+        folder = str(own)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -39,7 +48,33 @@ def new_folder(spark: SparkSession) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _checkpoints.add(kept)
+    if (scope := _to_release.get()) is not None:
+        scope.append(kept)
+    return kept
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the files that `materialize` wrote for these rows, which nothing may read again."""
+    if rows in _checkpoints:
+        _checkpoints.discard(rows)
+        written = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        folder = Location(rows.sparkSession, written)
+        folder.file_system.delete(folder.path, True)
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Release all that a job materializes, so that a session which repeats it piles nothing up."""
+    scope: list[DataFrame] = []
+    token = _to_release.set(scope)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for rows in scope:
+            release(rows)
 
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

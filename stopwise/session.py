@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,7 @@ def in_background(spark: SparkSession, action: Callable, *arguments) -> Future:
     """Start a Spark action without waiting for it, in the caller's job group and pool."""
     thread = ThreadPoolExecutor(max_workers=1, thread_name_prefix="stopwise")
     try:
-        return thread.submit(inheritable_thread_target(spark)(action), *arguments)
+        return thread.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
     finally:
         thread.shutdown(wait=False)
 

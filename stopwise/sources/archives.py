@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopwise.operators.keyed import without_repeats
 from stopwise.schemas import TIMETABLE
 
 # The unpacker travels with the tasks, so executors need not have this package installed.
@@ -33,6 +34,9 @@ TIMETABLE_FILES = tuple(f"{table}.txt" for table in TIMETABLE)
 
 _BLOCK_CHARACTERS = 1 << 17
 _BLOCKS_PER_BATCH = 64
+_HELD_BYTES = 128 << 20
+_BLOCK_COLUMNS = "file_name string, header array<string>, row_pos bigint, records bigint, text string"
+_DIRECTORY = "files array<struct<file_name: string, member: string, size_bytes: bigint>>"
 _FILE_COLUMNS = "feed_seq bigint, agency_id string, file_name string"
 
 # What zipfile and its decompressors raise for damaged, encrypted or unsupported content.
@@ -48,69 +52,70 @@ _UNREADABLE = (
 )
 
 
-def open_archives(archives: DataFrame) -> DataFrame:
-    """Replace the `content` of each distinct archive by `files`, the list of its text files.
+def unpack(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    """Open each distinct archive once, and replace its `content` by rows of two kinds.
 
-    The list is null if the content does not open as a zip. Only the zip's directory is read.
+    One row lists its text `files`, or has null there if the content does not open as a zip. The
+    others hold the readable files, all or the named ones, in blocks of `text`, each with its
+    `file_name`, its `header` and some whole `records` from `row_pos` on. A file that cannot be
+    unpacked or is not UTF-8 gives no blocks at all, and disturbs no other file.
     """
+    found = StructType.fromDDL(f"{_BLOCK_COLUMNS}, {_DIRECTORY}")
+    found_type = pa.struct(to_arrow_schema(found))
+
+    def open_zips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (
+                (number, row)
+                for number, content in enumerate(batch["content"])
+                for row in _archive_rows(content.as_py(), file_names)
+            )
+            while some := list(islice(rows, _BLOCKS_PER_BATCH)):
+                numbers, values = zip(*some)
+                origin = batch.drop_columns("content").take(list(numbers))
+                columns = [*origin.columns, *pa.array(values, found_type).flatten()]
+                yield pa.record_batch(columns, [*origin.column_names, *found.names])
 
-    @F.udf("array<struct<file_name:string,member:string,size_bytes:bigint>>", useArrow=True)
-    def directory(content: bytes | None) -> list[tuple] | None:
-        archive = _open(content)
-        if archive is None:
-            return None
-        return [(name, m.filename, m.file_size) for name, m in _text_files(archive).items()]
-
-    listed = archives.withColumn("files", directory.asNondeterministic()("content"))
-    return listed.drop("content").distinct()
+    schema = StructType([*archives.drop("content").schema, *found])
+    return without_repeats(archives, "feed_seq").mapInArrow(open_zips, schema)
 
 
-def list_feed_files(archives: DataFrame) -> DataFrame:
-    """One row per archive and text file; `known` marks the files of the timetable tables."""
-    files = open_archives(archives.select("feed_seq", "content"))
-    return files.select("feed_seq", F.inline("files")).withColumn(
-        "known", F.col("file_name").isin(*TIMETABLE_FILES)
-    )
+def directories(unpacked: DataFrame) -> DataFrame:
+    """The one row of each unpacked archive that lists its `files`."""
+    return unpacked.where("file_name IS NULL").drop("file_name", "header", "row_pos", "records", "text")
 
 
-def read_feed_files(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
-    """One row per CSV record of each distinct archive, from all text files or the named ones.
+def split_records(unpacked: DataFrame) -> DataFrame:
+    """One row per CSV record of the unpacked files.
 
     A record keeps its archive's `feed_seq` and configured `agency_id`, its place `row_pos`, the
-    file's `header` and its own `cells`. A file that cannot be unpacked or is not UTF-8 gives no
-    records at all, and disturbs no other file.
+    file's `header` and its own `cells`.
     """
-    blocks = text_blocks(archives, file_names).repartition("feed_seq", "file_name", "row_pos")
-    return blocks.mapInArrow(
+    blocks = unpacked.where("file_name IS NOT NULL").select(
+        "feed_seq", "agency_id", "file_name", "header", "row_pos", "records", "text"
+    )
+    return blocks.repartition("feed_seq", "file_name", "row_pos").mapInArrow(
         _split_cells, f"{_FILE_COLUMNS}, row_pos bigint, header array<string>, cells array<string>"
     )
 
 
-def count_feed_records(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+def count_records(unpacked: DataFrame) -> DataFrame:
     """The `row_count` of each file that has any records, without turning them into cells."""
-    blocks = text_blocks(archives, file_names)
+    blocks = unpacked.where("file_name IS NOT NULL")
     return blocks.groupBy("feed_seq", "file_name").agg(F.sum("records").alias("row_count"))
 
 
-def text_blocks(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
-    """The readable files in blocks of `text`, each with some whole `records` from `row_pos` on."""
-    schema = StructType.fromDDL(
-        f"{_FILE_COLUMNS}, header array<string>, row_pos bigint, records bigint, text string"
+def list_feed_files(archives: DataFrame) -> DataFrame:
+    """One row per archive and text file; `known` marks the files of the timetable tables."""
+    files = directories(unpack(archives.select("feed_seq", "content"), file_names=()))
+    return files.select("feed_seq", F.inline("files")).withColumn(
+        "known", F.col("file_name").isin(*TIMETABLE_FILES)
     )
-    block_type = pa.struct(to_arrow_schema(schema))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            (feed_seq.as_py(), agency_id.as_py(), *block)
-            for batch in batches
-            for feed_seq, agency_id, content in zip(*batch.columns)
-            for block in _archive_blocks(content.as_py(), file_names)
-        )
-        while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, block_type))
 
-    distinct = archives.select("feed_seq", "agency_id", "content").dropDuplicates(["feed_seq"])
-    return distinct.mapInArrow(cut, schema)
+def read_feed_files(archives: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    """One row per CSV record of each distinct archive, from all text files or the named ones."""
+    return split_records(unpack(archives.select("feed_seq", "agency_id", "content"), file_names))
 
 
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
@@ -130,52 +135,72 @@ def _text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper
     return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig")
 
 
-def _is_readable(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
-    """Read a file to its end, so that damage is found before any of its records is passed on."""
-    try:
-        with _text(archive, member) as text:
-            while text.read(_BLOCK_CHARACTERS):
-                pass
-    except _UNREADABLE:
-        return False
-    return True
-
-
 def _records(lines: Iterable[str]) -> Iterator[list[str]]:
     """The cells of each record, however long they are. An empty line is no record."""
     csv.field_size_limit(2**31 - 1)
     return filter(None, csv.reader(lines))
 
 
-def _archive_blocks(content: bytes | None, file_names: Collection[str] | None) -> Iterator[tuple]:
+def _archive_rows(content: bytes | None, file_names: Collection[str] | None) -> Iterator[tuple]:
     archive = _open(content)
-    for name, member in (_text_files(archive) if archive else {}).items():
-        if (file_names is None or name in file_names) and _is_readable(archive, member):
-            with _text(archive, member) as text:
-                yield from ((name, *block) for block in _file_blocks(text))
+    members = _text_files(archive) if archive else {}
+    listed = [(name, member.filename, member.file_size) for name, member in members.items()]
+    yield None, None, None, None, None, listed if archive else None
+    for name, member in members.items():
+        if file_names is None or name in file_names:
+            yield from ((name, *block, None) for block in _sound_blocks(archive, member))
 
 
-def _file_blocks(text: Iterable[str]) -> Iterator[tuple[list[str], int, int, str]]:
-    """Each block's header, first place, number of records and text.
+def _sound_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterable[tuple]:
+    """A file's blocks, or none if it is damaged anywhere.
 
-    A line break may lie inside quotes, so the CSV reader decides where a record ends.
+    They are held back until the file's end is seen. Only a file too large for that is read twice.
     """
-    block = io.StringIO()
+    try:
+        if member.file_size <= _HELD_BYTES:
+            return list(_file_blocks(_text(archive, member)))
+        with _text(archive, member) as text:
+            while text.read(_BLOCK_CHARACTERS):
+                pass
+    except _UNREADABLE:
+        return []
+    return _file_blocks(_text(archive, member))
+
 
-    def copied_lines() -> Iterator[str]:
-        for line in text:
-            block.write(line)
+def _file_blocks(text: io.TextIOWrapper) -> Iterator[tuple[list[str], int, int, str]]:
+    """Each block's header, first place, number of records and text.
+
+    Without quotes, every line is a record, and the block need not be parsed to be cut.
+    """
+    with text:
+        header, start = next(_records(text), []), 0
+        while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+            if '"' in block:
+                block, count = _whole_records(block, text)
+            else:
+                lines = block.split("\n")
+                count = len(lines) - lines.count("")
+            if count:
+                yield header, start, count, block
+                start += count
+
+
+def _whole_records(block: str, rest: io.TextIOWrapper) -> tuple[str, int]:
+    """A block that may end inside quotes, completed from the `rest`, and its number of records."""
+    own, added = io.StringIO(block), []
+
+    def lines() -> Iterator[str]:
+        yield from iter(own.readline, "")
+        for line in iter(rest.readline, ""):
+            added.append(line)
             yield line
 
-    records = _records(copied_lines())
-    header = next(records, [])
-    block, start, end = io.StringIO(), 0, 0
-    for end, _ in enumerate(records, start=1):
-        if block.tell() >= _BLOCK_CHARACTERS:
-            yield header, start, end - start, block.getvalue()
-            block, start = io.StringIO(), end
-    if end > start:
-        yield header, start, end - start, block.getvalue()
+    count = 0
+    for _ in _records(lines()):
+        count += 1
+        if own.tell() == len(block):
+            break
+    return block + "".join(added), count
 
 
 def _split_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,50 +4,81 @@
     <snapshots>/poll=<epoch ms>/authority=<name>/endpoint=<name>/<fetch time in epoch ms>.pb
 
 Files are never changed once they have landed. A poll's folder should appear whole, by a rename.
-Spark does not list files of zero bytes, so a failed fetch counts only if it leaves some text.
-A manifest, which is a CSV file with a header, holds what the paths do not tell.
+A file of zero bytes is a failed download like any other. A manifest, which is a CSV file with a
+header, holds what the paths do not tell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from stopwise.files import Location
 from stopwise.functions.times import from_epoch
+from stopwise.operators.keyed import union_all
+from stopwise.schemas import LONG, TEXT, ddl
 from stopwise.sources.dataset import INPUT_COLUMNS
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_ARCHIVES = "*.zip", {"authority": TEXT, "feed_seq": LONG}
+_SNAPSHOTS = "*.pb", {"poll": LONG, "authority": TEXT, "endpoint": TEXT}
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder that a stream follows.
+
+    `arrivals` starts a batch whenever files have landed, but like any scan it has no row for an
+    empty file. A batch therefore takes its rows from `read`, which gives the folder as it is then.
+    """
+
+    arrivals: DataFrame
+    read: Callable[[], DataFrame]
 
 
 def landed_archives(
     spark: SparkSession, folder: str, manifest: str, stream: bool = False
-) -> DataFrame:
-    """The landed zip files as `schedule_archives` rows, all at once or as a stream.
+) -> DataFrame | Landing:
+    """The landed zip files as `schedule_archives` rows, or the folder for a stream to follow.
 
     The manifest has the columns authority, archive_name and agency_id.
     """
-    files = _files(spark, folder, "*.zip", "authority string, feed_seq bigint", stream)
-    archives = files.withColumns(
-        {"archive_name": _file_name(), "fetched_at": _utc(F.unix_millis("modificationTime"))}
-    )
+    if stream:
+        read = partial(landed_archives, spark, folder, manifest)
+        return Landing(_scan(spark.readStream, folder, *_ARCHIVES), read)
+    files, empty = _files(spark, folder, *_ARCHIVES)
+    # Only the file system knows when an empty file landed, and it is asked for these alone.
+    landed = [(path, Location(spark, path).modified_ms()) for (path,) in empty.select("path").collect()]
+    if landed:
+        times = spark.createDataFrame(landed, "path string, landed_ms bigint")
+        files = union_all([files, empty.join(times, "path")])
+    archives = files.withColumns({"archive_name": F.col("name"), "fetched_at": _utc("landed_ms")})
     described = _describe(archives, manifest, ["authority", "archive_name"], ["agency_id"])
     return described.select(*INPUT_COLUMNS["schedule_archives"])
 
 
 def landed_snapshots(
     spark: SparkSession, folder: str, manifest: str, stream: bool = False
-) -> DataFrame:
-    """The landed snapshot files as `rt_snapshots` rows, all at once or as a stream.
+) -> DataFrame | Landing:
+    """The landed snapshot files as `rt_snapshots` rows, or the folder for a stream to follow.
 
     The manifest has the columns authority, endpoint, url and entity_type. A fetch's id is derived
     from its place within the folder, so it is the same in every run.
     """
-    files = _files(spark, folder, "*.pb", "poll bigint, authority string, endpoint string", stream)
-    fetched_ms = F.substring_index(_file_name(), ".", 1).cast("long")
-    snapshots = files.withColumns(
+    if stream:
+        read = partial(landed_snapshots, spark, folder, manifest)
+        return Landing(_scan(spark.readStream, folder, *_SNAPSHOTS), read)
+    fetched_ms = F.substring_index("name", ".", 1).cast("long")
+    snapshots = union_all(_files(spark, folder, *_SNAPSHOTS)).withColumns(
         {
             "fetch_id": F.xxhash64("poll", "authority", "endpoint", fetched_ms),
-            "poll_at": _utc(F.col("poll")),
+            "poll_at": _utc("poll"),
             "fetched_at": _utc(fetched_ms),
         }
     )
@@ -55,29 +86,53 @@ def landed_snapshots(
     return described.select(*INPUT_COLUMNS["rt_snapshots"])
 
 
-def _files(
-    spark: SparkSession, folder: str, pattern: str, path_columns: str, stream: bool
+def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
+    return spark.read.csv(str(manifest), header=True)
+
+
+def _scan(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, levels: Mapping[str, str]
 ) -> DataFrame:
-    reader = spark.readStream if stream else spark.read
-    return (
-        reader.format("binaryFile")
-        .schema(f"{_FILE_COLUMNS}, {path_columns}")
-        .option("pathGlobFilter", pattern)
-        .load(str(folder))
-    )
+    binary = reader.format("binaryFile").schema(f"{_FILE_COLUMNS}, {ddl(levels)}")
+    return binary.option("pathGlobFilter", pattern).load(str(folder))
+
+
+def _files(
+    spark: SparkSession, folder: str, pattern: str, levels: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The files that have bytes and the empty ones, with `name` and the values of their folders.
 
+    A scan skips empty files, but the listing that Spark has made for it holds their names too.
+    """
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
+    scan = _scan(spark.read, folder, pattern, levels)
+    addresses = pa.table({"address": pa.array(scan.inputFiles(), pa.string())})
+    name = F.substring_index("path", "/", -1).alias("name")
+    files = (scan if len(addresses) else scan.limit(0)).select(
+        "path", name, *levels, "content", F.unix_millis("modificationTime").alias("landed_ms")
+    )
+    values = (
+        unescaped(F.regexp_extract("path", f".*/{level}=([^/]*)/", 1)).cast(kind).alias(level)
+        for level, kind in levels.items()
+    )
+    listed = (
+        spark.createDataFrame(addresses)
+        .select(unescaped(F.col("address")).alias("path"))
+        .select("path", name, *values, F.lit(b"").alias("content"))
+    )
+    return files, listed.join(files, ["name", *levels], "left_anti")
 
 
-def _utc(epoch_ms: Column) -> Column:
+def _utc(epoch_ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", epoch_ms, from_epoch(F.lit(0)))
 
 
 def _describe(files: DataFrame, manifest: str, key: list[str], values: list[str]) -> DataFrame:
     """Add the manifest's values. A file that it lacks stops the job rather than being lost."""
-    entries = files.sparkSession.read.csv(str(manifest), header=True).select(*key, *values)
+    entries = read_manifest(files.sparkSession, manifest).select(*key, *values)
     unlisted = F.raise_error(F.concat(F.lit("the manifest does not describe "), "path"))
     return files.join(entries, key, "left").withColumns(
         {name: F.coalesce(name, unlisted) for name in values}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from stopwise.operators.keyed import without_repeats
 from stopwise.sources import protocol
 
 # The decoder travels with the tasks, so executors need not have this package installed.
@@ -47,7 +48,9 @@ def decode_feed(snapshots: DataFrame, with_entities: bool = True) -> DataFrame:
     if with_entities:
         schema.add("entity", from_arrow_type(protocol.arrow_type("FeedEntity[]")))
     decode = partial(_decode_batches, with_entities=with_entities)
-    return snapshots.dropDuplicates(list(SNAPSHOT_KEY)).mapInArrow(decode, schema)
+    if with_entities:
+        return without_repeats(snapshots, "fetch_id").mapInArrow(decode, schema)
+    return snapshots.mapInArrow(decode, schema).distinct()
 
 
 def with_entity_rows(decoded: DataFrame) -> DataFrame:

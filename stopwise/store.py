@@ -5,17 +5,17 @@ to a new folder, and a small numbered JSON file, written last, lists the folders
 A job that stops halfway leaves the previous version in force.
 
     <store>/_versions/0000000007.json
-    <store>/<table>/<version>-<id>/[part=<day>/]*.parquet
+    <store>/<table>/<version>-<id>/[part=<value>/]*.parquet
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
-from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, field
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,34 +25,32 @@ from stopwise.files import Location, write_parts
 from stopwise.schemas import DECLARED, ddl
 from stopwise.session import in_background
 
-# Dates as yyyy-MM-dd.
-Days = Collection[str]
-
-
-def days_of(rows: DataFrame, day: Column) -> set[str]:
-    """The different dates in a column: as many as the rows span days, however many rows."""
-    days = rows.select(day.alias("day")).distinct().selectExpr("string(day)")
-    return {row[0] for row in days.collect()}
+# Some values of a table's `filed_by`, as text. None stands for all.
+Parts = Collection[str] | None
+# Rows, or a function that gives them and that is called in the background.
+Rows = DataFrame | Callable[[], DataFrame]
 
 
 class ConflictError(RuntimeError):
-    """Another job changed one of the same tables first. Run the job again."""
+    """Another job committed to the store first. Run the job again."""
 
 
 @dataclass(frozen=True)
 class Contents:
-    """A table's column types and its folders, each with the day it holds if it holds just one."""
+    """A table's column types and its folders, each with its value of `filed_by` if it has one."""
 
     columns: Mapping[str, str]
     folders: Mapping[str, str | None] = field(default_factory=dict)
+    filed_by: str | None = None
 
-    def on(self, days: Days | None) -> list[str]:
-        """The folders that may hold rows of the chosen days."""
-        return [
-            folder
-            for folder, day in self.folders.items()
-            if days is None or day is None or day in days
-        ]
+    @classmethod
+    def empty(cls, name: str) -> Contents:
+        table = DECLARED.get(name)
+        return cls(table.stored_columns, {}, table.filed_by) if table else cls({})
+
+    def of(self, parts: Parts) -> list[str]:
+        """The folders that may hold rows of the chosen parts."""
+        return [f for f, part in self.folders.items() if None in (parts, part) or part in parts]
 
 
 class Version:
@@ -66,33 +64,31 @@ class Version:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def contents(self, name: str) -> Contents | None:
-        if name not in self.tables and name in DECLARED:
-            return Contents(DECLARED[name].stored_columns)
-        return self.tables.get(name)
+    def contents(self, name: str) -> Contents:
+        return self.tables.get(name) or Contents.empty(name)
 
     def has_files(self, name: str) -> bool:
-        contents = self.contents(name)
-        return bool(contents and contents.folders)
-
-    def days(self, name: str) -> set[str]:
-        """The days by which a table is filed."""
-        contents = self.contents(name)
-        return set(contents.folders.values()) - {None} if contents else set()
-
-    def days_shared_with(self, name: str, rows: DataFrame) -> set[str]:
-        """The days of a table on which some of `rows` would be filed."""
-        days = self.days(name)
-        return days and days & days_of(rows, F.col(DECLARED[name].filed_by).cast("date"))
-
-    def read(self, name: str, days: Days | None = None) -> DataFrame:
-        """Read a table, or only the folders of some days. A declared table starts out empty."""
-        contents = self.contents(name)
-        if contents is None:
+        return bool(self.contents(name).folders)
+
+    def parts(self, name: str) -> set[str]:
+        """The parts that a table has."""
+        return set(self.contents(name).folders.values()) - {None}
+
+    def part(self, name: str) -> Column:
+        """The part of a table that a row belongs to."""
+        return F.expr(self.contents(name).filed_by or "NULL").cast("string")
+
+    def parts_shared_with(self, name: str, rows: DataFrame) -> set[str]:
+        """The parts that a table has and that some of `rows` belong to."""
+        parts = self.parts(name)
+        return parts and parts & {row[0] for row in rows.select(self.part(name)).distinct().collect()}
+
+    def read(self, name: str, parts: Parts = None) -> DataFrame:
+        """Read a table, or only the folders of some parts. A declared table starts out empty."""
+        contents, spark = self.contents(name), self.store.spark
+        if not contents.columns:
             raise KeyError(f"{self.store.location} has no table {name!r}")
-        spark = self.store.spark
-        paths = [self.store.path_of(folder) for folder in contents.on(days)]
-        if paths:
+        if paths := [self.store.path_of(folder) for folder in contents.of(parts)]:
             return spark.read.schema(ddl(contents.columns)).parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in contents.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -104,7 +100,7 @@ class Version:
 
 
 class Change(Version):
-    """The next version of a store, while it is being written.
+    """The version after `before`, while it is being written.
 
     Writes run side by side in the background. Reading a table waits for the write to it, if there
     is one, and gives the new rows.
@@ -115,20 +111,22 @@ class Change(Version):
         self.before = before
         self.writes: dict[str, Future[Contents]] = {}
 
-    def contents(self, name: str) -> Contents | None:
-        return self.writes[name].result() if name in self.writes else super().contents(name)
+    def contents(self, name: str) -> Contents:
+        return self.writes[name].result() if name in self.writes else self.before.contents(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: Rows) -> None:
         """Add rows to a table."""
-        current = self.contents(name)
-        self._start_write(name, rows, current.folders if current else {})
+        self._update(name, lambda current: self._write(name, rows, current))
+
+    def replace(self, name: str, rows: Rows, parts: Parts = None) -> None:
+        """Put `rows` in the place of what `read(name, parts)` gives: by default the whole table."""
+
+        def write(current: Contents) -> Contents:
+            replaced = set(current.of(parts))
+            kept = {f: part for f, part in current.folders.items() if f not in replaced}
+            return self._write(name, rows, replace(current, folders=kept))
 
-    def replace(self, name: str, rows: DataFrame, days: Days | None = None) -> None:
-        """Put `rows` in the place of what `read(name, days)` gives: by default the whole table."""
-        current = self.contents(name) or Contents({})
-        replaced = set(current.on(days))
-        kept = {folder: day for folder, day in current.folders.items() if folder not in replaced}
-        self._start_write(name, rows, kept)
+        self._update(name, write)
 
     def replace_several(self, names: Sequence[str], rows: DataFrame, table: Column) -> None:
         """Replace several tables in one pass over `rows`. Each row goes to the one named `table`.
@@ -136,46 +134,59 @@ class Change(Version):
         The rows must have the columns of all declared tables among them, with the declared types.
         """
         folder = self._new_folder(names[0])
-        parts = write_parts(rows, table, self.store.location / folder)
+        parts = write_parts(rows, table, self.store.location / folder, _order(names[0]))
         for name in names:
             columns = DECLARED[name].stored_columns if name in DECLARED else dict(rows.dtypes)
             folders = {f"{folder}/{parts[name]}": None} if name in parts else {}
-            self._set(name, Contents(columns, folders))
+            self._set(name, Contents(columns, folders, self.contents(name).filed_by))
 
-    def reset(self, name: str, *paths: str) -> None:
+    def reset(self, name: str, *paths: str, filed_by: str | None = None) -> None:
         """Make a declared table empty, or let it read existing Parquet files without a copy."""
-        folders = {str(Location(self.store.spark, path)): None for path in paths}
-        self._set(name, Contents(DECLARED[name].stored_columns, folders))
+        table, folders = DECLARED[name], {str(Location(self.store.spark, p)): None for p in paths}
+        self._set(name, Contents(table.stored_columns, folders, filed_by or table.filed_by))
+
+    def commit(self) -> None:
+        """Wait for the writes and make them visible, unless one failed or the store has moved on."""
+        wait(self.writes.values())
+        if written := {name: write.result() for name, write in self.writes.items()}:
+            tables = {**self.before.tables, **written}
+            draft = self.store.location / f"_versions/{uuid.uuid4().hex}.draft"
+            draft.write_text(json.dumps({name: asdict(t) for name, t in tables.items()}, indent=1))
+            try:
+                draft.rename(self.store.version_file(self.number))
+            except FileExistsError:
+                raise ConflictError(f"another job wrote version {self.number} first") from None
 
     def _set(self, name: str, contents: Contents) -> None:
-        if name in self.writes:
-            self.writes[name].result()
-        self.writes[name] = Future()
-        self.writes[name].set_result(contents)
+        self._update(name, lambda _: contents)
+
+    def _update(self, name: str, update: Callable[[Contents], Contents]) -> None:
+        earlier = self.writes.get(name)
+        self.writes[name] = in_background(
+            self.store.spark,
+            lambda: update(earlier.result() if earlier else self.before.contents(name)),
+        )
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _start_write(self, name: str, rows: DataFrame, kept: Mapping[str, str | None]) -> None:
-        table = DECLARED.get(name)
-        columns = table.stored_columns if table else dict(rows.dtypes)
-        if table:
-            typed = (
-                f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()
-            )
-            rows = rows.selectExpr(*typed)
-        folder = self._new_folder(name)
-
-        def write() -> Contents:
-            if not (table and table.filed_by):
-                rows.write.parquet(self.store.path_of(folder))
-                return Contents(columns, {**kept, folder: None})
-            day = F.col(table.filed_by).cast("date")
-            parts = write_parts(rows, day, self.store.location / folder)
-            filed = {f"{folder}/{part}": value for value, part in parts.items()}
-            return Contents(columns, {**kept, **filed})
-
-        self.writes[name] = in_background(rows.sparkSession, write)
+    def _write(self, name: str, given: Rows, kept: Contents) -> Contents:
+        rows = given if isinstance(given, DataFrame) else given()
+        columns = DECLARED[name].stored_columns if name in DECLARED else dict(rows.dtypes)
+        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in columns.items()))
+        folder, order = self._new_folder(name), _order(name)
+        target = self.store.location / folder
+        if kept.filed_by:
+            parts = write_parts(rows, F.expr(kept.filed_by), target, order)
+            added = {f"{folder}/{part}": value for value, part in parts.items()}
+        else:
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(str(target))
+            added = {folder: None}
+        return Contents(columns, {**kept.folders, **added}, kept.filed_by)
+
+
+def _order(name: str) -> tuple[str, ...]:
+    return DECLARED[name].sorted_by if name in DECLARED else ()
 
 
 class Store:
@@ -184,8 +195,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | PathLike | Location):
         self.spark = spark
         self.location = Location(spark, location)
-        self._versions = self.location / "_versions"
-        self._latest: Version | None = None
+        self._latest = Version(self, 0, {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.current()[name]
@@ -193,16 +203,20 @@ class Store:
     def path_of(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
+    def version_file(self, number: int) -> Location:
+        return self.location / f"_versions/{number:010d}.json"
+
     def current(self) -> Version:
         """The latest committed version. Read several tables from it to see them agree."""
-        if self._latest and self._version_file(self._latest.number).exists():
-            number = self._latest.number
-            while self._version_file(number + 1).exists():
-                number += 1
-        else:
-            number = max(self._version_numbers(), default=0)
-        if not self._latest or self._latest.number != number:
-            self._latest = self._load(number)
+        number = self._latest.number
+        if not self.version_file(number).exists():
+            names = (self.location / "_versions").names()
+            number = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        while self.version_file(number + 1).exists():
+            number += 1
+        if number != self._latest.number:
+            listed = json.loads(self.version_file(number).read_text()) if number else {}
+            self._latest = Version(self, number, {n: Contents(**t) for n, t in listed.items()})
         return self._latest
 
     @contextmanager
@@ -213,54 +227,4 @@ class Store:
             yield change
         finally:
             wait(change.writes.values())
-        self._commit(change)
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The table folders that none of the last `keep_versions` versions needs.
-
-        The store never deletes anything, as only its owner knows how long readers take. These
-        folders are the ones that a housekeeping task may remove.
-        """
-        if keep_versions < 1:
-            raise ValueError("at least the current version must be kept")
-        kept = [self._load(number) for number in self._version_numbers()[-keep_versions:]]
-        if not kept:
-            return []
-        used = {
-            "/".join(folder.split("/")[:2])
-            for version in kept
-            for contents in version.tables.values()
-            for folder in contents.folders
-        }
-        return [
-            self.path_of(f"{table}/{name}")
-            for table in sorted(kept[-1].tables)
-            for name in (self.location / table).names()
-            if f"{table}/{name}" not in used and name < f"{kept[0].number:010d}"
-        ]
-
-    def _commit(self, change: Change) -> None:
-        written = {name: write.result() for name, write in change.writes.items()}
-        while written:
-            latest = self.current()
-            for name in written:
-                if latest.tables.get(name) != change.before.tables.get(name):
-                    raise ConflictError(f"{name} changed while this job was writing it")
-            tables = {name: asdict(table) for name, table in {**latest.tables, **written}.items()}
-            draft = self._versions / f"{uuid.uuid4().hex}.draft"
-            draft.write_text(json.dumps(tables, indent=1))
-            # If another job has just taken this number, build on its version instead.
-            with suppress(FileExistsError):
-                draft.rename(self._version_file(latest.number + 1))
-                return
-
-    def _load(self, number: int) -> Version:
-        listed = json.loads(self._version_file(number).read_text()) if number else {}
-        return Version(self, number, {name: Contents(**entry) for name, entry in listed.items()})
-
-    def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:010d}.json"
-
-    def _version_numbers(self) -> list[int]:
-        names = self._versions.names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        change.commit()

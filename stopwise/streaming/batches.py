@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stopwise.files import Location
-from stopwise.scratch import Staging
-from stopwise.store import Store
+from stopwise.scratch import Staging, releasing_checkpoints
+from stopwise.sources.landing import Landing
+from stopwise.store import ConflictError, Store
 
 
 def follow(
     store: Store,
-    stream: DataFrame,
+    stream: DataFrame | Landing,
     name: str,
     job: Callable[[Store, DataFrame], object],
     every: str | None = None,
@@ -25,15 +27,20 @@ def follow(
 
     The query looks for new input at the interval `every`, such as "30 seconds". Without one, it
     takes what has landed and stops. Spark repeats the last batch after a failure, so the job must
-    commit once and be harmless to repeat.
+    commit once and be harmless to repeat. It is also repeated if another job commits before it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        job(store, batch)
+        rows = stream.read() if isinstance(stream, Landing) else batch
+        while True:
+            with suppress(ConflictError), releasing_checkpoints():
+                job(store, rows)
+                return
 
+    source = stream.arrivals if isinstance(stream, Landing) else stream
     return (
-        stream.writeStream.foreachBatch(apply)
+        source.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -24,10 +24,10 @@ from stopwise.analytics.service import ROUTE
 from stopwise.functions import codes
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import (
+    DAY,
     MINUTE,
     epoch_seconds,
     epoch_to_local,
-    moment,
     usable_epoch,
     utc_day,
 )
@@ -40,12 +40,18 @@ from stopwise.operators.entities import (
     rows_of_kind,
 )
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY, vehicle_reports
-from stopwise.operators.keyed import lookup, replace_by_key, union_all
-from stopwise.operators.ordered import following, groups_are_small, previous, rows_before, running
-from stopwise.schemas import ALERT_CONTENT, ENTITY, STREAMED
+from stopwise.operators.keyed import (
+    broadcast_if_few,
+    lookup,
+    replace_by_key,
+    spread_join,
+    union_all,
+)
+from stopwise.operators.ordered import following, groups_are_small, previous, running, total_before
+from stopwise.schemas import ALERT_CONTENT, ENTITY, LONG_SESSIONS, STREAMED
 from stopwise.scratch import materialize
 from stopwise.sources.snapshots import payload_types
-from stopwise.store import Change, Days, Store, days_of
+from stopwise.store import Change, Store
 from stopwise.streaming.batches import follow, replay
 
 WINDOW_SECONDS = 15 * MINUTE
@@ -81,11 +87,10 @@ def delay_readings(entities: DataFrame) -> DataFrame:
 
 def update_route_delay_windows(store: Store, readings: DataFrame) -> None:
     """Add new delay readings to the sliding windows of their routes, by the store's `trips`."""
-    days = _days_near(readings, "read_at", SLIDE_SECONDS - WINDOW_SECONDS, 0)
     window = F.window("read_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
 
     with store.change() as change:
-        new = _log_unseen(change, "seen_delays", readings, days)
+        new = _log_unseen(change, "seen_delays", readings)
         added = lookup(new, change["trips"], ["trip_id"], "inner").select(
             *ROUTE,
             window["start"].alias("window_start"),
@@ -94,6 +99,7 @@ def update_route_delay_windows(store: Store, readings: DataFrame) -> None:
             F.col("delay").alias("total_delay"),
             F.col("delay").alias("max_delay"),
         )
+        days = change.parts_shared_with("route_delay_windows", added)
         windows = (
             union_all([added, change.read("route_delay_windows", days)])
             .groupBy(*ROUTE, "window_start")
@@ -112,15 +118,23 @@ def report_times(entities: DataFrame) -> DataFrame:
 
 
 def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
-    """Extend, join or open each vehicle's spells of service with its new reports."""
+    """Extend, join or open each vehicle's spells of service with its new reports.
+
+    Only the sessions within one gap of a vehicle's new reports of a day are opened again.
+    """
+    gap = F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
     with store.change() as change:
-        days = change.days_shared_with("seen_reports", reports)
-        new = _log_unseen(change, "seen_reports", reports, days)
-        reach = _days_near(new, "reported_at", -SESSION_GAP_SECONDS)
-        if not reach:
-            return
-        # Sessions are filed by the day of their end; one that ended earlier cannot change.
-        open_days = {day for day in change.days("vehicle_sessions") if day >= min(reach)}
+        new = _log_unseen(change, "seen_reports", reports)
+        # A session that a report can touch ends within a day of it, or is filed with the long ones.
+        ends = _shifted(new, "reported_at", -SESSION_GAP_SECONDS, DAY // 2, DAY + SESSION_GAP_SECONDS)
+        probes = ends.selectExpr("reported_at AS started_at", "reported_at AS ended_at")
+        near = change.parts_shared_with("vehicle_sessions", probes) | {LONG_SESSIONS}
+        spans = new.groupBy(F.struct(*VEHICLE_KEY).alias("vehicle"), F.to_date("reported_at")).agg(
+            (F.min("reported_at") - gap).alias("since"), (F.max("reported_at") + gap).alias("until")
+        )
+        touches = F.expr("ended_at >= since AND started_at <= until")
+        touches &= F.struct(*VEHICLE_KEY) == F.col("vehicle")
+        touched = materialize(lookup(change.read("vehicle_sessions", near), spans, touches, "left_semi"))
 
         # Reports within one gap's length are surely one session, and merge before the shuffle.
         stretch = F.floor(epoch_seconds("reported_at") / SESSION_GAP_SECONDS).alias("stretch")
@@ -134,7 +148,7 @@ def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
             secs=F.expr(f"bigint(ended_at - started_at) + {SESSION_GAP_SECONDS}.5")
         )
         sessions = (
-            union_all([pieces, change.read("vehicle_sessions", open_days)])
+            union_all([pieces, touched])
             .groupBy(*VEHICLE_KEY, F.session_window("started_at", lasts))
             .agg(
                 F.min("started_at").alias("started_at"),
@@ -142,7 +156,7 @@ def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
                 F.sum("reports").alias("reports"),
             )
         )
-        change.replace("vehicle_sessions", sessions, open_days)
+        _exchange(change, "vehicle_sessions", touched, sessions)
 
 
 def trip_rows(entities: DataFrame) -> DataFrame:
@@ -161,10 +175,10 @@ def update_position_pairs(store: Store, rows: DataFrame) -> None:
 
     A pair is appended by the batch that brings the later of its two rows, and so exactly once.
     """
-    days = _days_near(rows, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
+    near = _shifted(rows, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
     with store.change() as change:
-        old = change.read("seen_trip_rows", days)
-        new = _log_unseen(change, "seen_trip_rows", rows, days)
+        old = change.read("seen_trip_rows", change.parts_shared_with("seen_trip_rows", near))
+        new = _log_unseen(change, "seen_trip_rows", rows)
         pairs = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
         change.append("updates_with_positions", pairs)
 
@@ -192,7 +206,7 @@ def _pairs(update_rows: DataFrame, vehicle_rows: DataFrame) -> DataFrame:
         "longitude",
         "occupancy_status",
     )
-    return updates.join(vehicles, ["authority", "trip_id", "slot"]).where(
+    return spread_join(updates, vehicles, ["authority", "trip_id", "slot"]).where(
         f"abs(fetched_at - seen_at) <= INTERVAL {PAIRING_SECONDS} SECONDS"
     )
 
@@ -206,31 +220,37 @@ def alert_contents(entities: DataFrame) -> DataFrame:
 def update_alert_versions(store: Store, alerts: DataFrame) -> None:
     """Keep one version of each alert for every real change in what it says.
 
-    Versions that opened before the batch's earliest new row stand. The later ones are worked out
-    again from the log, so a late row takes its proper place among them.
+    Only the alerts in the batch are looked at, and of these the versions that ended before their
+    earliest new row stand. The later ones are worked out again from the log, so a late row takes
+    its proper place among them.
     """
     time = "receipt.fetched_at"
     content = F.struct(*ALERT_CONTENT)
 
     with store.change() as change:
-        days = change.days_shared_with("seen_alerts", alerts)
-        new = _log_unseen(change, "seen_alerts", alerts, days)
-        since = new.agg(F.min(time)).first()[0]
-        if since is None:
+        new = _log_unseen(change, "seen_alerts", alerts)
+        touched = materialize(new.groupBy(*ENTITY).agg(F.min(time).alias("since")))
+        count, earliest = touched.agg(F.count("*"), F.min("since")).first()
+        if not count:
             return
-        before = change.before
-        recent_days = {day for day in before.days("seen_alerts") if day >= utc_day(since)}
-        recent = before.read("seen_alerts", recent_days).where(F.col(time) >= moment(since))
-        standing = before["alert_versions"].where(F.col(time) < moment(since))
 
-        rows = union_all([new, recent, standing.select(*new.columns)])
+        def recent(name: str) -> DataFrame:
+            days = {day for day in change.before.parts(name) if day >= utc_day(earliest)}
+            return change.before.read(name, days).join(broadcast_if_few(touched, count), list(ENTITY))
+
+        reopened = materialize(recent("alert_versions").where("valid_to IS NULL OR valid_to >= since"))
+        standing = reopened.where("valid_from < since").select(*new.columns, "version")
+        rows = union_all([new, recent("seen_alerts").where(f"{time} >= since"), standing])
         small = groups_are_small(rows, ENTITY)
         compared = running(rows, ENTITY, ["receipt"], small, last_said=previous(content))
         openings = compared.where(~content.eqNullSafe(F.col("last_said"))).drop("last_said")
-        versions = running(
-            openings, ENTITY, ["receipt"], small, earlier=rows_before(), valid_to=following(time)
-        ).withColumns({"version": F.expr("coalesce(earlier, 0) + 1"), "valid_from": F.col(time)})
-        change.replace("alert_versions", versions)
+        # The version that stands counts for itself and for all before it.
+        counts_for = F.coalesce("version", F.lit(1))
+        folds = {"earlier": total_before(counts_for), "valid_to": following(time)}
+        versions = running(openings, ENTITY, ["receipt"], small, **folds).withColumns(
+            {"version": F.coalesce("earlier", F.lit(0)) + counts_for, "valid_from": F.col(time)}
+        )
+        _exchange(change, "alert_versions", reopened, versions)
 
 
 class Job(NamedTuple):
@@ -282,16 +302,23 @@ def replay_entities(store: Store, entities: DataFrame, table: str, batches: int
     replay(needed, epoch_seconds("fetched_at"), start, batches, entities.schema)
 
 
-def _days_near(rows: DataFrame, time: str, *shifts: int) -> set[str]:
-    """The days on which the rows' times fall when moved by any of `shifts` seconds."""
-    shifted = (F.timestamp_add("SECOND", F.lit(shift), time).cast("date") for shift in shifts)
-    return days_of(rows, F.explode(F.array(*shifted)))
+def _shifted(rows: DataFrame, time: str, *shifts: int) -> DataFrame:
+    """The rows' times, moved by each of `shifts` seconds."""
+    shifted = (F.timestamp_add("SECOND", F.lit(shift), time) for shift in shifts)
+    return rows.select(F.explode(F.array(*shifted)).alias(time))
 
 
-def _log_unseen(change: Change, log: str, rows: DataFrame, days: Days) -> DataFrame:
+def _log_unseen(change: Change, log: str, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the log does not hold yet, and return them."""
-    new = materialize(
-        rows.distinct().join(change.read(log, days), list(STREAMED[log].key), "left_anti")
-    )
+    seen = change.read(log, change.parts_shared_with(log, rows))
+    new = materialize(rows.distinct().join(seen, list(STREAMED[log].key), "left_anti"))
     change.append(log, new)
     return new
+
+
+def _exchange(change: Change, name: str, removed: DataFrame, added: DataFrame) -> None:
+    """Put new rows in the place of some stored ones. Parts that lose none keep their files."""
+    key, parts = list(STREAMED[name].key), change.parts_shared_with(name, removed)
+    gone = broadcast_if_few(removed.select(*key), removed.count())
+    staying = change.read(name, parts).join(gone, key, "left_anti")
+    change.replace(name, union_all([staying, added.select(*staying.columns)]), parts)

@@ -1,6 +1,6 @@
 """Following landed schedule archives and realtime snapshots.
 
-Both batch jobs commit their audit log together with their tables and pass over what the log holds.
+Both batch jobs commit their progress together with their tables and pass over what it holds.
 A replayed batch or a file that is delivered again therefore changes nothing.
 """
 
@@ -14,18 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from stopwise.functions.fields import NullPolicy
 from stopwise.plans.realtime import catch_up
 from stopwise.plans.schedule import load_schedule
+from stopwise.sources.landing import Landing
 from stopwise.store import Store
 from stopwise.streaming.batches import follow
 
 
-def follow_archives(store: Store, archives: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_archives(
+    store: Store, archives: DataFrame | Landing, every: str | None = None
+) -> StreamingQuery:
     """Keep the timetable current from a stream of archives that come in `feed_seq` order."""
     return follow(store, archives, "schedule", load_schedule, every)
 
 
 def follow_snapshots(
     store: Store,
-    snapshots: DataFrame,
+    snapshots: DataFrame | Landing,
     every: str | None = None,
     policy: NullPolicy = NullPolicy.PARITY,
     zone: str = "UTC",

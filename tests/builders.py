@@ -7,7 +7,8 @@ import struct
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopwise.operators.ordered import GROUP_LIMIT_SETTING
-from stopwise.schemas import ddl
+from stopwise.schemas import WEEKDAYS, ddl
 from stopwise.sources.dataset import INPUT_COLUMNS
 from stopwise.sources.protocol import MESSAGES
 
@@ -91,6 +92,39 @@ def archive(feed_seq: int, content: bytes | Mapping | None, agency_id: str = "A"
     }
 
 
+def service(service_id: str = "s", first_day: int = 0, last_day: int = 0) -> dict:
+    """A `calendar` row that runs daily between two days, counted from that of `NOON`."""
+    first, last = (NOON.date() + timedelta(days) for days in (first_day, last_day))
+    days = dict.fromkeys(WEEKDAYS, 1)
+    return {"service_id": service_id, "start_date": first, "end_date": last, **days}
+
+
+def trip(trip_id: str, **fields: object) -> dict:
+    return {"trip_id": trip_id, "route_id": "r", "agency_id": "A", "service_id": "s", **fields}
+
+
+def stop(stop_id: str, lat: float = 1, lon: float = 1, **fields: object) -> dict:
+    place = {"stop_lat": Decimal(f"{lat:.7f}"), "stop_lon": Decimal(f"{lon:.7f}")}
+    return {"stop_id": stop_id, "stop_name": stop_id, **place, **fields}
+
+
+def calls(trip_id: str, **times: str | None) -> list[dict]:
+    """The `stop_times` rows of a trip, from its time at each stop."""
+    return [
+        {"trip_id": trip_id, "stop_sequence": number, "stop_id": stop_id}
+        | dict.fromkeys(("arrival_time", "departure_time"), time)
+        for number, (stop_id, time) in enumerate(times.items(), start=1)
+    ]
+
+
+def shape(shape_id: str, *points: tuple[float, float]) -> list[dict]:
+    return [
+        {"agency_id": "A", "shape_id": shape_id, "shape_pt_sequence": number}
+        | {"shape_pt_lat": Decimal(f"{lat:.7f}"), "shape_pt_lon": Decimal(f"{lon:.7f}")}
+        for number, (lat, lon) in enumerate(points)
+    ]
+
+
 def entity(fetch_id: int, entity_id: str | None = "e", **fields: object) -> dict:
     """An `rt_entities` row. Unless told otherwise, a greater fetch id is received later."""
     origin = {"authority": "north", "endpoint": "all", "fetched_at": NOON, "entity_pos": 0}

@@ -121,3 +121,31 @@ def test_a_named_query_is_written_to_a_folder(spark, small_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "days")).columns == [
         "service_id", "service_date", "added"
     ]
+
+
+@pytest.mark.parametrize("command", ["poll", "follow-realtime"])
+def test_an_empty_download_is_quarantined_and_prunes(store, tmp_path, snapshots, command):
+    update = {"stop_time_update": [{"stop_id": "s1", "arrival": {"time": epoch(NOON) + 120}}]}
+    contents = {0: encode({"entity": [{"id": "e", "trip_update": update}]}), 60: b""}
+    Path(snapshots[2]).write_text("authority,endpoint,url,entity_type\na b+c/d,trips,u,TripUpdate")
+    for (minute, content), arrivals in zip(contents.items(), (1, 0)):
+        poll_ms = 1000 * epoch(NOON + timedelta(minutes=minute))
+        put(tmp_path / f"polls/poll={poll_ms}/authority=a b+c%2Fd/endpoint=trips/{poll_ms}.pb", content)
+        main([command, str(store.location), *snapshots])
+        assert store["live_eta"].count() == arrivals
+    (rejected,) = store["rejected_snapshots"].collect()
+    assert (rejected.authority, rejected.reason) == ("a b+c/d", "empty")
+
+
+@pytest.mark.parametrize("command", ["load-schedule", "follow-schedule"])
+def test_an_empty_archive_is_logged_as_failed(store, tmp_path, archives, command):
+    put(tmp_path / "zips/authority=007/feed_seq=2/bus.zip", b"")
+    main([command, str(store.location), *archives])
+    log = store["gtfs_fetches"].where("fetched_at IS NOT NULL").select("feed_seq", "status")
+    assert sorted(map(tuple, log.collect())) == [(1, 1), (2, 0)]
+
+
+def test_a_poll_may_find_an_empty_folder(store, tmp_path, snapshots):
+    (tmp_path / "polls").mkdir()
+    main(["poll", str(store.location), *snapshots, "--at", NOON.isoformat(), "--authority", "007"])
+    assert [row.authority for row in store["applied_snapshots"].collect()] == ["007"]

@@ -1,13 +1,17 @@
 """Streams and histories give the same tables when batches come late, out of order or twice."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise import Dataset
 from stopwise.plans import history
 from stopwise.queries.stores import declared_columns, store_over
+from stopwise.streaming import entities
 from stopwise.streaming.batches import follow
 from stopwise.streaming.entities import JOBS, trip_rows, update_position_pairs
-from tests.builders import frame, read_rows
+from tests.builders import NOON, entity, epoch, frame, read_rows
 from tests.comparison import assert_same_table, expected
 
 SQL = {
@@ -55,3 +59,49 @@ def test_a_stream_that_fails_after_its_commit_repeats_the_batch_harmlessly(
     assert_same_table(
         store["updates_with_positions"], expected(SQL["updates_with_positions"], odd_data)
     )
+
+
+def report(number: int, second: int, vehicle_id: str = "v") -> dict:
+    return entity(number, vehicle={"vehicle": {"id": vehicle_id}, "timestamp": second})
+
+
+@pytest.mark.parametrize("table", ["vehicle_sessions", history.VEHICLE_HISTORY])
+def test_scattered_clocks_make_few_folders_and_lose_no_row(spark, store, table):
+    rows = [report(n, 1 + n * 37 * 86_400) for n in range(500)]
+    UPDATES[table](store, frame(spark, "rt_entities", rows))
+    assert store[table].count() == 500
+    assert all(len(contents.folders) <= 64 for contents in store.current().tables.values())
+
+
+def test_a_late_report_reopens_only_its_own_session_however_long(spark, store):
+    start = epoch(NOON)
+    four_days = [report(n, start + 600 * n) for n in range(4 * 144)]
+    other = report(-1, start + 10 * 86_400, "other")
+    UPDATES["vehicle_sessions"](store, frame(spark, "rt_entities", [*four_days, other]))
+    before = store.current().contents("vehicle_sessions").folders
+    UPDATES["vehicle_sessions"](store, frame(spark, "rt_entities", [report(-2, start - 900)]))
+    assert sorted(row.reports for row in store["vehicle_sessions"].collect()) == [1, 4 * 144 + 1]
+    assert len(before.keys() & store.current().contents("vehicle_sessions").folders.keys()) == 1
+
+
+def test_a_new_alert_row_sorts_only_its_own_versions(spark, store, monkeypatch):
+    def alerts(minute: int, count: int):
+        fields = {"alert": {"effect": minute}, "fetched_at": NOON + timedelta(minutes=minute)}
+        rows = [entity(minute, str(n), entity_pos=n, **fields) for n in range(count)]
+        return frame(spark, "rt_entities", rows)
+
+    UPDATES["alert_versions"](store, alerts(1, 50).union(alerts(2, 50)))
+    sorted_rows = []
+    monkeypatch.setattr(entities, "groups_are_small", lambda rows, _: sorted_rows.append(rows.count()))
+    UPDATES["alert_versions"](store, alerts(3, 1))
+    versions = store["alert_versions"].groupBy("version").count().collect()
+    assert sorted_rows == [2] and sorted(map(tuple, versions)) == [(1, 50), (2, 50), (3, 1)]
+
+
+def test_the_pairs_of_a_hot_trip_are_made_by_several_tasks(spark, as_on_a_cluster):
+    kinds = ("vehicle", "trip_update")
+    rows = [entity(n, **{kinds[n % 8 == 0]: {"trip": {"trip_id": "t"}}}) for n in range(4000)]
+    picked = trip_rows(frame(spark, "rt_entities", rows))
+    tasks = entities._pairs(picked, picked).select(F.spark_partition_id().alias("task"))
+    counts = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(counts) == 500 * 3500 and max(counts) < sum(counts) / 2

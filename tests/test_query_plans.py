@@ -8,7 +8,9 @@ from stopwise import Dataset
 from stopwise.analytics import geometry, punctuality
 from stopwise.operators import eta
 from stopwise.operators.state import EntityState
-from tests.builders import settings
+from stopwise.sources.archives import list_feed_files, read_feed_files
+from stopwise.sources.snapshots import decode_feed
+from tests.builders import archive, settings, snapshot, write_dataset
 
 
 def plan(rows) -> str:
@@ -50,3 +52,18 @@ def test_observed_arrivals_read_no_departures(data):
     read = columns_read(punctuality.observed_arrivals(data["rt_entities"], data))
     assert "stop_time_update" in read
     assert not re.search("departure|uncertainty|stop_time_properties", read)
+
+
+def test_raw_bytes_go_to_python_once_and_into_no_shuffle(spark, tmp_path):
+    tables = {"schedule_archives": [archive(1, {})], "rt_snapshots": [snapshot(1, [])]}
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
+    archives, snapshots = map(data.__getitem__, tables)
+    headers = decode_feed(snapshots, with_entities=False)
+    for rows in (list_feed_files(archives), read_feed_files(archives), decode_feed(snapshots), headers):
+        above, below = plan(rows).rsplit("MapInArrow", 1)
+        assert "content" not in above and "Exchange" not in below and "EvalPython" not in above
+
+
+def test_only_the_calls_of_active_trips_are_joined_and_only_once(data):
+    text = plan(eta.live_eta(eta.arrival_state(data["rt_entities"]), data, keep_unnamed=True))
+    assert text.count("stop_times.parquet") == 1 and "LeftSemi" in text

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from stopwise import Dataset
-from stopwise.plans.schedule import load_schedule
+from stopwise.plans.schedule import load_schedule, log_archives
 from stopwise.queries import schedule as queries
 from stopwise.queries.stores import declared_columns, store_over
 from stopwise.schemas import TIMETABLE
@@ -51,7 +51,7 @@ def test_a_stream_leaves_the_trips_of_a_single_load(spark, odd_data):
     assert_same_table(queries.schedule_load_stream(spark, odd_data), wanted)
 
 
-def test_bad_records_are_set_aside_and_a_second_run_changes_nothing(spark, store):
+def test_bad_records_are_set_aside_and_neither_a_log_nor_a_second_run_matters(spark, store):
     first = {
         "agency.txt": "agency_id,agency_name,agency_url,agency_timezone\nA,Buses,u,UTC",
         "stops.txt": "stop_id,agency_id,stop_name,stop_lat,stop_lon\n"
@@ -65,6 +65,7 @@ def test_bad_records_are_set_aside_and_a_second_run_changes_nothing(spark, store
         spark, "schedule_archives", [archive(1, first), archive(2, later), archive(3, None)]
     )
 
+    log_archives(store, archives.where("feed_seq = 1"))
     for _ in range(2):
         load_schedule(store, archives)
         stops = store["stops"].select("stop_id", "agency_id", "stop_name").collect()

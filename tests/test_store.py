@@ -11,7 +11,15 @@ from stopwise import Dataset, Store
 from stopwise.plans.retention import compact
 from stopwise.plans.setup import create_store
 from stopwise.schemas import DECLARED
-from stopwise.scratch import Staging, materialize, shared_folder
+from stopwise.scratch import (
+    Staging,
+    materialize,
+    materialize_all,
+    release,
+    releasing_checkpoints,
+    shared_folder,
+)
+from stopwise.sinks.tables import append_rows, replace_rows
 from stopwise.store import ConflictError
 from tests.comparison import assert_same_rows
 
@@ -49,17 +57,28 @@ def test_one_failed_write_commits_no_table(spark, store):
     assert store.current().tables == {}
 
 
-def test_jobs_may_overlap_unless_they_write_the_same_table(spark, store):
+def test_of_two_overlapping_jobs_the_second_commits_nothing(spark, store):
     other = Store(spark, store.location)
-    with store.change() as slow, other.change() as quick:
-        slow.replace("a", spark.range(1))
-        quick.replace("b", spark.range(2))
-    assert (ids(store["a"]), ids(store["b"])) == ([0], [0, 1])
-
     with pytest.raises(ConflictError), store.change() as slow, other.change() as quick:
         slow.append("a", spark.range(5, 6))
+        slow.append("b", spark.range(5, 6))
         quick.append("a", spark.range(7, 8))
-    assert ids(store["a"]) == [0, 7]
+    assert ids(store["a"]) == [7] and store.current().tables.keys() == {"a"}
+
+
+def test_bulk_writes_report_every_row_that_they_are_sent(spark, store):
+    rows = spark.sql(
+        """SELECT 's' service_id, DATE '2025-01-01' + int(id % 2) date, int(id) exception_type,
+                  id feed_seq FROM range(5)"""
+    )
+    for _ in range(2):
+        with store.change() as change:
+            assert replace_rows(change, "calendar_dates", rows, "feed_seq") == 5
+        assert sorted(row.exception_type for row in store["calendar_dates"].collect()) == [3, 4]
+    with store.change() as change:
+        assert append_rows(change, "calendar_dates", rows) == 5
+        assert append_rows(change, "calendar_dates", rows.limit(0)) == 0
+    assert store["calendar_dates"].count() == 7
 
 
 def test_days_are_read_replaced_and_compacted_on_their_own(spark, store):
@@ -75,21 +94,34 @@ def test_days_are_read_replaced_and_compacted_on_their_own(spark, store):
     with store.change() as change:
         change.append("seen_reports", reports("1a", "2a", "3a"))
         change.append("seen_reports", reports("2b", "3b"))
-    assert stored({"2025-01-02"}) == ["2a", "2b"]
+    assert stored(change.parts_shared_with("seen_reports", reports("2"))) == ["2a", "2b"]
     with store.change() as change:
-        change.replace("seen_reports", reports("2c"), {"2025-01-01", "2025-01-02"})
+        days = change.parts_shared_with("seen_reports", reports("1", "2"))
+        change.replace("seen_reports", reports("2c"), days)
     compact(store)
     assert stored() == ["2c", "3a", "3b"]
     assert len(store.current().contents("seen_reports").folders) == 2
 
 
-def test_old_folders_are_listed_but_never_removed(spark, store):
+def test_old_folders_are_never_removed(spark, store, tmp_path):
     for size in (1, 2, 3):
         with store.change() as change:
             change.replace("state", spark.range(size))
-            change.append("log", spark.range(1))
-    (unused,) = store.unused_folders(keep_versions=2)
-    assert ids(spark.read.parquet(unused)) == [0]
+    oldest, *newer = sorted((tmp_path / "store/state").iterdir())
+    assert ids(spark.read.parquet(str(oldest))) == [0] and len(newer) == 2
+
+
+def test_only_own_checkpoints_are_released(spark):
+    def folder(rows) -> Path:
+        written = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        return Path(written.removeprefix("file:"))
+
+    earlier = materialize(spark.range(1))
+    with releasing_checkpoints():
+        inner = materialize_all({"a": spark.range(2)})["a"]
+        assert folder(inner).exists()
+    release(foreign := spark.range(3).checkpoint())
+    assert [folder(rows).exists() for rows in (earlier, inner, foreign)] == [True, False, True]
 
 
 def test_intermediate_results_are_in_the_shared_folder(spark):
@@ -101,7 +133,8 @@ def test_intermediate_results_are_in_the_shared_folder(spark):
     assert not staging.folder.exists() and Path(shared).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
