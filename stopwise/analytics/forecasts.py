@@ -118,5 +118,5 @@ def forecast_crowding(history: DataFrame, timetable: Tables, start: datetime) ->
 def crowding_forecast_scores(forecast: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve: 0.5 for guessing and 1 for a perfect ranking."""
     labelled = forecast.selectExpr("probability", "double(crowded) AS label")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     return {"area_under_curve": None if labelled.isEmpty() else evaluator.evaluate(labelled)}

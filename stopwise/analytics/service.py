@@ -64,13 +64,15 @@ def zoned_trips(timetable: Tables) -> DataFrame:
     return lookup(timetable["trips"], zones, ["agency_id"]).fillna({"time_zone": "UTC"})
 
 
-def planned_runs(trips: DataFrame, timetable: Tables, first: date, last: date) -> DataFrame:
+def planned_runs(
+    trips: DataFrame, timetable: Tables, first: date | None, last: date | None
+) -> DataFrame:
     """Each trip once for every `service_date` from `first` to `last` on which it runs."""
     days = service_days(timetable, first, last).drop("added")
     return lookup(trips, days, ["service_id"], "inner")
 
 
-def dated_calls(timetable: Tables, first: date, last: date) -> DataFrame:
+def dated_calls(timetable: Tables, first: date | None, last: date | None) -> DataFrame:
     """Every call of every run, with `arrives` and `departs` in epoch seconds."""
     runs = planned_runs(zoned_trips(timetable), timetable, first, last).select(
         "service_date",

@@ -1,27 +1,40 @@
 """Working out which trip a vehicle is running when its reports name none, or an unknown one.
 
-Such reports are grouped into tracks. Each position is placed on the shapes that pass it, which
-gives its delay against every run that follows one of these shapes at about that time. The run that
-explains the whole track best wins. All candidates come from equi-joins on cubes of space and slots
-of time.
+Each position is placed on the shapes that pass it, which gives its delay against every run that
+follows one of these shapes at about that time. A vehicle that really makes a run moves along with
+it, so its delay changes little from one report to the next. Such reports form a stretch and pool
+their evidence, as do all that name the same unknown trip. A report gets the run of the best stretch
+through it. All candidates come from equi-joins on cubes of space and slots of time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.geometry import SEGMENT_ENDS, SHAPE, path_segments, project_on_segment
+from stopwise.analytics.runs import RUN
 from stopwise.analytics.service import service_days, zoned_trips
 from stopwise.functions.geo import distance_m
-from stopwise.functions.times import DAY, MINUTE, epoch_seconds, service_day_start, service_seconds
+from stopwise.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    epoch_seconds,
+    service_day_start,
+    service_seconds,
+)
 from stopwise.operators.cubes import CUBE, in_near_cubes, in_own_cube
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY
-from stopwise.operators.keyed import first_per_key, lookup, union_all
+from stopwise.operators.keyed import first_per_key, lookup, spread_join, union_all
 from stopwise.operators.ordered import (
     along_trips,
+    following,
     groups_are_small,
     previous,
     running,
@@ -31,87 +44,104 @@ from stopwise.operators.ordered import (
 from stopwise.schemas import Tables
 from stopwise.scratch import materialize, materialize_all
 
-# A run is no candidate for a position that is farther from its path, or outside these delays.
-FARTHEST_M = 150.0
-EARLIEST_SECONDS = -10 * MINUTE
-LATEST_SECONDS = 40 * MINUTE
-
-# The evidence of one position, in log odds: this much for a perfect fit, and 1 less for each of
-# these amounts by which it is off the path, early or late.
-PERFECT_FIT = 10.0
-USUAL_OFFSET_M = 50.0
-USUAL_EARLY_SECONDS = 60.0
-USUAL_LATE_SECONDS = 300.0
+
+@dataclass(frozen=True)
+class Reach:
+    """How far from its path, how early and how late one search looks for a vehicle.
+
+    `fit` is the evidence of a position that fits perfectly, which a wider search finds by chance
+    more often.
+    """
+
+    metres: float
+    early_seconds: int
+    late_seconds: int
+    fit: float
+
+
+# Each search takes the reports that the one before it could not explain.
+REACHES = (Reach(150, 10 * MINUTE, 40 * MINUTE, fit=5), Reach(600, HOUR, 6 * HOUR, fit=3.5))
+
+# Evidence is in log odds against the rival explanation that the trip is in no timetable. A
+# position loses 1 for each third of the reach by which it is off the path, and for each
+# USUAL_DRIFT_SECONDS by which its delay differs from the last.
+USUAL_DRIFT_SECONDS = 120
+# A stretch as a whole loses this much times ln(1 + delay / usual delay).
+UNPUNCTUAL = 4.0
+USUAL_EARLY_SECONDS = 60
+USUAL_LATE_SECONDS = 300
 # Further evidence: the report names the run's route; the vehicle named the trip just before or
-# after; the trip is known to be run by other vehicles only.
-SAME_ROUTE = 2.0
-NAMED_NEXT_TO_IT = 3.0
-RUN_BY_OTHERS = -4.0
-# The evidence of each position for the rival explanation that the trip is in no timetable.
-EXTRA_TRIP = 6.0
+# after; the run is known to be made by other vehicles only.
+SAME_ROUTE = 1.0
+NAMED_NEXT_TO_IT = 4.0
+RUN_BY_OTHERS = -2.5
 
 TRACK_GAP_SECONDS = 15 * MINUTE
 
 _TRACK = (*VEHICLE_KEY, "track")
-_RUN = ("trip_id", "service_date")
-_SLOT_SECONDS = 30 * MINUTE
-_SAMPLE_SPACING_M = 400.0
-_REACH_M = math.hypot(FARTHEST_M, _SAMPLE_SPACING_M / 2)
-# A trip's timetable is kept as its times at this many equal steps along its path.
-_STEPS = 32
+_SAMPLES_PER_REACH = 0.4
 
 
-def infer_vehicle_trips(history: DataFrame, timetable: Tables) -> DataFrame:
+def infer_vehicle_trips(
+    history: DataFrame, timetable: Tables, reaches: Sequence[Reach] = REACHES
+) -> DataFrame:
     """The likeliest run of each report that lacks one.
 
     Gives one row per report that has a position but no timetabled trip. `confidence` weighs the
-    run against all others and against an extra trip. Trip and date are null if no run fits the
-    track, and offset and delay if this one position does not fit the run.
+    run against all others and against an extra trip. Trip, date and confidence are null if an extra
+    trip is likelier than any run within the widest of the `reaches`. Offset and delay are null if
+    the report's track fits the run but this one position does not.
     """
     trips, shapes = _with_paths(timetable)
     known = materialize_all(
         {
             "reports": _reports(history, timetable["trips"]),
-            "segments": path_segments(shapes).select(*SHAPE, "number", *SEGMENT_ENDS),
-            "trips": _timed_trips(trips, timetable["stop_times"]),
+            "segments": _measured_segments(shapes),
+            "legs": _legs(timetable["stop_times"]),
         }
     )
-    unassigned = known["reports"].where("NOT is_known")
-    runs = _runs_around(unassigned, known["trips"], timetable)
-    fits = materialize(_fits(_on_shapes(unassigned, known["segments"]), runs))
-    best = _best_runs(fits, known["reports"])
-    return (
-        unassigned.select(*REPORT_KEY, "track", "reported_trip_id")
-        .join(best, list(_TRACK), "left")
-        .join(fits.drop("track"), [*REPORT_KEY, *_RUN], "left")
-        .select(*REPORT_KEY, "reported_trip_id", *_RUN, "offset_m", "delay_seconds", "confidence")
+    spans = known["legs"].select("trip_id", "starts", "ends", "bins").distinct()
+    timed = trips.select("trip_id", *SHAPE, "route_id", "service_id", "time_zone").join(spans, "trip_id")
+    left = known["reports"].where("NOT is_known")
+    runs = materialize(_runs_around(left, timed, timetable, reaches))
+
+    answers = []
+    for reach in reaches:
+        placed = _on_shapes(left, known["segments"], reach)
+        fits = _with_claims(_fits(placed, runs, known["legs"], reach), known["reports"])
+        answers.append(materialize(_best_runs(materialize(fits), left)))
+        left = materialize(left.join(answers[-1], list(REPORT_KEY), "left_anti"))
+        if left.isEmpty():
+            break
+    return union_all([*answers, left]).select(
+        *REPORT_KEY, "reported_trip_id", *RUN, "offset_m", "delay_seconds", "confidence"
     )
 
 
 def _reports(history: DataFrame, trips: DataFrame) -> DataFrame:
-    """The located reports, cut into tracks wherever a vehicle falls silent or names another trip.
-
-    The window spans one vehicle's day, in which the history has at most one report per second.
-    """
+    """The located reports, cut into tracks wherever a vehicle falls silent or names another trip."""
     timetabled = trips.selectExpr("trip_id", "true AS is_known")
-    reports = lookup(history.where("latitude IS NOT NULL"), timetabled, ["trip_id"]).select(
-        *REPORT_KEY,
-        epoch_seconds("reported_at").alias("second"),
-        F.expr("double(latitude) AS latitude"),
-        F.expr("double(longitude) AS longitude"),
-        F.expr("coalesce(is_known, false) AS is_known"),
-        *(F.col(name).alias(f"reported_{name}") for name in (*_RUN, "route_id")),
+    reports = materialize(
+        lookup(history.where("latitude IS NOT NULL"), timetabled, ["trip_id"]).select(
+            *REPORT_KEY,
+            epoch_seconds("reported_at").alias("second"),
+            F.expr("double(latitude) AS latitude"),
+            F.expr("double(longitude) AS longitude"),
+            F.expr("coalesce(is_known, false) AS is_known"),
+            *(F.col(name).alias(f"reported_{name}") for name in (*RUN, "route_id")),
+        )
     )
-    day = Window.partitionBy(*VEHICLE_KEY, F.floor(F.col("second") / DAY)).orderBy("second")
-
-    def neighbour(offset: int) -> Column:
-        close = F.abs(F.lag("second", offset).over(day) - F.col("second")) <= TRACK_GAP_SECONDS
-        return F.when(close, F.lag("reported_trip_id", offset).over(day))
-
-    # Reports without any trip id may span several trips, so each of them is a track of its own.
-    starts_track = F.expr("if(reported_trip_id = named_before, NULL, second)")
-    linked = reports.withColumns({"named_before": neighbour(1), "named_after": neighbour(-1)})
-    return linked.withColumn("track", F.max(starts_track).over(day))
+    small, said = groups_are_small(reports, VEHICLE_KEY), F.struct("second", "reported_trip_id")
+    linked = running(reports, VEHICLE_KEY, ["second"], small, last=previous(said), next=following(said))
+    linked = linked.selectExpr(
+        *reports.columns,
+        f"second - last.second <= {TRACK_GAP_SECONDS} AS follows",
+        "if(follows, last.reported_trip_id, NULL) AS named_before",
+        f"if(next.second - second <= {TRACK_GAP_SECONDS}, next.reported_trip_id, NULL) named_after",
+        "if(follows AND reported_trip_id <=> named_before, NULL, second) AS opens",
+    )
+    tracked = running(linked, VEHICLE_KEY, ["second"], small, track=previous("opens"))
+    return tracked.withColumn("track", F.coalesce("opens", "track")).drop("follows", "opens")
 
 
 def _with_paths(timetable: Tables) -> tuple[DataFrame, DataFrame]:
@@ -129,132 +159,179 @@ def _with_paths(timetable: Tables) -> tuple[DataFrame, DataFrame]:
     return trips, materialize(union_all([timetable["shapes"], points]))
 
 
-def _timed_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Each trip with `times`, its service times at equal steps along its shape.
+def _measured_segments(shapes: DataFrame) -> DataFrame:
+    """The segments that have a length, with the metres `done` before them, of the path's `length`."""
+    segments = path_segments(shapes).select(
+        *SHAPE, "number", *SEGMENT_ENDS, distance_m(*SEGMENT_ENDS).alias("metres")
+    )
+    segments = segments.where("metres > 0")
+    lengths = segments.groupBy(*SHAPE).agg(F.sum("metres").alias("length"))
+    small = groups_are_small(shapes, SHAPE)
+    measured = running(segments, SHAPE, ["number"], small, done=total_before("metres"))
+    return lookup(measured.fillna({"done": 0}), lengths, SHAPE, "inner")
+
+
+def _legs(stop_times: DataFrame) -> DataFrame:
+    """The legs between neighbouring calls: from which share of the path and time to which.
 
-    Calls are placed by the distances that the timetable gives, or else by their times.
+    Calls are placed by the distances that the timetable gives, or else by their times. A trip's
+    path is divided into as many `bins` as it has calls, and a leg is listed for each that it meets.
     """
+    arrives, departs = map(service_seconds, ("arrival_time", "departure_time"))
     calls = stop_times.select(
         "trip_id",
         "stop_sequence",
         F.col("shape_dist_traveled").cast("double").alias("metres"),
-        F.coalesce(*map(service_seconds, ("arrival_time", "departure_time"))).alias("second"),
-    ).where("second IS NOT NULL")
+        F.coalesce(arrives, departs).alias("to_second"),
+        F.coalesce(departs, arrives).alias("leaves"),
+    ).where("to_second IS NOT NULL")
     extents = calls.groupBy("trip_id").agg(
-        F.min("second").alias("starts"),
-        F.max("second").alias("ends"),
+        F.min("to_second").alias("starts"),
+        F.max("to_second").alias("ends"),
+        F.count("*").alias("bins"),
         F.expr("if(count(metres) = count(*) AND min(metres) >= 0, max(metres), 0) AS length"),
     )
-    share = "coalesce(try_divide(metres, length), try_divide(second - starts, ends - starts))"
-    placed = lookup(calls, extents, ["trip_id"], "inner").selectExpr(
-        "trip_id", "stop_sequence", "second", f"{_STEPS} * {share} AS reached"
-    )
+    share = "coalesce(try_divide(metres, length), try_divide(to_second - starts, ends - starts))"
+    placed = lookup(calls, extents, ["trip_id"], "inner").withColumn("to_share", F.expr(share))
     short = trips_are_short(stop_times)
-    steps = (
-        along_trips(placed, short, left=previous("reached"), left_at=previous("second"))
-        .withColumns(
-            {"left": F.expr("coalesce(left, 0)"), "left_at": F.coalesce("left_at", "second")}
-        )
-        .where("ceil(left) <= floor(reached)")
-        .withColumn("step", F.expr("explode(sequence(ceil(left), floor(reached)))"))
-        .withColumn("part", F.expr("coalesce(try_divide(step - left, reached - left), 0)"))
-        .groupBy("trip_id", "step")
-        .agg(F.expr("min(left_at + part * (second - left_at)) AS second"))
-        .groupBy("trip_id")
-        .agg(F.expr("sort_array(collect_list(struct(step, second))).second AS times"))
+    return (
+        along_trips(placed, short, from_share=previous("to_share"), from_second=previous("leaves"))
+        .withColumn("from_second", F.coalesce("from_second", "to_second"))
+        .fillna({"from_share": 0})
+        .where("from_share <= to_share")
+        .withColumn("bin", F.expr("explode(sequence(int(from_share * bins), int(to_share * bins)))"))
+        .drop("stop_sequence", "metres", "leaves", "length")
     )
-    described = trips.select("trip_id", *SHAPE, "route_id", "service_id", "time_zone")
-    return described.join(steps, "trip_id")
 
 
-def _runs_around(reports: DataFrame, trips: DataFrame, timetable: Tables) -> DataFrame:
-    """The runs of the trips on the days of the reports, and on the days before and after these."""
-    days = reports.selectExpr("date(reported_at) AS day").distinct()
-    around = days.selectExpr("explode(array(day - 1, day, day + 1)) AS service_date")
-    services = lookup(service_days(timetable), around, ["service_date"], "left_semi")
+def _runs_around(
+    reports: DataFrame, trips: DataFrame, timetable: Tables, reaches: Sequence[Reach]
+) -> DataFrame:
+    """The runs of the trips on all days from which they could reach to one of the reports."""
+    days = materialize(reports.selectExpr("date(reported_at) AS day").distinct())
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    longest = (trips.agg(F.max("ends")).first()[0] or 0) + max(r.late_seconds for r in reaches)
+    back, ahead = longest // DAY + 2, max(r.early_seconds for r in reaches) // DAY + 1
+    span = (first - timedelta(back), last + timedelta(ahead)) if first else ()
+    around = days.selectExpr("day", f"explode(sequence(-{back}, {ahead})) AS shift")
+    around = around.selectExpr("day + shift AS service_date")
+    services = lookup(service_days(timetable, *span), around, ["service_date"], "left_semi")
     day_start = service_day_start("service_date", "time_zone")
-    return lookup(trips, services, ["service_id"], "inner").withColumn("day_start", day_start)
-
-
-def _on_shapes(reports: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each report with every passing shape, its `offset_m` and the `step` that it has reached."""
-    metres = segments.withColumn("metres", distance_m(*SEGMENT_ENDS)).where("metres > 0")
-    lengths = metres.groupBy(*SHAPE).agg(F.sum("metres").alias("length"))
-    small = groups_are_small(segments, SHAPE)
-    measured = running(metres, SHAPE, ["number"], small, done=total_before("metres"))
-    samples = (
-        lookup(measured, lengths, SHAPE, "inner")
-        .withColumn("pieces", F.ceil(F.col("metres") / _SAMPLE_SPACING_M))
-        .withColumn("at", F.expr("explode(sequence(0, pieces))"))
+    return lookup(trips, services, ["service_id"], "inner").select(
+        *RUN, *SHAPE, "route_id", "starts", "ends", "bins", day_start.alias("day_start")
+    )
+
+
+def _on_shapes(reports: DataFrame, segments: DataFrame, reach: Reach) -> DataFrame:
+    """Each report with every pass of a shape, its `offset_m` and the `share` of the path done."""
+    spacing = reach.metres / _SAMPLES_PER_REACH
+    radius = math.hypot(reach.metres, spacing / 2)
+    samples = segments.withColumn("pieces", F.ceil(F.col("metres") / spacing)).withColumn(
+        "at", F.expr("explode(sequence(0, pieces))")
     )
     lat, lon = (F.expr(f"from_{c} + (to_{c} - from_{c}) * at / pieces") for c in ("lat", "lon"))
-    cubed = in_own_cube(samples, lat, lon, _REACH_M)
-
-    probes = in_near_cubes(reports, "latitude", "longitude", _REACH_M)
-    near = (
-        project_on_segment(lookup(probes, cubed, CUBE, "inner"))
-        .where(F.col("offset_m") <= FARTHEST_M)
-        .withColumn("step", F.expr(f"{_STEPS} * (coalesce(done, 0) + along * metres) / length"))
-        .select(*reports.columns, *SHAPE, "offset_m", "step", F.expr("int(step / 8) AS quarter"))
+    cubed = materialize(in_own_cube(samples, lat, lon, radius).drop("at", "pieces").distinct())
+    probes = in_near_cubes(reports, "latitude", "longitude", radius)
+    near = project_on_segment(spread_join(probes, cubed, CUBE))
+
+    # A path passes wherever it stops coming nearer. A loop does so twice, and both are kept.
+    along_path = Window.partitionBy(*REPORT_KEY, *SHAPE).orderBy("number")
+    goes_nearer, came_nearer = (
+        (F.col("along") == end)
+        & (F.lag("number", step).over(along_path) == F.col("number") - step)
+        & (F.lag("offset_m", step).over(along_path) < F.col("offset_m"))
+        for end, step in ((1, -1), (0, 1))
+    )
+    return (
+        near.where(F.col("offset_m") <= reach.metres)
+        .withColumn("passes", ~F.coalesce(goes_nearer | came_nearer, F.lit(False)))
+        .where("passes")
+        .selectExpr(*reports.columns, *SHAPE, "offset_m", "(done + along * metres) / length share")
     )
-    # A loop passes one place twice, so the nearest point of each quarter of the path is kept.
-    return first_per_key(near, [*REPORT_KEY, *SHAPE, "quarter"], ["offset_m", "step"], count=1)
 
 
-def _fits(placed: DataFrame, runs: DataFrame) -> DataFrame:
+def _fits(placed: DataFrame, runs: DataFrame, legs: DataFrame, reach: Reach) -> DataFrame:
     """Each report with every run that could be there then, and the `evidence` for that run."""
+    width = reach.early_seconds + reach.late_seconds
     slots = F.expr(
-        f"""explode(sequence(
-                floor((day_start + array_min(times) + {EARLIEST_SECONDS}) / {_SLOT_SECONDS}),
-                floor((day_start + array_max(times) + {LATEST_SECONDS}) / {_SLOT_SECONDS})))"""
+        f"""explode(sequence(floor((day_start + starts - {reach.early_seconds}) / {width}),
+                             floor((day_start + ends + {reach.late_seconds}) / {width})))"""
     )
-    candidates = lookup(
-        placed.withColumn("slot", F.floor(F.col("second") / _SLOT_SECONDS)),
+    candidates = spread_join(
+        placed.withColumn("slot", F.floor(F.col("second") / width)),
         runs.withColumn("slot", slots),
         [*SHAPE, "slot"],
-        "inner",
     )
-    fits = candidates.selectExpr(
+    binned = candidates.withColumn("share", F.least("share", F.lit(1.0))).withColumn(
+        "bin", F.expr("int(share * bins)")
+    )
+    on_leg = lookup(binned, legs.drop("starts", "ends", "bins"), ["trip_id", "bin"], "inner")
+    part = "coalesce(try_divide(share - from_share, to_share - from_share), 1)"
+    fits = on_leg.where("share BETWEEN from_share AND to_share").selectExpr(
         *REPORT_KEY,
+        "second",
         "track",
-        *_RUN,
+        "reported_trip_id",
+        *RUN,
         "offset_m",
-        f"least(int(step), {_STEPS - 1}) AS i",
-        "times[i] + (step - i) * (times[i + 1] - times[i]) AS due",
-        "bigint(second - day_start - due) AS delay_seconds",
-        f"""{PERFECT_FIT} - offset_m / {USUAL_OFFSET_M}
-            - greatest(delay_seconds / {USUAL_LATE_SECONDS}D,
-                       -delay_seconds / {USUAL_EARLY_SECONDS}D)
+        f"bigint(second - day_start - from_second - {part} * (to_second - from_second)) delay_seconds",
+        f"""{reach.fit} - 3 * offset_m / {reach.metres}
             + if(route_id = reported_route_id, {SAME_ROUTE}, 0)
             + if(trip_id = named_before, {NAMED_NEXT_TO_IT}, 0)
             + if(trip_id = named_after, {NAMED_NEXT_TO_IT}, 0) AS evidence""",
-    ).where(F.col("delay_seconds").between(EARLIEST_SECONDS, LATEST_SECONDS))
-    best_first = [F.desc("evidence"), "delay_seconds"]
-    return first_per_key(fits.drop("i", "due"), [*REPORT_KEY, *_RUN], best_first, count=1)
+    )
+    fits = fits.where(F.col("delay_seconds").between(-reach.early_seconds, reach.late_seconds))
+    best_first = [F.expr(f"{_unpunctual('delay_seconds')} - evidence"), "delay_seconds"]
+    return first_per_key(fits, [*REPORT_KEY, *RUN], best_first, count=1).drop("place")
+
+
+def _unpunctual(delay: str) -> str:
+    usual = f"if({delay} < 0, -{USUAL_EARLY_SECONDS}, {USUAL_LATE_SECONDS})"
+    return f"{UNPUNCTUAL} * log1p({delay} / {usual})"
+
+
+def _with_claims(fits: DataFrame, reports: DataFrame) -> DataFrame:
+    """Lower the evidence for the runs that other vehicles name, but not this one."""
+    named = reports.where("is_known").selectExpr(*VEHICLE_KEY, *(f"reported_{n} {n}" for n in RUN))
+    claims = named.distinct().withColumn("own", F.lit(True))
+    claimed = claims.select(*RUN).distinct().withColumn("claimed", F.lit(True))
+    evidence = F.expr(f"evidence + if(claimed AND own IS NULL, {RUN_BY_OTHERS}, 0)")
+    marked = lookup(lookup(fits, claimed, RUN), claims, [*VEHICLE_KEY, *RUN])
+    return marked.withColumn("evidence", evidence).drop("claimed", "own")
 
 
 def _best_runs(fits: DataFrame, reports: DataFrame) -> DataFrame:
-    """For each track, the run with the most evidence, and its share of the odds."""
-    vehicle = F.struct(*VEHICLE_KEY)
-    claims = (
-        reports.where("is_known")
-        .groupBy(*(F.col(f"reported_{name}").alias(name) for name in _RUN))
-        .agg(F.array(F.min(vehicle), F.max(vehicle)).alias("run_by"))
-    )
-    taken = F.when(~F.array_contains("run_by", vehicle), RUN_BY_OTHERS).otherwise(0.0)
-    for_runs = lookup(fits, claims, _RUN).select(
-        *_TRACK, *_RUN, F.greatest(F.col("evidence") + taken, F.lit(0.0)).alias("evidence")
-    )
-    for_extra = reports.where("NOT is_known").select(*_TRACK, F.lit(EXTRA_TRIP).alias("evidence"))
+    """The reports that some run explains better than an extra trip, with the best one's odds.
 
-    rivals = Window.partitionBy(*_TRACK)
+    A run lasts for hours at most, so the clock bounds the windows over its reports.
+    """
+    on_run = Window.partitionBy(*_TRACK, *RUN).orderBy("second")
+    drift = F.abs(F.col("delay_seconds") - F.lag("delay_seconds").over(on_run))
+    elapsed = F.col("second") - F.lag("second").over(on_run)
+    keeps_pace = (elapsed <= TRACK_GAP_SECONDS) & (drift <= MINUTE + elapsed / 2)
+    stretch = [*_TRACK, *RUN, "stretch"]
+    linked = (
+        fits.withColumn("drift", F.when(keeps_pace, drift))
+        .withColumn("stretch", F.expr("max(if(drift IS NULL, second, NULL))").over(on_run))
+        .withColumn("stretch", F.expr("if(reported_trip_id IS NULL, stretch, track)"))
+    )
+    gain = f"greatest(evidence - coalesce(drift, 0) / {USUAL_DRIFT_SECONDS}, 0)"
+    whole = Window.partitionBy(*stretch)
+    support = F.expr(f"sum({gain})").over(whole) - F.avg(F.expr(_unpunctual("delay_seconds"))).over(whole)
+
+    # A track that names a trip is decided as one, and any other report by itself.
+    case = [*VEHICLE_KEY, "decided_at"]
+    decided_at = F.expr("if(reported_trip_id IS NULL, second, track)")
+    rivals = Window.partitionBy(*case)
     weighed = (
-        union_all([for_runs, for_extra])
-        .groupBy(*_TRACK, *_RUN)
-        .agg(F.sum("evidence").alias("evidence"))
-        .withColumn("odds", F.exp(F.col("evidence") - F.max("evidence").over(rivals)))
-        .withColumn("confidence", F.col("odds") / F.sum("odds").over(rivals))
-        .where("trip_id IS NOT NULL")
+        linked.select(*VEHICLE_KEY, decided_at.alias("decided_at"), *RUN, support.alias("support"))
+        .distinct()
+        .withColumn("best", F.max("support").over(rivals))
+        .where("best > 0")
+        .withColumn("odds", F.expr("sum(exp(support - best))").over(rivals) + F.expr("exp(-best)"))
+    )
+    winners = first_per_key(weighed, case, [F.desc("support"), *RUN], count=1)
+    winners = winners.selectExpr(*case, *RUN, "1 / odds AS confidence")
+    return lookup(reports.withColumn("decided_at", decided_at), winners, case, "inner").join(
+        fits.select(*REPORT_KEY, *RUN, "offset_m", "delay_seconds"), [*REPORT_KEY, *RUN], "left"
     )
-    winners = first_per_key(weighed, _TRACK, [F.desc("evidence"), *_RUN], count=1)
-    return winners.select(*_TRACK, *_RUN, "confidence")

@@ -6,20 +6,20 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.functions.fields import NullPolicy
-from stopwise.plans import arrivals, feeds, history, realtime, retention, schedule, setup
+from stopwise.plans import arrivals, editions, feeds, history, realtime, retention, schedule, setup
 from stopwise.queries.catalog import named_queries
-from stopwise.schemas import ddl
+from stopwise.schemas import AUTHORITY_BUCKETS, ddl
 from stopwise.scratch import materialize
 from stopwise.session import build_session
 from stopwise.sinks.database import Database
 from stopwise.sources.dataset import INPUT_COLUMNS, Dataset
-from stopwise.sources.landing import landed_archives, landed_snapshots
+from stopwise.sources.landing import landed_archives, landed_snapshots, read_manifest
 from stopwise.sources.snapshots import decode_feed, feed_entities
 from stopwise.store import Store
 from stopwise.streaming import entities as entity_streams
@@ -31,7 +31,7 @@ Arguments = argparse.Namespace
 def create_store(spark: SparkSession, args: Arguments) -> None:
     """Create or reset a store, optionally with the timetable of a dataset folder."""
     timetable = Dataset(spark, args.timetable) if args.timetable else None
-    setup.create_store(Store(spark, args.store), timetable).show(truncate=False)
+    setup.create_store(Store(spark, args.store), timetable, args.buckets).show(truncate=False)
 
 
 def load_schedule(spark: SparkSession, args: Arguments) -> None:
@@ -44,7 +44,11 @@ def poll(spark: SparkSession, args: Arguments) -> None:
     """Apply one landed poll, or all that are new, and refresh the live arrivals."""
     store, snapshots = Store(spark, args.store), landed_snapshots(spark, *args.snapshots)
     if args.at:
-        realtime.run_poll(store, snapshots, args.at, args.policy, args.zone)
+        polled = read_manifest(spark, args.snapshots[1])
+        if args.authority:
+            polled = polled.where(polled.authority.isin(args.authority))
+            snapshots = snapshots.where(snapshots.authority.isin(args.authority))
+        realtime.run_poll(store, snapshots, args.at, args.policy, args.zone, polled)
     else:
         realtime.catch_up(store, snapshots, args.policy, args.zone)
 
@@ -112,10 +116,15 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     retention.compact(Store(spark, args.store))
 
 
-def unused_folders(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of a store that only old versions need."""
-    for folder in Store(spark, args.store).unused_folders(args.keep_versions):
-        print(folder)
+def retire(spark: SparkSession, args: Arguments) -> None:
+    """Delete the services that never run again, with all that only they need."""
+    lost = editions.retire_timetable(Store(spark, args.store), args.since)
+    lost.groupBy("table_name").sum("rows_deleted").show()
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write the timetable as one schedule zip for each agency."""
+    editions.export_schedule_feeds(Store(spark, args.store), args.folder).show(truncate=False)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -171,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", help="write all rows to this new Parquet folder")
         return added
 
-    command(create_store).add_argument("--timetable", metavar="DATASET")
+    added = command(create_store)
+    added.add_argument("--timetable", metavar="DATASET")
+    added.add_argument("--buckets", type=int, default=AUTHORITY_BUCKETS, help="of authorities")
 
     added = command(load_schedule)
     landing(added, "--archives")
@@ -180,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(poll)
     polling(added)
     added.add_argument("--at", type=datetime.fromisoformat, help="start of the poll, in UTC")
+    added.add_argument("--authority", nargs="+", help="with --at: those polled, if not all")
 
     ingesting(command(ingest))
     landing(command(record_history), "--snapshots")
@@ -205,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--entities", action="store_true")
 
     command(compact)
-    command(unused_folders).add_argument("--keep-versions", type=int, default=12)
+    command(retire).add_argument("--since", type=date.fromisoformat, required=True)
+    command(export).add_argument("folder", help="a new folder for the zips")
     printing(command(sql)).add_argument("statement")
 
     added = printing(command(query, on_store=False))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.keyed import lookup
-from stopwise.scratch import materialize
+from stopwise.scratch import materialize, release
 
 # The merge step travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,6 +54,7 @@ def lowest_connected(edges: DataFrame, piece_edges: int = _EDGES_PER_PIECE) -> D
         pieces = both_ways.repartitionByRange(-(-2 * count // piece_edges), "a", "b")
         merge = partial(_merge_piece, seed=len(passes))
         roots = materialize(pieces.mapInPandas(merge, rooted))
+        release(edges)
         merged = roots.groupBy("node").agg(F.min("root").alias("merged"))
         passes.append(merged)
         between = lookup(roots, merged, ["node"], "inner").where("root <> merged")

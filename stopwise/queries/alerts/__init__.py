@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.analytics import alerts
+from stopwise.analytics.service import dated_calls
 from stopwise.functions.fields import NullPolicy
 from stopwise.operators import lookups
 from stopwise.operators.eta import current_arrivals
@@ -73,3 +74,13 @@ def route_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of the week during which each route was under an alert."""
     start, end = period.start_of(period.FIRST_DAY), period.start_of(period.LAST_DAY)
     return alerts.route_disruption_spells(_state(spark, data_dir), start, end + timedelta(days=1))
+
+
+def alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the week's planned calls, runs and stops each alert affects."""
+    data = Dataset(spark, data_dir)
+    stored = EntityState(data["rt_entities"])["alerts"]
+    state = EntityState(data["rt_entities"], NullPolicy.PRESENCE)
+    calls = dated_calls(data, period.FIRST_DAY, period.LAST_DAY)
+    affected = alerts.affected_calls(calls, stored, state, data["routes"], data["schedule_archives"])
+    return alerts.alert_impact(stored, affected)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.analytics import feed_checks, predictions
+from stopwise.analytics import feed_checks, predictions, runs
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import epoch_seconds, moment
 from stopwise.operators import boards, eta
@@ -26,6 +27,7 @@ from stopwise.streaming.batches import replay
 from stopwise.streaming.feeds import follow_snapshots
 
 DATABASE_URL_SETTING = "spark.stopwise.database.url"
+OUTAGE_AFTER = timedelta(minutes=10)
 
 
 def _rebuilt(data: Dataset, policy: NullPolicy, prune: bool = False) -> DataFrame:
@@ -116,6 +118,20 @@ def realtime_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[LIVE_ETA.name]
 
 
+def outage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live arrivals after one more poll, of the authorities with failed fetches, brings nothing.
+
+    These are refreshed and pruned all the same. The other authorities keep their rows.
+    """
+    data = Dataset(spark, data_dir)
+    store, snapshots = store_over(data), data["rt_snapshots"]
+    realtime.catch_up(store, snapshots)
+    if last_poll := snapshots.agg(F.max("poll_at")).first()[0]:
+        failing = store["rejected_snapshots"]
+        realtime.run_poll(store, snapshots, last_poll + OUTAGE_AFTER, authorities=failing)
+    return store[LIVE_ETA.name].select(*LIVE_ETA.key, "trip_id", "eta", "eta_source", "refreshed_at")
+
+
 def realtime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live arrivals after following the snapshots as a stream, with restarts."""
     data = Dataset(spark, data_dir)
@@ -204,6 +220,19 @@ def propagate_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.propagate_delays(state, data).drop("service_date")
 
 
+def match_trip_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated runs that trip updates are about, also undated ones, each with its latest word."""
+    data = Dataset(spark, data_dir)
+    return runs.match_trip_runs(data["rt_entities"], data).drop("delay")
+
+
+def live_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned call of the week as delays, cancellations, skips and closures leave it."""
+    data, week = Dataset(spark, data_dir), (period.FIRST_DAY, period.LAST_DAY)
+    calls = runs.live_calls(data["rt_entities"], data, data["schedule_archives"], *week)
+    return runs.live_timetable(calls)
+
+
 def eta_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each authority's arrivals rest on, under both null policies."""
     data = Dataset(spark, data_dir)

@@ -7,8 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.analytics import journeys, network
-from stopwise.functions.fields import NullPolicy
-from stopwise.operators.state import EntityState
 from stopwise.queries import period
 from stopwise.sources.dataset import Dataset
 
@@ -33,8 +31,7 @@ def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_journey_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best journeys of the next ninety minutes between all stations, by the live state."""
+    """The best journeys from now on between all stations, by the live state of the timetable."""
     data = Dataset(spark, data_dir)
-    state = EntityState(data["rt_entities"], NullPolicy.PRESENCE)
-    calls = journeys.live_calls(state, data, period.NOW)
-    return journeys.journey_options(calls, data["stops"], period.NOW, period.NOW + TRAVEL_TIME)
+    calls = journeys.served_calls(data["rt_entities"], data, data["schedule_archives"], period.NOW)
+    return journeys.journey_options(calls, data["stops"], period.NOW)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.analytics import fleet, forecasts, geometry, punctuality, trip_matching
+from stopwise.analytics import fleet, forecasts, geometry, punctuality, transfers, trip_matching
+from stopwise.analytics.service import dated_calls
 from stopwise.operators.history import vehicle_position_history
 from stopwise.plans.forecasts import write_forecast
 from stopwise.queries import period
@@ -28,6 +29,12 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.approx_delay_percentiles(observed_arrivals(spark, data_dir))
 
 
+def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's planned connections between routes at every stop, and how many delays broke."""
+    calls = dated_calls(Dataset(spark, data_dir), period.FIRST_DAY, period.LAST_DAY)
+    return transfers.transfer_reliability(calls, observed_arrivals(spark, data_dir))
+
+
 def headway_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real and planned gaps between successive vehicles at each stop, with bunching flagged."""
     return punctuality.headway_bunching(observed_arrivals(spark, data_dir))

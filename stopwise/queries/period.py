@@ -5,6 +5,7 @@ from datetime import date, datetime
 FIRST_DAY = date(2025, 3, 27)
 LAST_COMPLETE_DAY = date(2025, 3, 30)
 TODAY = date(2025, 3, 31)
+TOMORROW = date(2025, 4, 1)
 LAST_DAY = date(2025, 4, 2)
 
 # All times are UTC.

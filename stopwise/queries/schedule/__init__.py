@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.service import trip_summary
 from stopwise.operators import deliveries, records
-from stopwise.plans import schedule, setup
+from stopwise.operators.keyed import union_all
+from stopwise.plans import editions, schedule, setup
+from stopwise.queries import period
 from stopwise.queries.stores import declared_columns, store_over
 from stopwise.schemas import TIMETABLE
 from stopwise.scratch import new_folder
+from stopwise.session import side_by_side
+from stopwise.sinks.tables import append_rows, replace_rows
 from stopwise.sources import archives
 from stopwise.sources.dataset import Dataset
 from stopwise.store import Store
@@ -157,3 +161,54 @@ def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_agency_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape points after replacing all those of each agency that delivered new ones."""
     return _load(spark, data_dir, "shapes", reload_shapes=True)
+
+
+def bulk_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the accepted records to two copies of the timetable: appending, and replacing by key.
+
+    Gives what each write reports as sent, between the numbers of rows before and after it.
+    """
+    data = Dataset(spark, data_dir)
+    checked = records.check_records(data["feed_records"], data)
+
+    def report(mode: str) -> DataFrame:
+        def send(name: str) -> int:
+            rows = records.accepted(checked[name]).distinct()
+            if mode == "append":
+                return append_rows(change, name, rows)
+            return replace_rows(change, name, rows, "feed_seq", "row_pos")
+
+        with store_over(data).change() as change:
+            counts = side_by_side(spark, (partial(send, name) for name in TIMETABLE))
+        sent = F.map_from_arrays(F.lit(list(TIMETABLE)), F.lit(counts))[F.col("table_name")]
+        flagged = (
+            version[name].selectExpr(f"'{name}' AS table_name", f"true AS rows_{moment}")
+            for name in TIMETABLE
+            for moment, version in (("before", change.before), ("after", change))
+        )
+        return setup.count_by_table(spark, TIMETABLE, flagged).select(
+            "table_name",
+            F.lit(mode).alias("mode"),
+            "rows_before",
+            sent.cast("long").alias("rows_sent"),
+            "rows_after",
+        )
+
+    return union_all(side_by_side(spark, (partial(report, mode) for mode in ("replace", "append"))))
+
+
+def timetable_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every timetable row across the unpacked deliveries, and list them."""
+    data = Dataset(spark, data_dir)
+    history = editions.record_timetable_history(store_over(data), data["feed_records"])
+    return editions.timetable_versions(history)
+
+
+def retire_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the services that do not run after today, and count the rows that each id loses."""
+    return editions.retire_timetable(store_over(Dataset(spark, data_dir)), period.TOMORROW)
+
+
+def export_schedule_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one schedule zip for each agency, and count the records and cells of its files."""
+    return editions.export_schedule_feeds(store_over(Dataset(spark, data_dir)), new_folder(spark))

@@ -157,8 +157,8 @@ def test_forecasts_never_see_what_they_predict(spark, small_data):
     assert_same_rows(*gains)
 
 
-@pytest.mark.parametrize(("disguise", "accuracy"), [("md5(trip_id)", 0.9), ("string(NULL)", 0.7)])
-def test_hidden_trips_are_found_again(spark, medium_data, disguise, accuracy):
+@pytest.mark.parametrize("disguise", ["md5(trip_id)", "string(NULL)"])
+def test_hidden_trips_are_found_again(spark, medium_data, disguise):
     data = Dataset(spark, medium_data)
     history = vehicle_position_history(data["rt_entities"]).where("latitude IS NOT NULL")
     known = materialize(history.join(data["trips"], "trip_id", "left_semi"))
@@ -168,7 +168,7 @@ def test_hidden_trips_are_found_again(spark, medium_data, disguise, accuracy):
         inferred.join(known.selectExpr(*REPORT_KEY, "trip_id AS truth"), list(REPORT_KEY))
     )
     assert len(rows) == known.count()
-    assert mean(row["trip_id"] == row["truth"] for row in rows) > accuracy
+    assert mean(row["trip_id"] == row["truth"] for row in rows) > 0.9
 
 
 def test_every_report_without_a_trip_gets_one_answer(spark, odd_data, as_on_a_cluster):

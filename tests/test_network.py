@@ -10,11 +10,10 @@ import pytest
 
 from stopwise import Dataset
 from stopwise.analytics import journeys
-from stopwise.functions.fields import NullPolicy
 from stopwise.operators.components import connected_components
-from stopwise.operators.state import EntityState
 from stopwise.queries import network, period
-from stopwise.schemas import WEEKDAYS
+from stopwise.scratch import materialize
+from tests import builders
 from tests.builders import NOON, entity, epoch, read_rows, write_dataset
 from tests.comparison import expected, records
 
@@ -136,11 +135,19 @@ def test_earliest_arrival(spark, data_dir):
     assert tuples(network.earliest_arrival(spark, data_dir)) == wanted
 
 
-def test_journeys_are_exactly_those_that_none_beats_and_can_be_made(spark, odd_data):
+@pytest.fixture(scope="module")
+def odd_calls(spark, odd_data):
     data = Dataset(spark, odd_data)
-    state = EntityState(data["rt_entities"].where("alert IS NULL"), NullPolicy.PRESENCE)
-    start, end = period.EARLIER, period.EARLIER + timedelta(hours=2)
-    calls = journeys.live_calls(state, data, start)
+    entities = data["rt_entities"].where("alert IS NULL")
+    return materialize(journeys.served_calls(entities, data, data["schedule_archives"], period.EARLIER))
+
+
+@pytest.mark.parametrize("hours", [2, 100])
+def test_journeys_are_exactly_those_that_none_beats_and_can_be_made(
+    spark, odd_data, odd_calls, hours
+):
+    data, calls = Dataset(spark, odd_data), odd_calls
+    start, end = period.EARLIER, period.EARLIER + timedelta(hours=hours)
     possible = {
         (a["trip_id"], a["stop_id"], a["departs"], b["stop_id"], b["arrives"])
         for a, b in rides_along(records(calls))
@@ -165,7 +172,13 @@ def test_journeys_are_exactly_those_that_none_beats_and_can_be_made(spark, odd_d
                 for s, at, walk in standing
                 for to, m in on_foot(s).items()
             }
-            if not (walked := {label for label in walked - seen if label[1] <= epoch(end)}):
+            walked = {
+                (stop, at, walk)
+                for stop, at, walk in walked
+                if at <= epoch(end)
+                and not any(s == stop and a <= at and w <= walk for s, a, w in seen)
+            }
+            if not walked:
                 break
             seen |= walked
             for stop, at, walk in walked:
@@ -225,11 +238,10 @@ def test_live_calls_follow_delays_cancellations_and_closures(spark, tmp_path):
         alert(1, {"stop_id": "s1"}, active_period=[{"end": epoch(NOON)}]),
         alert(3, {"stop_id": "s3"}),
     ]
-    one_day = {"start_date": NOON.date(), "end_date": NOON.date(), **dict.fromkeys(WEEKDAYS, 1)}
     data_dir = write_dataset(
         tmp_path,
-        calendar=[{"service_id": "s", **one_day}],
-        trips=[{"trip_id": t, "route_id": "r", "agency_id": "A", "service_id": "s"} for t in names],
+        calendar=[builders.service()],
+        trips=map(builders.trip, names),
         stop_times=[
             {"trip_id": trip, "stop_sequence": n, "stop_id": f"s{n}", "arrival_time": f"12:{n}:00"}
             for trip in names
@@ -238,7 +250,7 @@ def test_live_calls_follow_delays_cancellations_and_closures(spark, tmp_path):
         rt_entities=[entity(n, str(n), **fields) for n, fields in enumerate(payloads)],
     )
     data = Dataset(spark, data_dir)
-    calls = journeys.live_calls(EntityState(data["rt_entities"], NullPolicy.PRESENCE), data, NOON)
+    calls = journeys.served_calls(data["rt_entities"], data, data["schedule_archives"], NOON)
     assert sorted(tuples(calls.selectExpr("trip_id", "stop_id", f"arrives - {epoch(NOON)}"))) == [
         ("late", "s1", 150),
         ("late", "s3", 270),
@@ -246,3 +258,40 @@ def test_live_calls_follow_delays_cancellations_and_closures(spark, tmp_path):
         ("silent", "s2", 120),
         ("silent", "s3", 180),
     ]
+
+
+def test_long_journeys_are_found_and_canceled_or_closed_trips_avoided(spark, tmp_path):
+    today = (period.TODAY - NOON.date()).days
+    canceled = {"trip": {"trip_id": "canceled", "schedule_relationship": 3}}
+    closed = {"effect": 1, "informed_entity": [{"trip": {"trip_id": "closed"}}]}
+    data_dir = write_dataset(
+        tmp_path,
+        stops=[
+            builders.stop(name + suffix, lat=number + 1, **fields)
+            for number, name in enumerate("abc")
+            for suffix, fields in (("", {"location_type": 1}), ("1", {"parent_station": name}))
+        ],
+        calendar=[builders.service("s", today, today), builders.service("fair", *[today + 60] * 2)],
+        trips=[
+            *map(builders.trip, ("canceled", "closed", "slow")),
+            builders.trip("special", service_id="fair"),
+        ],
+        stop_times=[
+            *builders.calls("canceled", a1="8:10:00", b1="8:20:00"),
+            *builders.calls("closed", a1="8:10:00", b1="8:30:00"),
+            *builders.calls("slow", a1="8:10:00", b1="11:10:00"),
+            *builders.calls("special", b1="9:00:00", c1="9:30:00"),
+        ],
+        rt_entities=[
+            entity(1, trip_update=canceled, fetched_at=period.EARLIER),
+            entity(2, alert=closed, authority="alerts only"),
+        ],
+    )
+    found = network.live_journey_options(spark, data_dir).selectExpr(
+        "from_station_id", "to_station_id", "string(arrives_at)", "string(legs.trip_id)"
+    )
+    assert sorted(tuples(found)) == [
+        ("a", "b", "2025-03-31 11:10:00", "[slow]"),
+        ("a", "c", "2025-05-30 09:30:00", "[slow, special]"),
+        ("b", "c", "2025-05-30 09:30:00", "[special]"),
+    ]
