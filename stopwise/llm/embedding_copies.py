@@ -64,15 +64,15 @@ def embedding_copy_groups(
         raise ValueError("threshold and recall lie in (0, 1]")
     given = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
     kind = "array<float>" if given.dtypes[1][1] == "array<float>" else "array<double>"
-    given = one_row_per_id(given.withColumn("embedding", F.col("embedding").cast(kind)), *given.columns)
+    typed = given.withColumn("embedding", F.col("embedding").cast(kind))
+    given = one_row_per_id(typed, "vec_id", "embedding")
     usable = given.where(
         "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) "
         "AND exists(embedding, x -> x <> 0)"
     )
     with Staging(vectors.sparkSession) as staging:
-        distinct = staging.keep(
-            usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        )
+        equal = usable.groupBy("embedding")
+        distinct = staging.keep(equal.agg(F.expr("min(vec_id) id"), F.expr("count(*) copies")))
         found = distinct.selectExpr("embedding", "copies AS n_links", "id AS component_id")
         if count := distinct.count():
             sample = _sample(distinct, sample_rows)
@@ -124,7 +124,7 @@ def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
 
 def _within_hubs(encoded: DataFrame) -> DataFrame:
     """The partners that each vector has in its own hub, and a link to the first of them."""
-    members = encoded.where("hub > 0").selectExpr("id", "copies", "hub", "size(embedding) AS length")
+    members = encoded.where("hub > 0").selectExpr("id", "copies", "hub", "size(embedding) length")
     hubs = members.groupBy("hub", "length").agg(
         F.sum("copies").alias("total"), F.min("id").alias("link")
     )

@@ -188,7 +188,7 @@ class _Gauge:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        """For each word: its characters, its script, its number of BPE tokens, and its piece ids."""
+        """For each word: its characters, its script, its number of BPE tokens and its piece ids."""
         pieces = SentencePieceProcessor(model_proto=self.proto, num_threads=1)
         encode = tiktoken.Encoding(
             "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens={}

@@ -58,7 +58,7 @@ NAMES = (
     phrase("all rights reserved", "all-rights-reserved"),
     *(
         phrase(f"spdx license identifier {label}", label)
-        for label in ("mit", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl", "agpl", "mpl", "bsd", "isc")
+        for label in "mit apache-2.0 gpl-2.0 gpl-3.0 lgpl agpl mpl bsd isc".split()
     ),
 )
 

@@ -161,7 +161,8 @@ class _Index:
         numbers = _numbers(words, self.vocabulary)
         patterns, texts, starts = self.candidates(words, numbers)
         scores, reach = np.zeros(len(starts)), np.zeros(len(starts), dtype=np.int64)
-        for first, count in zip(*equal_runs(patterns, np.arange(len(starts)) // _CANDIDATES_AT_ONCE)):
+        batches = np.arange(len(starts)) // _CANDIDATES_AT_ONCE
+        for first, count in zip(*equal_runs(patterns, batches)):
             pattern, part = self.patterns[patterns[first]], slice(first, first + count)
             slack = pattern.template.edits
             places = starts[part, None] + np.arange(-slack, len(pattern.words) + slack)

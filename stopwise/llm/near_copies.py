@@ -6,7 +6,7 @@ it. They meet in two sweeps, so that a large group of near copies never costs it
 
 1. Each document joins the most typical one that it shares a prefix token with. Those that join the
    same one are dealt twice into small random blocks, which is enough to connect a dense group.
-2. A token whose holders are all connected by now can add nothing. Every other token is hosted by the
+2. A token whose holders are all connected by now can add nothing. Any other token is hosted by the
    largest group among its holders, and its other holders are that group's guests. Guests are
    compared with the hosts and with each other, in tiles. This sweep alone makes the result exact.
 
@@ -34,6 +34,7 @@ from stopwise.llm.arrays import (
 from stopwise.llm.frames import (
     Batches,
     Columns,
+    Task,
     ids_and_texts,
     map_columns,
     one_row_per_id,
@@ -47,6 +48,8 @@ from stopwise.operators.components import lowest_connected
 from stopwise.operators.keyed import lookup
 from stopwise.scratch import Staging, materialize
 
+_LINK = "a long, b long"
+_PARTNERS = "id long, partners long"
 _PREFIX = "id long, token long, early boolean, load long, typical double"
 # A set weighs its tokens and this much, so that a block bounds both its tokens and its sets.
 _SET_LOAD = 1000
@@ -59,6 +62,7 @@ def near_copy_groups(
     docs: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_sets: int = 256,
     bucket_bytes: int = 12 << 20,
 ) -> DataFrame:
@@ -70,6 +74,9 @@ def near_copy_groups(
     component is the lowest id that links lead to. A block has about `block_sets` short documents,
     and a task counts the shingles of about `bucket_bytes` of text; neither changes the result.
 
+    With `count_links`, `n_links` gives each document's number of direct partners. That takes a
+    third sweep over all distinct sets of each group, whose work grows with the group's square.
+
     A null or blank text has an empty set and links with nothing. Texts of any length are taken
     whole. Rows that share an id are one document, that with the greatest text; rows without an id
     cannot be named and are left out. No documents give no rows. Other columns are ignored.
@@ -85,22 +92,22 @@ def near_copy_groups(
         prefixes = staging.keep(map_columns(distinct, _prefixes, _PREFIX, threshold=ratio))
         partitions = partitions_for(docs, distinct.count(), _SETS_PER_TASK)
 
-        def links(placed: DataFrame) -> DataFrame:
-            tiles = placed.select(*TILE, "in_low", "in_high", "id").join(distinct, "id")
-            found = map_columns(by_tile(tiles, partitions), _join, "a long, b long", threshold=ratio)
-            return staging.keep(found)
+        def sweep(placed: DataFrame, task: Task = _connect, schema: str = _LINK) -> DataFrame:
+            sets = placed.select(*TILE, "in_low", "in_high", "id").join(distinct, "id")
+            tiles = by_tile(sets, partitions)
+            return staging.keep(map_columns(tiles, task, schema, threshold=ratio))
 
         block_load = block_sets * _SET_LOAD
-        likely = links(_likely_blocks(prefixes, block_load / _FIRST_SWEEP_SHARE, staging))
-        groups = lowest_connected(likely)
-        others = links(_open_tiles(prefixes, groups, block_load, staging))
+        likely = sweep(_likely_blocks(prefixes, block_load / _FIRST_SWEEP_SHARE, staging))
+        others = sweep(_open_tiles(prefixes, lowest_connected(likely), block_load, staging))
         groups = lowest_connected(likely.union(others)).withColumnRenamed("node", "id")
-        named = lookup(twins, groups, ["id"])
-        return materialize(
-            sizes.join(named, "doc_id", "left").selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(component, id, doc_id) AS component_id"
-            )
-        )
+        columns = ["size AS n_shingles", "coalesce(component, id, doc_id) AS component_id"]
+        if count_links:
+            counts = sweep(_whole_groups(prefixes, groups, block_load), _count, _PARTNERS)
+            groups = groups.join(counts.groupBy("id").agg(F.expr("sum(partners) partners")), "id")
+            columns.append("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links")
+        named = sizes.join(lookup(twins, groups, ["id"]), "doc_id", "left")
+        return materialize(named.selectExpr("doc_id", *columns))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -114,14 +121,17 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
 def _collapse_equal_sets(sets: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
     """The distinct sets under the `id` of their first document, and that `id` for each `doc_id`."""
-    content = "struct(if(shared = size, NULL, doc_id) AS own, tokens[0] AS rarest, xxhash64(tokens))"
+    content = "struct(if(shared = size, NULL, doc_id), tokens[0], xxhash64(tokens))"
     sets = staging.keep(sets.withColumn("content", F.expr(content).cast("string")))
     distinct = staging.keep(
         sets.groupBy("content", "size").agg(
-            F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")
+            F.min("doc_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first("tokens").alias("tokens"),
         )
     )
-    twins = lookup(sets.select("doc_id", "content"), distinct.select("content", "id"), ["content"])
+    named = distinct.select("content", "id", "copies")
+    twins = lookup(sets.select("doc_id", "content"), named, ["content"])
     return distinct.drop("content"), twins.drop("content")
 
 
@@ -177,6 +187,13 @@ def _open_tiles(
     return pair_blocks(parts, F.expr(f"part | other_part = {guest + early}"), block_load)
 
 
+def _whole_groups(prefixes: DataFrame, groups: DataFrame, block_load: int) -> DataFrame:
+    """Tiles in which any two sets of a group meet exactly once."""
+    members = prefixes.select("id", "load").distinct().join(groups, "id")
+    placed = members.selectExpr("id", "load", "component AS cell", "0 AS part")
+    return pair_blocks(placed, F.lit(True), block_load)
+
+
 def _token_fields(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [field.to_numpy() for field in batch["tokens"].flatten().flatten()]
 
@@ -204,13 +221,25 @@ def _prefixes(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
         }
 
 
-def _join(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
-    found = (_tile_links(tile, threshold) for tile in each_tile(batches) if len(tile) > 1)
+def _connect(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
+    found = (
+        spanning_links(*tile["id"].to_numpy()[np.argwhere(_linked(tile, threshold)).T])
+        for tile in each_tile(batches)
+        if len(tile) > 1
+    )
     for links in gathered(found, lambda pairs: len(pairs[0]) + 1, _LINKS_AT_ONCE):
         yield dict(zip("ab", map(np.concatenate, zip(*links))))
 
 
-def _tile_links(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+def _count(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
+    for tile in each_tile(batches):
+        linked = _linked(tile, threshold)
+        np.fill_diagonal(linked, False)
+        yield {"id": tile["id"], "partners": (linked | linked.T) @ tile["copies"].to_numpy()}
+
+
+def _linked(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
+    """Which sets of the tile's low block (rows) are similar to which of its high one (columns)."""
     *token, weight = _token_fields(tile)
     order = np.lexsort(token[::-1])
     opens, holders = equal_runs(*(field[order] for field in token))
@@ -225,5 +254,4 @@ def _tile_links(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray,
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
     for number, partners in tree.similar(probes, threshold):
         linked[number, partners] = True
-    ids = tile["id"].to_numpy()
-    return spanning_links(*(ids[ends] for ends in np.nonzero(linked)))
+    return linked

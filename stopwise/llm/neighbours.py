@@ -32,7 +32,13 @@ from stopwise.llm.words import Words, as_bytes, hash_grams, text_chunks
 _WORD_TERMS, _SHAPE_TERMS, _PAIR_TERMS = 1024, 512, 512
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _PAIR_TERMS
 # The kinds of bytes that make up a word's shape. Small letters and all beyond ASCII are kind 0.
-_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"#$%&*+/<=>@[\\]^_`{|}~")
+_KINDS = (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    b"0123456789",
+    b".,;:'\"()-",
+    b"!?",
+    b"#$%&*+/<=>@[\\]^_`{|}~",
+)
 _PRODUCTS_AT_ONCE = 1 << 19
 _ROUNDING = 1e-9
 
@@ -80,7 +86,7 @@ def score_by_neighbours(
 
     A null text, or one without words, scores 0. A text that resembles no example gets the examples'
     mean label, or 0.5 if there are none. Texts of any length are weighed whole. Every row is scored
-    by itself, repeated or not, and the new columns replace any of the same name. Nothing is shuffled.
+    by itself, repeated or not, and the new columns replace any of the same name. No row is moved.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     arguments = {"model": shared, "neighbours": neighbours, "sharpness": sharpness}

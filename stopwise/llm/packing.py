@@ -125,12 +125,13 @@ def _pack(
 
 
 def _topped_up(windows: list[list[Piece]], capacity: int, least: int) -> list[list[Piece]]:
-    """Pour the emptiest of these rising windows into the next, until one at most is below `least`."""
+    """Pour the emptiest of these rising windows into the next, until all but one reach `least`."""
 
     def load(window: list[Piece]) -> int:
         return sum(len(piece.ids) for piece in window)
 
-    done, low = [w for w in windows if load(w) >= least], deque(w for w in windows if load(w) < least)
+    done = [window for window in windows if load(window) >= least]
+    low = deque(window for window in windows if load(window) < least)
     while len(low) > 1:
         source, target = low[0], low[1]
         piece, room = source.pop(), capacity - load(target)

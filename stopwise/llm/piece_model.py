@@ -67,8 +67,9 @@ class PieceModel:
         firsts = np.searchsorted(edges, edges[bounds[:-1]], side="right") - 1
         texts = []
         for row, raw in enumerate(as_bytes(byte_strings(data, edges[bounds]))):
+            prefixed = raw and self.drops_space[ids[firsts[row]]]
             try:
-                texts.append((raw[1:] if raw and self.drops_space[ids[firsts[row]]] else raw).decode())
+                texts.append((raw[1:] if prefixed else raw).decode())
             except UnicodeDecodeError:
                 texts.append(self._library.decode(ids[bounds[row] : bounds[row + 1]].tolist()))
         return texts

@@ -49,7 +49,7 @@ class PrefixTree:
         node.ending.append(number)
 
     def similar(self, probes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-        """Each stored set with those `probes` whose Jaccard similarity to it is at the threshold."""
+        """Each stored set with the `probes` whose Jaccard similarity reaches the threshold."""
         step = max(_CELLS_AT_ONCE // max(len(self._weights), 1), 1)
         for start in range(0, len(probes), step):
             yield from self._traverse(probes[start : start + step], threshold)

@@ -48,7 +48,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as binary shards, and list each piece with a checksum of what is there."""
+    """Write all documents as binary shards, and list each piece with a checksum as read back."""
     folder = str(new_folder(spark))
     write_token_shards(read_table(spark, data_dir, "documents"), folder, length=CONTEXT_TOKENS)
     return read_segments(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -133,7 +133,7 @@ def _transfer_matrices(batches: Batches, model: PieceModel) -> Iterator[Columns]
             "chunk": part["chunk"],
             "entries": [[start for start, _ in states] for states in entries],
             "exits": [[start for start, _ in states] for states in exits],
-            "scores": [matrix.ravel() for matrix in map(model.transfer_matrix, texts, begins, ends)],
+            "scores": list(map(np.ravel, map(model.transfer_matrix, texts, begins, ends))),
         }
 
 

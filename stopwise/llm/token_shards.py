@@ -20,13 +20,10 @@ from __future__ import annotations
 
 import io
 import os
-import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.files import Location
@@ -34,6 +31,7 @@ from stopwise.llm.arrays import key_groups
 from stopwise.llm.frames import Batches, Columns, map_columns
 from stopwise.llm.pools import deal_into_groups, pools
 from stopwise.llm.vocabularies import Encoder
+from stopwise.sinks.whole_files import SharedFolder
 
 _INDEX = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -146,30 +144,14 @@ class _Rooms:
             value, node = max(value, greatest[node ^ 1]), node // 2
 
 
-class _ShardFiles:
-    def __init__(self, folder: str):
-        address = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
-        self._files, self._folder = FileSystem.from_uri(address)
-
-    def save(self, shard: int, name: str, values: np.ndarray) -> None:
-        """Write under a private name first, so that an attempt that dies leaves no half file."""
-        draft = f"{self._folder}/.{uuid.uuid4().hex}"
-        with self._files.open_output_stream(draft) as stream:
-            np.save(stream, values)
-        self._files.move(draft, self._path(shard, name))
-
-    def load(self, shard: int, name: str) -> np.ndarray:
-        with self._files.open_input_file(self._path(shard, name)) as stream:
-            return np.load(io.BytesIO(stream.read()))
-
-    def _path(self, shard: int, name: str) -> str:
-        return f"{self._folder}/{shard:015d}.{name}.npy"
+def _file_name(shard: int, content: str) -> str:
+    return f"{shard:015d}.{content}.npy"
 
 
 def _write_shards(
     batches: Batches, folder: str, encoder: Encoder, length: int, end_id: int
 ) -> Iterator[Columns]:
-    files, written = _ShardFiles(folder), Counter()
+    files, written = SharedFolder(folder), Counter()
     kind = "<u2" if max(encoder.size - 1, end_id) < 1 << 16 else "<u4"
     for pool in pools(batches, encoder, length, end_id):
         group = pool[0].group
@@ -186,9 +168,10 @@ def _write_shards(
         resets = np.zeros(ids.shape, dtype=bool)
         resets.flat[edges[:-1]] = True
 
-        files.save(shard, "ids", ids)
-        files.save(shard, "cu_seqlens", edges.astype("<i4"))
-        files.save(shard, "resets", np.packbits(resets, axis=1))
+        arrays = {"ids": ids, "cu_seqlens": edges.astype("<i4"), "resets": np.packbits(resets, 1)}
+        for content, values in arrays.items():
+            with files.create(_file_name(shard, content)) as stream:
+                np.save(stream, values)
         yield {
             "doc_id": [piece.doc_id for piece in pool],
             "start": [piece.start for piece in pool],
@@ -202,11 +185,13 @@ def _write_shards(
 
 
 def _read_shards(batches: Batches, folder: str) -> Iterator[Columns]:
-    files = _ShardFiles(folder)
+    files = SharedFolder(folder)
     for group in key_groups(batches, "shard"):
         parts = list(group)
         shard = parts[0]["shard"][0].as_py()
-        ids, edges = files.load(shard, "ids").ravel().astype("<u4"), files.load(shard, "cu_seqlens")
+        names = (_file_name(shard, content) for content in ("ids", "cu_seqlens"))
+        matrix, edges = (np.load(io.BytesIO(files.read(name))) for name in names)
+        ids = matrix.ravel().astype("<u4")
         for part in parts:
             pieces = [ids[edges[n] : edges[n + 1]].tobytes() for n in part["segment"].to_numpy()]
             yield dict(zip(part.column_names, part.columns)) | {"ids": pieces}

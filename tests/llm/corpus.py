@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "one",
     "  two\twords ",
     "Same line\nSame line\n \n \nSame line \nsame line\nSame line",
-    "No break, thin space and　wide    ones   \u0085 too",
-    "Ünïcödé İstanbul ΟΔΥΣΣΕΥΣ straße café ́ ǅ ﬁ ½ ٣",
+    "No\u00a0break, thin\u2009space and\u3000wide \u00a0  ones\u2003  \u0085 too",
+    "Ünïcödé İstanbul ΟΔΥΣΣΕΥΣ straße cafe\u0301 \u0301 ǅ ﬁ ½ ٣",
     "日本語のテキストには空白がありません。" * 20,
     "Emoji 🚌🚋 and newer letters \U00010d50\U0001e4d0Ꟁ 1\U00011f50 x",
     "nul\x00byte and\x1f\x1c separators \x7f",
@@ -46,7 +46,8 @@ def edited(words: list[str], edits: int, draw: random.Random, vocabulary: int =
     words = list(words)
     for _ in range(edits):
         at = draw.randrange(len(words))
-        words[at : at + draw.randint(0, 1)] = [f"x{draw.randrange(vocabulary)}"][: draw.randint(0, 3)]
+        new = [f"x{draw.randrange(vocabulary)}"][: draw.randint(0, 3)]
+        words[at : at + draw.randint(0, 1)] = new
     return words
 
 

@@ -66,8 +66,14 @@ def jaccard_groups(texts: Texts, size: int = 5, threshold: str = "0.8") -> dict[
             holders[shingle].append(doc_id)
     touching = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     least = Fraction(threshold)
-    links = [(a, b) for a, b in touching if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
-    return {doc_id: (len(sets[doc_id]), group) for doc_id, group in components(sets, links).items()}
+    links = [
+        (a, b) for a, b in touching if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])
+    ]
+    partners = Counter(end for link in links for end in link)
+    return {
+        doc_id: (len(sets[doc_id]), group, partners[doc_id])
+        for doc_id, group in components(sets, links).items()
+    }
 
 
 def base_measures(text: str | None) -> dict:

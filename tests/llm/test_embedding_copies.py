@@ -36,7 +36,8 @@ def links(rows) -> dict[int, tuple[int, int]]:
 def test_recall_close_to_the_threshold_and_no_link_below_it(spark, tmp_path):
     draw = np.random.default_rng(0)
     originals = unit(draw.normal(size=(4000, 64)))
-    above, below = turned(originals[:800], 0.95, 0.96, draw), turned(originals[-400:], 0.94, 0.95, draw)
+    above = turned(originals[:800], 0.95, 0.96, draw)
+    below = turned(originals[-400:], 0.94, 0.95, draw)
     vectors = draw.permutation(np.vstack([originals, above, below])).astype(np.float32)
     result = queries.embedding_dedup(spark, write_tables(tmp_path, embeddings=embeddings(vectors)))
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
@@ -51,7 +52,8 @@ def test_large_groups_are_counted_exactly_in_small_tiles(spark, as_on_a_cluster)
     crowd = turned(np.tile(originals[0], (400, 1)), 0.95, 1, draw)
     parts = [originals, crowd, np.tile(crowd[0], (100, 1)), 3 * originals[:50], originals[40:60]]
     vectors = draw.permutation(np.vstack(parts))
-    found = embedding_copy_groups(spark.createDataFrame(embeddings(vectors)), recall=1, block_rows=128)
+    given = spark.createDataFrame(embeddings(vectors))
+    found = embedding_copy_groups(given, recall=1, block_rows=128)
     assert links(found) == plain.cosine_groups(vectors)
 
 

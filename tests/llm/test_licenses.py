@@ -24,8 +24,8 @@ def fewest_edits(words: list[str], template: list[str]) -> int:
 
 def test_the_query_finds_every_place_of_the_four_names(spark, texts, tmp_path):
     draw = random.Random(0)
-    parts = "GNU general public,License license apache MIT cc CC by- by licenseé ésmit _ 2".split(" ")
-    parts += ["gnu\ngeneral public", " "]
+    parts = "GNU general public,License license apache MIT cc CC by- by licenseé ésmit _ 2".split()
+    parts += ["gnu\ngeneral public", "\u00a0"]
     jumbled = [" ".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(500)]
     texts = dict(enumerate([*texts.values(), *jumbled, "mit", "license", "cc by " * 5000]))
     result = queries.license_scan(spark, write_tables(tmp_path, documents=table(texts)))
@@ -70,7 +70,9 @@ def test_every_row_is_scanned_and_keeps_its_columns(spark):
     assert records(scan_licenses(docs.limit(0))) == []
 
 
-@pytest.mark.parametrize("template", [Template("a", "a", "one"), Template("b", "b", "x y", 0, ("z",))])
+@pytest.mark.parametrize(
+    "template", [Template("a", "a", "one"), Template("b", "b", "x y", key_phrases=("z",))]
+)
 def test_a_template_that_cannot_be_indexed_is_refused(spark, template):
     with pytest.raises(ValueError, match=template.name):
         scan_licenses(documents(spark, []), [template])

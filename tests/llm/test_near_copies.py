@@ -39,7 +39,7 @@ def test_the_tree_finds_the_similar_pairs(seed):
 def test_the_query_matches_all_pairs(spark, texts, corpus_dir):
     result = queries.jaccard_groups(spark, corpus_dir)
     assert result.dtypes == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id")]
-    assert groups(result) == plain.jaccard_groups(texts)
+    assert groups(result) == {n: found[:2] for n, found in plain.jaccard_groups(texts).items()}
 
 
 @pytest.mark.parametrize(("words", "threshold"), [(5, "0.8"), (2, "0.55")])
@@ -53,14 +53,16 @@ def test_families_chains_and_ties_in_small_blocks(spark, as_on_a_cluster, words,
     every = [*family, *family[:20], *headless, *chain, *nested, *binary]
     draw.shuffle(every)
     texts = {n: draw.choice([str, str.upper])(" ".join(own)) for n, own in enumerate(every, -50)}
-    found = near_copy_groups(documents(spark, texts), words, float(threshold), block_sets=24)
+    docs = documents(spark, texts)
+    found = near_copy_groups(docs, words, float(threshold), count_links=True, block_sets=24)
     wanted = plain.jaccard_groups(texts, words, threshold)
     assert groups(found) == wanted
-    assert 10 < len({component for _, component in wanted.values()}) < len(texts) / 2
+    assert 10 < len({component for _, component, _ in wanted.values()}) < len(texts) / 2
 
 
 def test_one_of_each_group_stays_with_its_columns(spark):
-    rows = [(3, "A b"), (3, "A b"), (7, "a  B"), (8, "É"), (9, "é"), (1, ""), (2, None), (None, "a b")]
+    rows = [(3, "A b"), (3, "A b"), (7, "a  B"), (8, "É"), (9, "é")]
+    rows += [(1, ""), (2, None), (None, "a b")]
     docs = with_clashes(documents(spark, rows), "copy_id", "component_id")
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -64,7 +64,7 @@ def test_layout_repeats_null_ids_and_other_columns(spark):
         None: ("a b c", 3),
     }
     assert cleaned[2]["removed_spans"] == [{"start": 1, "end": 4}]
-    assert {row[name] for row in cleaned.values() for name in ("spans", "spans_of", "a.b")} == {"mine"}
+    assert {row[n] for row in cleaned.values() for n in ("spans", "spans_of", "a.b")} == {"mine"}
 
 
 def test_no_documents(spark):
@@ -72,8 +72,7 @@ def test_no_documents(spark):
 
 
 def test_windows_travel_together_but_a_frequent_minimiser_is_spread(spark):
-    common = " ".join(prose(0, 9))
-    texts = {n: f"{' '.join(prose(n, 6))} {common} {' '.join(prose(-n, 7)[::-1])}" for n in range(1, 2000)}
+    texts = {n: " ".join(prose(n, 6) + prose(0, 9) + prose(n + 5000, 7)) for n in range(1, 2000)}
     routing, words = passages._Routing(13, 64), Words.of(table(texts)["text"].combine_chunks())
 
     def heaviest_share(crowded: np.ndarray) -> float:

@@ -20,8 +20,8 @@ def test_the_pipeline_packs_what_the_stages_leave(spark, small_data):
     given = by_id(docs)
     rules = by_id(queries.quality_rules(spark, small_data))
     votes = by_id(queries.quality_classifier(spark, small_data))
-    good = {n: row["text"] for n, row in given.items() if rules[n]["kept"] and votes[n]["predicted"]}
-    single = {n: good[n] for n, (_, group) in plain.jaccard_groups(good).items() if n == group}
+    good = {n: given[n]["text"] for n in given if rules[n]["kept"] and votes[n]["predicted"]}
+    single = {n: good[n] for n, (_, group, _) in plain.jaccard_groups(good).items() if n == group}
     assert len(given) > len(good) > len(single) > len(given) / 2
 
     left = docs.where(F.col("doc_id").isin(*single))

@@ -15,7 +15,12 @@ from sentencepiece import SentencePieceProcessor
 
 from stopwise.llm import queries
 from stopwise.llm.fertility import BANDS, Band, apply_quality_rules
-from stopwise.llm.neighbours import fit_neighbours, latent_vectors, score_by_neighbours, term_weights
+from stopwise.llm.neighbours import (
+    fit_neighbours,
+    latent_vectors,
+    score_by_neighbours,
+    term_weights,
+)
 from stopwise.llm.vocabularies import vocabulary_file
 from tests.builders import read_rows
 from tests.comparison import records
@@ -106,7 +111,8 @@ def test_the_score_is_the_weighted_vote_of_the_nearest(spark, texts):
     model = fit_neighbours(docs, labels, max_examples=60, dimensions=10)
     assert 50 < len(model.labels) <= 60
     for row in records(score_by_neighbours(docs, model, neighbours=5, sharpness=2)):
-        (vector,) = latent_vectors(term_weights(pa.array([row["text"]], pa.string())), model.projection)
+        weights = term_weights(pa.array([row["text"]], pa.string()))
+        (vector,) = latent_vectors(weights, model.projection)
         cosines = model.examples @ vector
         votes = np.where(cosines >= max(np.sort(cosines)[-5] - 1e-9, 0), cosines**2, 0)
         wanted = np.average(model.labels, weights=votes) if plain.words(row["text"]) else 0

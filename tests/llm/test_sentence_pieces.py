@@ -79,7 +79,8 @@ def test_a_unigram_model_gets_its_best_score(spark, unbroken, tmp_path):
 
 def test_any_ids_decode_like_the_library(spark, library):
     draw = random.Random(3)
-    lists = [[draw.randrange(draw.choice([4, 300, 32_000])) for _ in range(n % 9)] for n in range(600)]
+    limits = [4, 300, 32_000]
+    lists = [[draw.randrange(draw.choice(limits)) for _ in range(n % 9)] for n in range(600)]
     lists += [library.encode(text or "") for text in ODD_TEXTS]
     rows = [*enumerate(lists), (-1, None), (-2, [None, 32_000, -5])]
     found = by_id(decode(spark.createDataFrame(rows, "doc_id long, ids array<int>")))
@@ -89,7 +90,8 @@ def test_any_ids_decode_like_the_library(spark, library):
 
 def test_repeats_nulls_and_a_text_that_does_not_come_back(spark, library):
     long = "word " * 30
-    docs = with_clashes(documents(spark, [(1, long), (1, long), (None, long), (2, "a▁b")]), "digest")
+    rows = [(1, long), (1, long), (None, long), (2, "a▁b")]
+    docs = with_clashes(documents(spark, rows), "digest")
     found = by_id(encode(docs, chunk_chars=40))
     assert {n: (row["n_chunks"], row["round_trip"]) for n, row in found.items()} == {
         1: (4, True), None: (1, True), 2: (1, False)

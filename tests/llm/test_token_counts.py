@@ -23,7 +23,8 @@ def library_ids(name: str, texts) -> list[list[int]]:
 def jumbles() -> list[str]:
     """Made-up strings of the characters on which tokenizers differ most, and of any at all."""
     draw = random.Random(0)
-    parts = [*"    \n\n\t\raAsΣ'1. \u0085 　᠎́\x1cé語", "ll", "<|endoftext|>"]
+    blanks = "    \n\n\t\r \u0085 　᠎\x1c"
+    parts = [*blanks, *"aAsΣ'1.́é語", "ll", "<|endoftext|>"]
     anything = [chr(code) for code in range(0, 0x20000, 3) if not 0xD800 <= code < 0xE000]
     short = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(4000)]
     return short + [f"a{character}s 1{character}2 {character}" for character in anything[::5]]
@@ -32,9 +33,10 @@ def jumbles() -> list[str]:
 def test_the_query_counts_like_the_library(spark, texts, corpus_dir):
     result = queries.token_counts(spark, corpus_dir)
     assert [kind for _, kind in result.dtypes[:4]] == ["bigint", "bigint", "bigint", "boolean"]
+    encoded = library_ids("word_bpe_49k.json", texts.values())
     wanted = {
         doc_id: [len((text or "").encode()), len(ids), len(ids) > 2048]
-        for (doc_id, text), ids in zip(texts.items(), library_ids("word_bpe_49k.json", texts.values()))
+        for (doc_id, text), ids in zip(texts.items(), encoded)
     }
     assert {doc_id: list(row.values())[:3] for doc_id, row in by_id(result).items()} == wanted
 
@@ -73,7 +75,8 @@ def test_an_entry_that_the_merges_miss_is_no_whole_token(tmp_path):
 
 
 def test_every_row_is_counted_and_keeps_its_columns(spark):
-    docs = with_clashes(documents(spark, [(1, "the cat"), (1, "the cat"), (None, None)]), "n_tokens")
-    found = [(r["n_tokens"], r["n_whole_tokens"], r["annotations"]) for r in records(count_tokens(docs))]
+    rows = [(1, "the cat"), (1, "the cat"), (None, None)]
+    docs = with_clashes(documents(spark, rows), "n_tokens")
+    found = count_tokens(docs).select("n_tokens", "n_whole_tokens", "annotations").collect()
     assert sorted(found) == [(0, 0, "mine"), (2, 2, "mine"), (2, 2, "mine")]
     assert records(count_tokens(docs.limit(0))) == []
