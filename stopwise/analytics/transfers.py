@@ -35,7 +35,8 @@ def transfer_reliability(
         return [f"{column} AS {name}_{column}" for column in (*ROUTE, "delay")]
 
     line = ["stop_id", *ROUTE, "direction_id"]
-    leaving = first_per_key(timed.where("boards AND departs IS NOT NULL"), [*line, "departs"], CALL, 1)
+    boardable = timed.where("boards AND departs IS NOT NULL")
+    leaving = first_per_key(boardable, [*line, "departs"], CALL, count=1)
     # A line has at most one departure for each second now, so the clock bounds this window.
     before = F.lag("departs").over(Window.partitionBy(*line).orderBy("departs"))
     departures = leaving.withColumn("before", before).selectExpr(
@@ -46,13 +47,14 @@ def transfer_reliability(
         f"departs - {shortest} AS until",
     )
     slots = F.expr(f"explode(sequence(floor(since / {longest}), floor(until / {longest})))")
+    slotted = materialize(departures.withColumn("slot", slots))
     arrivals = timed.where("alights AND arrives IS NOT NULL").selectExpr(
         "stop_id", *side("from"), "arrives", f"floor(arrives / {longest}) AS slot"
     )
 
     wait = F.expr("departs + to_delay - arrives - from_delay")
     return (
-        spread_join(arrivals, materialize(departures.withColumn("slot", slots)), ["stop_id", "slot"])
+        spread_join(arrivals, slotted, ["stop_id", "slot"])
         .where("arrives BETWEEN since AND until")
         .where("from_agency_id <> to_agency_id OR from_route_id <> to_route_id")
         .groupBy("stop_id", *(f"{end}_{column}" for end in ("from", "to") for column in ROUTE))

@@ -101,7 +101,7 @@ def infer_vehicle_trips(
         }
     )
     spans = known["legs"].select("trip_id", "starts", "ends", "bins").distinct()
-    timed = trips.select("trip_id", *SHAPE, "route_id", "service_id", "time_zone").join(spans, "trip_id")
+    timed = trips.join(spans, "trip_id")
     left = known["reports"].where("NOT is_known")
     runs = materialize(_runs_around(left, timed, timetable, reaches))
 
@@ -119,7 +119,7 @@ def infer_vehicle_trips(
 
 
 def _reports(history: DataFrame, trips: DataFrame) -> DataFrame:
-    """The located reports, cut into tracks wherever a vehicle falls silent or names another trip."""
+    """The located reports, cut into tracks where a vehicle falls silent or names another trip."""
     timetabled = trips.selectExpr("trip_id", "true AS is_known")
     reports = materialize(
         lookup(history.where("latitude IS NOT NULL"), timetabled, ["trip_id"]).select(
@@ -132,8 +132,8 @@ def _reports(history: DataFrame, trips: DataFrame) -> DataFrame:
         )
     )
     small, said = groups_are_small(reports, VEHICLE_KEY), F.struct("second", "reported_trip_id")
-    linked = running(reports, VEHICLE_KEY, ["second"], small, last=previous(said), next=following(said))
-    linked = linked.selectExpr(
+    neighbours = {"last": previous(said), "next": following(said)}
+    linked = running(reports, VEHICLE_KEY, ["second"], small, **neighbours).selectExpr(
         *reports.columns,
         f"second - last.second <= {TRACK_GAP_SECONDS} AS follows",
         "if(follows, last.reported_trip_id, NULL) AS named_before",
@@ -160,7 +160,7 @@ def _with_paths(timetable: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _measured_segments(shapes: DataFrame) -> DataFrame:
-    """The segments that have a length, with the metres `done` before them, of the path's `length`."""
+    """The segments of some length, with the metres `done` before them of the path's `length`."""
     segments = path_segments(shapes).select(
         *SHAPE, "number", *SEGMENT_ENDS, distance_m(*SEGMENT_ENDS).alias("metres")
     )
@@ -199,7 +199,7 @@ def _legs(stop_times: DataFrame) -> DataFrame:
         .withColumn("from_second", F.coalesce("from_second", "to_second"))
         .fillna({"from_share": 0})
         .where("from_share <= to_share")
-        .withColumn("bin", F.expr("explode(sequence(int(from_share * bins), int(to_share * bins)))"))
+        .selectExpr("*", "explode(sequence(int(from_share * bins), int(to_share * bins))) AS bin")
         .drop("stop_sequence", "metres", "leaves", "length")
     )
 
@@ -274,7 +274,8 @@ def _fits(placed: DataFrame, runs: DataFrame, legs: DataFrame, reach: Reach) ->
         "reported_trip_id",
         *RUN,
         "offset_m",
-        f"bigint(second - day_start - from_second - {part} * (to_second - from_second)) delay_seconds",
+        f"""bigint(second - day_start - from_second - {part} * (to_second - from_second))
+            AS delay_seconds""",
         f"""{reach.fit} - 3 * offset_m / {reach.metres}
             + if(route_id = reported_route_id, {SAME_ROUTE}, 0)
             + if(trip_id = named_before, {NAMED_NEXT_TO_IT}, 0)
@@ -317,7 +318,8 @@ def _best_runs(fits: DataFrame, reports: DataFrame) -> DataFrame:
     )
     gain = f"greatest(evidence - coalesce(drift, 0) / {USUAL_DRIFT_SECONDS}, 0)"
     whole = Window.partitionBy(*stretch)
-    support = F.expr(f"sum({gain})").over(whole) - F.avg(F.expr(_unpunctual("delay_seconds"))).over(whole)
+    loss = F.avg(F.expr(_unpunctual("delay_seconds")))
+    support = F.expr(f"sum({gain})").over(whole) - loss.over(whole)
 
     # A track that names a trip is decided as one, and any other report by itself.
     case = [*VEHICLE_KEY, "decided_at"]

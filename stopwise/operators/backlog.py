@@ -67,9 +67,11 @@ def state_by_turn(
 
     def in_listed_turns(name: str, *key: str) -> DataFrame:
         # Versions of a single turn are found by it, and only the lasting ones by their range.
-        wanted = updates.select(*key, "turn").distinct().selectExpr("*", "explode(array(turn, 0)) sole")
+        listed = updates.select(*key, "turn").distinct()
+        wanted = listed.withColumn("sole", F.expr("explode(array(turn, 0))"))
         versions = spans(name).withColumn("sole", F.expr("if(since = until, since, 0)"))
-        return lookup(versions, wanted, [*key, "sole"], "inner").where("turn BETWEEN since AND until")
+        found = lookup(versions, wanted, [*key, "sole"], "inner")
+        return found.where("turn BETWEEN since AND until")
 
     state = {
         "trip_updates": updates,

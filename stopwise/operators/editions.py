@@ -80,7 +80,7 @@ def retired_keys(timetable: Tables, since: date) -> dict[str, DataFrame]:
     These are the known services that never run again, their trips, and the routes and shapes that
     only such trips use. Trips of unknown services stay.
     """
-    named = union_all(timetable[name].select("service_id") for name in ("calendar", "calendar_dates"))
+    named = union_all(timetable[n].select("service_id") for n in ("calendar", "calendar_dates"))
     running = service_days(timetable, first=since).select("service_id").distinct()
     services = materialize(named.distinct().join(running, "service_id", "left_anti"))
     marked = lookup(timetable["trips"], services.withColumn("is_over", F.lit(True)), ["service_id"])
@@ -90,9 +90,11 @@ def retired_keys(timetable: Tables, since: date) -> dict[str, DataFrame]:
         uses = trips.groupBy(*RETIRED_BY[name]).agg(F.expr("count(is_over) = count(*) AS is_over"))
         return uses.where(F.col("is_over")).drop("is_over")
 
-    over = trips.where(F.col("is_over")).select("trip_id")
-    by_service = {"calendar": services, "calendar_dates": services, "trips": over, "stop_times": over}
-    return by_service | {name: unused(name) for name in ("routes", "shapes")}
+    return {
+        **dict.fromkeys(("calendar", "calendar_dates"), services),
+        **dict.fromkeys(("trips", "stop_times"), trips.where("is_over").select("trip_id")),
+        **{name: unused(name) for name in ("routes", "shapes")},
+    }
 
 
 def agency_feeds(timetable: Tables) -> dict[str, DataFrame]:

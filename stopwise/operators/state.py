@@ -30,7 +30,8 @@ class Rule:
 
     def counts(self) -> Column:
         """Whether an entity row changes the table."""
-        return is_kind(self.kind) & F.expr(f"size({self.kind}.{self.needs}) > 0" if self.needs else "true")
+        filled = F.size(f"{self.kind}.{self.needs}") > 0 if self.needs else True
+        return is_kind(self.kind) & filled
 
     def counting_rows(self, entities: DataFrame, *kept: str) -> DataFrame:
         rows = rows_of_kind(entities, self.kind, *kept)

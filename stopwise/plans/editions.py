@@ -51,7 +51,10 @@ def timetable_as_of(history: Version, feed_seq: int) -> dict[str, DataFrame]:
 
 def timetable_versions(history: Version) -> DataFrame:
     """When each version of every timetable row held, and which columns it changed."""
-    return union_all(editions.version_log(history[f"{n}_versions"], t) for n, t in TIMETABLE.items())
+    return union_all(
+        editions.version_log(history[f"{name}_versions"], table)
+        for name, table in TIMETABLE.items()
+    )
 
 
 def retire_timetable(store: Store, since: date) -> DataFrame:
@@ -86,7 +89,7 @@ def export_schedule_feeds(store: Store, folder: str | PathLike | Location) -> Da
     counts = (
         read_feed_files(zips)
         .groupBy(F.col("agency_id").alias("archive_name"), "file_name")
-        .agg(F.count("*").alias("records"), F.expr("sum(size(array_remove(cells, ''))) filled_cells"))
+        .agg(F.expr("count(*) records"), F.expr("sum(size(array_remove(cells, ''))) filled_cells"))
     )
     return (
         written.withColumn("file_name", F.explode(F.lit(list(TIMETABLE_FILES))))

@@ -33,6 +33,9 @@ from stopwise.session import in_background, side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, one_per_snapshot, with_entity_rows
 from stopwise.store import Change, Parts, Store, Version
 
+# The tables that a run changes, with the buckets in which it does.
+Touched = Mapping[str, Parts]
+
 _PROGRESS = "applied_snapshots"
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
 _POLLS_IN_FLIGHT = 4
@@ -45,7 +48,7 @@ class _Poll:
     decoded: DataFrame
     tables: Tables
     clocks: DataFrame
-    touched: Mapping[str, Parts]
+    touched: Touched
 
 
 def run_poll(
@@ -191,11 +194,12 @@ def _stamped(change: Change, fresh: Tables, name: str) -> DataFrame:
     return fresh[name].withColumn("store_version", F.lit(change.number))
 
 
-def _merge_state(change: Change, fresh: Tables, touched: Mapping[str, Parts], by_poll: bool) -> None:
+def _merge_state(change: Change, fresh: Tables, touched: Touched, by_poll: bool) -> None:
     def merged(name: str) -> DataFrame:
         needed = {name, dating_table(name)}
         stored = {table: change.before.read(table, touched[name]) for table in needed}
-        return upsert_entities(stored, {t: _stamped(change, fresh, t) for t in needed}, name, by_poll)
+        stamped = {table: _stamped(change, fresh, table) for table in needed}
+        return upsert_entities(stored, stamped, name, by_poll)
 
     for name in touched.keys() & STATE:
         change.replace(name, partial(merged, name), touched[name])
@@ -226,7 +230,8 @@ def _staged_polls(
 
     for number in sorted(entities.values, key=int):
         tables = {name: parts[number].drop("turn") for name, parts in zip(STATE, flattened)}
-        yield _Poll(one_per_snapshot(entities[number]), tables, clocks[number], touched[int(number)])
+        decoded = one_per_snapshot(entities[number])
+        yield _Poll(decoded, tables, clocks[number], touched[int(number)])
 
 
 def _start_poll(change: Change, poll: _Poll, zone: str) -> None:
@@ -255,7 +260,7 @@ def _start_poll(change: Change, poll: _Poll, zone: str) -> None:
 
 
 def _refresh_turns(
-    change: Change, fresh: PolledState, polls: DataFrame, touched: Mapping[str, Parts], zone: str
+    change: Change, fresh: PolledState, polls: DataFrame, touched: Touched, zone: str
 ) -> None:
     """The outcome of a refresh after each of several polls, from the state before the first."""
     before, polls, parts = change.before, materialize(polls), touched[LIVE_ETA.name]
@@ -270,8 +275,8 @@ def _refresh_turns(
     quarantine(change, UNNAMED_TABLE, first_seen)
 
 
-def _touched(version: Version, entities: DataFrame, turn: Column) -> dict[int, dict[str, Parts]]:
-    """For each turn, the tables that it changes, with the buckets in which it does."""
+def _touched(version: Version, entities: DataFrame, turn: Column) -> Mapping[int, Touched]:
+    """What the entity rows of each turn change. A turn without rows changes nothing."""
     changes = (F.bool_or(rule.counts()).alias(name) for name, rule in RULES.items())
     buckets = entities.groupBy(turn.alias("turn"), version.part(LIVE_ETA.name).alias("bucket"))
     touched: dict[int, dict] = defaultdict(dict)

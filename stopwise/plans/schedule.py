@@ -61,7 +61,8 @@ def load_schedule(store: Store, archives: DataFrame, reload_shapes: bool = False
     shapes loses all its stored ones.
     """
     with Staging(store.spark) as staging, store.change() as change:
-        unpacked = staging.keep(unpack(_not_in(change, "loaded_archives", archives), TIMETABLE_FILES))
+        fresh = _not_in(change, "loaded_archives", archives)
+        unpacked = staging.keep(unpack(fresh, TIMETABLE_FILES))
         change.append("loaded_archives", directories(unpacked))
         _log(change, unpacked)
         checked = check_records(split_records(unpacked), change.before)

@@ -82,5 +82,6 @@ def alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = EntityState(data["rt_entities"])["alerts"]
     state = EntityState(data["rt_entities"], NullPolicy.PRESENCE)
     calls = dated_calls(data, period.FIRST_DAY, period.LAST_DAY)
-    affected = alerts.affected_calls(calls, stored, state, data["routes"], data["schedule_archives"])
+    publishers = data["schedule_archives"]
+    affected = alerts.affected_calls(calls, stored, state, data["routes"], publishers)
     return alerts.alert_impact(stored, affected)

@@ -119,7 +119,7 @@ def realtime_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live arrivals after one more poll, of the authorities with failed fetches, brings nothing.
+    """The live arrivals after a further poll of the authorities with failed fetches brings nothing.
 
     These are refreshed and pruned all the same. The other authorities keep their rows.
     """
@@ -129,7 +129,8 @@ def outage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_poll := snapshots.agg(F.max("poll_at")).first()[0]:
         failing = store["rejected_snapshots"]
         realtime.run_poll(store, snapshots, last_poll + OUTAGE_AFTER, authorities=failing)
-    return store[LIVE_ETA.name].select(*LIVE_ETA.key, "trip_id", "eta", "eta_source", "refreshed_at")
+    details = ("trip_id", "eta", "eta_source", "refreshed_at")
+    return store[LIVE_ETA.name].select(*LIVE_ETA.key, *details)
 
 
 def realtime_stream(spark: SparkSession, data_dir: str) -> DataFrame:

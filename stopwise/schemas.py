@@ -37,9 +37,9 @@ class Link:
 class Table:
     """A declared table.
 
-    `provenance` columns are stored after the others and trace each row. A large table is partitioned
-    by the SQL expression `filed_by`, so that jobs can skip the parts that they do not touch. Its
-    files are `sorted_by` the columns that readers filter on.
+    `provenance` columns are stored after the others and trace each row. A large table is
+    partitioned by the SQL expression `filed_by`, so that jobs can skip the parts that they do not
+    touch. Its files are `sorted_by` the columns that readers filter on.
     """
 
     name: str

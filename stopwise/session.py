@@ -36,7 +36,8 @@ def in_background(spark: SparkSession, action: Callable, *arguments) -> Future:
     """Start a Spark action without waiting for it, in the caller's job group and pool."""
     thread = ThreadPoolExecutor(max_workers=1, thread_name_prefix="stopwise")
     try:
-        return thread.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+        inheriting = inheritable_thread_target(spark)(action)
+        return thread.submit(copy_context().run, inheriting, *arguments)
     finally:
         thread.shutdown(wait=False)
 

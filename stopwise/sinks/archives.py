@@ -40,15 +40,14 @@ def write_archives(feeds: Tables, folder: Location) -> DataFrame:
     """
     if folder.names():
         raise FileExistsError(f"{folder} is not empty")
-    headers = F.array(
-        *(
-            F.struct(F.lit(f"{name}.txt").alias("file"), F.lit(",".join(table.columns)).alias("line"))
-            for name, table in TIMETABLE.items()
-        )
+    headers = F.map_from_arrays(
+        F.lit([f"{name}.txt" for name in TIMETABLE]),
+        F.lit([",".join(table.columns) for table in TIMETABLE.values()]),
     )
+    first_lines = feeds["agency"].select("feed", F.explode(headers).alias("file", "line"))
     records = (_lines(feeds[name], table) for name, table in TIMETABLE.items())
     lines = (
-        union_all([feeds["agency"].select("feed", F.inline(headers)), *records])
+        union_all([first_lines, *records])
         .repartition("feed")
         .sortWithinPartitions("feed", "file", "named", "numbered")
         .select("feed", "file", "line")

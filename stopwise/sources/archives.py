@@ -35,7 +35,7 @@ TIMETABLE_FILES = tuple(f"{table}.txt" for table in TIMETABLE)
 _BLOCK_CHARACTERS = 1 << 17
 _BLOCKS_PER_BATCH = 64
 _HELD_BYTES = 128 << 20
-_BLOCK_COLUMNS = "file_name string, header array<string>, row_pos bigint, records bigint, text string"
+_BLOCK = "file_name string, header array<string>, row_pos bigint, records bigint, text string"
 _DIRECTORY = "files array<struct<file_name: string, member: string, size_bytes: bigint>>"
 _FILE_COLUMNS = "feed_seq bigint, agency_id string, file_name string"
 
@@ -60,7 +60,7 @@ def unpack(archives: DataFrame, file_names: Collection[str] | None = None) -> Da
     `file_name`, its `header` and some whole `records` from `row_pos` on. A file that cannot be
     unpacked or is not UTF-8 gives no blocks at all, and disturbs no other file.
     """
-    found = StructType.fromDDL(f"{_BLOCK_COLUMNS}, {_DIRECTORY}")
+    found = StructType.fromDDL(f"{_BLOCK}, {_DIRECTORY}")
     found_type = pa.struct(to_arrow_schema(found))
 
     def open_zips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,8 @@ def unpack(archives: DataFrame, file_names: Collection[str] | None = None) -> Da
 
 def directories(unpacked: DataFrame) -> DataFrame:
     """The one row of each unpacked archive that lists its `files`."""
-    return unpacked.where("file_name IS NULL").drop("file_name", "header", "row_pos", "records", "text")
+    of_blocks = ("file_name", "header", "row_pos", "records", "text")
+    return unpacked.where("file_name IS NULL").drop(*of_blocks)
 
 
 def split_records(unpacked: DataFrame) -> DataFrame:

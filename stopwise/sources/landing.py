@@ -54,8 +54,8 @@ def landed_archives(
         return Landing(_scan(spark.readStream, folder, *_ARCHIVES), read)
     files, empty = _files(spark, folder, *_ARCHIVES)
     # Only the file system knows when an empty file landed, and it is asked for these alone.
-    landed = [(path, Location(spark, path).modified_ms()) for (path,) in empty.select("path").collect()]
-    if landed:
+    if paths := [row.path for row in empty.select("path").collect()]:
+        landed = [(path, Location(spark, path).modified_ms()) for path in paths]
         times = spark.createDataFrame(landed, "path string, landed_ms bigint")
         files = union_all([files, empty.join(times, "path")])
     archives = files.withColumns({"archive_name": F.col("name"), "fetched_at": _utc("landed_ms")})

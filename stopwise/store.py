@@ -80,8 +80,8 @@ class Version:
 
     def parts_shared_with(self, name: str, rows: DataFrame) -> set[str]:
         """The parts that a table has and that some of `rows` belong to."""
-        parts = self.parts(name)
-        return parts and parts & {row[0] for row in rows.select(self.part(name)).distinct().collect()}
+        parts, theirs = self.parts(name), rows.select(self.part(name)).distinct()
+        return parts and parts & {row[0] for row in theirs.collect()}
 
     def read(self, name: str, parts: Parts = None) -> DataFrame:
         """Read a table, or only the folders of some parts. A declared table starts out empty."""
@@ -146,7 +146,7 @@ class Change(Version):
         self._set(name, Contents(table.stored_columns, folders, filed_by or table.filed_by))
 
     def commit(self) -> None:
-        """Wait for the writes and make them visible, unless one failed or the store has moved on."""
+        """Wait for the writes and make them visible, unless one failed or the store moved on."""
         wait(self.writes.values())
         if written := {name: write.result() for name, write in self.writes.items()}:
             tables = {**self.before.tables, **written}

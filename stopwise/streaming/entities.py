@@ -126,7 +126,8 @@ def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
     with store.change() as change:
         new = _log_unseen(change, "seen_reports", reports)
         # A session that a report can touch ends within a day of it, or is filed with the long ones.
-        ends = _shifted(new, "reported_at", -SESSION_GAP_SECONDS, DAY // 2, DAY + SESSION_GAP_SECONDS)
+        reach = (-SESSION_GAP_SECONDS, DAY // 2, DAY + SESSION_GAP_SECONDS)
+        ends = _shifted(new, "reported_at", *reach)
         probes = ends.selectExpr("reported_at AS started_at", "reported_at AS ended_at")
         near = change.parts_shared_with("vehicle_sessions", probes) | {LONG_SESSIONS}
         spans = new.groupBy(F.struct(*VEHICLE_KEY).alias("vehicle"), F.to_date("reported_at")).agg(
@@ -134,7 +135,8 @@ def update_vehicle_sessions(store: Store, reports: DataFrame) -> None:
         )
         touches = F.expr("ended_at >= since AND started_at <= until")
         touches &= F.struct(*VEHICLE_KEY) == F.col("vehicle")
-        touched = materialize(lookup(change.read("vehicle_sessions", near), spans, touches, "left_semi"))
+        stored = change.read("vehicle_sessions", near)
+        touched = materialize(lookup(stored, spans, touches, "left_semi"))
 
         # Reports within one gap's length are surely one session, and merge before the shuffle.
         stretch = F.floor(epoch_seconds("reported_at") / SESSION_GAP_SECONDS).alias("stretch")
@@ -236,9 +238,10 @@ def update_alert_versions(store: Store, alerts: DataFrame) -> None:
 
         def recent(name: str) -> DataFrame:
             days = {day for day in change.before.parts(name) if day >= utc_day(earliest)}
-            return change.before.read(name, days).join(broadcast_if_few(touched, count), list(ENTITY))
+            keys = broadcast_if_few(touched, count)
+            return change.before.read(name, days).join(keys, list(ENTITY))
 
-        reopened = materialize(recent("alert_versions").where("valid_to IS NULL OR valid_to >= since"))
+        reopened = materialize(recent("alert_versions").where("coalesce(valid_to >= since, true)"))
         standing = reopened.where("valid_from < since").select(*new.columns, "version")
         rows = union_all([new, recent("seen_alerts").where(f"{time} >= since"), standing])
         small = groups_are_small(rows, ENTITY)

@@ -130,7 +130,8 @@ def test_an_empty_download_is_quarantined_and_prunes(store, tmp_path, snapshots,
     Path(snapshots[2]).write_text("authority,endpoint,url,entity_type\na b+c/d,trips,u,TripUpdate")
     for (minute, content), arrivals in zip(contents.items(), (1, 0)):
         poll_ms = 1000 * epoch(NOON + timedelta(minutes=minute))
-        put(tmp_path / f"polls/poll={poll_ms}/authority=a b+c%2Fd/endpoint=trips/{poll_ms}.pb", content)
+        folder = tmp_path / f"polls/poll={poll_ms}/authority=a b+c%2Fd/endpoint=trips"
+        put(folder / f"{poll_ms}.pb", content)
         main([command, str(store.location), *snapshots])
         assert store["live_eta"].count() == arrivals
     (rejected,) = store["rejected_snapshots"].collect()

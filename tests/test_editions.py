@@ -16,7 +16,8 @@ from tests.comparison import records
 
 
 def agency(agency_id: str) -> dict:
-    return {"agency_id": agency_id, "agency_name": "Old", "agency_url": "u", "agency_timezone": "UTC"}
+    names = ("agency_id", "agency_name", "agency_url", "agency_timezone")
+    return dict(zip(names, (agency_id, "Old", "u", "UTC")))
 
 
 def test_the_timetable_can_be_read_as_of_any_delivery(spark, tmp_path):
@@ -29,7 +30,8 @@ def test_the_timetable_can_be_read_as_of_any_delivery(spark, tmp_path):
     data = Dataset(spark, write_dataset(tmp_path, agency=[agency("A")], feed_records=delivered))
     history = editions.record_timetable_history(store_over(data), data["feed_records"])
 
-    versions = history["agency_versions"].select("version", "feed_seq", "valid_to", "changed_columns")
+    described = ("version", "feed_seq", "valid_to", "changed_columns")
+    versions = history["agency_versions"].select(*described)
     assert sorted(map(tuple, versions.collect())) == [
         (1, None, NOON + timedelta(2), []),
         (2, 2, NOON + timedelta(4), ["agency_name"]),
@@ -38,7 +40,7 @@ def test_the_timetable_can_be_read_as_of_any_delivery(spark, tmp_path):
     for feed_seq, name in ((1, "Old"), (2, "New"), (3, "New"), (4, "Old")):
         (row,) = editions.timetable_as_of(history, feed_seq)["agency"].collect()
         assert row.agency_name == name
-    assert [(r.feed_seq, r.reason) for r in history["rejected_records"].collect()] == [(3, "missing")]
+    assert history["rejected_records"].select("feed_seq", "reason").collect() == [(3, "missing")]
 
 
 def test_retiring_keeps_all_that_still_runs_and_happens_once(spark, tmp_path):
@@ -51,7 +53,7 @@ def test_retiring_keeps_all_that_still_runs_and_happens_once(spark, tmp_path):
             trip("older", service_id="over", route_id="closed", shape_id="own"),
             trip("stray", service_id="unknown"),
         ],
-        "stop_times": [c for name in ("last", "old", "no trip") for c in calls(name, a=None, b=None)],
+        "stop_times": [c for t in ("last", "old", "no trip") for c in calls(t, a=None, b=None)],
         "shapes": [*shape("shared", (1, 1)), *shape("own", (1, 1), (2, 2), (3, 3))],
     }
     store = store_over(Dataset(spark, write_dataset(tmp_path, **tables)))

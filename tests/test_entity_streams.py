@@ -91,11 +91,11 @@ def test_a_new_alert_row_sorts_only_its_own_versions(spark, store, monkeypatch):
         return frame(spark, "rt_entities", rows)
 
     UPDATES["alert_versions"](store, alerts(1, 50).union(alerts(2, 50)))
-    sorted_rows = []
-    monkeypatch.setattr(entities, "groups_are_small", lambda rows, _: sorted_rows.append(rows.count()))
+    sizes = []
+    monkeypatch.setattr(entities, "groups_are_small", lambda rows, _: sizes.append(rows.count()))
     UPDATES["alert_versions"](store, alerts(3, 1))
     versions = store["alert_versions"].groupBy("version").count().collect()
-    assert sorted_rows == [2] and sorted(map(tuple, versions)) == [(1, 50), (2, 50), (3, 1)]
+    assert sizes == [2] and sorted(map(tuple, versions)) == [(1, 50), (2, 50), (3, 1)]
 
 
 def test_the_pairs_of_a_hot_trip_are_made_by_several_tasks(spark, as_on_a_cluster):

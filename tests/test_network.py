@@ -138,8 +138,8 @@ def test_earliest_arrival(spark, data_dir):
 @pytest.fixture(scope="module")
 def odd_calls(spark, odd_data):
     data = Dataset(spark, odd_data)
-    entities = data["rt_entities"].where("alert IS NULL")
-    return materialize(journeys.served_calls(entities, data, data["schedule_archives"], period.EARLIER))
+    entities, publishers = data["rt_entities"].where("alert IS NULL"), data["schedule_archives"]
+    return materialize(journeys.served_calls(entities, data, publishers, period.EARLIER))
 
 
 @pytest.mark.parametrize("hours", [2, 100])

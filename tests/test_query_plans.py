@@ -58,8 +58,8 @@ def test_raw_bytes_go_to_python_once_and_into_no_shuffle(spark, tmp_path):
     tables = {"schedule_archives": [archive(1, {})], "rt_snapshots": [snapshot(1, [])]}
     data = Dataset(spark, write_dataset(tmp_path, **tables))
     archives, snapshots = map(data.__getitem__, tables)
-    headers = decode_feed(snapshots, with_entities=False)
-    for rows in (list_feed_files(archives), read_feed_files(archives), decode_feed(snapshots), headers):
+    decoded = (decode_feed(snapshots, with_entities) for with_entities in (True, False))
+    for rows in (list_feed_files(archives), read_feed_files(archives), *decoded):
         above, below = plan(rows).rsplit("MapInArrow", 1)
         assert "content" not in above and "Exchange" not in below and "EvalPython" not in above
 

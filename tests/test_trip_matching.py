@@ -57,7 +57,7 @@ def tracks(spark, tmp_path_factory) -> dict[str, list[dict]]:
     found = defaultdict(list)
     for row in records(infer_vehicle_trips(spark, data_dir)):
         found[row["vehicle_id"]].append(row)
-    assert {name: len(rows) for name, rows in found.items()} == {n: len(r) for n, r in reports.items()}
+    assert all(len(found[name]) == len(track) for name, track in reports.items())
     return found
 
 

@@ -49,7 +49,8 @@ def test_updates_without_a_stop_go_to_the_quarantine(run, monkeypatch, name):
     stores = []
     monkeypatch.setattr(arrivals, "store_over", lambda d: stores.append(store_over(d)) or stores[0])
     listed = update(1, "t", {"stop_sequence": 1}, {"stop_sequence": 9}, {})
-    assert run(name, ["stop_id"], stop_times=calls("t", a="8:00:00"), rt_entities=[listed]) == [("a",)]
+    tables = {"stop_times": calls("t", a="8:00:00"), "rt_entities": [listed]}
+    assert run(name, ["stop_id"], **tables) == [("a",)]
     rejected = stores[0]["rejected_stop_updates"].select("pos", "reason").collect()
     assert sorted(map(tuple, rejected)) == [(1, "no_such_call"), (2, "no_stop_given")]
 
@@ -102,7 +103,8 @@ def test_half_the_planned_gap_is_not_yet_bunched(run):
         "stop_times": [call for name, (time, _) in plan.items() for call in calls(name, x=time)],
         "rt_entities": [update(n, name, late(1, plan[name][1])) for n, name in enumerate(plan)],
     }
-    assert run("headway_bunching", ["trip_id", "observed_gap", "planned_gap", "bunched"], **tables) == [
+    columns = ["trip_id", "observed_gap", "planned_gap", "bunched"]
+    assert run("headway_bunching", columns, **tables) == [
         ("b", 300, 600, False),
         ("c", 299, 600, True),
     ]
@@ -126,10 +128,10 @@ def test_blank_times_follow_the_distance_where_it_makes_sense(run):
     times = {"a": "0:00:00", "b": None, "c": "soon", "d": None, "e": "0:10:00", "f": None}
     metres = [0, 100, 2000, 1000, 1000, 1100]
     rows = [call | {"shape_dist_traveled": m} for call, m in zip(calls("t", **times), metres)]
-    found = run("interpolate_stop_times", ["stop_sequence", "arrival_seconds", "method"], stop_times=rows)
-    assert [row[1:] for row in found] == [
-        (0, "given"), (60, "distance"), (300, "count"), (600, "distance"), (600, "given"), (None, "none")
-    ]
+    columns = ["stop_sequence", "arrival_seconds", "method"]
+    _, seconds, methods = zip(*run("interpolate_stop_times", columns, stop_times=rows))
+    assert seconds == (0, 60, 300, 600, 600, None)
+    assert methods == ("given", "distance", "count", "distance", "given", "none")
 
 
 def test_a_vehicle_is_off_its_route_beyond_a_hundred_metres(run):
@@ -171,7 +173,8 @@ def test_an_undated_update_halfway_between_two_runs_takes_the_earlier(run):
 
 
 def test_the_live_timetable_carries_delays_over_skipped_and_closed_calls(run):
-    skipped, no_data = ({"stop_sequence": n, "schedule_relationship": r} for n, r in ((3, 1), (5, 2)))
+    skipped = {"stop_sequence": 3, "schedule_relationship": 1}
+    no_data = {"stop_sequence": 5, "schedule_relationship": 2}
     tables = {
         "calendar": ONLY_TODAY,
         "trips": [trip("t")],
@@ -194,10 +197,11 @@ def test_the_live_timetable_carries_delays_over_skipped_and_closed_calls(run):
 
 
 def test_a_route_id_alone_means_the_authoritys_own_route(run):
+    times = {"a": "8:00:00", "b": "9:00:00", "c": None}
     tables = {
         "calendar": ONLY_TODAY,
         "trips": [trip("own"), trip("foreign", agency_id="B")],
-        "stop_times": [c for t in ("own", "foreign") for c in calls(t, a="8:00:00", b="9:00:00", c=None)],
+        "stop_times": [*calls("own", **times), *calls("foreign", **times)],
         "schedule_archives": [archive(1, None)],
         "rt_entities": [
             alert(1, [{"route_id": "r"}] * 2),
@@ -230,4 +234,5 @@ def test_connections_leave_from_two_to_thirty_minutes_later(run):
         "rt_entities": [update(n, name, late(1, plan[name][2])) for n, name in enumerate(plan)],
     }
     columns = ["to_route_id", "planned", "measured", "missed", "mean_wait_seconds"]
-    assert run("transfer_reliability", columns, **tables) == [("x", 1, 1, 0, 0), ("y", 1, 1, 1, None)]
+    found = run("transfer_reliability", columns, **tables)
+    assert found == [("x", 1, 1, 0, 0), ("y", 1, 1, 1, None)]
