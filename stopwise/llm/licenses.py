@@ -94,8 +94,8 @@ class _Pattern:
     words: np.ndarray
     key_phrases: list[np.ndarray]
 
-    def edits(self, stretches: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn some part of each stretch into the template."""
+    def align(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest edits that turn some part of each stretch into the template, and its end."""
         steps = np.arange(stretches.shape[1] + 1)
         costs = np.zeros((len(stretches), len(steps)), dtype=np.int64)
         for word in self.words:
@@ -103,16 +103,16 @@ class _Pattern:
             costs += 1
             np.minimum(costs[:, 1:], replaced, out=costs[:, 1:])
             costs = np.minimum.accumulate(costs - steps, axis=1) + steps
-        return costs.min(axis=1)
+        return costs.min(axis=1), costs.argmin(axis=1)
 
-    def scores(self, stretches: np.ndarray) -> np.ndarray:
-        """How well each stretch matches; 0 if it has too many edits or lacks a key phrase."""
-        edits = self.edits(stretches)
+    def verify(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each stretch's score, 0 for too many edits or a missing key phrase, and its start."""
+        edits, ends = self.align(stretches)
         matched = edits <= self.template.edits
         for phrase in self.key_phrases:
             places = sliding_window_view(stretches, len(phrase), axis=1)
             matched &= (places == phrase).all(axis=2).any(axis=1)
-        return matched * (1 - edits / len(self.words))
+        return matched * (1 - edits / len(self.words)), ends - len(self.words)
 
 
 @dataclass(frozen=True)
@@ -168,22 +168,24 @@ class _Index:
             places = starts[part, None] + np.arange(-slack, len(pattern.words) + slack)
             low, high = words.bounds[texts[part], None], words.bounds[texts[part] + 1, None]
             inside = (places >= low) & (places < high)
-            scores[part] = pattern.scores(np.where(inside, numbers.take(places, mode="clip"), -1))
-            reach[part] = 2 * slack
+            stretches = np.where(inside, numbers.take(places, mode="clip"), -1)
+            scores[part], offsets = pattern.verify(stretches)
+            starts[part], reach[part] = places[:, 0] + offsets, 2 * slack
 
         # Edits make neighbouring starts find the same notice, which counts once.
         found = np.flatnonzero(scores)
+        found = found[np.lexsort([starts[found], texts[found], patterns[found]])]
         gaps = np.diff([patterns[found], texts[found], starts[found]], prepend=-1)
-        opens = np.flatnonzero(gaps[:2].any(axis=0) | (gaps[2] > reach[found]))
-        best, found = np.maximum.reduceat(scores[found], opens), found[opens]
-        order = np.lexsort([starts[found], texts[found]])
-        patterns, texts, starts = (column[found[order]] for column in (patterns, texts, starts))
+        notices = np.cumsum(gaps[:2].any(axis=0) | (gaps[2] > reach[found]))
+        found = found[np.lexsort([-scores[found], notices])][equal_runs(notices)[0]]
+        found = found[np.lexsort([starts[found], texts[found]])]
+        patterns, texts, starts = patterns[found], texts[found], starts[found]
         templates = [self.patterns[number].template for number in patterns]
         described = structs(
             template=pa.array([template.name for template in templates], pa.string()),
             label=pa.array([template.label for template in templates], pa.string()),
             start=np.maximum(starts - words.bounds[texts], 0),
-            score=best[order],
+            score=scores[found],
         )
         return lists_of(described, np.searchsorted(texts, np.arange(len(words.bounds))))
 

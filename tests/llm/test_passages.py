@@ -79,7 +79,7 @@ def test_windows_travel_together_but_a_frequent_minimiser_is_spread(spark):
         _, counts, _, slots = routing.runs(words, crowded)
         return np.bincount(slots, counts).max() / counts.sum()
 
-    assert heaviest_share(np.array([])) > 0.25
+    assert heaviest_share(np.array([])) > 10 / routing.slots
     assert heaviest_share(passages._crowded_slots(documents(spark, texts), routing)) < 0.04
 
     long = Words.of(table({0: " ".join(prose(1, 10_000))})["text"].combine_chunks())
