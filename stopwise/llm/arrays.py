@@ -121,7 +121,8 @@ def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Iterat
 
 def parcels(records: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """Each run of records as one compressed value, which shuffles at a fraction of their size."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    tuning = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=16)
+    compress = zstandard.ZstdCompressor(compression_params=tuning).compress
     data = memoryview(records.view(np.uint8))
     return [compress(data[a:b]) for a, b in pairwise((bounds * records.itemsize).tolist())]
 

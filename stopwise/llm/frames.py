@@ -17,6 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 Task = Callable[..., Iterator[Columns]]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
@@ -80,6 +83,7 @@ def map_columns(rows: DataFrame, task: Task, schema: str, **arguments) -> DataFr
 
     A column of `schema` that it leaves out is null in those rows.
     """
+    _bound_batches(rows)
     fields = StructType.fromDDL(schema)
     run = partial(_run, partial(task, **arguments), to_arrow_schema(fields))
     run.__name__ = task.__name__
@@ -94,6 +98,7 @@ def annotate(
     Only `text` goes to Python, and the columns that `also` lists by the names they get there. The
     new columns replace any of the same name.
     """
+    _bound_batches(docs)
     fields = StructType.fromDDL(schema)
     results = partial(_run, partial(task, **arguments), to_arrow_schema(fields))
 
@@ -114,10 +119,28 @@ def annotate(
     )
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Send Python small batches, unless the session has chosen a size itself.
+
+    Spark's default suits short rows. With whole documents, it has every task hold several copies
+    of tens of megabytes outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _run(task: Task, schema: pa.Schema, batches: Batches) -> Batches:
     batches = iter(batches)
     if (first := next(batches, None)) is not None:
+        _return_free_memory()
         for columns in task(chain([first], batches)):
             size = len(next(iter(columns.values())))
             absent = {f.name: pa.nulls(size, f.type) for f in schema if f.name not in columns}
             yield pa.record_batch(columns | absent, schema=schema)
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -111,14 +111,17 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
     def counts(terms: np.ndarray, holders: np.ndarray, slots: int) -> np.ndarray:
         cells = holders * slots + (terms & np.uint64(slots - 1)).view(np.int64)
-        return np.bincount(cells, minlength=len(texts) * slots).reshape(-1, slots)
+        found = np.bincount(cells, minlength=len(texts) * slots)
+        return found.astype(np.float32).reshape(-1, slots)
 
     parts = [
         counts(hashes, owners, _WORD_TERMS),
         counts(shapes, owners, _SHAPE_TERMS),
         counts(hash_grams(shapes, 2)[follows], owners[1:][follows], _PAIR_TERMS),
     ]
-    return np.sqrt(np.hstack(parts) / np.maximum(words.counts(), 1)[:, None])
+    weights = np.hstack(parts)
+    weights /= np.maximum(words.counts(), 1)[:, None]
+    return np.sqrt(weights, out=weights)
 
 
 def latent_vectors(weights: np.ndarray, projection: np.ndarray) -> np.ndarray:
@@ -142,17 +145,16 @@ def _weigh(batches: Batches) -> Iterator[Columns]:
 
 def _analyse(weights: np.ndarray, labels: np.ndarray, dimensions: int) -> NeighbourModel:
     """The leading right singular vectors of the TF-IDF matrix, by subspace iteration."""
-    weights = weights.astype(np.float32)
     idf = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    matrix = _unit(weights * idf.astype(np.float32))
+    matrix = np.multiply(weights, idf, dtype=np.float32)
+    matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     basis = np.random.default_rng(0).standard_normal((_TERMS, dimensions + 16), dtype=np.float32)
     for _ in range(4):
         basis = np.linalg.qr(matrix.T @ (matrix @ basis)).Q
     reduced = matrix @ basis
     leading = np.linalg.eigh(reduced.T @ reduced).eigenvectors[:, ::-1]
-    projection = idf[:, None] * (basis @ leading[:, : min(dimensions, len(weights))])
-    examples = latent_vectors(weights, projection.astype(np.float32))
-    return NeighbourModel(projection, _unit(examples.astype(np.float64)), labels)
+    leading = leading[:, : min(dimensions, len(weights))].astype(np.float64)
+    return NeighbourModel(idf[:, None] * (basis @ leading), _unit(reduced @ leading), labels)
 
 
 def _score(

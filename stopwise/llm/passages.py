@@ -64,7 +64,7 @@ _MINIMISER_WORDS = 3
 _COPIES_OF_A_WORD = 3
 _SLOTS_PER_BUCKET = 32
 _MOST_CROWDED_SLOTS = 1 << 20
-_BUFFER_BYTES = 24 << 20
+_BUFFER_BYTES = 12 << 20
 _PLACE = np.dtype(
     [("doc_id", "<i8"), ("slot", "<i4"), ("start", "<i4"), ("words", "<i4"), ("size", "<i4")]
 )
@@ -118,7 +118,8 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
         crowded=crowded,
     )
     destination = F.coalesce("bucket", F.pmod(F.hash("doc_id"), buckets))
-    return map_columns(sent.repartitionById(buckets, destination), _settle, _SPAN, window=window)
+    dealt = sent.repartitionById(buckets, destination)
+    return map_columns(dealt, _settle, _SPAN, window=window, limit=3 * bucket_bytes // 2)
 
 
 @dataclass(frozen=True)
@@ -227,10 +228,9 @@ def _send(batches: Batches, routing: _Routing, crowded: Broadcast) -> Iterator[C
         }
 
 
-def _settle(batches: Batches, window: int) -> Iterator[Columns]:
-    """The repeated spans of one bucket. Equal strings are folded as they arrive."""
+def _settle(batches: Batches, window: int, limit: int) -> Iterator[Columns]:
+    """The repeated spans of one bucket. Equal strings are folded whenever it outgrows `limit`."""
     held: list[_SuperKmers] = []
-    limit = 3 * _BUFFER_BYTES
     for batch in batches:
         settled = batch.filter(batch["bucket"].is_null())
         yield {name: settled[name] for name in ("doc_id", "start", "end")}

@@ -14,9 +14,9 @@ from stopwise.llm.arrays import even_slices, mix, owners_of, ranges
 
 BLANKS = b" \t\n\v\f\r"
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 3 << 20
 # Each row weighs this much beside its text, which bounds the rows of a chunk as well.
-_ROW_BYTES = 1024
+_ROW_BYTES = 1536
 _SHORT_WORD_BYTES = 32
 _GRAM_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
