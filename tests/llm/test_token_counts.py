@@ -23,8 +23,8 @@ def library_ids(name: str, texts) -> list[list[int]]:
 def jumbles() -> list[str]:
     """Made-up strings of the characters on which tokenizers differ most, and of any at all."""
     draw = random.Random(0)
-    blanks = "    \n\n\t\r \u0085 　᠎\x1c"
-    parts = [*blanks, *"aAsΣ'1.́é語", "ll", "<|endoftext|>"]
+    blanks = "    \n\n\t\r\u00a0\u0085\u2003\u3000\u180e\x1c"
+    parts = [*blanks, *"aAsΣ'1.\u0301é語", "ll", "<|endoftext|>"]
     anything = [chr(code) for code in range(0, 0x20000, 3) if not 0xD800 <= code < 0xE000]
     short = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(4000)]
     return short + [f"a{character}s 1{character}2 {character}" for character in anything[::5]]
