@@ -38,6 +38,7 @@ Touched = Mapping[str, Parts]
 
 _PROGRESS = "applied_snapshots"
 _SNAPSHOT_LOGS = ("feed_fetches", "rejected_snapshots")
+_POLLED = ("poll_at", *SNAPSHOT_KEY)
 _POLLS_IN_FLIGHT = 4
 
 
@@ -152,8 +153,11 @@ def ingest_snapshots(
 def record_fetches(store: Store, snapshots: DataFrame) -> None:
     """Log snapshots without merging their entities. They can still be ingested or polled."""
     with store.change() as change:
-        unlogged = _with_logged(change, snapshots).where("NOT is_logged")
-        _log(change, materialize(decode_feed(unlogged, with_entities=False)))
+        if any(map(change.has_files, _SNAPSHOT_LOGS)):
+            fetched = snapshots.select(*_POLLED, "fetched_at")
+            new = _with_logged(change, fetched.distinct(), fetched).where("NOT is_logged")
+            snapshots = only_listed(snapshots, materialize(new.select(*_POLLED)), _POLLED)
+        _log(change, materialize(decode_feed(snapshots, with_entities=False)))
 
 
 def merge_entities(
@@ -295,14 +299,14 @@ def _new_snapshots(
     later poll which was applied before it. A `silent` poll is a snapshot without a fetch, which
     leaves nothing to log.
     """
-    polled = snapshots.select(*SNAPSHOT_KEY, "poll_at", "fetched_at")
+    polled = snapshots.select(*_POLLED, "fetched_at")
     polled = polled if silent is None else union_all([polled, silent])
     new = polled.distinct().withColumn("clock", F.col("poll_at"))
     if version.has_files(_PROGRESS):
         (since,) = polled.agg(F.min(version.part(_PROGRESS))).first()
         days = {day for day in version.parts(_PROGRESS) if since and day >= since}
         applied = version.read(_PROGRESS, days).where("refreshed" if refreshing else "true")
-        key = F.struct(*SNAPSHOT_KEY, "poll_at")
+        key = F.struct(*_POLLED)
         new = lookup(new, applied.select(key.alias("done")), key == F.col("done"), "left_anti")
         latest = applied.groupBy("authority").agg(F.max("poll_at").alias("latest"))
         new = lookup(new, latest, ["authority"]).withColumn("clock", F.greatest("clock", "latest"))
@@ -310,21 +314,18 @@ def _new_snapshots(
     turn = F.row_number().over(Window.partitionBy("authority").orderBy("clock"))
     turns = new.select("authority", "clock").distinct().withColumn("turn", turn)
     new = materialize(_with_logged(version, lookup(new, turns, ["authority", "clock"]), polled))
-    fetched = only_listed(snapshots, new.drop("fetched_at"), ["poll_at", *SNAPSHOT_KEY])
+    fetched = only_listed(snapshots, new.drop("fetched_at"), _POLLED)
     if silent is None:
         return fetched
     return union_all([fetched, new.where("fetch_id IS NULL").withColumn("is_logged", F.lit(True))])
 
 
-def _with_logged(version: Version, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def _with_logged(version: Version, rows: DataFrame, among: DataFrame) -> DataFrame:
     """Add whether each snapshot `is_logged`. Only the logs of the days in `among` are read."""
     if not any(map(version.has_files, _SNAPSHOT_LOGS)):
         return rows.withColumn("is_logged", F.lit(False))
-    logged = union_all(
-        version.read(name, version.parts_shared_with(name, rows if among is None else among))
-        .selectExpr(*SNAPSHOT_KEY, "true AS is_logged")
-        for name in _SNAPSHOT_LOGS
-    )
+    logs = (version.read(name, version.parts_shared_with(name, among)) for name in _SNAPSHOT_LOGS)
+    logged = union_all(logs).selectExpr(*SNAPSHOT_KEY, "true AS is_logged")
     return lookup(rows, logged, SNAPSHOT_KEY).fillna({"is_logged": False})
 
 

@@ -70,7 +70,7 @@ def by_authority(buckets: int = AUTHORITY_BUCKETS) -> str:
 
 
 def _by_feed_day(time: str) -> str:
-    """A feed's clock may name any day at all, so its days share a fixed round of folders."""
+    """A feed's clock may name any day at all, so its days share a fixed cycle of folders."""
     return f"pmod(unix_date(date({time})), 64)"
 
 
