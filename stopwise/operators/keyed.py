@@ -13,6 +13,7 @@ from stopwise.functions.columns import ColumnOrName
 BROADCAST_ROWS = 200_000
 
 _LISTED_REPEATS = 10_000
+_STORED_BYTES_PER_FRESH_ROW = 500
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -51,8 +52,13 @@ def replace_by_key(
 def merge_by_key(
     stored: DataFrame, fresh: DataFrame, count: int, key: Sequence[str], *order: str
 ) -> DataFrame:
-    """`replace_by_key` for `count` fresh rows. If they are few, no other stored row is shuffled."""
-    if not are_few(fresh, count):
+    """`replace_by_key` for `count` fresh rows.
+
+    If they are few, also against the size of the stored table, only the stored rows with one of
+    their keys are shuffled.
+    """
+    stored_bytes = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if not are_few(fresh, count) or stored_bytes < count * _STORED_BYTES_PER_FRESH_ROW:
         return replace_by_key(stored, fresh, key, *order)
     keys = F.broadcast(fresh.select(*key))
     contested, untouched = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))

@@ -24,7 +24,7 @@ from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import moment
 from stopwise.operators import backlog, eta, fetches
 from stopwise.operators.keyed import first_per_key, lookup, only_listed, union_all
-from stopwise.operators.state import RULES, PolledState, dating_table, upsert_entities
+from stopwise.operators.state import RULES, EntityState, PolledState, dating_table, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import not_quarantined, quarantine
 from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE, Tables
@@ -167,13 +167,18 @@ def merge_entities(
     tables: Collection[str] = tuple(STATE),
 ) -> None:
     """Upsert decoded entities of no particular poll into state tables, by order of receipt."""
-    state = PolledState(entities.withColumn("poll_at", moment(None)), policy, by_poll=False)
     if any(map(change.before.has_files, STATE)):
+        state = PolledState(entities.withColumn("poll_at", moment(None)), policy, by_poll=False)
         touched = _touched(change.before, entities, F.lit(1))[1]
         _merge_state(change, state, {n: touched[n] for n in tables if n in touched}, by_poll=False)
-    else:
-        for name in tables:
-            change.replace(name, partial(_stamped, change, state, name))
+        return
+
+    def first_rows(name: str) -> DataFrame:
+        rows = _stamped(change, EntityState(entities, policy), name)
+        return rows.withColumn("poll_at", moment(None))
+
+    for name in tables:
+        change.replace(name, partial(first_rows, name))
 
 
 def register_authorities(change: Change, snapshots: DataFrame) -> None:

@@ -7,10 +7,12 @@ import pytest
 from stopwise import Dataset
 from stopwise.analytics import geometry, punctuality
 from stopwise.operators import eta
+from stopwise.operators.keyed import merge_by_key, replace_by_key
 from stopwise.operators.state import EntityState
 from stopwise.sources.archives import list_feed_files, read_feed_files
 from stopwise.sources.snapshots import decode_feed
 from tests.builders import archive, settings, snapshot, write_dataset
+from tests.comparison import assert_same_rows
 
 
 def plan(rows) -> str:
@@ -67,3 +69,12 @@ def test_raw_bytes_go_to_python_once_and_into_no_shuffle(spark, tmp_path):
 def test_only_the_calls_of_active_trips_are_joined_and_only_once(data):
     text = plan(eta.live_eta(eta.arrival_state(data["rt_entities"]), data, keep_unnamed=True))
     assert text.count("stop_times.parquet") == 1 and "LeftSemi" in text
+
+
+def test_a_small_delivery_leaves_the_other_stored_rows_unshuffled(data):
+    stored, key = data["stop_times"].selectExpr("*", "1 AS feed_seq"), ["trip_id", "stop_sequence"]
+    fresh = stored.orderBy(key).limit(3).withColumn("feed_seq", stored.stop_sequence % 2 * 2)
+    merged = merge_by_key(stored, fresh, 3, key, "feed_seq")
+    _, untouched = plan(merged).split("\n   +- ")
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
+    assert_same_rows(merged, replace_by_key(stored, fresh, key, "feed_seq"))
