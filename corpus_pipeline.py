@@ -108,5 +108,5 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(*read, F.struct("*").alias("row"))
 
 
-def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], good: Column) -> DataFrame:
-    return judge(_wrapped(docs)).where(good).select("row.*")
+def _kept(docs: DataFrame, measure: Callable[[DataFrame], DataFrame], good: Column) -> DataFrame:
+    return measure(_wrapped(docs)).where(good).select("row.*")

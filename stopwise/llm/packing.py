@@ -62,8 +62,8 @@ def pack_sequences(
     that share an id are one document, that with the greatest text; rows without an id are packed
     under a null id. No documents give no sequences. Other columns are ignored.
     """
-    if length < 1:
-        raise ValueError("a sequence has at least one token")
+    if length < 1 or (max_padding or 0) < 0:
+        raise ValueError("a sequence has at least one token, and padding is not negative")
     least = length - (length // 32 if max_padding is None else max_padding)
     arguments = {"length": length, "least": least, "end_id": end_id, "pad_id": pad_id}
     groups = deal_into_groups(docs, group_docs)
