@@ -11,6 +11,7 @@ import pytest
 from stopwise import Dataset
 from stopwise.analytics import journeys
 from stopwise.operators.components import connected_components
+from stopwise.operators.keyed import hot_join
 from stopwise.queries import network, period
 from stopwise.scratch import materialize
 from tests import builders
@@ -295,3 +296,24 @@ def test_long_journeys_are_found_and_canceled_or_closed_trips_avoided(spark, tmp
         ("a", "c", "2025-05-30 09:30:00", "[slow, special]"),
         ("b", "c", "2025-05-30 09:30:00", "[special]"),
     ]
+
+
+def test_the_riders_of_a_hub_meet_its_departures_in_several_tasks(
+    spark, as_on_a_cluster, monkeypatch
+):
+    def recorded(*sides):
+        joins.append(hot_join(*sides))
+        return joins[-1]
+
+    joins = []
+    monkeypatch.setattr(journeys, "hot_join", recorded)
+    calls = spark.sql(
+        f"""SELECT DATE '{NOON.date()}' service_date, string(id) trip_id, 1 stop_sequence,
+                   'hub' stop_id, true boards, true alights,
+                   {epoch(NOON)} + id departs, departs arrives FROM range(5000)"""
+    )
+    labels = spark.sql(f"SELECT id station_id, 'hub' stop_id, {epoch(NOON)} arrives FROM range(20)")
+    journeys.Network.between(calls, NOON, None).ride(labels, ["station_id"])
+    tasks = joins[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    counts = [row["count"] for row in tasks]
+    assert sum(counts) == 20 * 5000 and max(counts) < sum(counts) / 2
