@@ -192,8 +192,13 @@ class _Routing:
 
 def _crowded_slots(texts: DataFrame, routing: _Routing) -> np.ndarray:
     """The slots that would get over twice their share. Listing a slot changes no result."""
+    totals = (F.sum(F.col("loads")[place]) for place in range(_SLOTS_PER_BUCKET))
     heaviest = (
-        map_columns(texts, _weigh_slots, "slot int, words long", routing=routing)
+        map_columns(texts, _weigh_slots, "bucket int, loads array<long>", routing=routing)
+        .groupBy("bucket")
+        .agg(F.array(*totals).alias("loads"))
+        .selectExpr("bucket", "posexplode(loads) AS (place, words)")
+        .selectExpr(f"bucket * {_SLOTS_PER_BUCKET} + place AS slot", "words")
         .rollup("slot")
         .agg(F.sum("words").alias("words"))
         .orderBy(F.desc("words"), "slot")
@@ -206,10 +211,14 @@ def _crowded_slots(texts: DataFrame, routing: _Routing) -> np.ndarray:
 
 
 def _weigh_slots(batches: Batches, routing: _Routing) -> Iterator[Columns]:
+    """For each chunk and bucket, the words that each of the bucket's slots would get."""
+    width = _SLOTS_PER_BUCKET
     for chunk in text_chunks(batches):
         _, counts, _, slots = routing.runs(Words.of(chunk["text"]), np.empty(0, np.int32))
-        distinct, numbers = np.unique(slots, return_inverse=True)
-        yield {"slot": distinct, "words": np.bincount(numbers, counts).astype(np.int64)}
+        buckets, numbers = np.unique(slots // width, return_inverse=True)
+        loads = np.bincount(numbers * width + slots % width, counts, len(buckets) * width)
+        bounds = np.arange(len(buckets) + 1) * width
+        yield {"bucket": buckets, "loads": lists_of(loads.astype(np.int64), bounds)}
 
 
 def _send(batches: Batches, routing: _Routing, crowded: Broadcast) -> Iterator[Columns]:
