@@ -7,9 +7,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.analytics import predictions
 from stopwise.operators import ordered
 from stopwise.operators.keyed import lookup, spread_join
-from tests.builders import settings
+from stopwise.queries import arrivals
+from tests.builders import calls, entity, settings, write_dataset
 from tests.comparison import assert_same_rows
 
 
@@ -85,3 +87,23 @@ def test_a_spread_join_gives_every_pair_once(spark, as_on_a_cluster):
     places = range(len(keys))
     wanted = [(a, b) for a, b in product(places, places) if keys[a] and keys[a] == keys[b]]
     assert sorted(map(tuple, pairs)) == wanted
+
+
+def test_the_updates_of_one_trip_meet_its_calls_in_several_tasks(
+    spark, as_on_a_cluster, monkeypatch, tmp_path
+):
+    def recorded(*sides):
+        joins.append(spread_join(*sides))
+        return joins[-1]
+
+    joins = []
+    monkeypatch.setattr(predictions, "spread_join", recorded)
+    said = {"trip": {"trip_id": "t", "start_date": "20240115"}, "delay": 60}
+    data_dir = write_dataset(
+        tmp_path,
+        stop_times=calls("t", **dict.fromkeys("abcdefghij", "12:00:00")),
+        rt_entities=[entity(n, str(n), trip_update=said) for n in range(8000)],
+    )
+    assert arrivals.propagate_delays(spark, data_dir).where("delay_seconds = 60").count() == 80_000
+    tasks = joins[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in tasks) < 80_000 / 2
