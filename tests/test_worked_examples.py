@@ -7,14 +7,29 @@ import pytest
 from stopwise.queries import arrivals, period
 from stopwise.queries.catalog import named_queries
 from stopwise.queries.stores import store_over
-from tests.builders import NOON, archive, calls, entity, epoch, service, shape, trip, write_dataset
+from tests.builders import (
+    NOON,
+    archive,
+    calls,
+    entity,
+    epoch,
+    service,
+    shape,
+    stop,
+    trip,
+    write_dataset,
+)
 
 TODAY = (period.TODAY - NOON.date()).days
 ONLY_TODAY = [service("s", TODAY, TODAY)]
 
 
+def clock(time: str) -> datetime:
+    return datetime.fromisoformat(f"{period.TODAY} {time}")
+
+
 def today(time: str) -> int:
-    return epoch(datetime.fromisoformat(f"{period.TODAY} {time}"))
+    return epoch(clock(time))
 
 
 def update(number: int, trip_id: str, *stops: dict, **fields: object) -> dict:
@@ -236,3 +251,134 @@ def test_connections_leave_from_two_to_thirty_minutes_later(run):
     columns = ["to_route_id", "planned", "measured", "missed", "mean_wait_seconds"]
     found = run("transfer_reliability", columns, **tables)
     assert found == [("x", 1, 1, 0, 0), ("y", 1, 1, 1, None)]
+
+
+def test_the_last_word_on_a_call_is_an_arrival_unless_it_is_still_ahead(run):
+    skipped = late(4, 0) | {"schedule_relationship": 1}
+    tables = {
+        "trips": [trip("t")],
+        "stop_times": calls("t", a="8:00:00", b="8:10:00", c="8:10:00", d="8:05:00"),
+        "rt_entities": [
+            update(1, "t", late(1, 5), late(2, 0), late(3, 1), skipped, fetched_at=clock("08:10")),
+            update(2, "t", late(1, 99), late(4, 0), fetched_at=clock("08:09")),
+        ],
+    }
+    assert run("observed_arrivals", ["stop_id", "delay_seconds"], **tables) == [("a", 5), ("b", 0)]
+
+
+def test_on_time_is_from_a_minute_early_to_five_minutes_late(run):
+    tables = {
+        "trips": [trip("t")],
+        "stop_times": calls("t", a="8:00:00", b="8:10:00", c="8:20:00", d="8:30:00"),
+        "rt_entities": [update(1, "t", late(1, -61), late(2, -60), late(3, 300), late(4, 301))],
+    }
+    level = "coalesce(string(service_date), route_id, agency_id)"
+    columns = [level, "early", "on_time", "late", "on_time_share", "mean_delay", "p90_delay"]
+    assert run("on_time_performance", columns, **tables) == [
+        (name, 1, 2, 1, 0.5, 120, 301) for name in ("2025-03-31", "A", "r")
+    ]
+
+
+def test_horizons_round_down_to_five_minutes_and_end_at_thirty(run):
+    said = {"07:00": -20, "08:30": 120, "08:55": -61, "08:55:01": 60, "09:00": 0}
+    tables = {
+        "trips": [trip("t")],
+        "stop_times": calls("t", a="9:00:00"),
+        "rt_entities": [
+            update(n, "t", late(1, said[time]), fetched_at=clock(time))
+            for n, time in enumerate(said)
+        ],
+    }
+    columns = ["horizon_minutes", "predictions", "mean_error", "mean_abs_error", "within_minute"]
+    assert run("prediction_accuracy", columns, **tables) == [
+        (0, 1, 60, 60, 1), (5, 1, -61, 61, 0), (30, 2, 50, 70, 1)
+    ]
+
+
+def test_a_passage_joins_direct_neighbours_and_never_goes_back_in_time(run):
+    delays = {"backwards": -601, "instant": -600, "planned": 0, "slow": 300, "slower": 600}
+    direct = [call for name in delays for call in calls(name, a="8:00:00", b="8:10:00")]
+    tables = {
+        "trips": map(trip, [*delays, "via"]),
+        "stop_times": direct + calls("via", a="8:00:00", m="8:05:00", b="8:10:00"),
+        "rt_entities": [
+            *(update(n, name, late(1, 0), late(2, delays[name])) for n, name in enumerate(delays)),
+            update(9, "via", late(1, 0), late(3, 0)),
+        ],
+    }
+    columns = ["to_stop_id", "passages", "median_seconds", "p90_seconds", "mean_lost_seconds"]
+    assert run("segment_travel_times", columns, **tables) == [("b", 4, 600, 1200, 75)]
+
+
+def test_the_last_update_of_any_authority_decides_whether_a_run_took_place(run):
+    yesterday = {"start_date": "20250330"}
+    tables = {
+        "calendar": [service("s", TODAY - 1, TODAY)],
+        "trips": map(trip, ["restored", "deleted", "canceled", "today", "quiet", "silent"]),
+        "rt_entities": [
+            update(1, "restored", run=yesterday | {"schedule_relationship": 3}),
+            update(2, "restored", run=yesterday),
+            update(3, "deleted", run=yesterday),
+            update(4, "deleted", run=yesterday | {"schedule_relationship": 7}, authority="south"),
+            update(5, "canceled", run=yesterday | {"schedule_relationship": 3}),
+            update(6, "today"),
+            update(7, "unplanned", run=yesterday),
+        ],
+    }
+    columns = ["string(service_date)", "planned", "operated", "canceled", "unseen"]
+    assert run("service_delivery", columns, **tables) == [("2025-03-30", 6, 1, 2, 3)]
+
+
+def test_a_hop_lasts_at_most_a_quarter_of_an_hour_at_fifty_metres_a_second(run):
+    # A quarter of a degree on the equator is 27,798.7 m, which takes just under 556 s.
+    def report(step: int, second: int) -> dict:
+        position = {"latitude": 0, "longitude": 1 + step / 4}
+        said = {"vehicle": {"id": "v"}, "position": position, "timestamp": second}
+        return entity(step, vehicle=said)
+
+    rows = [report(*pair) for pair in enumerate([1, 557, 1112, 2012, 2913, 86_400])]
+    columns = ["day(report_date)", "gaps", "jumps", "round(distance_m)", "tracked_seconds"]
+    assert run("vehicle_daily_distance", columns, rt_entities=rows) == [
+        (1, 1, 1, 55_597, 1456), (2, 0, 0, 0, 0)
+    ]
+
+
+def test_the_mean_wait_weighs_long_gaps_more_and_ignores_calls_without_boarding(run):
+    plan = {"a": "8:00:00", "b": "8:00:00", "c": "8:10:00", "shut": "8:20:00", "d": "8:30:00"}
+    tables = {
+        "calendar": ONLY_TODAY,
+        "trips": map(trip, plan),
+        "stop_times": [
+            calls(name, x=time)[0] | {"pickup_type": int(name == "shut")}
+            for name, time in plan.items()
+        ],
+    }
+    columns = ["departures", "min_gap", "max_gap", "mean_gap", "mean_wait"]
+    assert run("scheduled_headways", columns, **tables) == [(4, 0, 1200, 600, 500)]
+
+
+def test_a_day_counts_as_added_only_if_the_weekly_pattern_lacks_it(run):
+    changes = [("s", 0, 1), ("s", 1, 2), ("s", 2, 3), ("s", 5, 1), ("s", 6, 2), ("extra", 0, 1)]
+    tables = {
+        "calendar": [service("s", 0, 2), service("reversed", 2, 0)],
+        "calendar_dates": [
+            {"service_id": name, "date": NOON.date() + timedelta(days), "exception_type": kind}
+            for name, days, kind in changes
+        ],
+    }
+    assert run("service_days", ["service_id", "day(service_date)", "added"], **tables) == [
+        ("extra", 15, True), ("s", 15, False), ("s", 17, False), ("s", 20, True)
+    ]
+
+
+def test_stops_are_near_within_four_hundred_metres_also_across_the_date_line(run):
+    stops = [
+        stop("a", 0, 179.999),
+        stop("b", 0, -179.9975, parent_station="station"),
+        stop("c", 0, -179.9974, parent_station="station"),
+        stop("station", 0, -179.9975, location_type=1),
+    ]
+    columns = ["stop_a", "stop_b", "round(distance_m)", "same_station"]
+    assert run("nearby_stops", columns, stops=stops) == [
+        ("a", "b", 389, False), ("b", "c", 11, True)
+    ]
