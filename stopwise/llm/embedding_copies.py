@@ -2,9 +2,11 @@
 
 Every distinct vector is a member of its nearest coarse list, with a short code for its residual,
 and a seeker in its few nearest lists. Seekers and members of a list meet in tiles of bounded size.
-Table lookups rule out nearly all pairs, the rest are compared exactly, and a tile reports only
-counts and enough links to connect its vectors. Equal vectors are searched once, and so are never
-paired; nor are vectors so close to one hub that they must all be linked.
+They travel there rounded to a byte per coordinate. Table lookups rule out nearly all pairs, with a
+margin for both codes and rounding, so that no true pair is lost. Only the vectors that are left with
+a candidate are then fetched in full and compared exactly, and a tile reports just counts and enough
+links to connect its vectors. Equal vectors are searched once, and so are never paired; nor are
+vectors so close to one hub that they must all be linked.
 """
 
 from __future__ import annotations
@@ -20,19 +22,27 @@ from stopwise.llm.arrays import even_slices, list_lengths, lists_of, spanning_li
 from stopwise.llm.frames import (
     Batches,
     Columns,
+    Task,
     bounded_sample,
     map_columns,
     one_row_per_id,
     partitions_for,
 )
-from stopwise.llm.quantiser import Quantiser, unit_rows
-from stopwise.llm.tiles import by_tile, each_tile, pair_blocks
+from stopwise.llm.quantiser import Quantiser, rounded_rows, unit_rows
+from stopwise.llm.tiles import TILE, by_tile, each_tile, pair_blocks
 from stopwise.llm.words import text_bytes
 from stopwise.operators.components import lowest_connected
-from stopwise.operators.keyed import lookup
+from stopwise.operators.keyed import large, lookup
 from stopwise.scratch import Staging, materialize
 
-_ENCODED = "hub int, lists array<long>, codes binary, error double"
+_ENCODED = (
+    "id long, copies long, length int, hub int, lists array<long>, "
+    "codes binary, error float, rounded binary, step float"
+)
+_PLACED = "cell long, low_block long, high_block long, part int, id long"
+_RESULT = "id long, partners long, link long"
+# 128 bits that stand for a vector in joins.
+_CONTENT = "array(xxhash64(embedding), xxhash64(size(embedding), embedding)) AS content"
 _VECTORS_AT_ONCE = 512
 _SEEKERS_PER_TASK = 250_000
 
@@ -73,21 +83,15 @@ def embedding_copy_groups(
     with Staging(vectors.sparkSession) as staging:
         equal = usable.groupBy("embedding")
         distinct = staging.keep(equal.agg(F.expr("min(vec_id) id"), F.expr("count(*) copies")))
-        found = distinct.selectExpr("embedding", "copies AS n_links", "id AS component_id")
+        named = distinct.selectExpr(_CONTENT, "id", "copies")
+        found = named.selectExpr("content", "copies AS n_links", "id AS component_id")
         if count := distinct.count():
             sample = _sample(distinct, sample_rows)
             quantiser = Quantiser.fit(sample, -(-count // list_rows), threshold, recall)
-            schema = f"embedding {kind}, id long, copies long, {_ENCODED}"
-            encoded = staging.keep(map_columns(distinct, _encode, schema, quantiser=quantiser))
-            partitions = partitions_for(vectors, count * quantiser.probes, _SEEKERS_PER_TASK)
-            tiles = by_tile(_tiles(encoded, block_rows), partitions)
-            results = map_columns(
-                tiles, _search, "id long, partners long, link long", quantiser=quantiser
-            )
-            found = _summary(distinct, staging.keep(results.unionByName(_within_hubs(encoded))))
+            found = _summary(named, _search(distinct, count, quantiser, block_rows, staging))
 
         component = F.coalesce("component_id", "vec_id")
-        described = lookup(usable, found, ["embedding"], "inner").drop("embedding")
+        described = lookup(usable.selectExpr("vec_id", _CONTENT), found, ["content"], "inner")
         return materialize(
             given.join(described, "vec_id", "left").select(
                 "vec_id",
@@ -109,22 +113,39 @@ def _units(vectors: pa.Array, width: int) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy(), list_lengths(vectors), width)
 
 
+def _search(
+    distinct: DataFrame, count: int, quantiser: Quantiser, block_rows: int, staging: Staging
+) -> DataFrame:
+    """Counts of `partners` that add up for each `id`, and the `link`s that connect them."""
+    encoded = staging.keep(map_columns(distinct, _encode, _ENCODED, quantiser=quantiser))
+    partitions = partitions_for(distinct, count * quantiser.probes, _SEEKERS_PER_TASK)
+
+    def sweep(placed: DataFrame, contents: DataFrame, task: Task, schema: str) -> DataFrame:
+        tiles = by_tile(placed.join(large(contents), "id"), partitions)
+        return staging.keep(map_columns(tiles, task, schema, quantiser=quantiser))
+
+    coded = encoded.select("id", "codes", "error", "rounded", "step")
+    shortlist = sweep(_tiles(encoded, block_rows), coded, _shortlist, _PLACED)
+    exact = large(distinct).join(encoded.select("id", "lists"), "id")
+    return sweep(shortlist, exact, _rerank, _RESULT).unionByName(_within_hubs(encoded))
+
+
 def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
     """A cell is a list and a length. Its parts are the members (even) and seekers of each hub."""
     placed = encoded.selectExpr("*", "posexplode(array_prepend(lists, lists[0])) AS (turn, list)")
     placed = placed.selectExpr(
-        *encoded.columns,
-        "shiftleft(bigint(size(embedding)), 32) + list AS cell",
+        "id",
+        "shiftleft(bigint(length), 32) + list AS cell",
         "2 * hub + if(turn = 0, 0, 1) AS part",
         "1 AS load",
     )
-    meets = "(part + other_part) % 2 = 1 AND (hub = 0 OR hub <> other_part DIV 2)"
-    return pair_blocks(placed, F.expr(meets), block_rows).drop("hub", "load", "in_low", "in_high")
+    meets = "(part + other_part) % 2 = 1 AND (part < 2 OR part DIV 2 <> other_part DIV 2)"
+    return pair_blocks(placed, F.expr(meets), block_rows).select(*TILE, "part", "id")
 
 
 def _within_hubs(encoded: DataFrame) -> DataFrame:
     """The partners that each vector has in its own hub, and a link to the first of them."""
-    members = encoded.where("hub > 0").selectExpr("id", "copies", "hub", "size(embedding) length")
+    members = encoded.where("hub > 0").select("id", "copies", "hub", "length")
     hubs = members.groupBy("hub", "length").agg(
         F.sum("copies").alias("total"), F.min("id").alias("link")
     )
@@ -133,14 +154,14 @@ def _within_hubs(encoded: DataFrame) -> DataFrame:
     )
 
 
-def _summary(distinct: DataFrame, results: DataFrame) -> DataFrame:
+def _summary(named: DataFrame, results: DataFrame) -> DataFrame:
     partners = results.groupBy("id").agg(F.sum("partners").alias("partners"))
     groups = lowest_connected(results.selectExpr("id AS a", "link AS b"))
     return (
-        distinct.join(partners, "id", "left")
+        named.join(partners, "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
         .selectExpr(
-            "embedding",
+            "content",
             "copies - 1 + coalesce(partners, 0) AS n_links",
             "coalesce(component, id) AS component_id",
         )
@@ -154,30 +175,52 @@ def _encode(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
             vectors = _units(part["embedding"], quantiser.width)
             lists = quantiser.nearest_lists(vectors)
             codes, errors = quantiser.encode(vectors, lists[:, 0])
-            yield dict(zip(part.column_names, part.columns)) | {
+            rounded, steps = rounded_rows(vectors)
+            yield {
+                "id": part["id"],
+                "copies": part["copies"],
+                "length": list_lengths(part["embedding"]),
                 "hub": quantiser.hub_of(vectors),
                 "lists": lists_of(lists.ravel(), np.arange(length + 1) * quantiser.probes),
                 "codes": [row.tobytes() for row in codes],
-                "error": errors,
+                "error": errors.astype(np.float32),
+                "rounded": [row.tobytes() for row in rounded],
+                "step": steps,
             }
 
 
-def _search(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
+def _sides(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each tile that has both members and seekers, with the rows of either."""
     for tile in each_tile(batches):
         seeks = tile["part"].to_numpy() % 2 == 1
-        members, seekers = np.flatnonzero(~seeks), np.flatnonzero(seeks)
-        if not len(members) or not len(seekers):
-            continue
-        length, home = divmod(tile["cell"][0].as_py(), 1 << 32)
-        ids, copies, errors = (tile[name].to_numpy() for name in ("id", "copies", "error"))
+        if seeks.any() and not seeks.all():
+            yield tile, np.flatnonzero(~seeks), np.flatnonzero(seeks)
+
+
+def _shortlist(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
+    """The rows that may have a partner in their tile. The pairs themselves are never sent."""
+    for tile, members, seekers in _sides(batches):
+        home = tile["cell"][0].as_py() % (1 << 32)
+        ids, errors, steps = (tile[name].to_numpy() for name in ("id", "error", "step"))
         codes = text_bytes(tile["codes"])[0].reshape(len(tile), -1)
-        sought = _units(tile["embedding"].take(seekers), quantiser.width)
-        near = quantiser.candidates(sought, home, codes[members], errors[members])
+        rounded = text_bytes(tile["rounded"])[0].view(np.int8).reshape(len(tile), -1)
+        vectors, slack = rounded * steps[:, None], steps.max() * np.sqrt(quantiser.width) / 2
+        near = quantiser.candidates(vectors[seekers], home, codes[members], errors[members] + slack)
+        near &= ids[members, None] != ids[seekers]
 
         rows, columns = near.any(axis=1), near.any(axis=0)
         members, seekers, near = members[rows], seekers[columns], near[rows][:, columns]
-        exact = [_units(tile["embedding"].take(side), length) for side in (members, seekers)]
-        near &= exact[0] @ exact[1].T >= quantiser.threshold
+        near &= quantiser.within_reach(vectors[members], vectors[seekers], 2 * slack)
+        if near.any():
+            chosen = np.append(members[near.any(axis=1)], seekers[near.any(axis=0)])
+            yield {name: tile[name].take(chosen) for name in (*TILE, "part", "id")}
+
+
+def _rerank(batches: Batches, quantiser: Quantiser) -> Iterator[Columns]:
+    for tile, members, seekers in _sides(batches):
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        exact = _units(tile["embedding"], len(tile["embedding"][0]))
+        near = exact[members] @ exact[seekers].T >= quantiser.threshold
 
         # A pair that both partners find is counted where the lower id seeks.
         lists = tile["lists"].flatten().to_numpy().reshape(len(tile), -1)

@@ -38,6 +38,12 @@ def unit_rows(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray
     return rows
 
 
+def rounded_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector as signed bytes, and the step that they count. Each is within half a step."""
+    steps = (np.maximum(np.abs(vectors).max(axis=1), _ROUNDING) / 127).astype(np.float32)
+    return np.rint(vectors / steps[:, None]).astype(np.int8), steps
+
+
 @dataclass(frozen=True)
 class Quantiser:
     """`coarse` and `fine` hold a codebook for each part of a vector: part, code, coordinate.
@@ -114,7 +120,7 @@ class Quantiser:
     def candidates(
         self, seekers: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray
     ) -> np.ndarray:
-        """Which coded members (rows) of a list may be near each exact seeker (columns).
+        """Which coded members (rows) of a list may be near each uncoded seeker (columns).
 
         Distances are sums of table lookups. A member's own coding error widens its radius, so by
         the triangle inequality no true partner in the list is lost.
@@ -123,8 +129,14 @@ class Quantiser:
         squared = np.zeros((len(codes), len(seekers)), dtype=np.float32)
         for part, book, code in zip(parts, self.fine, codes.T):
             squared += _distances(book.astype(np.float32), part.astype(np.float32))[code]
-        radius = np.sqrt(2 - 2 * self.threshold) + errors
-        return squared <= (radius**2 + _ROUNDING)[:, None].astype(np.float32)
+        return squared <= self._squared_radius(errors)[:, None].astype(np.float32)
+
+    def within_reach(self, rows: np.ndarray, columns: np.ndarray, error: float) -> np.ndarray:
+        """Which pairs may be near, if the two of a pair are together off by at most `error`."""
+        return _distances(rows, columns) <= self._squared_radius(error)
+
+    def _squared_radius(self, error: np.ndarray | float) -> np.ndarray:
+        return (np.sqrt(2 - 2 * self.threshold) + error) ** 2 + _ROUNDING
 
 
 def _distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stopwise.llm import queries
+from stopwise.llm import embedding_copies, queries
 from stopwise.llm.embedding_copies import embedding_copy_groups
 from stopwise.llm.quantiser import Quantiser
+from stopwise.llm.tiles import by_tile
 from tests.comparison import records
 from tests.llm import plain
 from tests.llm.corpus import by_id, with_clashes, write_tables
@@ -67,6 +68,23 @@ def test_codes_rule_out_most_pairs_but_no_true_one():
     assert 1 < quantiser.probes < 30 and not len(quantiser.hubs)
 
 
+def test_rounding_decides_no_link_and_only_candidates_travel_in_full(spark, monkeypatch):
+    def counted(rows, partitions):
+        sent["exact" if "embedding" in rows.columns else "rounded"] = rows.count()
+        return by_tile(rows, partitions)
+
+    sent, draw = {}, np.random.default_rng(3)
+    monkeypatch.setattr(embedding_copies, "by_tile", counted)
+    # Heavy tails give some vectors one large coordinate, and so a coarse step.
+    originals = unit(draw.standard_t(3, size=(2000, 64)))
+    above = turned(originals[:100], 0.95 + 1e-9, 0.95 + 1e-7, draw)
+    below = turned(originals[-100:], 0.95 - 1e-7, 0.95 - 1e-9, draw)
+    vectors = np.vstack([originals, above, below])
+    found = embedding_copy_groups(spark.createDataFrame(embeddings(vectors)), list_rows=5000)
+    assert links(found) == plain.cosine_groups(vectors)
+    assert 2 * 400 <= sent["exact"] < sent["rounded"] / 4
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]] * 2
