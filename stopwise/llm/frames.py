@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopwise.llm.arrays import key_groups
 from stopwise.llm.words import text_chunks
 from stopwise.operators.keyed import lookup
 
@@ -17,6 +18,9 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 Task = Callable[..., Iterator[Columns]]
 
+MAX_PARTITIONS_SETTING = "spark.stopwise.maxPartitions"
+
+_MAX_PARTITIONS = 200_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 
@@ -38,12 +42,18 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def partitions_for(rows: DataFrame, size: int, size_each: int) -> int:
+def buckets_for(rows: DataFrame, size: int, size_each: int) -> int:
     """The session's number of shuffle partitions, or more if `size` calls for it."""
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, -(-size // size_each))
 
 
+def partitions_for(rows: DataFrame, size: int, size_each: int) -> int:
+    """As `buckets_for`, up to what one shuffle can keep track of. Beyond it, tasks get longer."""
+    most = int(rows.sparkSession.conf.get(MAX_PARTITIONS_SETTING, str(_MAX_PARTITIONS)))
+    return min(buckets_for(rows, size, size_each), most)
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal out documents that fill fewer partitions than there are cores. Others do not move."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -90,6 +100,27 @@ def map_columns(rows: DataFrame, task: Task, schema: str, **arguments) -> DataFr
     return rows.mapInArrow(run, fields)
 
 
+def map_buckets(rows: DataFrame, buckets: int, task: Task, schema: str, **arguments) -> DataFrame:
+    """Shuffle the rows by their `bucket`, or else by `doc_id`, and run `task` on each bucket.
+
+    A bucket is sized for a worker's memory, so a large corpus has more buckets than a shuffle can
+    have partitions. Spark then sorts each partition, on disk if need be, and its task takes one
+    bucket after the other.
+    """
+    partitions = min(buckets, partitions_for(rows, buckets, 1))
+    destination = F.coalesce("bucket", F.pmod(F.hash("doc_id"), buckets))
+    dealt = rows.repartitionById(partitions, destination).withColumn("destination", destination)
+    if partitions < buckets:
+        dealt = dealt.sortWithinPartitions("destination")
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for bucket in key_groups(batches, "destination"):
+            yield from task(bucket, **arguments)
+
+    run.__name__ = task.__name__
+    return map_columns(dealt, run, schema)
+
+
 def annotate(
     docs: DataFrame, task: Task, schema: str, also: Mapping[str, str] | None = None, **arguments
 ) -> DataFrame:

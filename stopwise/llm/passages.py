@@ -41,10 +41,11 @@ from stopwise.llm.frames import (
     Batches,
     Columns,
     annotate,
+    buckets_for,
     ids_and_texts,
+    map_buckets,
     map_columns,
     one_row_per_id,
-    partitions_for,
     spread,
     text_size,
     unused_name,
@@ -82,7 +83,7 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, and compare exactly. Windows are judged on the
     input, not on what is left. Returns the documents with the shortened `text`, and with `n_words`
     of the input, `n_removed`, and `removed_spans` of word numbers from 0, the end excluded. The
-    white space between kept words stays. A task sorts about `bucket_bytes` of text.
+    white space between kept words stays. A task sorts about `bucket_bytes` of text at a time.
 
     A null or empty text has no words and stays as it is; one that loses all words becomes empty.
     Repeats within a document do not count. Texts of any length are taken whole. Rows that share an
@@ -105,7 +106,7 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    buckets = partitions_for(texts, _COPIES_OF_A_WORD * text_size(texts), bucket_bytes)
+    buckets = buckets_for(texts, _COPIES_OF_A_WORD * text_size(texts), bucket_bytes)
     routing = _Routing(window, buckets * _SLOTS_PER_BUCKET)
     texts = spread(texts)
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_slots(texts, routing))
@@ -117,9 +118,7 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
         routing=routing,
         crowded=crowded,
     )
-    destination = F.coalesce("bucket", F.pmod(F.hash("doc_id"), buckets))
-    dealt = sent.repartitionById(buckets, destination)
-    return map_columns(dealt, _settle, _SPAN, window=window, limit=3 * bucket_bytes // 2)
+    return map_buckets(sent, buckets, _settle, _SPAN, window=window, limit=3 * bucket_bytes // 2)
 
 
 @dataclass(frozen=True)

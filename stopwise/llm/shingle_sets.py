@@ -30,7 +30,15 @@ from stopwise.llm.arrays import (
     ranges,
     unpacked,
 )
-from stopwise.llm.frames import Batches, Columns, map_columns, partitions_for, spread, text_size
+from stopwise.llm.frames import (
+    Batches,
+    Columns,
+    buckets_for,
+    map_buckets,
+    map_columns,
+    spread,
+    text_size,
+)
 from stopwise.llm.words import Words, as_bytes, hash_grams, text_chunks
 from stopwise.scratch import Staging
 
@@ -48,7 +56,7 @@ def shingle_sets(
     A token is a struct of its `frequency`, its `first` holder, the `signature` of all its holders
     and its `weight`. Shingles are told apart by 64-bit hashes.
     """
-    buckets = partitions_for(texts, text_size(texts), bucket_bytes)
+    buckets = buckets_for(texts, text_size(texts), bucket_bytes)
     # In a fixed order, a task that is run again forms the same teams.
     posted = map_columns(
         spread(texts).sortWithinPartitions("doc_id"),
@@ -57,8 +65,7 @@ def shingle_sets(
         words=words,
         buckets=buckets,
     )
-    dealt = posted.repartitionById(buckets, F.coalesce("bucket", F.pmod(F.hash("doc_id"), buckets)))
-    counted = staging.keep(map_columns(dealt, _name_tokens, f"{_MEMBER}, {_TOKEN}"))
+    counted = staging.keep(map_buckets(posted, buckets, _name_tokens, f"{_MEMBER}, {_TOKEN}"))
 
     members = counted.where("doc_id IS NOT NULL").select("lead", "others", "doc_id", "size")
     tokens = (
