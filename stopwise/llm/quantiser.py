@@ -64,17 +64,25 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float) -> Quantiser:
-        """Fit about so many `lists` to unit vectors in random order, and find enough probes."""
-        centres = min(int(np.ceil(np.sqrt(lists))), len(sample))
-        coarse = np.stack([_k_means(half, centres) for half in np.hsplit(sample, 2)])
+        """Fit about so many `lists` to unit vectors in random order, and find enough probes.
+
+        A vector that helped to place a centre lies deeper in its list than the rest of the table
+        does, and needs far fewer probes. They are therefore tried on vectors kept out of the fit.
+        If the sample has none to spare, every list is probed.
+        """
+        training, held_out = np.split(sample, [len(sample) - min(_TRIALS, len(sample) // 4)])
+        centres = min(int(np.ceil(np.sqrt(lists))), len(training))
+        coarse = np.stack([_k_means(half, centres) for half in np.hsplit(training, 2)])
         draft = cls(threshold, coarse, coarse, 1, _hubs(sample[:_HUB_SEARCH_ROWS], threshold))
-        few = sample[: _CODES * _POINTS_PER_CENTRE]
+        few = training[: _CODES * _POINTS_PER_CENTRE]
         residuals = few - draft.centres(draft.nearest_lists(few)[:, 0])
         parts = np.hsplit(residuals, sample.shape[1] // _SUBSPACE)
         draft = replace(draft, fine=np.stack([_k_means(p, min(_CODES, len(p))) for p in parts]))
+        if not len(held_out):
+            return replace(draft, probes=centres**2)
 
         # The hardest partners to find are those exactly at the threshold.
-        seekers = sample[np.arange(_TRIALS) % len(sample)]
+        seekers = held_out[np.arange(_TRIALS) % len(held_out)]
         homes = draft.nearest_lists(_turned(seekers, threshold))
         while (draft.nearest_lists(seekers) == homes).any(axis=1).mean() < recall:
             draft = replace(draft, probes=min(draft.probes + 1 + draft.probes // 4, centres**2))

@@ -47,6 +47,36 @@ def test_recall_close_to_the_threshold_and_no_link_below_it(spark, tmp_path):
     assert sum(n for n, _ in found.values()) >= 0.98 * sum(n for n, _ in wanted.values()) > 1500
 
 
+def test_recall_of_wide_vectors_with_hundreds_of_centres_for_each_half():
+    draw = np.random.default_rng(4)
+    originals = unit(draw.normal(size=(1000, 256)))
+    vectors = np.vstack([originals, turned(originals, 0.95, 0.96, draw)])
+    # As in a table of millions, the vectors that are searched took no part in the fit.
+    sample = unit(draw.normal(size=(8192, 256)))
+    quantiser = Quantiser.fit(sample, lists=300**2, threshold=0.95, recall=0.98)
+    lists = quantiser.nearest_lists(vectors)
+    a, b = np.nonzero(np.triu(vectors @ vectors.T >= 0.95, 1))
+    met = (lists[a] == lists[b, :1]).any(axis=1) | (lists[b] == lists[a, :1]).any(axis=1)
+    assert quantiser.coarse.shape[1] == 300 and len(met) == 1000
+    assert met.mean() >= 0.98
+
+
+def test_recall_in_short_lists_of_a_table_much_larger_than_the_sample(spark):
+    draw = np.random.default_rng(5)
+    originals = unit(draw.normal(size=(4000, 256)))
+    vectors = draw.permutation(np.vstack([originals, turned(originals[:1000], 0.95, 0.96, draw)]))
+    given = spark.createDataFrame(embeddings(vectors))
+    found = links(embedding_copy_groups(given, list_rows=1, sample_rows=1024))
+    wanted = plain.cosine_groups(vectors)
+    assert all(found[row] in (wanted[row], (0, row)) for row in wanted)
+    assert sum(n for n, _ in found.values()) >= 0.98 * sum(n for n, _ in wanted.values()) > 1900
+
+
+def test_a_sample_with_no_vector_to_spare_probes_every_list():
+    sample = unit(np.random.default_rng(6).normal(size=(3, 64)))
+    assert Quantiser.fit(sample, lists=100, threshold=0.95, recall=0.98).probes == 9
+
+
 def test_large_groups_are_counted_exactly_in_small_tiles(spark, as_on_a_cluster):
     draw = np.random.default_rng(1)
     originals = unit(draw.normal(size=(300, 20)))
