@@ -16,7 +16,7 @@ from stopwise.operators.records import accepted, check_records, rejected_records
 from stopwise.plans.setup import quarantine
 from stopwise.schemas import TIMETABLE
 from stopwise.sinks.archives import write_archives
-from stopwise.sources.archives import TIMETABLE_FILES, read_feed_files
+from stopwise.sources.archives import TIMETABLE_FILES, stream_feed_files
 from stopwise.store import Store, Version
 
 
@@ -83,17 +83,15 @@ def export_schedule_feeds(store: Store, folder: str | PathLike | Location) -> Da
     target = Location(store.spark, folder)
     written = write_archives(editions.agency_feeds(store.current()), target)
 
-    name = F.substring_index("path", "/", -1)
-    zips = store.spark.read.format("binaryFile").load(str(target))
-    zips = zips.select(F.xxhash64(name).alias("feed_seq"), name.alias("agency_id"), "content")
+    zips = written.selectExpr("xxhash64(feed) AS feed_seq", "feed AS agency_id", "archive_name")
+    files = zips.withColumn("file_name", F.explode(F.lit(list(TIMETABLE_FILES))))
     counts = (
-        read_feed_files(zips)
-        .groupBy(F.col("agency_id").alias("archive_name"), "file_name")
+        stream_feed_files(files, str(target))
+        .groupBy("agency_id", "file_name")
         .agg(F.expr("count(*) records"), F.expr("sum(size(array_remove(cells, ''))) filled_cells"))
     )
     return (
-        written.withColumn("file_name", F.explode(F.lit(list(TIMETABLE_FILES))))
-        .join(counts, ["archive_name", "file_name"], "left")
+        files.join(counts, ["agency_id", "file_name"], "left")
         .fillna(0)
-        .selectExpr("feed AS agency_id", "file_name", "records", "filled_cells")
+        .select("agency_id", "file_name", "records", "filled_cells")
     )

@@ -1,15 +1,18 @@
 """Writing timetables as zipped GTFS feeds.
 
-Spark turns the rows into CSV lines and sorts them. A zip cannot be split, so one task streams the
-lines of each feed into its file, holding only a batch of them at a time.
+Spark turns the rows into CSV lines and sorts them into ranges, which all tasks deflate in blocks,
+however unequal the feeds are. A zip is one file, so one task then copies the compressed blocks of
+each feed into it, holding only a batch of them at a time, and adds the directory.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -18,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,15 @@ from stopwise.sinks.whole_files import SharedFolder
 # The writer travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ORDER = ("feed", "file", "named", "numbered")
+_BLOCK = (
+    "feed string, file string, part long, place long, "
+    "size long, crc long, shift long, deflated binary"
+)
+_CRC_POLYNOMIAL = 0xEDB88320
+_SIZES_FOLLOW = 0x08
+_LAST_BLOCK = zlib.compress(b"", wbits=-zlib.MAX_WBITS)
+
 
 def write_archives(feeds: Tables, folder: Location) -> DataFrame:
     """Write one zip into a new or empty folder for each value of the tables' column `feed`.
@@ -46,14 +58,18 @@ def write_archives(feeds: Tables, folder: Location) -> DataFrame:
     )
     first_lines = feeds["agency"].select("feed", F.explode(headers).alias("file", "line"))
     records = (_lines(feeds[name], table) for name, table in TIMETABLE.items())
-    lines = (
+    # Equal keys are ordered by their lines, so that a task which is retried cuts the same blocks.
+    blocks = (
         union_all([first_lines, *records])
-        .repartition("feed")
-        .sortWithinPartitions("feed", "file", "named", "numbered")
+        .repartitionByRange(*_ORDER)
+        .sortWithinPartitions(*_ORDER, "line")
         .select("feed", "file", "line")
+        .mapInArrow(_deflate, _BLOCK)
+        .repartition("feed")
+        .sortWithinPartitions("feed", "file", "part", "place")
     )
     write = partial(_write_zips, folder=str(folder.make_folder()))
-    return materialize(lines.mapInArrow(write, "feed string, archive_name string"))
+    return materialize(blocks.mapInArrow(write, "feed string, archive_name string"))
 
 
 def _lines(rows: DataFrame, table: Table) -> DataFrame:
@@ -95,13 +111,61 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]
             yield feed[start].as_py(), file[start].as_py(), ("\n".join(lines) + "\n").encode()
 
 
+def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks that end on a byte and leave the stream open, so that any can follow any other."""
+    part = TaskContext.get().partitionId()
+    for place, (feed, file, text) in enumerate(_texts(batches)):
+        packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+        block = {
+            "feed": feed,
+            "file": file,
+            "part": part,
+            "place": place,
+            "size": len(text),
+            "crc": zlib.crc32(text),
+            "shift": _crc_shift(len(text)),
+            "deflated": packer.compress(text) + packer.flush(zlib.Z_SYNC_FLUSH),
+        }
+        yield pa.RecordBatch.from_pylist([block])
+
+
+def _crc_shift(size: int) -> int:
+    """The polynomial by which so many further bytes multiply a CRC-32: x to the power 8 * size."""
+    return zlib.crc32(bytes(size), 0x7FFFFFFF) ^ 0xFFFFFFFF
+
+
+def _joined_crc(first: int, second: int, shift: int) -> int:
+    """The CRC-32 of two texts in a row, from that of each and the `shift` of the second."""
+    for bit in reversed(range(32)):
+        second ^= first * (shift >> bit & 1)
+        first = (first >> 1) ^ (_CRC_POLYNOMIAL * (first & 1))
+    return second
+
+
 def _write_zips(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for feed, files in groupby(_texts(batches), itemgetter(0)):
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    for feed, of_feed in groupby(blocks, itemgetter("feed")):
         name = _archive_name(feed)
-        with SharedFolder(folder).create(name) as stream, zipfile.ZipFile(stream, "w") as archive:
-            for file, texts in groupby(files, itemgetter(1)):
-                member = zipfile.ZipInfo(file)
-                member.compress_type = zipfile.ZIP_DEFLATED
-                with archive.open(member, "w", force_zip64=True) as target:
-                    target.writelines(map(itemgetter(2), texts))
+        with SharedFolder(folder).create(name) as stream:
+            files = groupby(of_feed, itemgetter("file"))
+            members = [_write_member(stream, file, of_file) for file, of_file in files]
+            # Closing an archive writes the directory of its members.
+            with zipfile.ZipFile(stream, "w") as archive:
+                archive.filelist.extend(members)
         yield pa.record_batch({"feed": [feed], "archive_name": [name]})
+
+
+def _write_member(stream: pa.NativeFile, file: str, blocks: Iterator[dict]) -> zipfile.ZipInfo:
+    """Copy a file's blocks between its header and its sizes. zipfile would deflate them anew."""
+    member = zipfile.ZipInfo(file)
+    member.compress_type, member.flag_bits = zipfile.ZIP_DEFLATED, _SIZES_FOLLOW
+    member.header_offset, member.external_attr, member.CRC = stream.tell(), 0o600 << 16, 0
+    stream.write(member.FileHeader(zip64=True))
+    for block in blocks:
+        member.compress_size += stream.write(block["deflated"])
+        member.file_size += block["size"]
+        member.CRC = _joined_crc(member.CRC, block["crc"], block["shift"])
+    member.compress_size += stream.write(_LAST_BLOCK)
+    sizes = member.compress_size, member.file_size
+    stream.write(struct.pack("<4sLQQ", b"PK\x07\x08", member.CRC, *sizes))
+    return member

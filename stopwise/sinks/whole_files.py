@@ -6,6 +6,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from io import BufferedReader
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -31,6 +32,10 @@ class SharedFolder:
             yield stream
         self._files.move(draft, f"{self._path}/{name}")
 
+    def open(self, name: str) -> BufferedReader:
+        """A file of any size, to be read from any place. It is fetched a megabyte at a time."""
+        return BufferedReader(self._files.open_input_file(f"{self._path}/{name}"), 1 << 20)
+
     def read(self, name: str) -> bytes:
         with self._files.open_input_file(f"{self._path}/{name}") as stream:
             return stream.read()

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from stopwise.operators.keyed import without_repeats
 from stopwise.schemas import TIMETABLE
+from stopwise.sinks.whole_files import SharedFolder
 
 # The unpacker travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -119,6 +120,32 @@ def read_feed_files(archives: DataFrame, file_names: Collection[str] | None = No
     return split_records(unpack(archives.select("feed_seq", "agency_id", "content"), file_names))
 
 
+def stream_feed_files(files: DataFrame, folder: str) -> DataFrame:
+    """As `read_feed_files`, for zips of any size that lie in a folder.
+
+    Each row names a `file_name` in the zip `archive_name`, and has a `feed_seq` and an `agency_id`
+    to pass on. No zip is ever held whole. A file that is missing or damaged is an error.
+    """
+    schema = StructType.fromDDL(f"feed_seq bigint, agency_id string, {_BLOCK}")
+    block_type = pa.struct(to_arrow_schema(schema))
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = (file for batch in batches for file in batch.to_pylist())
+        blocks = (block for file in named for block in _stored_blocks(folder, file))
+        while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, block_type))
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.repartition(tasks, "archive_name", "file_name")
+    return split_records(dealt.mapInArrow(inflate, schema))
+
+
+def _stored_blocks(folder: str, file: dict) -> Iterator[tuple]:
+    with SharedFolder(folder).open(file["archive_name"]) as raw, zipfile.ZipFile(raw) as archive:
+        for block in _file_blocks(_text(archive, archive.getinfo(file["file_name"]))):
+            yield file["feed_seq"], file["agency_id"], file["file_name"], *block
+
+
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
     try:
         return zipfile.ZipFile(io.BytesIO(content or b""))

@@ -11,7 +11,7 @@ from stopwise import Dataset
 from stopwise.plans import editions
 from stopwise.queries.stores import store_over
 from stopwise.schemas import TIMETABLE
-from tests.builders import NOON, calls, service, shape, stop, trip, write_dataset
+from tests.builders import NOON, calls, service, settings, shape, stop, trip, write_dataset
 from tests.comparison import records
 
 
@@ -99,3 +99,38 @@ def test_each_exported_zip_stands_alone(spark, tmp_path):
     assert feeds["../a"]["trips"] == []
     with pytest.raises(FileExistsError):
         editions.export_schedule_feeds(store, tmp_path / "zips")
+
+
+@pytest.fixture
+def one_large_feed(spark, tmp_path):
+    trips = [f"t{number:03d}" for number in reversed(range(200))]
+    stops = dict.fromkeys(f"s{number}" for number in range(12))
+    data_dir = write_dataset(
+        tmp_path / "data",
+        agency=[agency("A")],
+        trips=[trip(name) for name in trips],
+        stop_times=[call for name in trips for call in calls(name, **stops)],
+    )
+    return store_over(Dataset(spark, data_dir))
+
+
+def test_one_feed_is_deflated_by_many_tasks_and_stays_in_order(spark, one_large_feed, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        editions.export_schedule_feeds(one_large_feed, tmp_path / "zips")
+    (path,) = (tmp_path / "zips").iterdir()
+    with zipfile.ZipFile(path) as archive:
+        assert archive.testzip() is None
+        member = archive.getinfo("stop_times.txt")
+        rows = csv.DictReader(io.StringIO(archive.read(member).decode()))
+    keys = [(row["trip_id"], int(row["stop_sequence"])) for row in rows]
+    assert keys == sorted(set(keys)) and len(keys) == 2400
+    # Each task's lines fit one batch, and each deflated batch ends with this marker.
+    deflated = path.read_bytes()[member.header_offset :][: member.compress_size]
+    assert deflated.count(b"\x00\x00\xff\xff") >= 4
+
+
+def test_a_zip_too_large_for_one_value_is_read_back(spark, one_large_feed, tmp_path):
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        counts = editions.export_schedule_feeds(one_large_feed, tmp_path / "zips").collect()
+    filled = {row.file_name: row.records for row in counts if row.records}
+    assert filled == {"agency.txt": 1, "trips.txt": 200, "stop_times.txt": 2400}
