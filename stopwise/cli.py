@@ -36,13 +36,15 @@ def create_store(spark: SparkSession, args: Arguments) -> None:
 
 def load_schedule(spark: SparkSession, args: Arguments) -> None:
     """Merge the landed schedule archives that are new into the timetable."""
-    archives = landed_archives(spark, *args.archives)
-    schedule.load_schedule(Store(spark, args.store), archives, args.reload_shapes).summary().show()
+    store = Store(spark, args.store)
+    archives = landed_archives(spark, *args.archives, new_to=store)
+    schedule.load_schedule(store, archives, args.reload_shapes).summary().show()
 
 
 def poll(spark: SparkSession, args: Arguments) -> None:
     """Apply one landed poll, or all that are new, and refresh the live arrivals."""
-    store, snapshots = Store(spark, args.store), landed_snapshots(spark, *args.snapshots)
+    store = Store(spark, args.store)
+    snapshots = landed_snapshots(spark, *args.snapshots, new_to=None if args.at else store)
     if args.at:
         polled = read_manifest(spark, args.snapshots[1])
         if args.authority:

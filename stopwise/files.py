@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +35,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
 
-    def modified_ms(self) -> int:
-        return self.file_system.getFileStatus(self.path).getModificationTime()
+    def entries(self, below: str) -> Iterator[tuple[str, int | None, int | None]]:
+        """The names in the subfolder `below`, such as "/a/b", with each file's size and time."""
+        for entry in self.file_system.listStatus(Location(self._spark, f"{self}{below}").path):
+            if entry.isDirectory():
+                yield entry.getPath().getName(), None, None
+            else:
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)

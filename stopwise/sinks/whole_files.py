@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from io import BufferedReader
 from urllib.parse import quote
 
-from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
+from pyarrow import ArrowException, NativeFile
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 # This code travels with the tasks, so executors need not have this package installed.
@@ -24,6 +24,23 @@ class SharedFolder:
         escaped = quote(address, safe=":/@").replace("s3a://", "s3://", 1)
         self._files, self._path = FileSystem.from_uri(escaped)
 
+    @classmethod
+    def reaches(cls, address: str) -> bool:
+        """Whether Arrow finds a folder at this address."""
+        try:
+            folder = cls(address)
+            return folder._files.get_file_info(folder._path).type == FileType.Directory
+        except (ArrowException, OSError):
+            return False
+
+    def entries(self, below: str) -> Iterator[tuple[str, int | None, int | None]]:
+        """The names in the subfolder `below`, such as "/a/b", with each file's size and time."""
+        for entry in self._files.get_file_info(FileSelector(f"{self._path}{below}")):
+            if entry.is_file:
+                yield entry.base_name, entry.size, entry.mtime_ns // 1_000_000
+            elif entry.type == FileType.Directory:
+                yield entry.base_name, None, None
+
     @contextmanager
     def create(self, name: str) -> Iterator[NativeFile]:
         """Write under a hidden name first, so that an attempt that dies leaves no half file."""

@@ -10,24 +10,28 @@ header, holds what the paths do not tell.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stopwise.files import Location
 from stopwise.functions.times import from_epoch
-from stopwise.operators.keyed import union_all
+from stopwise.operators.keyed import broadcast_if_few, union_all
 from stopwise.schemas import LONG, TEXT, ddl
+from stopwise.scratch import materialize
 from stopwise.sources.dataset import INPUT_COLUMNS
+from stopwise.sources.listing import list_files
+from stopwise.store import Store
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVES = "*.zip", {"authority": TEXT, "feed_seq": LONG}
 _SNAPSHOTS = "*.pb", {"poll": LONG, "authority": TEXT, "endpoint": TEXT}
+_NAMED_DELIVERIES = 1000
 
 
 @dataclass(frozen=True)
@@ -35,53 +39,59 @@ class Landing:
     """A folder that a stream follows.
 
     `arrivals` starts a batch whenever files have landed, but like any scan it has no row for an
-    empty file. A batch therefore takes its rows from `read`, which gives the folder as it is then.
+    empty file. A batch therefore takes its rows from `read`, which gives what a store then lacks.
     """
 
     arrivals: DataFrame
-    read: Callable[[], DataFrame]
+    read: Callable[[Store], DataFrame]
 
 
 def landed_archives(
-    spark: SparkSession, folder: str, manifest: str, stream: bool = False
+    spark: SparkSession,
+    folder: str,
+    manifest: str,
+    stream: bool = False,
+    new_to: Store | None = None,
 ) -> DataFrame | Landing:
     """The landed zip files as `schedule_archives` rows, or the folder for a stream to follow.
 
-    The manifest has the columns authority, archive_name and agency_id.
+    The manifest has the columns authority, archive_name and agency_id. Archives that the store
+    `new_to` has loaded are left out.
     """
     if stream:
-        read = partial(landed_archives, spark, folder, manifest)
-        return Landing(_scan(spark.readStream, folder, *_ARCHIVES), read)
-    files, empty = _files(spark, folder, *_ARCHIVES)
-    # Only the file system knows when an empty file landed, and it is asked for these alone.
-    if paths := [row.path for row in empty.select("path").collect()]:
-        landed = [(path, Location(spark, path).modified_ms()) for path in paths]
-        times = spark.createDataFrame(landed, "path string, landed_ms bigint")
-        files = union_all([files, empty.join(times, "path")])
+        read = partial(landed_archives, spark, folder, manifest, False)
+        return Landing(_scan(spark.readStream, str(folder), *_ARCHIVES), read)
+    listed = _listed(spark, folder, *_ARCHIVES, depth=2)
+    if new_to:
+        listed = listed.join(new_to["loaded_archives"], "feed_seq", "left_anti")
+    files = _files(listed, folder, *_ARCHIVES)
     archives = files.withColumns({"archive_name": F.col("name"), "fetched_at": _utc("landed_ms")})
     described = _describe(archives, manifest, ["authority", "archive_name"], ["agency_id"])
     return described.select(*INPUT_COLUMNS["schedule_archives"])
 
 
 def landed_snapshots(
-    spark: SparkSession, folder: str, manifest: str, stream: bool = False
+    spark: SparkSession,
+    folder: str,
+    manifest: str,
+    stream: bool = False,
+    new_to: Store | None = None,
 ) -> DataFrame | Landing:
     """The landed snapshot files as `rt_snapshots` rows, or the folder for a stream to follow.
 
     The manifest has the columns authority, endpoint, url and entity_type. A fetch's id is derived
-    from its place within the folder, so it is the same in every run.
+    from its place within the folder, so it is the same in every run. Snapshots from which the
+    store `new_to` has refreshed its arrivals are left out.
     """
     if stream:
-        read = partial(landed_snapshots, spark, folder, manifest)
-        return Landing(_scan(spark.readStream, folder, *_SNAPSHOTS), read)
-    fetched_ms = F.substring_index("name", ".", 1).cast("long")
-    snapshots = union_all(_files(spark, folder, *_SNAPSHOTS)).withColumns(
-        {
-            "fetch_id": F.xxhash64("poll", "authority", "endpoint", fetched_ms),
-            "poll_at": _utc("poll"),
-            "fetched_at": _utc(fetched_ms),
-        }
-    )
+        read = partial(landed_snapshots, spark, folder, manifest, False)
+        return Landing(_scan(spark.readStream, str(folder), *_SNAPSHOTS), read)
+    listed = _listed(spark, folder, *_SNAPSHOTS, depth=1)
+    if new_to:
+        applied = new_to["applied_snapshots"].where("refreshed")
+        key = ["poll_at", "authority", "fetch_id"]
+        listed = listed.withColumns(_fetch()).join(applied, key, "left_anti")
+    snapshots = _files(listed, folder, *_SNAPSHOTS).withColumns(_fetch())
     described = _describe(snapshots, manifest, ["authority", "endpoint"], ["url", "entity_type"])
     return described.select(*INPUT_COLUMNS["rt_snapshots"])
 
@@ -91,39 +101,73 @@ def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
 
 
 def _scan(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, levels: Mapping[str, str]
+    reader: DataFrameReader | DataStreamReader,
+    folders: str | list[str],
+    pattern: str,
+    levels: Mapping[str, str],
 ) -> DataFrame:
     binary = reader.format("binaryFile").schema(f"{_FILE_COLUMNS}, {ddl(levels)}")
-    return binary.option("pathGlobFilter", pattern).load(str(folder))
+    return binary.option("pathGlobFilter", pattern).load(folders)
 
 
-def _files(
-    spark: SparkSession, folder: str, pattern: str, levels: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """The files that have bytes and the empty ones, with `name` and the values of their folders.
-
-    A scan skips empty files, but the listing that Spark has made for it holds their names too.
-    """
+def _listed(
+    spark: SparkSession, folder: str, pattern: str, levels: Mapping[str, str], depth: int
+) -> DataFrame:
+    """Every file with the values of its folders, and the one at `depth` as its `delivery`."""
 
     def unescaped(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    scan = _scan(spark.read, folder, pattern, levels)
-    addresses = pa.table({"address": pa.array(scan.inputFiles(), pa.string())})
-    name = F.substring_index("path", "/", -1).alias("name")
-    files = (scan if len(addresses) else scan.limit(0)).select(
-        "path", name, *levels, "content", F.unix_millis("modificationTime").alias("landed_ms")
-    )
+    root = Location(spark, folder)
     values = (
         unescaped(F.regexp_extract("path", f".*/{level}=([^/]*)/", 1)).cast(kind).alias(level)
         for level, kind in levels.items()
     )
-    listed = (
-        spark.createDataFrame(addresses)
-        .select(unescaped(F.col("address")).alias("path"))
-        .select("path", name, *values, F.lit(b"").alias("content"))
+    return (
+        list_files(spark, root, depth)
+        .where(F.col("place").endswith(pattern.removeprefix("*")))
+        .withColumn("path", F.concat(F.lit(str(root)), "place"))
+        .withColumn("delivery", F.substring_index("place", "/", depth + 1))
+        .select("path", _name(), *values, "delivery", "size", F.expr("modified_ms AS landed_ms"))
+    )
+
+
+def _files(listed: DataFrame, folder: str, pattern: str, levels: Mapping[str, str]) -> DataFrame:
+    """Just the listed files, with their `content`. A scan gives that of all but the empty ones.
+
+    If they belong to few deliveries, the scan looks into no other folder.
+    """
+    spark, listed, key = listed.sparkSession, materialize(listed), ["name", *levels]
+    empty = listed.where("size = 0").select("path", *key, F.lit(b"").alias("content"), "landed_ms")
+    filled = listed.where("size > 0")
+    deliveries = filled.select("delivery").distinct().limit(_NAMED_DELIVERIES + 1).collect()
+    if not deliveries:
+        return empty
+
+    root = str(Location(spark, folder))
+    few = len(deliveries) <= _NAMED_DELIVERIES
+    folders = [root + row.delivery for row in deliveries] if few else [root]
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in folders]
+    files = _scan(spark.read.option("basePath", root), literal, pattern, levels).select(
+        "path", _name(), *levels, "content", F.unix_millis("modificationTime").alias("landed_ms")
     )
-    return files, listed.join(files, ["name", *levels], "left_anti")
+    # What lands after the listing waits for the next run, so no poll goes without its empty files.
+    place = F.substring_index("path", "/", -len(key))
+    wanted = broadcast_if_few(filled.select(place.alias("wanted")), filled.count())
+    return union_all([files.join(wanted, place == F.col("wanted"), "left_semi"), empty])
+
+
+def _name() -> Column:
+    return F.substring_index("path", "/", -1).alias("name")
+
+
+def _fetch() -> dict[str, Column]:
+    fetched_ms = F.substring_index("name", ".", 1).cast("long")
+    return {
+        "fetch_id": F.xxhash64("poll", "authority", "endpoint", fetched_ms),
+        "poll_at": _utc("poll"),
+        "fetched_at": _utc(fetched_ms),
+    }
 
 
 def _utc(epoch_ms: Column | str) -> Column:

@@ -32,10 +32,9 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = stream.read() if isinstance(stream, Landing) else batch
         while True:
             with suppress(ConflictError), releasing_checkpoints():
-                job(store, rows)
+                job(store, stream.read(store) if isinstance(stream, Landing) else batch)
                 return
 
     source = stream.arrivals if isinstance(stream, Landing) else stream
