@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from stopwise import Store, build_session
 from tests.builders import AS_ON_A_CLUSTER, settings, write_dataset
 from tests.odd_feeds import odd_tables
+from tests.traffic import Traffic
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,8 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_ON_A_CLUSTER):
         yield
+
+
+@pytest.fixture
+def traffic(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Traffic:
+    return Traffic(spark, monkeypatch)
