@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.entities import with_origin
-from stopwise.operators.keyed import latest_per_key, lookup
+from stopwise.operators.keyed import large, latest_per_key, lookup
 from stopwise.schemas import ENTITY, LIVE_ETA, STATE, Tables
 
 # The tables whose rows belong to one entity and go when it goes, each with that entity's table.
@@ -31,10 +31,13 @@ def cascade_delete(tables: Tables, deleted: Tables) -> dict[str, DataFrame]:
 
 
 def forget_fetches(entity_table: DataFrame, deleted_fetches: DataFrame) -> DataFrame:
-    """An entity table whose `last_fetch_id` is null wherever it named a deleted fetch."""
+    """An entity table whose `last_fetch_id` is null wherever it named a deleted fetch.
+
+    The fetches are never broadcast: a log of millions of them looks small on disk.
+    """
     gone = deleted_fetches.selectExpr("fetch_id AS last_fetch_id", "true AS gone").distinct()
     return (
-        lookup(entity_table, gone, ["last_fetch_id"])
+        lookup(large(entity_table), gone, ["last_fetch_id"])
         .withColumn("last_fetch_id", F.expr("if(gone, NULL, last_fetch_id)"))
         .selectExpr(*entity_table.columns)
     )
