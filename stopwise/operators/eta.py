@@ -1,7 +1,8 @@
 """Live arrivals: joining the realtime state to the timetable, and maintaining the result.
 
 All joins are equi-joins against one row per key, so none drops or multiplies an arrival. Details
-of a whole trip are joined before its stops are, while there is one row per trip.
+of a whole trip are joined before its stops are, while there is one row per trip. The state, the
+trips and their calls are never broadcast, as every refresh would send them through the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from stopwise.functions.eta import (
 )
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import service_date, service_seconds
-from stopwise.operators.keyed import first_per_key, lookup
+from stopwise.operators.keyed import first_per_key, large, lookup
 from stopwise.operators.state import EntityState
 from stopwise.schemas import ENTITY, LIVE_ETA, Tables
 
@@ -70,7 +71,7 @@ def join_trips(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
         "direction_id AS planned_direction_id",
     )
     return resolve_identifiers(
-        lookup(trip_updates, planned, ["trip_id"]), "route_id", "direction_id"
+        lookup(large(trip_updates), planned, ["trip_id"]), "route_id", "direction_id"
     )
 
 
@@ -112,7 +113,7 @@ def join_vehicles(trip_updates: DataFrame, vehicle_positions: DataFrame) -> Data
         "speed AS vehicle_speed",
         "occupancy_status",
     )
-    return lookup(trip_updates, vehicles, on_trip)
+    return lookup(large(trip_updates), vehicles, on_trip)
 
 
 def join_stop_updates(trip_updates: DataFrame, stop_time_updates: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def join_stop_updates(trip_updates: DataFrame, stop_time_updates: DataFrame) ->
         filter_active_trips(trip_updates)
         .withColumnRenamed("schedule_relationship", "trip_schedule_relationship")
         .drop("receipt")
-        .join(stops, list(ENTITY))
+        .join(large(stops), list(ENTITY))
     )
 
 
@@ -148,7 +149,7 @@ def join_stop_times(stop_updates: DataFrame, stop_times: DataFrame) -> DataFrame
         F.col("stop_id").alias("planned_stop_id"),
         F.col("arrival_time").alias("planned_time"),
     )
-    return lookup(stop_updates, calls, ["trip_id", "stop_sequence"])
+    return lookup(large(stop_updates), calls, ["trip_id", "stop_sequence"])
 
 
 def join_stops(etas: DataFrame, stops: DataFrame) -> DataFrame:
