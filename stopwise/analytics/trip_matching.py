@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.geometry import SEGMENT_ENDS, SHAPE, path_segments, project_on_segment
@@ -29,7 +29,7 @@ from stopwise.functions.times import (
     service_day_start,
     service_seconds,
 )
-from stopwise.operators.cubes import CUBE, in_near_cubes, in_own_cube
+from stopwise.operators.cubes import CUBE, cube_of, in_near_cubes
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY
 from stopwise.operators.keyed import first_per_key, lookup, spread_join, union_all
 from stopwise.operators.ordered import (
@@ -226,11 +226,14 @@ def _on_shapes(reports: DataFrame, segments: DataFrame, reach: Reach) -> DataFra
     """Each report with every pass of a shape, its `offset_m` and the `share` of the path done."""
     spacing = reach.metres / _SAMPLES_PER_REACH
     radius = math.hypot(reach.metres, spacing / 2)
-    samples = segments.withColumn("pieces", F.ceil(F.col("metres") / spacing)).withColumn(
-        "at", F.expr("explode(sequence(0, pieces))")
-    )
-    lat, lon = (F.expr(f"from_{c} + (to_{c} - from_{c}) * at / pieces") for c in ("lat", "lon"))
-    cubed = materialize(in_own_cube(samples, lat, lon, radius).drop("at", "pieces").distinct())
+    pieces = F.ceil(F.col("metres") / spacing)
+
+    def sampled_cube(at: Column) -> Column:
+        ends = ((F.col(f"from_{axis}"), F.col(f"to_{axis}")) for axis in ("lat", "lon"))
+        return cube_of(*(start + (end - start) * at / pieces for start, end in ends), radius)
+
+    cubes = F.array_distinct(F.transform(F.sequence(F.lit(0), pieces), sampled_cube))
+    cubed = segments.select("*", F.inline(cubes))
     probes = in_near_cubes(reports, "latitude", "longitude", radius)
     near = project_on_segment(spread_join(probes, cubed, CUBE))
 
