@@ -42,6 +42,7 @@ from stopwise.operators.entities import (
 from stopwise.operators.history import REPORT_KEY, VEHICLE_KEY, vehicle_reports
 from stopwise.operators.keyed import (
     broadcast_if_few,
+    large,
     lookup,
     replace_by_key,
     spread_join,
@@ -59,6 +60,8 @@ SLIDE_SECONDS = 5 * MINUTE
 SESSION_GAP_SECONDS = 15 * MINUTE
 PAIRING_SECONDS = MINUTE
 
+_PAIRING_SLOT_SECONDS = 10 * PAIRING_SECONDS
+
 
 def located_reports(entities: DataFrame) -> DataFrame:
     """The vehicle reports that have a valid position."""
@@ -175,26 +178,37 @@ def trip_rows(entities: DataFrame) -> DataFrame:
 def update_position_pairs(store: Store, rows: DataFrame) -> None:
     """Pair trip updates with the positions fetched for their trip at about the same time.
 
-    A pair is appended by the batch that brings the later of its two rows, and so exactly once.
+    A pair is appended by the batch that brings the later of its two rows, and so exactly once. Of
+    the rows seen before, only those from about the times of the new ones are shuffled.
     """
-    near = _shifted(rows, "fetched_at", -PAIRING_SECONDS, PAIRING_SECONDS)
+    slot = F.floor(epoch_seconds("fetched_at") / PAIRING_SECONDS)
     with store.change() as change:
-        old = change.read("seen_trip_rows", change.parts_shared_with("seen_trip_rows", near))
         new = _log_unseen(change, "seen_trip_rows", rows)
-        pairs = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
+        times = new.select("fetched_at").distinct()
+        near = materialize(_shifted(times, "fetched_at", -PAIRING_SECONDS, 0, PAIRING_SECONDS))
+        slots = near.select(slot.alias("slot")).distinct()
+        days = change.before.parts_shared_with("seen_trip_rows", near)
+        count, first, last = slots.agg(F.count("*"), F.min("slot"), F.max("slot")).first()
+        old = change.before.read("seen_trip_rows", days).where(slot.between(first, last))
+        old = old.join(broadcast_if_few(slots, count), slot == F.col("slot"), "left_semi")
+        both = union_all([new.withColumn("is_new", F.lit(True)), old])
+        pairs = _pairs(both, both, "is_new").where("update_is_new OR vehicle_is_new")
         change.append("updates_with_positions", pairs)
 
 
-def _pairs(update_rows: DataFrame, vehicle_rows: DataFrame) -> DataFrame:
-    """A join by trip and time slot. An update's partners lie in the two slots nearest to it."""
+def _pairs(update_rows: DataFrame, vehicle_rows: DataFrame, *kept: str) -> DataFrame:
+    """A join by trip and time slot. An update goes to each slot that may hold a partner.
+
+    Slots are much longer than the pairing distance, so for most updates that is just one.
+    """
 
     def slot(shift: int) -> Column:
-        return F.floor((epoch_seconds("fetched_at") + shift) / (2 * PAIRING_SECONDS))
+        return F.floor((epoch_seconds("fetched_at") + shift) / _PAIRING_SLOT_SECONDS)
 
     def origin(side: str) -> list[Column]:
-        return [F.col(name).alias(f"{side}_{name}") for name in ("fetch_id", "entity_pos")]
+        return [F.col(name).alias(f"{side}_{name}") for name in ("fetch_id", "entity_pos", *kept)]
 
-    slots = F.explode(F.array(slot(-PAIRING_SECONDS), slot(PAIRING_SECONDS)))
+    slots = F.explode(F.sequence(slot(-PAIRING_SECONDS), slot(PAIRING_SECONDS)))
     updates = update_rows.where(F.col("kind") == TRIP_UPDATE).select(
         *origin("update"), "authority", "trip_id", "fetched_at", "delay", slots.alias("slot")
     )
@@ -314,7 +328,10 @@ def _shifted(rows: DataFrame, time: str, *shifts: int) -> DataFrame:
 def _log_unseen(change: Change, log: str, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the log does not hold yet, and return them."""
     seen = change.read(log, change.parts_shared_with(log, rows))
-    new = materialize(rows.distinct().join(seen, list(STREAMED[log].key), "left_anti"))
+    key = list(STREAMED[log].key)
+    # Rows that are dealt by their key need no second shuffle to meet the log.
+    dealt = rows if set(rows.columns) == set(key) else rows.repartition(*key)
+    new = materialize(dealt.distinct().join(large(seen), key, "left_anti"))
     change.append(log, new)
     return new
 
