@@ -40,6 +40,18 @@ FAULT = {
     "reason": "if(stop_sequence IS NULL, 'no_stop_given', 'no_such_call')",
 }
 
+_BARE_COLUMNS = (
+    *ENTITY,
+    *PINNED_COLUMNS,
+    "stop_sequence",
+    "stop_id",
+    "scheduled_arrival",
+    "eta",
+    "eta_source",
+    "delay_seconds",
+    "stop_schedule_relationship",
+)
+
 
 def arrival_state(entities: DataFrame, policy: NullPolicy = NullPolicy.PARITY) -> EntityState:
     """As much of the state that entities leave as it takes to predict arrivals."""
@@ -213,16 +225,38 @@ def live_eta(
 
     With `keep_unnamed`, the rows and columns of `unnamed_stop_updates` come along in the same pass.
     """
-    updates = state["trip_updates"]
-    trips = join_trips(updates, timetable["trips"])
-    trips = join_vehicles(trips, state["vehicle_positions"])
-    trips = join_routes(trips, timetable["routes"])
-    calls = calls_of(updates, timetable["stop_times"])
+    trips = _detailed_trips(state, timetable)
+    calls = calls_of(state["trip_updates"], timetable["stop_times"])
     etas = resolve_etas(trips, state["stop_time_updates"], calls, zone, keep_unnamed)
     columns = [*LIVE_ETA.columns, *(FAULT if keep_unnamed else ())]
     return join_stops(etas, timetable["stops"]).selectExpr(*columns)
 
 
+def bare_etas(state: Tables, timetable: Tables, zone: str = "UTC") -> DataFrame:
+    """The rows of `live_eta` with `keep_unnamed`, but without what `with_details` adds."""
+    updates = state["trip_updates"]
+    calls = calls_of(updates, timetable["stop_times"])
+    etas = resolve_etas(updates, state["stop_time_updates"], calls, zone, keep_unnamed=True)
+    return etas.select(*_BARE_COLUMNS, *FAULT)
+
+
+def with_details(etas: DataFrame, state: Tables, timetable: Tables, *kept: str) -> DataFrame:
+    """Complete `bare_etas` with the details of their trips, routes, vehicles and stops."""
+    details = [name for name in LIVE_ETA.columns if name not in (*_BARE_COLUMNS, "stop_name")]
+    trips = (
+        _detailed_trips(state, timetable)
+        .withColumnRenamed("schedule_relationship", "trip_schedule_relationship")
+        .select(*ENTITY, *details)
+    )
+    at_stops = join_stops(etas.select(*_BARE_COLUMNS, *kept), timetable["stops"])
+    return at_stops.join(large(trips), list(ENTITY))
+
+
+def _detailed_trips(state: Tables, timetable: Tables) -> DataFrame:
+    trips = join_trips(state["trip_updates"], timetable["trips"])
+    return join_routes(join_vehicles(trips, state["vehicle_positions"]), timetable["routes"])
+
+
 def named(etas: DataFrame) -> DataFrame:
     """The true arrivals among rows made with `keep_unnamed`."""
     return etas.where("stop_id IS NOT NULL").drop(*FAULT)

@@ -271,14 +271,20 @@ def _start_poll(change: Change, poll: _Poll, zone: str) -> None:
 def _refresh_turns(
     change: Change, fresh: PolledState, polls: DataFrame, touched: Touched, zone: str
 ) -> None:
-    """The outcome of a refresh after each of several polls, from the state before the first."""
+    """The outcome of a refresh after each of several polls, from the state before the first.
+
+    Most predictions are replaced or pruned by a later poll, so only those that last get details.
+    """
     before, polls, parts = change.before, materialize(polls), touched[LIVE_ETA.name]
     stored = {name: before.read(name, parts) for name in (*eta.ETA_INPUTS, LIVE_ETA.name)}
     state = backlog.state_by_turn(stored, fresh.entities, polls, fresh.policy)
-    predicted = materialize(eta.live_eta(state, before, zone, keep_unnamed=True))
+    predicted = materialize(eta.bare_etas(state, before, zone))
 
-    merged = backlog.merge_turns(stored[LIVE_ETA.name], eta.named(predicted), polls)
-    change.replace(LIVE_ETA.name, merged, parts)
+    listed = stored[LIVE_ETA.name].withColumn("turn", F.lit(0))
+    merged = materialize(backlog.merge_turns(listed, eta.named(predicted), polls))
+    refreshed = backlog.per_turn(merged.where("turn > 0"))
+    detailed = backlog.by_name(eta.with_details(refreshed, state, before, "refreshed_at"))
+    change.replace(LIVE_ETA.name, merged.where("turn = 0").unionByName(detailed), parts)
     unnamed = backlog.by_name(eta.unnamed(predicted))
     first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
     quarantine(change, UNNAMED_TABLE, first_seen)
