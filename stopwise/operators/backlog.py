@@ -9,17 +9,25 @@ A window over the turns of each arrival then replays the merges and prunes betwe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopwise.functions import codes
 from stopwise.functions.eta import is_past
 from stopwise.functions.fields import NullPolicy
+from stopwise.operators.entities import TRIP_UPDATE, without_departures
 from stopwise.operators.eta import PINNED_COLUMNS, SLOT, prune_live_eta
-from stopwise.operators.keyed import lookup, union_all
-from stopwise.operators.state import PolledState
-from stopwise.schemas import ENTITY, Tables
+from stopwise.operators.keyed import large, latest_per_key, lookup, union_all
+from stopwise.operators.state import RULES, PolledState
+from stopwise.schemas import ENTITY, LIVE_ETA, Tables
 from stopwise.scratch import materialize
 
+# The clock of a turn, and that of the turn before it.
+CLOCKS = ("refreshed_at", "pruned_at")
+
+_AGE = ("poll_at", "receipt")
+_STOPS = "stop_time_updates"
+
 
 def per_turn(rows: DataFrame) -> DataFrame:
     """Make each turn of an authority an authority of its own, a struct of name and turn."""
@@ -38,62 +46,138 @@ def state_by_turn(
 
     `entities` have the `turn` and the `poll_at` that brought them. A trip update that stays
     unchanged for several turns gives the same times in each, so it is listed only for the first and
-    the last of them. Stop updates and vehicles are kept as ranges of turns, and are given only for
-    the turns that their trip updates list. The result thus does not grow with idle turns.
+    the last of them. Stop updates and vehicles are given only for the turns that their trip updates
+    list. The result thus does not grow with idle turns.
     """
-    brought = PolledState(per_turn(entities), policy)
+    brought, name = PolledState(per_turn(entities), policy), "trip_updates"
     last_turns = polls.groupBy("authority").agg(F.max("turn").alias("last_turn"))
-    entity = Window.partitionBy(*ENTITY)
-    later = entity.orderBy(F.desc("turn")).rangeBetween(Window.unboundedPreceding, -1)
-    age = F.struct("poll_at", "receipt")
-
-    def spans(name: str) -> DataFrame:
-        """Each version of a row, from the turn `since` to `until`. Outdated ones never apply."""
-        versions = (
-            union_all([by_name(brought[name]), stored[name].withColumn("turn", F.lit(0))])
-            .withColumn("outdated", age < F.max(F.when(F.col("turn") == 0, age)).over(entity))
-            .where("outdated IS NOT TRUE")
-            .withColumn("replaced_in", F.min("turn").over(later))
-        )
-        ranges = lookup(versions, last_turns, ["authority"], "inner").selectExpr(
-            *stored[name].columns,
-            "greatest(turn, 1) AS since",
-            "coalesce(replaced_in - 1, last_turn) AS until",
-        )
-        return ranges.where("since <= until")
-
-    ends = F.expr("explode(array_distinct(array(since, until)))")
-    updates = materialize(spans("trip_updates").withColumn("turn", ends))
-
-    def in_listed_turns(name: str, *key: str) -> DataFrame:
-        # Versions of a single turn are found by it, and only the lasting ones by their range.
-        listed = updates.select(*key, "turn").distinct()
-        wanted = listed.withColumn("sole", F.expr("explode(array(turn, 0))"))
-        versions = spans(name).withColumn("sole", F.expr("if(since = until, since, 0)"))
-        found = lookup(versions, wanted, [*key, "sole"], "inner")
-        return found.where("turn BETWEEN since AND until")
-
-    state = {
-        "trip_updates": updates,
-        "stop_time_updates": in_listed_turns("stop_time_updates", *ENTITY),
-        "vehicle_positions": in_listed_turns("vehicle_positions", "authority", "trip_id"),
-    }
-    return {name: per_turn(rows).selectExpr(*stored[name].columns) for name, rows in state.items()}
+    spans = _spans(_versions(stored[name], brought[name]))
+    ends = F.expr("explode(array_distinct(array(since, coalesce(until, last_turn))))")
+    listed = lookup(spans, last_turns, ["authority"], "inner").withColumn("turn", ends)
+    updates = materialize(per_turn(listed).selectExpr(*stored[name].columns))
+    return state_of_updates(stored, entities, updates, policy)
 
 
-def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFrame:
-    """The live arrivals after merging each turn's `fresh` rows and pruning, turn after turn.
+def state_of_updates(
+    stored: Tables, entities: DataFrame, updates: DataFrame, policy: NullPolicy
+) -> dict[str, DataFrame]:
+    """Trip `updates` of `state_by_turn`, with the stop updates and vehicles of their turns.
 
-    An arrival ends up with the values of its last turn, and with the pinned columns of the turn
-    that last inserted it: its first, or one that found it pruned.
+    Stop updates have no departures, and are `superseded` if the outcome does not depend on them.
+    """
+    brought, listed = PolledState(per_turn(_arrivals_only(entities)), policy), by_name(updates)
+    stops = _stops_by_turn(stored, brought, listed)
+    vehicles = _vehicles_by_turn(stored, brought, listed)
+    return {"trip_updates": updates, "stop_time_updates": stops, "vehicle_positions": vehicles}
+
+
+def _arrivals_only(entities: DataFrame) -> DataFrame:
+    stops, update = "stop_time_update", F.col(TRIP_UPDATE)
+    rows = without_departures(entities.withColumn(stops, update[stops]))
+    return rows.withColumn(TRIP_UPDATE, update.withField(stops, F.col(stops))).drop(stops)
+
+
+def _versions(stored: DataFrame, brought: DataFrame, *beside: DataFrame) -> DataFrame:
+    """The stored rows as turn 0, the brought ones that they do not outdate, and those `beside`."""
+    rows = union_all([by_name(brought), stored.withColumn("turn", F.lit(0))])
+    aged = union_all([rows.withColumn("age", F.struct(*_AGE)), *beside])
+    stored_age = F.expr("max(if(turn = 0, age, NULL))").over(Window.partitionBy(*ENTITY))
+    valid = aged.withColumn("outdated", F.col("age") < stored_age).where("outdated IS NOT TRUE")
+    return valid.drop(*_AGE).select("*", "age.*")
+
+
+def _spans(versions: DataFrame) -> DataFrame:
+    """Each version that applies, from the turn `since` to `until`, which is null for the last."""
+    later = Window.partitionBy(*ENTITY).orderBy(F.desc("turn"))
+    replaced_in = F.min("turn").over(later.rangeBetween(Window.unboundedPreceding, -1))
+    ranges = versions.withColumns({"since": F.expr("greatest(turn, 1)"), "until": replaced_in - 1})
+    return ranges.where("until IS NULL OR since <= until").drop("turn")
+
+
+def _vehicles_by_turn(stored: Tables, brought: Tables, updates: DataFrame) -> DataFrame:
+    """The vehicles that are on the trips of the `updates` in their turns."""
+    name, on_trip = "vehicle_positions", ["authority", "trip_id"]
+    # Versions of a single turn are found by it, and only the lasting ones by their range.
+    listed = updates.select(*on_trip, "turn").distinct()
+    wanted = listed.withColumn("sole", F.expr("explode(array(turn, 0))"))
+    spans = _spans(_versions(stored[name], brought[name]))
+    versions = spans.withColumn("sole", F.expr("if(since = until, since, 0)"))
+    found = lookup(large(versions), wanted, [*on_trip, "sole"], "inner")
+    current = found.where("turn BETWEEN since AND coalesce(until, turn)")
+    return per_turn(current).selectExpr(*stored[name].columns)
+
+
+def _stops_by_turn(stored: Tables, brought: PolledState, updates: DataFrame) -> DataFrame:
+    """The stop updates that hold in the turns of the `updates`, and whether each is `superseded`.
+
+    Earlier predictions of an arrival only decide its pinned columns. If the entity never changes
+    these, the last prediction supersedes the others. Only updates that give their `stop_id` take
+    part in this, since any other may turn out to name no stop and belong in the quarantine.
+    """
+    held = stored[_STOPS].withColumn("turn", F.lit(0))
+    turns = _lists_in_force(stored, brought, updates)
+    # Joined on their own, the brought stops stay in the partitions in which they were chosen.
+    stops = union_all(
+        lookup(large(lists), turns, ENTITY, "inner") for lists in (brought[_STOPS], per_turn(held))
+    )
+    stops = by_name(stops).withColumn("turn", F.col("holds_in"))
+    # An entity's stops compress far better together than spread by their slots.
+    stops = stops.repartition(*ENTITY).selectExpr("*", SLOT)
+
+    served = ~F.col("schedule_relationship").eqNullSafe(codes.STOP_SKIPPED)
+    predicts_in = F.when(F.col("runs") & served & F.col("stop_id").isNotNull(), F.col("turn"))
+    is_earlier = predicts_in < F.max(predicts_in).over(Window.partitionBy(*ENTITY, "slot"))
+    marked = stops.withColumn("superseded", (F.col("steady") & is_earlier).eqNullSafe(True))
+    return per_turn(marked).selectExpr(*stored[_STOPS].columns, "superseded")
+
+
+def _lists_in_force(stored: Tables, brought: PolledState, updates: DataFrame) -> DataFrame:
+    """For each of the `updates`, its entity's list of stops, `per_turn` by the turn that set it.
+
+    `holds_in` is the update's own turn, and `runs` whether its trip is active then. An entity is
+    `steady` if all its updates and stored arrivals have the same pinned columns.
+    """
+    lists = RULES[_STOPS].counting_rows(brought.entities, "poll_at").select(*ENTITY, *_AGE)
+    held = stored[_STOPS].select(*ENTITY, *_AGE).distinct()
+    pinned = F.struct(*PINNED_COLUMNS).alias("pinned")
+    runs = ~F.col("schedule_relationship").isin(*codes.TRIP_NOT_RUNNING)
+    trips = updates.select(*ENTITY, "turn", pinned, runs.alias("runs"))
+    arrivals = stored[LIVE_ETA.name].select(*ENTITY, F.lit(0).alias("turn"), pinned).distinct()
+
+    so_far = Window.partitionBy(*ENTITY).orderBy("turn")
+    always = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = _versions(held, latest_per_key(lists, ENTITY, *_AGE), trips, arrivals).select(
+        *ENTITY,
+        "runs",
+        F.col("turn").alias("holds_in"),
+        F.expr("max(if(age IS NULL, NULL, turn))").over(so_far).alias("turn"),
+        (F.min("pinned").over(always) == F.max("pinned").over(always)).alias("steady"),
+    )
+    return per_turn(placed.where("runs IS NOT NULL AND turn IS NOT NULL")).drop("turn")
+
+
+def to_predict(state: Tables, polls: DataFrame) -> dict[str, DataFrame]:
+    """What `merge_turns` needs predicted of a `state_by_turn`, with the `CLOCKS` of its turns.
+
+    The clocks are joined here, while there is one row per trip and not one per stop.
     """
     previous_clock = F.lag("as_of").over(Window.partitionBy("authority").orderBy("turn"))
     clocks = polls.select(
         "authority", "turn", F.col("as_of").alias("refreshed_at"), previous_clock.alias("pruned_at")
     )
-    versions = union_all(
-        [lookup(by_name(fresh), clocks, ["authority", "turn"]), stored.withColumn("turn", F.lit(0))]
-    )
+    return {
+        "trip_updates": lookup(state["trip_updates"], per_turn(clocks).drop("turn"), ["authority"]),
+        "stop_time_updates": state["stop_time_updates"].where("NOT superseded"),
+    }
+
+
+def merge_turns(stored: DataFrame, fresh: DataFrame, polls: DataFrame) -> DataFrame:
+    """The live arrivals after merging each turn's `fresh` rows and pruning, turn after turn.
+
+    An arrival ends up with the values of its last turn, and with the pinned columns of the turn
+    that last inserted it: its first, or one that found it pruned. `fresh` rows have the `CLOCKS`.
+    """
+    versions = union_all([by_name(fresh), stored.withColumn("turn", F.lit(0))])
 
     turns = Window.partitionBy(*ENTITY, "slot").orderBy("turn")
     was_pruned = is_past(F.lag("eta").over(turns), F.col("pruned_at"))

@@ -232,12 +232,12 @@ def live_eta(
     return join_stops(etas, timetable["stops"]).selectExpr(*columns)
 
 
-def bare_etas(state: Tables, timetable: Tables, zone: str = "UTC") -> DataFrame:
+def bare_etas(state: Tables, timetable: Tables, zone: str = "UTC", *kept: str) -> DataFrame:
     """The rows of `live_eta` with `keep_unnamed`, but without what `with_details` adds."""
     updates = state["trip_updates"]
     calls = calls_of(updates, timetable["stop_times"])
     etas = resolve_etas(updates, state["stop_time_updates"], calls, zone, keep_unnamed=True)
-    return etas.select(*_BARE_COLUMNS, *FAULT)
+    return etas.select(*_BARE_COLUMNS, *FAULT, *kept)
 
 
 def with_details(etas: DataFrame, state: Tables, timetable: Tables, *kept: str) -> DataFrame:

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from stopwise.functions.fields import NullPolicy
 from stopwise.functions.times import moment
 from stopwise.operators import backlog, eta, fetches
-from stopwise.operators.keyed import first_per_key, lookup, only_listed, union_all
+from stopwise.operators.keyed import first_per_key, large, lookup, only_listed, union_all
 from stopwise.operators.state import RULES, EntityState, PolledState, dating_table, upsert_entities
 from stopwise.plans.arrivals import UNNAMED_TABLE
 from stopwise.plans.setup import not_quarantined, quarantine
-from stopwise.schemas import LIVE_ETA, QUARANTINE, STATE, Tables
+from stopwise.schemas import ENTITY, LIVE_ETA, QUARANTINE, STATE, Tables
 from stopwise.scratch import Staging, materialize, releasing_checkpoints
 from stopwise.session import in_background, side_by_side
 from stopwise.sources.snapshots import SNAPSHOT_KEY, decode_feed, one_per_snapshot, with_entity_rows
@@ -278,12 +278,15 @@ def _refresh_turns(
     before, polls, parts = change.before, materialize(polls), touched[LIVE_ETA.name]
     stored = {name: before.read(name, parts) for name in (*eta.ETA_INPUTS, LIVE_ETA.name)}
     state = backlog.state_by_turn(stored, fresh.entities, polls, fresh.policy)
-    predicted = materialize(eta.bare_etas(state, before, zone))
+    needed = backlog.to_predict(state, polls)
+    predicted = materialize(eta.bare_etas(needed, before, zone, *backlog.CLOCKS))
 
     listed = stored[LIVE_ETA.name].withColumn("turn", F.lit(0))
     merged = materialize(backlog.merge_turns(listed, eta.named(predicted), polls))
     refreshed = backlog.per_turn(merged.where("turn > 0"))
-    detailed = backlog.by_name(eta.with_details(refreshed, state, before, "refreshed_at"))
+    updates = materialize(state["trip_updates"].join(large(refreshed), list(ENTITY), "left_semi"))
+    lasting = backlog.state_of_updates(stored, fresh.entities, updates, fresh.policy)
+    detailed = backlog.by_name(eta.with_details(refreshed, lasting, before, "refreshed_at"))
     change.replace(LIVE_ETA.name, merged.where("turn = 0").unionByName(detailed), parts)
     unnamed = backlog.by_name(eta.unnamed(predicted))
     first_seen = first_per_key(unnamed, QUARANTINE[UNNAMED_TABLE].key, ["turn"], count=1)
