transfer_reliability: seek connections only at stops that routes share

Symptom: The query shuffled 540 MB for 0.09 GB of input.
Evidence: All 2.47 million dated calls were shuffled for their delays, and their departures three more times, though 44 % are at stops with one route and can never connect.
Fix: Keep only shared stops, filtered before calls are multiplied by dates; both departure windows use one shuffle unless a line is too long for a task, and carry one span length instead of two instants.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 922 s, shuffle 7.31 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5206 -> 4131 s, shuffle 47.87 -> 31.81 GB, spill 0.00 -> 0.01 GB, read 2.32 -> 2.43 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 839 -> 872 MB.

@@ -9,8 +9,11 @@ from stopwise.analytics.runs import CALL
 from stopwise.analytics.service import ROUTE
 from stopwise.functions.times import MINUTE
 from stopwise.operators.keyed import first_per_key, spread_join
+from stopwise.operators.ordered import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from stopwise.scratch import materialize
 
+_LINE = ("stop_id", *ROUTE, "direction_id")
+
 
 def transfer_reliability(
     calls: DataFrame, observed: DataFrame, shortest: int = 2 * MINUTE, longest: int = 30 * MINUTE
@@ -29,24 +32,24 @@ def transfer_reliability(
         .groupBy(*CALL)
         .agg(F.min_by("delay_seconds", "authority").alias("delay"))
     )
-    timed = materialize(calls.join(delays, list(CALL), "left"))
+    lines = materialize(calls.groupBy(*_LINE).count())
+    timed = materialize(_at_shared_stops(calls, lines).join(delays, list(CALL), "left"))
 
     def side(name: str) -> list[str]:
         return [f"{column} AS {name}_{column}" for column in (*ROUTE, "delay")]
 
-    line = ["stop_id", *ROUTE, "direction_id"]
-    boardable = timed.where("boards AND departs IS NOT NULL")
-    leaving = first_per_key(boardable, [*line, "departs"], CALL, count=1)
+    boardable = _by_line(timed.where("boards AND departs IS NOT NULL"), lines)
+    leaving = first_per_key(boardable, [*_LINE, "departs"], CALL, count=1)
     # A line has at most one departure for each second now, so the clock bounds this window.
-    before = F.lag("departs").over(Window.partitionBy(*line).orderBy("departs"))
+    before = F.lag("departs").over(Window.partitionBy(*_LINE).orderBy("departs"))
     departures = leaving.withColumn("before", before).selectExpr(
         "stop_id",
         *side("to"),
         "departs",
-        f"greatest(before - {shortest} + 1, departs - {longest}) AS since",
-        f"departs - {shortest} AS until",
+        f"least(departs - before + {shortest} - 1, {longest}) AS reach",
     )
-    slots = F.expr(f"explode(sequence(floor(since / {longest}), floor(until / {longest})))")
+    first, last = (f"floor((departs - {ahead}) / {longest})" for ahead in ("reach", shortest))
+    slots = F.expr(f"explode(sequence({first}, {last}))")
     slotted = materialize(departures.withColumn("slot", slots))
     arrivals = timed.where("alights AND arrives IS NOT NULL").selectExpr(
         "stop_id", *side("from"), "arrives", f"floor(arrives / {longest}) AS slot"
@@ -55,7 +58,7 @@ def transfer_reliability(
     wait = F.expr("departs + to_delay - arrives - from_delay")
     return (
         spread_join(arrivals, slotted, ["stop_id", "slot"])
-        .where("arrives BETWEEN since AND until")
+        .where(f"departs - arrives BETWEEN {shortest} AND reach")
         .where("from_agency_id <> to_agency_id OR from_route_id <> to_route_id")
         .groupBy("stop_id", *(f"{end}_{column}" for end in ("from", "to") for column in ROUTE))
         .agg(
@@ -65,3 +68,20 @@ def transfer_reliability(
             F.avg(F.when(wait >= 0, wait)).alias("mean_wait_seconds"),
         )
     )
+
+
+def _at_shared_stops(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """The calls at stops whose `lines` are of several routes, as no other has a connection.
+
+    Spark applies an `IN` filter to the stop times, before they are multiplied by their dates. It
+    would not move a semi-join there, nor a subquery that gives the very column that is filtered.
+    """
+    routes = lines.select("stop_id", *ROUTE).distinct().groupBy("stop_id").count()
+    shared = materialize(routes.where("count > 1").selectExpr("stop_id AS shared_stop_id"))
+    return calls.where(F.col("stop_id").isin(shared))
+
+
+def _by_line(calls: DataFrame, lines: DataFrame) -> DataFrame:
+    """Shuffle calls once for all windows within a line, unless some line is too long for a task."""
+    limit = int(calls.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return calls.repartition(*_LINE) if lines.where(F.col("count") > limit).isEmpty() else calls
